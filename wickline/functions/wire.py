@@ -32,7 +32,8 @@ class Field:
 
 
 def _text(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    """The text of a variant. Any variant casts to a string, but only a JSON string to bytes."""
+    return value.try_cast("binary").cast("string")
 
 
 def _finite(value: Column) -> Column:
@@ -93,20 +94,30 @@ def parse_payload(
         f"values array<{body_type}>, complete boolean, fault string",
         {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"},
     )
-    # Filters cannot be pushed through a generator, so each payload is parsed only once.
-    parsed = messages.select("*", F.explode(F.array(wrapper)).alias("_json"))
-
     is_one_value = F.col("_json.complete") & (F.size("_json.values") == 1)
-    body = F.when(is_one_value, F.get("_json.values", 0))
-    if under:
-        body = body[under]
-    parsed = parsed.withColumns({f.column: f.kind.convert(body[f.key]) for f in fields})
+    document = F.when(is_one_value, F.get("_json.values", 0))
+    parsed = messages.withColumn("_json", wrapper).withColumn(
+        "_body", document[under] if under else document
+    )
 
-    reason = F.when(body.isNull(), "not_an_object")
-    bad_key = F.when(body.isNull(), None)
-    for field in fields:
+    body = F.col("_body")
+    decoded = F.struct(
+        *(field.kind.convert(body[field.key]).alias(field.column) for field in fields),
+        F.array(*(field.kind.is_absent(body[field.key]) for field in fields)).alias("_absent"),
+        F.col("_json.fault").isNull().alias("_is_well_typed"),
+        body.isNull().alias("_is_no_object"),
+    )
+    reason = F.when(F.col("_is_no_object"), "not_an_object")
+    bad_key = F.when(F.col("_is_no_object"), None)
+    for index, field in enumerate(fields):
         failed = F.col(field.column).isNull()
-        absent = field.kind.is_absent(body[field.key]) & F.col("_json.fault").isNull()
-        reason = reason.when(failed, F.when(absent, "missing").otherwise("bad_value"))
+        is_missing = F.col("_absent")[index] & F.col("_is_well_typed")
+        reason = reason.when(failed, F.when(is_missing, "missing").otherwise("bad_value"))
         bad_key = bad_key.when(failed, field.key)
-    return parsed.withColumns({"reason": reason, "bad_key": bad_key}).drop("_json")
+    # Filters cannot be pushed through a generator, so each payload is decoded only once.
+    return parsed.select(*messages.columns, F.inline(F.array(decoded))).select(
+        *messages.columns,
+        *(field.column for field in fields),
+        reason.alias("reason"),
+        bad_key.alias("bad_key"),
+    )

@@ -9,7 +9,7 @@ from wickline.functions.intervals import CHART_CANDLES, INTERVALS
 from wickline.operators import history
 from wickline.operators.candles import first_versions, of_intervals
 from wickline.operators.store import retain, to_samples
-from wickline.session import materialize
+from wickline.session import checkpoint
 from wickline.sources.files import read_files
 from wickline.sources.tables import AppendTable, SnapshotTable, read_current
 
@@ -59,7 +59,7 @@ def answer_requests(
     """
     calls = read_files(spark, requests, schemas.HISTORY_REQUESTS)
     samples = read_current(spark, store, schemas.FIELD_SAMPLES)
-    answers = materialize(history.answer_questions(calls, samples, intervals))
+    answers = checkpoint(history.answer_questions(calls, samples, intervals))
     responses = SnapshotTable(spark, f"{output}/responses", RESPONSES)
     responses.replace(history.json_responses(calls, answers))
     return history.candle_lists(calls, answers)

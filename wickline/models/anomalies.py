@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.intervals import HOUR, MINUTE
 from wickline.operators.trade_flow import by_minute, turnover, volume_by_taker
-from wickline.plans.joins import salted_join
+from wickline.plans.joins import summary_join
 from wickline.plans.time_blocks import over_nearby_time
 from wickline.session import materialize
 
@@ -96,7 +96,7 @@ def _with_scores(minutes: DataFrame, normals: DataFrame) -> DataFrame:
     squares = (1 - yz * yz) * x * x + (1 - xz * xz) * y * y + (1 - xy * xy) * z * z
     products = (xz * yz - xy) * x * y + (xy * yz - xz) * x * z + (xy * xz - yz) * y * z
     distance = F.sqrt((squares + 2 * products) / determinant)
-    return salted_join(minutes, normals, ["symbol"], "window_start", "left").withColumn("score", distance)
+    return summary_join(minutes, normals, ["symbol"], "window_start", "left").withColumn("score", distance)
 
 
 def _z(name: str) -> Column:

@@ -4,7 +4,7 @@ An example is a candle that has a successor exactly one minute later. The last h
 models are fitted on earlier examples only, and features never look past their own candle.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -22,6 +22,7 @@ from wickline.session import materialize
 
 HOLDOUT_MS = HOUR
 
+_KEY = ("symbol", "window_start")
 _MEMORY_MINUTES = 60
 # Just enough to keep the fit stable when features repeat each other.
 _REGULARISATION = 1e-3
@@ -29,26 +30,28 @@ _REGULARISATION = 1e-3
 
 def predict_direction(candles: DataFrame, holdout_ms: int = HOLDOUT_MS) -> DataFrame:
     """For each held-out candle, the probability that the next one is up, and whether it was."""
-    move = log_ratio("close_price", "open_price")
-    went_up = ohlcv.is_up().cast("double")
+    move, went_up = F.col("move"), F.col("went_up")
 
-    def features(window: WindowSpec) -> dict[str, Column]:
+    def features(window: WindowSpec) -> list[Column]:
         usual_move = F.sqrt(F.avg(move * move).over(_last_minutes(window, 30)))
-        return {
-            "scaled_move": F.coalesce(F.tanh(F.try_divide(move, 2 * usual_move)), F.lit(0.0)),
-            "went_up": went_up,
-            "flat_share": F.avg((move == 0).cast("double")).over(_last_minutes(window, 30)),
-        }
+        scaled_move = F.coalesce(F.tanh(F.try_divide(move, 2 * usual_move)), F.lit(0.0))
+        flat_share = F.avg((move == 0).cast("double")).over(_last_minutes(window, 30))
+        return [scaled_move, went_up, flat_share]
 
     minutes = of_intervals(candles, "1m").where(positive(*PRICES))
-    training, held_out = _examples(minutes, features, went_up, holdout_ms)
+    moves = minutes.select(
+        *_KEY,
+        log_ratio("close_price", "open_price").alias("move"),
+        ohlcv.is_up().cast("double").alias("went_up"),
+    )
+    training, held_out = _examples(moves, features, went_up, holdout_ms)
     probability = F.lit(0.5)
     if not training.isEmpty():
         learner = LogisticRegression(family="binomial", regParam=_REGULARISATION, tol=1e-4)
         held_out = learner.fit(training).transform(held_out)
         probability = vector_to_array(F.col("probability"))[1]
     next_is_up = (F.col("label") == 1).alias("next_is_up")
-    return held_out.select("symbol", "window_start", next_is_up, probability.alias("prob_up"))
+    return held_out.select(*_KEY, next_is_up, probability.alias("prob_up"))
 
 
 def forecast_range(candles: DataFrame, holdout_ms: int = HOLDOUT_MS) -> DataFrame:
@@ -56,18 +59,17 @@ def forecast_range(candles: DataFrame, holdout_ms: int = HOLDOUT_MS) -> DataFram
 
     The forecast mixes mean ranges over several horizons, after Corsi's HAR model (2009).
     """
-    span = log_ratio("high_price", "low_price")
+    span = F.col("this_range")
 
-    def features(window: WindowSpec) -> dict[str, Column]:
-        means = {
-            f"mean_range_{count}": F.avg(span).over(_last_minutes(window, count))
-            for count in (5, 20, _MEMORY_MINUTES)
-        }
-        return {"this_range": span, **means}
+    def features(window: WindowSpec) -> list[Column]:
+        horizons = (5, 20, _MEMORY_MINUTES)
+        return [span, *(F.avg(span).over(_last_minutes(window, count)) for count in horizons)]
 
     is_sound = positive("low_price") & (F.col("low_price") <= F.col("high_price"))
-    training, held_out = _examples(of_intervals(candles, "1m").where(is_sound), features, span, holdout_ms)
-    forecast = F.col("this_range")
+    minutes = of_intervals(candles, "1m").where(is_sound)
+    ranges = minutes.select(*_KEY, log_ratio("high_price", "low_price").alias("this_range"))
+    training, held_out = _examples(ranges, features, span, holdout_ms)
+    forecast = span
     mean, deviation = training.agg(F.avg("label"), F.stddev_pop("label")).first()
     if deviation:
         learner = LinearRegression(solver="normal", regParam=_REGULARISATION * deviation)
@@ -75,13 +77,8 @@ def forecast_range(candles: DataFrame, holdout_ms: int = HOLDOUT_MS) -> DataFram
         forecast = F.greatest("prediction", F.lit(0.0))
     elif mean is not None:
         forecast = F.lit(mean)
-    return held_out.select(
-        "symbol",
-        "window_start",
-        "this_range",
-        F.col("label").alias("next_range"),
-        forecast.alias("predicted_range"),
-    )
+    next_range = F.col("label").alias("next_range")
+    return held_out.select(*_KEY, span, next_range, forecast.alias("predicted_range"))
 
 
 def _last_minutes(window: WindowSpec, count: int) -> WindowSpec:
@@ -90,20 +87,18 @@ def _last_minutes(window: WindowSpec, count: int) -> WindowSpec:
 
 def _examples(
     minutes: DataFrame,
-    features: Callable[[WindowSpec], Mapping[str, Column]],
+    features: Callable[[WindowSpec], list[Column]],
     outcome: Column,
     holdout_ms: int,
 ) -> tuple[DataFrame, DataFrame]:
     """Training and held-out examples, with ``features`` and the next outcome as ``label``."""
 
     def columns(window: WindowSpec) -> dict[str, Column]:
-        values = features(window)
         label = F.first(outcome).over(window.rangeBetween(MINUTE, MINUTE))
-        return {**values, "label": label, "features": F.array(*values)}
+        return {"label": label, "features": F.array(*features(window))}
 
-    described = over_nearby_time(minutes, ["symbol"], columns, _MEMORY_MINUTES * MINUTE, MINUTE)
-    unused = set(minutes.columns) - {"symbol", "window_start"}
-    rows = materialize(described.drop(*unused))
+    memory_ms = _MEMORY_MINUTES * MINUTE
+    rows = materialize(over_nearby_time(minutes, ["symbol"], columns, memory_ms, after_ms=MINUTE))
     newest = rows.agg(F.max("window_start")).first()[0]
     is_held_out = F.col("window_start") >= (newest or 0) - holdout_ms
     examples = rows.where(F.col("label").isNotNull())

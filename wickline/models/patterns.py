@@ -5,6 +5,8 @@ Technical Analysis" (2000). Tolerances here are shares of a formation's own heig
 rules serve every symbol and interval.
 """
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -25,7 +27,16 @@ BIAS = {
     "rectangle": "neutral",
 }
 
-_POINTS = 5
+# The formation between a line along the tops and a line along the bottoms, by their trends.
+_CHANNELS = {
+    ("level", "rising"): "ascending_triangle",
+    ("falling", "level"): "descending_triangle",
+    ("falling", "rising"): "symmetrical_triangle",
+    ("rising", "falling"): "broadening",
+    ("level", "level"): "rectangle",
+}
+
+_POINTS = [f"point_{number}" for number in range(1, 6)]
 
 
 def detect_patterns(series: Ordered, reach: int = 3, tolerance: float = 0.12) -> DataFrame:
@@ -34,50 +45,47 @@ def detect_patterns(series: Ordered, reach: int = 3, tolerance: float = 0.12) ->
     A turning point is the extreme close of ``reach`` candles on either side. Prices count as level
     if they differ by at most ``tolerance`` of the formation's height.
     """
-    points = F.col("points")
-    formations = _turning_points(series, reach).nearby(
-        lambda window: {
-            "points": F.array(*(F.lag("point", back).over(window) for back in reversed(range(_POINTS))))
-        },
-        before=_POINTS - 1,
-    )
-    high, low = F.array_max("points.price"), F.array_min("points.price")
-    described = formations.where(points[0].isNotNull()).select(
-        *SERIES,
-        "side",
-        points,
-        (tolerance * (high - low)).alias("slack"),
-        (high / low - 1).alias("height_ratio"),
-    )
-    prices = [points[index]["price"] for index in range(_POINTS)]
-    pattern = F.when(F.col("side") == 1, _classify(prices, 1)).otherwise(_classify(prices, -1))
+    earlier = len(_POINTS) - 1
+
+    def last_five(window: WindowSpec) -> dict[str, Column]:
+        prices = {name: F.lag("turn.close_price", earlier - n) for n, name in enumerate(_POINTS)}
+        lags = {**prices, "first_start": F.lag("turn.window_start", earlier)}
+        return {name: lag.over(window) for name, lag in lags.items()}
+
+    high, low = F.col("high_price"), F.col("low_price")
     bias = F.create_map(*(F.lit(text) for item in BIAS.items() for text in item))
     return (
-        described.withColumn("pattern", F.explode(F.array(pattern)))
-        .where(F.col("pattern").isNotNull())
+        _turning_points(series, reach)
+        .nearby(last_five, before=earlier)
+        .frame.where(F.col("first_start").isNotNull())
+        .withColumns({"high_price": F.greatest(*_POINTS), "low_price": F.least(*_POINTS)})
+        .withColumn("slack", tolerance * (high - low))
+        .withColumns({"outer_trend": _trend(_POINTS[0::2]), "inner_trend": _trend(_POINTS[1::2])})
+        .withColumn("pattern", F.explode(F.array_compact(F.array(_pattern()))))
         .select(
             *SERIES,
-            points[0]["window_start"].alias("first_start"),
-            points[_POINTS - 1]["window_start"].alias("last_start"),
+            "first_start",
+            F.col("turn.window_start").alias("last_start"),
             "pattern",
             bias[F.col("pattern")].alias("bias"),
-            F.array_min("points.price").alias("low_price"),
-            F.array_max("points.price").alias("high_price"),
-            "height_ratio",
+            low,
+            high,
+            (high / low - 1).alias("height_ratio"),
         )
     )
 
 
 def _turning_points(series: Ordered, reach: int) -> Ordered:
-    """Strictly alternating peaks (``side`` 1) and troughs (-1), each as a ``point``."""
+    """Strictly alternating peaks (``side`` 1) and troughs (-1), each with its candle in ``turn``."""
     close, side = F.col("close_price"), F.col("side")
 
-    def local_extreme(window: WindowSpec) -> dict[str, Column]:
-        before = [F.lag(close, step).over(window) for step in range(1, reach + 1)]
-        after = [F.lead(close, step).over(window) for step in range(1, reach + 1)]
-        is_peak = all_of([*(close > c for c in before), *(close >= c for c in after)])
-        is_trough = all_of([*(close < c for c in before), *(close <= c for c in after)])
-        return {"side": F.when(is_peak, 1).when(is_trough, -1)}
+    def surroundings(window: WindowSpec) -> dict[str, Column]:
+        before, after = window.rowsBetween(-reach, -1), window.rowsBetween(1, reach)
+        return {
+            "is_peak": (close > F.max(close).over(before)) & (close >= F.max(close).over(after)),
+            "is_trough": (close < F.min(close).over(before)) & (close <= F.min(close).over(after)),
+            "is_inside": F.count("*").over(window.rowsBetween(-reach, reach)) == 2 * reach + 1,
+        }
 
     def swing_edges(window: WindowSpec) -> dict[str, Column]:
         opens_swing = ~side.eqNullSafe(F.lag(side).over(window))
@@ -88,44 +96,44 @@ def _turning_points(series: Ordered, reach: int) -> Ordered:
 
     # Extremes of the same side in a row form one swing, of which only the furthest counts.
     candidate = F.struct("swing", (side * close).alias("extent"), "window_start", close)
-    point = F.struct("furthest.window_start", F.col("furthest.close_price").alias("price"))
     return (
         series.keep("close_price")
         .where(close > 0)
-        .nearby(local_extreme, before=reach, after=reach)
-        .where(side.isNotNull())
+        .nearby(surroundings, before=reach, after=reach)
+        .where(F.col("is_inside") & (F.col("is_peak") | F.col("is_trough")))
+        .with_columns(side=F.when(F.col("is_peak"), 1).otherwise(-1))
         .nearby(swing_edges, before=1, after=1)
         .running(swing=running_max("opened_at"))
-        .running(furthest=running_max(candidate))
+        .running(turn=running_max(candidate))
         .where(F.col("ends_swing"))
-        .with_columns(point=point)
     )
 
 
-def _classify(prices: list[Column], side: int) -> Column:
-    """The formation of five prices of which the first, third and fifth are on ``side``, or null."""
-    slack = F.col("slack")
-
-    def level(values: list[Column]) -> Column:
-        return F.greatest(*values) - F.least(*values) <= slack
-
-    def rising(values: list[Column]) -> Column:
-        return all_of(b > a for a, b in zip(values, values[1:])) & ~level(values)
-
-    def falling(values: list[Column]) -> Column:
-        return rising(values[::-1])
-
-    outer, inner = prices[0::2], prices[1::2]
-    tops, bottoms = (outer, inner) if side == 1 else (inner, outer)
-    left, middle, right = (side * price for price in outer)
-    has_head = (middle - F.greatest(left, right) > slack) & level([left, right]) & level(inner)
-    is_double = (F.least(left, right) - middle > slack) & level(inner)
+def _trend(names: list[str]) -> Column:
+    """``level``, ``rising`` or ``falling``; null if the prices go both ways."""
+    steps = [F.col(later) - F.col(earlier) for earlier, later in itertools.pairwise(names)]
     return (
-        F.when(has_head, "head_and_shoulders" if side == 1 else "inverse_head_and_shoulders")
-        .when(is_double, "double_bottom" if side == 1 else "double_top")
-        .when(level(tops) & rising(bottoms), "ascending_triangle")
-        .when(falling(tops) & level(bottoms), "descending_triangle")
-        .when(falling(tops) & rising(bottoms), "symmetrical_triangle")
-        .when(rising(tops) & falling(bottoms), "broadening")
-        .when(level(tops) & level(bottoms), "rectangle")
+        F.when(F.greatest(*names) - F.least(*names) <= F.col("slack"), "level")
+        .when(all_of(step > 0 for step in steps), "rising")
+        .when(all_of(step < 0 for step in steps), "falling")
     )
+
+
+def _pattern() -> Column:
+    """The formation of five points, or null. The first, third and fifth are on the row's side."""
+    side, slack = F.col("side"), F.col("slack")
+    outer, inner = F.col("outer_trend"), F.col("inner_trend")
+
+    def by_side(on_top: Column | str, on_bottom: Column | str) -> Column:
+        return F.when(side == 1, on_top).otherwise(on_bottom)
+
+    left, middle, right = (side * F.col(name) for name in _POINTS[0::2])
+    has_head = (middle - F.greatest(left, right) > slack) & (F.abs(left - right) <= slack)
+    has_dip = F.least(left, right) - middle > slack
+    pattern = F.when(
+        has_head & (inner == "level"), by_side("head_and_shoulders", "inverse_head_and_shoulders")
+    ).when(has_dip & (inner == "level"), by_side("double_bottom", "double_top"))
+    tops, bottoms = by_side(outer, inner), by_side(inner, outer)
+    for (top_trend, bottom_trend), name in _CHANNELS.items():
+        pattern = pattern.when((tops == top_trend) & (bottoms == bottom_trend), name)
+    return pattern

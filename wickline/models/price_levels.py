@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from wickline.functions.numbers import all_of, positive
 from wickline.operators.candles import of_intervals
-from wickline.plans.joins import salted_join
-from wickline.session import materialize
+from wickline.plans.joins import summary_join
+from wickline.session import checkpoint, materialize
 
 # A level has settled when it is within this share of the symbol's price range of its closes' mean.
 SETTLED = 0.004
@@ -33,7 +33,7 @@ def support_levels(candles: DataFrame, bins: int = 512) -> DataFrame:
     )
     levels, finished = _starting_levels(closes, bins), []
     for _ in range(_MAX_STEPS):
-        groups = materialize(_assign(closes, levels))
+        groups = checkpoint(_assign(closes, levels))
         finished.append(groups.where("is_settled"))
         unsettled = groups.where(~F.col("is_settled"))
         if unsettled.isEmpty():
@@ -56,7 +56,7 @@ def _starting_levels(closes: DataFrame, bins: int) -> DataFrame:
         lambda prices, weights: pd.Series([*map(_best_levels, prices, weights)]), "array<double>"
     )
     return (
-        salted_join(closes, extremes, ["symbol"], spread_by="volume")
+        summary_join(closes, extremes, ["symbol"], spread_by="volume")
         .groupBy("symbol", bin_no)
         .agg(_clamp(mean, F.min(close), F.max(close)).alias("price"), F.sum("volume").alias("weight"))
         .groupBy("symbol")
@@ -104,7 +104,7 @@ def _assign(closes: DataFrame, levels: DataFrame) -> DataFrame:
     allowed = SETTLED * (groups[2]["high"] - groups[0]["low"])
     fits = all_of(F.abs(F.col("levels")[index] - groups[index]["mean"]) <= allowed for index in _LEVELS)
     return (
-        salted_join(closes, levels, ["symbol"], spread_by="volume")
+        summary_join(closes, levels, ["symbol"], spread_by="volume")
         .withColumn("nearest", nearest)
         .groupBy("symbol", "levels")
         .agg(F.array(*map(group, _LEVELS)).alias("groups"))

@@ -12,7 +12,7 @@ from wickline.operators.watchlists import co_watched, named_entries, watcher_cou
 from wickline.plans.joins import salted_join
 from wickline.plans.ordered import Ordered, running_count
 from wickline.plans.ranking import top_n
-from wickline.session import materialize
+from wickline.session import checkpoint, materialize
 
 NEIGHBOURS = 50
 
@@ -22,8 +22,8 @@ _MIN_SYMBOLS = 3
 
 def suggest(watched: DataFrame, count: int = 5, neighbours: int = NEIGHBOURS) -> DataFrame:
     """The best ``count`` symbols that each user does not watch, given one row per user and symbol."""
-    counts = materialize(watcher_counts(watched).withColumn("rarity", -F.col("watcher_count")))
-    places = materialize(
+    counts = checkpoint(watcher_counts(watched).withColumn("rarity", -F.col("watcher_count")))
+    places = checkpoint(
         Ordered.by(counts, [], ["rarity", "symbol"])
         .running(place=running_count())
         .select("symbol", "place")

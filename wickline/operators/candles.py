@@ -96,12 +96,15 @@ def volume_bars(trades: DataFrame, bars: int = CHART_CANDLES) -> DataFrame:
 
     A trade is never split, so a large one may skip bar numbers.
     """
-    sized = (
-        finite_trades(trades)
-        .where(F.col("trade_size") * _UNITS_PER_SIZE >= 0.5)
-        .withColumn("units", (F.col("trade_size") * _UNITS_PER_SIZE).cast("decimal(28,0)"))
-    )
-    totals = Ordered.by(sized, ["symbol"], ["seq"]).running(
+    amount = F.col("trade_size") * _UNITS_PER_SIZE
+    counted = finite_trades(trades).where(amount >= 0.5)
+    # Decimals hold any total but are slow, so 64-bit integers are used whenever they suffice.
+    if (counted.agg(F.sum(amount + 1)).first()[0] or 0) * bars < 2**62:
+        units = F.floor(amount) + (amount - F.floor(amount) >= 0.5).cast("bigint")
+    else:
+        units = amount.cast("decimal(28,0)")
+    sized = counted.withColumn("units", units)
+    totals = Ordered.by(sized, ["symbol"], ["seq"], sample_from=trades).running(
         units_so_far=running_sum("units"), all_units=running_sum("units", LAST_ROW)
     )
     earlier_units = F.col("units_so_far") - F.col("units")

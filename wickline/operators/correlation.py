@@ -19,7 +19,7 @@ from wickline.plans import tiles
 from wickline.plans.components import component_roots
 from wickline.plans.joins import salted_join
 from wickline.plans.ranking import top_n
-from wickline.session import materialize
+from wickline.session import checkpoint, materialize
 
 MIN_SHARED_HOURS = 24
 
@@ -79,7 +79,7 @@ def correlation_clusters(
         links = pd.Series(linked.sum(axis=1), symbols).reindex(nodes, fill_value=0)
         return pd.DataFrame({"node": nodes, "other": nodes[roots], "links": links.to_numpy()})
 
-    forest = materialize(
+    forest = checkpoint(
         _map_tiles(_return_spans(candles), links_in_tile, "node string, other string, links bigint")
     )
     members = (

@@ -109,17 +109,22 @@ def price_spikes(trades: DataFrame, lookback: int = 21, tolerance: float = 0.25)
     """Trades whose price is off the median of the ``lookback`` before them by more than a share."""
     if lookback % 2 == 0:
         raise ValueError("The lookback must be odd, so that the median is a traded price")
+    if not 0 <= tolerance < 1:
+        raise ValueError("The tolerance is a share of the median, from 0 up to but not including 1")
 
-    def recent_median(window: WindowSpec) -> dict[str, Column]:
-        recent = F.array(*(F.lag("price", back).over(window) for back in range(1, lookback + 1)))
-        return {"recent": F.sort_array(recent)}
+    def recent_prices(window: WindowSpec) -> dict[str, Column]:
+        return {"recent": F.collect_list("price").over(window.rowsBetween(-lookback, -1))}
 
-    ordered = Ordered.by(finite_trades(trades), ["symbol"], ["event_ts", "seq"], sample_from=trades)
-    # Nulls sort first, and mean that the symbol has had too few trades.
-    median = F.when(F.col("recent")[0].isNotNull(), F.col("recent")[lookback // 2])
+    def is_far_from(price: Column) -> Column:
+        return F.abs(F.col("price") - price) > tolerance * F.abs(price)
+
+    # A price near both extremes is near everything between them, so most rows need no sort.
+    may_be_spike = is_far_from(F.array_min("recent")) | is_far_from(F.array_max("recent"))
+    median = F.get(F.sort_array("recent"), lookback // 2)
     return (
-        ordered.keep("price")
-        .nearby(recent_median, before=lookback)
+        Ordered.by(finite_trades(trades), ["symbol"], ["event_ts", "seq"], sample_from=trades)
+        .keep("price")
+        .nearby(recent_prices, before=lookback)
+        .where((F.size("recent") == lookback) & may_be_spike & is_far_from(median))
         .select("seq", "symbol", "event_ts", "price", median.alias("median_price"))
-        .where(F.abs(F.col("price") - F.col("median_price")) > tolerance * F.abs("median_price"))
     )

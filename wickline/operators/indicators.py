@@ -16,6 +16,9 @@ from wickline.schemas import CANDLE_KEY, KEY_COLUMNS, PRICES
 OVERBOUGHT = 70
 OVERSOLD = 30
 
+# Long moving sums are put together from sums of this many candles.
+_BLOCK = 10
+
 # What ``with_indicators`` publishes, and the averages from which it can resume.
 INDICATOR_ROW = (
     f"{KEY_COLUMNS}, close_price double, rsi double, macd_line double, signal_line double, "
@@ -67,18 +70,22 @@ def macd(series: Ordered, periods: Periods = Periods()) -> DataFrame:
 
 def bollinger_bands(series: Ordered, periods: Periods = Periods()) -> DataFrame:
     """A moving mean with bands some population standard deviations above and below it."""
-    return series.nearby(lambda window: _bands(window, periods), before=periods.bands - 1).select(
-        *CANDLE_KEY, "close_price", "middle_band", "upper_band", "lower_band"
+    return (
+        series.nearby(lambda window: _band_statistics(window, periods), before=periods.bands - 1)
+        .with_columns(**_bands(periods))
+        .select(*CANDLE_KEY, "close_price", "middle_band", "upper_band", "lower_band")
     )
 
 
 def with_indicators(closes: Ordered, periods: Periods = Periods()) -> Ordered:
     """Add RSI, MACD and Bollinger Bands in one shuffle. Rows that hold levels resume from them."""
     averaged = closes.nearby(
-        lambda window: {**_changes(window, periods.rsi), **_bands(window, periods)},
+        lambda window: {**_changes(window, periods.rsi), **_band_statistics(window, periods)},
         before=periods.lookback,
     ).smooth(**_rsi_averages(), **_macd_averages(periods))
-    return _with_macd_lines(averaged, periods).with_columns(rsi=_rsi_value(periods.rsi))
+    return _with_macd_lines(averaged, periods).with_columns(
+        rsi=_rsi_value(periods.rsi), **_bands(periods)
+    )
 
 
 def moving_averages(
@@ -89,19 +96,31 @@ def moving_averages(
     sma_names = {period: f"sma_{period}" for period in simple}
     ema_name, vwma_name = f"ema_{exponential}", f"vwma_{weighted}"
 
-    def windowed(window: WindowSpec) -> dict[str, Column]:
+    def short_frames(window: WindowSpec) -> dict[str, Column]:
         return {
             **_age(window, 1),
-            **{name: _moving(F.avg(close), window, period) for period, name in sma_names.items()},
+            "block_sum": _moving(F.sum(close), window, _BLOCK),
             vwma_name: F.try_divide(
                 _moving(F.sum(close * weight), window, weighted),
                 _moving(F.sum(weight), window, weighted),
             ),
         }
 
+    def mean_of_last(period: int, window: WindowSpec) -> Column:
+        """Spark adds up a sliding frame afresh for every row, so a long one is built from blocks."""
+        in_blocks = period - period % _BLOCK
+        parts = [F.lag("block_sum", back).over(window) for back in range(0, in_blocks, _BLOCK)]
+        parts += [F.lag(close, back).over(window) for back in range(in_blocks, period)]
+        return sum(parts) / period
+
     return (
         series.keep("close_price", "volume")
-        .nearby(windowed, before=max(*simple, weighted, 2) - 1)
+        .nearby(
+            short_frames,
+            lambda window: {name: mean_of_last(n, window) for n, name in sma_names.items()},
+            before=max(*simple, weighted, 2) - 1,
+        )
+        .keep("close_price", "age", *sma_names.values(), vwma_name)
         .smooth(**{ema_name: _exponential(close, exponential)})
         .select(*CANDLE_KEY, *sma_names.values(), ema_name, vwma_name)
     )
@@ -126,30 +145,31 @@ def average_true_range(series: Ordered, period: int = 14) -> DataFrame:
 
 def stochastic_oscillator(series: Ordered, period: int = 14, smoothing: int = 3) -> DataFrame:
     """Where the close lies in the recent range, in percent, and the moving mean of that."""
+    top, bottom = F.col("top"), F.col("bottom")
+    position = 100 * (F.col("close_price") - bottom) / (top - bottom)
+    percent_k = F.when(top > bottom, position).when(top <= bottom, 50.0)
 
-    def oscillator(window: WindowSpec) -> dict[str, Column]:
-        top = _moving(F.max("high_price"), window, period)
-        bottom = _moving(F.min("low_price"), window, period)
-        position = 100 * (F.col("close_price") - bottom) / (top - bottom)
+    def recent_range(window: WindowSpec) -> dict[str, Column]:
         return {
-            "percent_k": F.when(top > bottom, position).when(top <= bottom, 50.0),
-            "percent_d": _moving(F.avg("percent_k"), window, smoothing, period + smoothing - 1),
+            "top": _moving(F.max("high_price"), window, period),
+            "bottom": _moving(F.min("low_price"), window, period),
         }
 
-    return series.nearby(oscillator, before=period + smoothing - 2).select(
+    def oscillator(window: WindowSpec) -> dict[str, Column]:
+        recent = (F.lag(percent_k, back).over(window) for back in range(smoothing))
+        return {"percent_k": percent_k, "percent_d": sum(recent) / smoothing}
+
+    return series.nearby(recent_range, oscillator, before=period + smoothing - 2).select(
         *CANDLE_KEY, "percent_k", "percent_d"
     )
 
 
 def on_balance_volume(series: Ordered) -> DataFrame:
     """The running total of volume, signed by the move of each close."""
-
-    def move_sign(window: WindowSpec) -> dict[str, Column]:
-        close, previous = F.col("close_price"), F.lag("close_price").over(window)
-        return {"move_sign": F.when(close > previous, 1).when(close < previous, -1).otherwise(0)}
-
+    change = F.col("change")
     return (
-        series.nearby(move_sign, before=1)
+        series.nearby(lambda window: _changes(window, 1), before=1)
+        .with_columns(move_sign=F.when(change > 0, 1).when(change < 0, -1).otherwise(0))
         .running(obv=running_sum(F.col("move_sign") * F.col("volume")))
         .select(*CANDLE_KEY, "move_sign", "obv")
     )
@@ -220,9 +240,9 @@ def _age(window: WindowSpec, limit: int) -> dict[str, Column]:
     return {"age": F.least(F.row_number().over(window) - 1, F.lit(limit))}
 
 
-def _moving(aggregate: Column, window: WindowSpec, period: int, needed: int | None = None) -> Column:
-    """An aggregate of the last ``period`` candles; null until that many, or ``needed``, exist."""
-    is_ready = F.row_number().over(window) >= (needed or period)
+def _moving(aggregate: Column, window: WindowSpec, period: int) -> Column:
+    """An aggregate of the last ``period`` candles; null until that many exist."""
+    is_ready = F.row_number().over(window) >= period
     return F.when(is_ready, aggregate.over(window.rowsBetween(1 - period, 0)))
 
 
@@ -282,11 +302,13 @@ def _with_macd_lines(averaged: Ordered, periods: Periods) -> Ordered:
     )
 
 
-def _bands(window: WindowSpec, periods: Periods) -> dict[str, Column]:
-    middle, margin = F.col("middle_band"), periods.deviations * F.col("deviation")
+def _band_statistics(window: WindowSpec, periods: Periods) -> dict[str, Column]:
     return {
         "middle_band": _moving(F.avg("close_price"), window, periods.bands),
         "deviation": _moving(F.stddev_pop("close_price"), window, periods.bands),
-        "upper_band": middle + margin,
-        "lower_band": middle - margin,
     }
+
+
+def _bands(periods: Periods) -> dict[str, Column]:
+    middle, margin = F.col("middle_band"), periods.deviations * F.col("deviation")
+    return {"upper_band": middle + margin, "lower_band": middle - margin}

@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions import ohlcv
-from wickline.functions.intervals import ALLOWANCE_MS, INTERVALS, is_closed, windows_of
+from wickline.functions.intervals import (
+    ALLOWANCE_MS,
+    INTERVALS,
+    common_width,
+    floor_to,
+    is_closed,
+    windows_of,
+)
 from wickline.operators.candles import finite_trades
 from wickline.plans.ordered import PREVIOUS_ROW, Ordered, running_max, running_min
 from wickline.schemas import CANDLE_KEY
@@ -96,13 +103,18 @@ def close_delays(
         .select(*window, (~F.col("is_lost")).cast("int").alias("candle_count"))
     )
     # Less the allowance, a trade's time falls in some window. It can close all earlier ones.
-    closers = finite_trades(trades).select(
-        "seq", "event_ts", windows_of(F.try_subtract("event_ts", F.lit(allowance_ms)), intervals)
+    reached = floor_to(F.try_subtract("event_ts", F.lit(allowance_ms)), common_width(intervals))
+    first_trade = ohlcv.first_by("seq", ("seq", "event_ts"))
+    closers = (
+        finite_trades(trades)
+        .groupBy(reached.alias("reached"))
+        .agg(*first_trade)
+        .select("seq", "event_ts", windows_of("reached", intervals))
     )
     windows = materialize(
         candle_counts.unionByName(closers, allowMissingColumns=True)
         .groupBy(*window)
-        .agg(F.sum("candle_count").alias("candle_count"), *ohlcv.first_by("seq", ("seq", "event_ts")))
+        .agg(F.sum("candle_count").alias("candle_count"), *first_trade)
         .withColumn("backwards", F.bitwise_not("window_start"))
     )
     first_arrival = F.when(F.col("seq").isNotNull(), F.struct("seq", "event_ts"))

@@ -12,7 +12,7 @@ from wickline.plans.ordered import PREVIOUS_ROW, Ordered, running_max, running_p
 from wickline.plans.ranking import top_n
 from wickline.plans.time_blocks import over_nearby_time
 from wickline.schemas import SERIES
-from wickline.session import materialize
+from wickline.session import checkpoint
 
 INDEX_BASE = 100
 
@@ -66,7 +66,7 @@ def top_movers(candles: DataFrame, count: int = 10) -> DataFrame:
 
 def market_breadth(candles: DataFrame) -> DataFrame:
     """Per hour, how many symbols rose and fell, and an equal-weight index of them all."""
-    hours = materialize(
+    hours = checkpoint(
         priced_hours(candles)
         .where(F.col("window_start") % HOUR == 0)
         .groupBy("window_start")

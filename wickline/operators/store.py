@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.intervals import CHART_CANDLES, INTERVALS, label_width
 from wickline.operators.candles import of_intervals
-from wickline.plans.joins import salted_join
+from wickline.plans.joins import summary_join
 from wickline.plans.ranking import top_n
 from wickline.schemas import CANDLE_KEY, FIELDS, SERIES
 
@@ -20,20 +20,15 @@ def to_samples(candles: DataFrame, *extra_columns: str) -> DataFrame:
     return candles.unpivot([*CANDLE_KEY, *extra_columns], fields, "field_name", "sample_value")
 
 
-def candle_fields(samples: DataFrame) -> DataFrame:
-    """The samples of the five candle fields."""
-    return samples.where(F.col("field_name").isin(*FIELDS))
-
-
-def align_fields(samples: DataFrame) -> DataFrame:
+def align_fields(samples: DataFrame, *extra_columns: str) -> DataFrame:
     """Rebuild candles from samples. A field without a sample at a time is null there."""
     measures = (
         F.max(F.when(F.col("field_name") == field, F.col("sample_value"))).alias(column)
         for field, column in FIELDS.items()
     )
     return (
-        candle_fields(samples)
-        .groupBy(*CANDLE_KEY)
+        samples.where(F.col("field_name").isin(*FIELDS))
+        .groupBy(*CANDLE_KEY, *extra_columns)
         .agg(*measures, F.count("*").cast("int").alias("field_count"))
     )
 
@@ -52,7 +47,7 @@ def retain(
     newest = known.groupBy(*series).agg(F.max("window_start").alias("newest_start"))
     age = F.try_subtract("newest_start", "window_start")
     return (
-        salted_join(known, newest, series, spread_by="window_start")
+        summary_join(known, newest, series, spread_by="window_start")
         .where(age <= label_width(intervals) * retention)
         .select(rows.columns)
     )

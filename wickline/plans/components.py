@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.plans.joins import salted_join
-from wickline.session import materialize
+from wickline.session import checkpoint
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -16,13 +16,13 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     The root is the smallest node of a component, and has no row of its own.
     """
-    links = materialize(
+    links = checkpoint(
         edges.where(F.col("node") != F.col("other"))
         .select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
         .distinct()
     )
     while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = checkpoint(_small_star(checkpoint(_large_star(links))))
     return links.withColumnRenamed("other", "root")
 
 

@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.plans.ordered import Ordered, running_max
+from wickline.session import checkpoint
+
+BROADCAST_ROWS = 250_000
 
 _SALTS = 8
 
@@ -24,6 +27,20 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def summary_join(
+    rows: DataFrame, summaries: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join a very large frame to a few numbers per key.
+
+    The summaries are computed and counted first. If they are few enough to broadcast, the large
+    frame is not shuffled at all.
+    """
+    summaries = checkpoint(summaries)
+    if summaries.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(summaries), list(keys), how)
+    return salted_join(rows, summaries.hint("merge"), keys, spread_by, how)
+
+
 def asof_join(
     probes: DataFrame,
     facts: DataFrame,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wickline.plans import slicing
 from wickline.plans.ranking import top_n
 from wickline.plans.recurrence import decay_of, solve_recurrences
-from wickline.session import materialize
+from wickline.session import checkpoint
 
 PREVIOUS_ROW = -1
 THIS_ROW = Window.currentRow
@@ -99,10 +99,8 @@ class Ordered:
         cuts = slicing.find_cuts(frame if sample_from is None else sample_from, keys, order)
         if not cuts:
             return cls(frame, keys, order)
-        may_be_cut = slicing.may_be_cut(cuts, keys)
-        number = F.when(may_be_cut, slicing.slice_number(frame, cuts, keys + order)).otherwise(0)
-        sliced = frame.withColumn(_SLICE, number)
-        return cls(sliced, keys, order, sliced.where(may_be_cut))
+        sliced = slicing.with_slice_number(frame, _SLICE, cuts, keys + order)
+        return cls(sliced, keys, order, sliced.where(slicing.may_be_cut(cuts, keys)))
 
     def select(self, *columns: Column | str) -> DataFrame:
         """Leave the ordering with the given columns."""
@@ -137,11 +135,11 @@ class Ordered:
         return result._hand_over(self._summarize(self.cut_rows, summaries), handed, combined)
 
     def nearby(
-        self, columns: Callable[[WindowSpec], Mapping[str, Column]], before: int = 0, after: int = 0
+        self, *steps: Callable[[WindowSpec], Mapping[str, Column]], before: int = 0, after: int = 0
     ) -> Ordered:
         """Add window columns that reach at most ``before`` rows back and ``after`` rows ahead.
 
-        ``columns`` is given the window to use. A column may build on those listed before it, as
+        Each step is given the window to use. It may build on the columns of earlier steps, as
         long as the combined reach stays within the limits.
         """
         reaches = () if self.cut_rows is None else ((before, True), (after, False))
@@ -151,8 +149,8 @@ class Ordered:
             rows = rows.withColumn("_borrowed", F.lit(False))
             for copies in loans:
                 rows = rows.unionByName(copies.withColumn("_borrowed", F.lit(True)))
-            for name, column in columns(self._window).items():
-                rows = rows.withColumn(name, column)
+            for step in steps:
+                rows = rows.withColumns(step(self._window))
             return rows.where(~F.col("_borrowed")).drop("_borrowed", _OPENS_SLICE)
 
         return self._then(add_columns)
@@ -208,7 +206,7 @@ class Ordered:
     def _summarize(self, cut_rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
         """One row per slice. Computing it now keeps a chain of steps from doubling at each."""
         summaries = cut_rows.groupBy(*self._group).agg(*aggregates)
-        return materialize(summaries.withColumn(_KEY, self._key))
+        return checkpoint(summaries.withColumn(_KEY, self._key))
 
     def _hand_over(
         self, summaries: DataFrame, handed: Mapping[str, Column], updates: Mapping[str, Column]
@@ -236,7 +234,7 @@ class Ordered:
         onwards = Window.partitionBy(_KEY).orderBy(*map(outwards, self.order))
         final = F.last(_SLICE).over(_from_start(onwards, LAST_ROW))
         return (
-            materialize(edge_rows.withColumn(_KEY, self._key))
+            checkpoint(edge_rows.withColumn(_KEY, self._key))
             .withColumn("_reach", F.coalesce(F.lead(_SLICE, count).over(onwards), final))
             .withColumn("_receiver", F.explode(F.sequence(_SLICE, "_reach")))
             .where(F.col("_receiver") != F.col(_SLICE))

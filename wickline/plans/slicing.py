@@ -21,7 +21,7 @@ SLICE_ROWS_SETTING = "spark.wickline.sliceRows"
 # No input gets more slices. This bounds the sample and every table with one row per slice.
 MAX_SLICES = 32_768
 
-_MIN_SLICE_ROWS = 10_000
+_MIN_SLICE_ROWS = 20_000
 _MAX_SLICE_ROWS = 1_000_000
 _SAMPLES_PER_SLICE = 24
 # Every core gets about this many slices, and a key that fills no more is left whole.
@@ -63,14 +63,18 @@ def may_be_cut(cuts: Sequence[Row], keys: Sequence[str]) -> Column:
     return all_of(conditions)
 
 
-def slice_number(rows: DataFrame, cuts: Sequence[Row], columns: Sequence[str]) -> Column:
-    """How many cuts lie at or before a row, found by binary search in a constant array."""
-    cut_type = ArrayType(rows.select(*columns).schema)
-    cut_array = F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts])), cut_type)
-    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        is_passed = F.get(cut_array, passed + stride - 1) <= F.struct(*columns)
-        return F.when(is_passed, passed + stride).otherwise(passed)
+def with_slice_number(
+    rows: DataFrame, name: str, cuts: Sequence[Row], columns: Sequence[str]
+) -> DataFrame:
+    """Add the number of cuts at or before each row, by a binary search that compiles to JVM code.
 
-    return F.aggregate(strides, F.lit(0), advance)
+    Each step settles one bit of the number, from a constant array of the cuts that it can meet.
+    """
+    cut_type = ArrayType(rows.select(*columns).schema)
+    rows = rows.withColumns({"_place": F.struct(*columns), name: F.lit(0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        pivots = json.dumps([cut.asDict() for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)]])
+        is_passed = F.get(F.from_json(F.lit(pivots), cut_type), name) <= F.col("_place")
+        rows = rows.withColumn(name, 2 * F.col(name) + F.when(is_passed, 1).otherwise(0))
+    # A filter pushed below the steps would inline each into the next. A generator holds it back.
+    return rows.withColumn(name, F.explode(F.array(name))).drop("_place")

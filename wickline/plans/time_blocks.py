@@ -32,6 +32,5 @@ def over_nearby_time(
         floor_to(F.try_add(time, F.lit(before_ms)), length),
     )
     rows = rows.withColumn("_block", F.explode(F.array_distinct(needed_in)))
-    for name, column in columns(Window.partitionBy(*keys, "_block").orderBy(time)).items():
-        rows = rows.withColumn(name, column)
+    rows = rows.withColumns(columns(Window.partitionBy(*keys, "_block").orderBy(time)))
     return rows.where(F.col("_block").eqNullSafe(home)).drop("_block")

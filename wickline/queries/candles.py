@@ -60,13 +60,13 @@ GROUP BY ALL
 
 
 def stream_watermarked_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the trade log into closed candles on Spark's own watermark and state store."""
-    log = dataset_path(data_dir, "trade_log")
-    return watermarked.stream_watermarked_candles(spark, log, scratch_path(spark, "watermarked"))
+    """Closed 1s, 1m and 1h candles of the trade stream, on Spark's watermark and state store."""
+    trades = dataset_path(data_dir, "trades")
+    return watermarked.stream_watermarked_candles(spark, trades, scratch_path(spark, "watermarked"))
 
 
 STREAM_WATERMARKED_CANDLES_SQL = f"""
-WITH {sql.LOGGED_EVENTS}, {sql.DECODED_TRADES}, {sql.WINDOWED_TRADES}
+WITH {sql.FINITE_TRADES}, {sql.WINDOWED_TRADES}
 SELECT {sql.CANDLE_KEY}, window_end, {sql.FROM_TRADES}, count(*) AS trade_count
 FROM windowed WHERE window_end + 100 <= (SELECT max(event_ts) FROM used) GROUP BY ALL
 """

@@ -19,6 +19,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Market data compresses so well that a small shuffle block still holds much work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -56,12 +57,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder, where it survives the loss of any executor."""
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute a small frame once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
+def materialize(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for a large frame: Parquet is compact and can be read column by column."""
+    path = scratch_path(frame.sparkSession, "stage")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for several actions. Its lineage stays, so lost blocks are recomputed."""

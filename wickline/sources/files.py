@@ -38,4 +38,4 @@ def stream_files(
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan out to all cores if it has too few splits for the parsing that follows."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores // 2 else rows

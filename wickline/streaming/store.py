@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline import schemas
-from wickline.functions import ohlcv
 from wickline.functions.intervals import CHART_CANDLES, INTERVALS
 from wickline.operators.candles import first_versions
 from wickline.operators.messages import parse_candles
-from wickline.operators.store import FIELD_SERIES, retain, to_samples
+from wickline.operators.store import FIELD_SERIES, align_fields, retain, to_samples
 from wickline.plans.ranking import top_n
 from wickline.schemas import CANDLE_KEY, SERIES
-from wickline.session import cached
 from wickline.sources.tables import SnapshotTable
 from wickline.streaming.runner import Pace, for_each_decoded_batch
 
@@ -40,16 +38,11 @@ def write_store(
     store = SnapshotTable(spark, f"{output}/samples", SAMPLES, sort_by=[*FIELD_SERIES, "window_start"])
 
     def add(candles: DataFrame, batch_no: int) -> None:
-        # Most of a backlog has expired on arrival, and is dropped before it is split into fields.
-        recent = first_versions(retain(candles, SERIES, retention, intervals))
-        firsts = (
-            store.read(before=batch_no)
-            .unionByName(to_samples(recent, "seq"))
-            .groupBy(*FIELD_SERIES, "window_start")
-            .agg(*ohlcv.first_by("seq", ("sample_value", "seq")))
-        )
-        with cached(firsts) as samples:
-            store.replace(retain(samples, SERIES, retention, intervals), batch_no)
+        stored = align_fields(store.read(before=batch_no), "seq")
+        arrivals = stored.unionByName(candles, allowMissingColumns=True)
+        # Expiry comes first, because most of a backlog is past retention on arrival.
+        kept = first_versions(retain(arrivals, SERIES, retention, intervals))
+        store.replace(to_samples(kept, "seq"), batch_no)
 
     stream = pace.read(spark, log, schemas.CANDLE_LOG)
     for_each_decoded_batch(stream, lambda rows: parse_candles(rows, intervals), add, output, pace)

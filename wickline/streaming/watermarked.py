@@ -14,7 +14,6 @@ from wickline import schemas
 from wickline.functions import ohlcv
 from wickline.functions.intervals import ALLOWANCE_MS, INTERVALS, widths
 from wickline.operators.candles import finite_trades
-from wickline.operators.messages import decode_trades
 from wickline.streaming.runner import Pace, run
 
 
@@ -41,19 +40,18 @@ def cascaded_candles(
 
 def stream_watermarked_candles(
     spark: SparkSession,
-    log: str,
+    trades: str,
     output: str,
     intervals: Sequence[str] = INTERVALS,
     allowance_ms: int = ALLOWANCE_MS,
-    strict: bool = False,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Turn a trade log into closed candles, leaving lateness to Spark's watermark.
+    """Turn typed trades into closed candles, leaving lateness to Spark's watermark.
 
-    Appends to ``candles`` below ``output``. Undecodable trades are skipped, unless ``strict``.
+    Appends to ``candles`` below ``output``.
     """
-    trades = decode_trades(pace.read(spark, log, schemas.TRADE_LOG), strict)
-    return _append(windowed_candles(trades, intervals, allowance_ms), output, pace)
+    stream = pace.read(spark, trades, schemas.TRADE)
+    return _append(windowed_candles(stream, intervals, allowance_ms), output, pace)
 
 
 def stream_cascaded_candles(
