@@ -1,10 +1,13 @@
+import itertools
 import os
 from pathlib import Path
 
 import pytest
 
-from wickline.plans.slicing import SLICE_ROWS_SETTING
+from tests.awkward_data import write_datasets
+from wickline.plans import joins, slicing, tiles
 from wickline.session import build_session
+from wickline.sources.folders import Folder
 
 
 @pytest.fixture(scope="session")
@@ -12,12 +15,12 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "3",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with clock changes, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -45,7 +48,49 @@ def configure(spark):
 
 
 @pytest.fixture
-def tiny_slices(configure):
-    """Cut even short series into slices, and every slice into several Arrow batches."""
-    configure(SLICE_ROWS_SETTING, "3")
+def large_scale_plans(configure, monkeypatch):
+    """Make small data take the paths of large data: slices, tiles, shards and salted joins."""
+    configure(slicing.SLICE_ROWS_SETTING, "3")
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(tiles, "BLOCK_SYMBOLS", 20)
+    monkeypatch.setattr(tiles, "BLOCK_VALUES", 50)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_datasets(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_datasets(tmp_path_factory.mktemp("empty"), empty=True)
+
+
+@pytest.fixture
+def output(tmp_path) -> str:
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def stop_before_write(monkeypatch):
+    """Make a job fail once, just before the n-th table write from now becomes visible."""
+    rename = Folder.rename
+
+    def arm(number: int):
+        writes = itertools.count(1)
+
+        def rename_or_stop(folder, target):
+            if next(writes) == number:
+                raise OSError("stopped by the test")
+            rename(folder, target)
+
+        monkeypatch.setattr(Folder, "rename", rename_or_stop)
+
+    return arm
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def any_data_dir(request, data_root, awkward_dir) -> str:
+    return awkward_dir if request.param == "awkward" else str(data_root / "sf0.01")

@@ -1,5 +1,6 @@
 """Building small tables, running SQL over them and comparing results."""
 
+import itertools
 import json
 import math
 from pathlib import Path
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wickline.schemas import DATASETS
+from wickline.functions.intervals import width_ms
+from wickline.schemas import CANDLE_ARCHIVE, DATASETS
 from wickline.sources.files import dataset_path
 
 
@@ -25,6 +27,17 @@ def frame(spark, rows, schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
+def flat_candles(spark, closes, label="1m", starts=None, symbol="ABC") -> DataFrame:
+    """One series of arrivals whose four prices all equal the close, by default without gaps."""
+    width = width_ms(label)
+    starts = itertools.count(0, width) if starts is None else starts
+    rows = [
+        (seq, symbol, label, start, start + width, *[float(close)] * 4, 1.0)
+        for seq, (start, close) in enumerate(zip(starts, closes))
+    ]
+    return frame(spark, rows, CANDLE_ARCHIVE)
+
+
 def write_rows(path: Path, rows, schema: str) -> str:
     """Write rows to one Parquet file, with timestamps stored without a zone."""
     table = arrow_table(rows, schema)

@@ -24,6 +24,11 @@ def date_sql(time: str) -> str:
     return f"epoch_ms({time})::DATE"
 
 
+def _number(key: str, pattern: str, sql_type: str) -> str:
+    text = f"doc ->> '$.{key}'"
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS {sql_type}) END"
+
+
 def _events(source: str) -> str:
     """Decode the JSON column ``doc`` of a source as trade events. Bad values become null."""
     decimal, integer = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?", r"[+-]?\d+"
@@ -33,10 +38,8 @@ def _events(source: str) -> str:
     FROM (
         SELECT *,
             CASE WHEN json_type(doc, '$.s') = 'VARCHAR' THEN doc ->> '$.s' END AS symbol,
-            CASE WHEN (doc ->> '$.p') ~ '{decimal}' THEN try_cast(doc ->> '$.p' AS DOUBLE) END AS p,
-            CASE WHEN (doc ->> '$.q') ~ '{decimal}' THEN try_cast(doc ->> '$.q' AS DOUBLE) END AS q,
-            CASE WHEN (doc ->> '$.E') ~ '{integer}' THEN try_cast(doc ->> '$.E' AS BIGINT) END
-                AS event_ts
+            {_number("p", decimal, "DOUBLE")} AS p, {_number("q", decimal, "DOUBLE")} AS q,
+            {_number("E", integer, "BIGINT")} AS event_ts
         FROM ({source}))"""
 
 

@@ -96,6 +96,10 @@ class AppendTable(_Table):
 
     _prefix = "batch="
 
+    def create(self) -> None:
+        """Make the table's folder, so that a stream can follow it before it has any rows."""
+        self.root.create()
+
     def append(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Add rows as the next batch, or as a given batch unless that has been added before."""
         self._write(rows, batch_no)

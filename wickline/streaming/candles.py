@@ -65,6 +65,7 @@ def stream_candles(
             candle_log.append(_as_messages(windows.where(closed)), batch_no)
             open_windows.replace(windows.where(~closed).hint("rebalance"), batch_no)
 
+    candle_log.create()
     stream = pace.read(spark, log, schemas.TRADE_LOG)
     for_each_decoded_batch(stream, messages.parse_trades, advance, output, pace, strict)
     return messages.decode_candles(spread(candle_log.read())).drop("seq")

@@ -33,6 +33,7 @@ def ingest_frames(
         subscribed = usable.join(wanted, F.lower("symbol") == F.col("wanted"), "left_semi")
         log.append(route_events(subscribed), batch_no)
 
+    log.create()
     stream = pace.read(spark, frames, schemas.FEED_FRAMES)
     for_each_decoded_batch(stream, parse_frames, route, output, pace, keep_payload=True)
     return log.read()

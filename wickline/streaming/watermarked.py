@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from wickline import schemas
 from wickline.functions import ohlcv
-from wickline.functions.intervals import ALLOWANCE_MS, INTERVALS, widths
+from wickline.functions.intervals import ALLOWANCE_MS, DAY, INTERVALS, widths
 from wickline.operators.candles import finite_trades
 from wickline.streaming.runner import Pace, run
 
+# Spark's first watermark is the epoch, which would drop all earlier trades. Event time therefore
+# runs exactly 10,000 years ahead inside these jobs, and in their progress reports.
+_LEAD_MS = 3_652_425 * DAY
+
 
 def windowed_candles(
     trades: DataFrame, intervals: Sequence[str] = INTERVALS, allowance_ms: int = ALLOWANCE_MS
@@ -71,7 +75,8 @@ def stream_cascaded_candles(
 
 
 def _watermarked(trades: DataFrame, allowance_ms: int) -> DataFrame:
-    timed = finite_trades(trades).withColumn("event_time", F.timestamp_millis("event_ts"))
+    event_time = F.timestamp_millis(F.col("event_ts") + _LEAD_MS)
+    timed = finite_trades(trades).withColumn("event_time", event_time)
     return timed.withWatermark("event_time", f"{allowance_ms} milliseconds")
 
 
@@ -79,12 +84,13 @@ def _per_interval(
     rows: DataFrame, time: str, intervals: Sequence[str], measures: Sequence[Column]
 ) -> DataFrame:
     def candles(label: str, width: int) -> DataFrame:
-        totals = rows.groupBy("symbol", F.window(time, f"{width} milliseconds")).agg(*measures)
+        window = F.window(time, f"{width} milliseconds", startTime=f"{_LEAD_MS % width} milliseconds")
+        totals = rows.groupBy("symbol", window).agg(*measures)
         return totals.select(
             "symbol",
             F.lit(label).alias("interval_label"),
-            F.unix_millis("window.start").alias("window_start"),
-            F.unix_millis("window.end").alias("window_end"),
+            (F.unix_millis("window.start") - _LEAD_MS).alias("window_start"),
+            (F.unix_millis("window.end") - _LEAD_MS).alias("window_end"),
             *totals.columns[2:],
         )
 
