@@ -100,6 +100,6 @@ def test_responses_are_nested_json_with_nulls_spelled_out(spark, tmp_path, outpu
     serving.answer_requests(spark, samples, requests, output)
 
     ((request_id, response),) = read_current(spark, f"{output}/responses", serving.RESPONSES).collect()
-    candle = {"window_start": 0, **dict.fromkeys(schemas.MEASURES), "open_price": 1.5}
+    candle = {"window_start": 0, **dict.fromkeys(schemas.FIELDS), "open": 1.5}
     nothing = {"1s": [], "1m": [], "1h": []}
     assert (request_id, json.loads(response)) == (1, {'A"': {**nothing, "1s": [candle]}, "NEW": nothing})

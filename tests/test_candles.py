@@ -97,6 +97,12 @@ def test_scanning_one_series(ragged_samples):
     assert store.scan_series(ragged_samples, "abc", "1s", "open").isEmpty()
 
 
+def test_a_chart_shows_one_exact_symbol_and_by_default_its_minutes(spark):
+    minutes, seconds = flat_candles(spark, [1]), flat_candles(spark, [2], "1s")
+    mixed = minutes.union(seconds).union(flat_candles(spark, [3], symbol="abc"))
+    assert tuples(charts.on_screen(mixed, "ABC"), "close_price") == [(1,)]
+
+
 def test_gaps_are_filled_up_to_the_limit_only(spark):
     sparse = flat_candles(spark, [1, 2, 3], "1s", starts=[0, 3000, 7000])
     filled = tuples(resampling.fill_gaps(sparse, max_gap=2), "window_start", "close_price", "volume")

@@ -170,6 +170,18 @@ def test_a_straggler_joins_two_runs_across_midnight(spark, tmp_path, output):
     assert run(-100) == [(DAY - 1500, DAY + 1000, 5)]
 
 
+def test_a_copy_is_recognised_many_batches_later(spark, tmp_path, output):
+    inbox = Inbox(tmp_path, schemas.TRADES)
+    for trade_id in range(12):
+        path = inbox.add(("ABC", 1.0, 1.0, 0, trade_id))
+    trades.drop_resent_trades(spark, path, output, Pace(max_files=1))
+    assert read_current(spark, f"{output}/id_ranges", trades.ID_RANGES).count() < 12
+
+    inbox.add(("ABC", 2.0, 1.0, 0, 1), ("XYZ", 2.0, 1.0, 0, 1), ("ABC", 2.0, 1.0, 0, None))
+    kept = trades.drop_resent_trades(spark, path, output)
+    assert tuples(kept, "seq") == [(seq,) for seq in (*range(12), 13, 14)]
+
+
 def test_watermarked_windows_stay_open_across_a_stop(spark, tmp_path, output):
     inbox = Inbox(tmp_path, schemas.TRADE)
 

@@ -27,6 +27,11 @@ def positive(*names: str) -> Column:
     return all_of(F.col(name) > 0 for name in names)
 
 
+def bit_length(number: Column) -> Column:
+    """How many binary digits a non-negative integer has; zero has one."""
+    return F.length(F.bin(number))
+
+
 def change_ratio(earlier: str, later: str) -> Column:
     """The relative change from one price to another; null unless both are above zero."""
     return F.when(positive(earlier, later), F.col(later) / F.col(earlier) - 1)

@@ -56,9 +56,15 @@ def _features(candles: DataFrame) -> DataFrame:
 
 
 def _best_fit(points: DataFrame, regimes: int, total_variance: float) -> KMeansModel:
+    """The best of a few starts: one that uses every regime, and then the most compact."""
+
+    def flaws(model: KMeansModel) -> tuple[int, float]:
+        unused = regimes - sum(size > 0 for size in model.summary.clusterSizes)
+        return unused, model.summary.trainingCost / total_variance
+
     fits = []
     for seed in range(_MAX_STARTS):
         fits.append(KMeans(k=regimes, seed=seed, tol=_SETTLED, maxIter=100).fit(points))
-        if fits[-1].summary.trainingCost <= _GOOD_ENOUGH * total_variance:
+        if flaws(fits[-1]) <= (0, _GOOD_ENOUGH):
             break
-    return min(fits, key=lambda model: model.summary.trainingCost)
+    return min(fits, key=flaws)

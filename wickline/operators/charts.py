@@ -6,13 +6,18 @@ from pyspark.sql import functions as F
 from wickline.functions import ohlcv
 from wickline.functions.clock import clock_text, whole_periods
 from wickline.functions.intervals import CHART_CANDLES, CHART_INTERVAL, SECOND
-from wickline.operators.candles import last_versions
+from wickline.operators.candles import last_versions, of_intervals
 from wickline.plans.joins import asof_join
 from wickline.plans.ordered import LAST_ROW, Ordered, running_count
 from wickline.plans.ranking import top_n
 from wickline.schemas import CANDLE_KEY, MEASURES, PRICES, SERIES
 
 
+def on_screen(candles: DataFrame, symbol: str, interval: str = CHART_INTERVAL) -> DataFrame:
+    """The candles of one chart, from a table or a stream."""
+    return of_intervals(candles, interval).where(F.col("symbol") == symbol)
+
+
 def chart_points(series: Ordered) -> DataFrame:
     """Number the candles of each series and give them a time in seconds and a direction."""
     return series.running(point_no=running_count()).select(
@@ -59,6 +64,7 @@ def exact_lookup(probes: DataFrame, arrivals: DataFrame) -> DataFrame:
     is on no candle, so zero never matches.
     """
     start = F.col("window_start")
+    # Keyed by seconds, the candles get a shuffle of their own, so Spark can split a popular point.
     candles = (
         last_versions(arrivals)
         .where((start % SECOND == 0) & (start != 0))

@@ -6,15 +6,16 @@ answers are then handed out to the requests.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.intervals import CHART_CANDLES, INTERVALS
+from wickline.functions.numbers import bit_length
 from wickline.operators.candles import of_intervals
 from wickline.operators.store import align_fields
-from wickline.plans.joins import salted_join
+from wickline.plans.joins import salted_join, summary_join
 from wickline.plans.ordered import Ordered, running_sum
-from wickline.schemas import MEASURES, SERIES
+from wickline.schemas import FIELDS, MEASURES, SERIES
 
 _QUESTION = ("symbol", "candle_count")
 
@@ -39,9 +40,9 @@ def answer_questions(
     questions = requested_symbols(requests).select(*_QUESTION).distinct()
     count = F.col("candle_count")
     # Matching on the order of magnitude keeps a short request away from most of a long series.
-    tiers = questions.withColumn("tier", F.explode(F.sequence(F.lit(1), _bit_length(count))))
-    candles = _with_recency(of_intervals(samples, *intervals))
-    candles = candles.withColumn("tier", _bit_length(F.col("recency")))
+    tiers = questions.withColumn("tier", F.explode(F.sequence(F.lit(1), bit_length(count))))
+    candles = _recent_candles(of_intervals(samples, *intervals), questions)
+    candles = candles.withColumn("tier", bit_length(F.col("recency")))
 
     candle = F.struct(
         "window_start",
@@ -67,7 +68,10 @@ def candle_lists(requests: DataFrame, answers: DataFrame) -> DataFrame:
 
 def json_responses(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """One JSON ``response`` per request, nested as symbol, interval and list of candles."""
-    document = F.to_json(F.create_map("symbol", "charts"), {"ignoreNullFields": "false"})
+    entry = ", ".join(["window_start: bigint", *(f"{field}: double" for field in FIELDS)])
+    charts = F.col("charts").cast(f"map<string, array<struct<{entry}>>>")
+    document = F.to_json(F.create_map("symbol", charts), {"ignoreNullFields": "false"})
+    # Without its outer braces, a symbol's document can be spliced into any response.
     rendered = answers.select(*_QUESTION, document.alias("document")).select(
         *_QUESTION, F.substring("document", 2, F.length("document") - 2).alias("member")
     )
@@ -83,22 +87,23 @@ def _hand_out(requests: DataFrame, answers: DataFrame) -> DataFrame:
     return salted_join(requested_symbols(requests), answers, _QUESTION, spread_by="request_id")
 
 
-def _with_recency(samples: DataFrame) -> DataFrame:
-    """Candles with each field's place counted from its newest sample, and the best of them."""
+def _recent_candles(samples: DataFrame, questions: DataFrame) -> DataFrame:
+    """The candles that some question needs, with each field's place counted from its newest sample.
+
+    ``recency`` is the best of a candle's places.
+    """
+    depths = questions.groupBy("symbol").agg(F.max("candle_count").alias("depth"))
+    asked = summary_join(samples, depths, ["symbol"], spread_by="window_start")
     backwards = F.bitwise_not("window_start")
     candles = Ordered.by(
-        align_fields(samples).withColumn("backwards", backwards),
+        align_fields(asked, "depth").withColumn("backwards", backwards),
         SERIES,
         ["backwards"],
         sample_from=samples.withColumn("backwards", backwards),
     ).running(**{_recency_of(m): running_sum(F.col(m).isNotNull().cast("int")) for m in MEASURES})
     places = (F.when(F.col(name).isNotNull(), F.col(_recency_of(name))) for name in MEASURES)
-    return candles.frame.withColumn("recency", F.least(*places))
+    return candles.frame.withColumn("recency", F.least(*places)).where(F.col("recency") <= F.col("depth"))
 
 
 def _recency_of(measure: str) -> str:
     return f"{measure}_recency"
-
-
-def _bit_length(number: Column) -> Column:
-    return F.length(F.bin(number))

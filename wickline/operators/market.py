@@ -91,7 +91,7 @@ def realized_volatility(candles: DataFrame) -> DataFrame:
         lambda window: {
             "previous_close": F.first("close_price").over(window.rangeBetween(-MINUTE, -MINUTE))
         },
-        before_ms=HOUR,
+        before_ms=MINUTE,
     )
     move = log_ratio("close_price", "previous_close")
     return (

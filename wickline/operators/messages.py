@@ -72,6 +72,12 @@ def decode_candles(log: DataFrame) -> DataFrame:
     return accepted(parse_candles(log)).select(column_names(CANDLE_ARCHIVE))
 
 
+def subscribed(rows: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """The rows whose symbol is subscribed to, whatever its case."""
+    wanted = subscriptions.select(F.lower("symbol").alias("wanted"))
+    return rows.join(wanted, F.lower("symbol") == F.col("wanted"), "left_semi")
+
+
 def route_events(usable_frames: DataFrame) -> DataFrame:
     """Unwrap parsed frames into trade-log rows, keeping every key of each event."""
     return usable_frames.select(

@@ -21,7 +21,10 @@ def to_samples(candles: DataFrame, *extra_columns: str) -> DataFrame:
 
 
 def align_fields(samples: DataFrame, *extra_columns: str) -> DataFrame:
-    """Rebuild candles from samples. A field without a sample at a time is null there."""
+    """Rebuild candles from samples. A field without a sample at a time is null there.
+
+    ``extra_columns`` come along, and must be the same for all samples of a candle.
+    """
     measures = (
         F.max(F.when(F.col("field_name") == field, F.col("sample_value"))).alias(column)
         for field, column in FIELDS.items()

@@ -25,7 +25,7 @@ LAST_ROW = Window.unboundedFollowing
 
 _KEY = "_key"
 _SLICE = "_slice"
-_OPENS_SLICE = "_opens_slice"
+_ROW_NO = "_row_no"
 
 
 @dataclass(frozen=True)
@@ -112,7 +112,7 @@ class Ordered:
         return self._then(lambda rows: rows.select(*kept))
 
     def where(self, condition: Column) -> Ordered:
-        return self._then(lambda rows: rows.drop(_OPENS_SLICE).where(condition))
+        return self._then(lambda rows: rows.drop(_ROW_NO).where(condition))
 
     def with_columns(self, **columns: Column) -> Ordered:
         return self._then(lambda rows: rows.withColumns(columns))
@@ -151,7 +151,7 @@ class Ordered:
                 rows = rows.unionByName(copies.withColumn("_borrowed", F.lit(True)))
             for step in steps:
                 rows = rows.withColumns(step(self._window))
-            return rows.where(~F.col("_borrowed")).drop("_borrowed", _OPENS_SLICE)
+            return rows.where(~F.col("_borrowed")).drop("_borrowed", _ROW_NO)
 
         return self._then(add_columns)
 
@@ -174,7 +174,7 @@ class Ordered:
         prepared = self._then(self._arrange).with_columns(**terms)
         if self.cut_rows is not None:
             prepared = prepared._with_start_levels(names)
-        return prepared._then(lambda rows: solve_recurrences(rows, names, _OPENS_SLICE))
+        return prepared._then(lambda rows: solve_recurrences(rows, names, F.col(_ROW_NO) == 1))
 
     @property
     def _group(self) -> tuple[str, ...]:
@@ -194,14 +194,14 @@ class Ordered:
         return replace(self, frame=step(self.frame), cut_rows=cut_rows)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Bring each slice into one task, in order, and mark its first row.
+        """Bring each slice into one task, in order, and number its rows.
 
-        Steps that could undo this drop the mark, so rows that have it are still arranged.
+        Steps that could undo this drop the numbers, so rows that have them are still arranged.
         """
-        if _OPENS_SLICE in rows.columns:
+        if _ROW_NO in rows.columns:
             return rows
-        marked = rows.withColumn(_OPENS_SLICE, F.row_number().over(self._window) == 1)
-        return marked.sortWithinPartitions(*self._group, *self.order)
+        numbered = rows.withColumn(_ROW_NO, F.row_number().over(self._window))
+        return numbered.sortWithinPartitions(*self._group, *self.order)
 
     def _summarize(self, cut_rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
         """One row per slice. Computing it now keeps a chain of steps from doubling at each."""
@@ -252,17 +252,18 @@ class Ordered:
         for name in names:
             factors[f"_factor_{name}"] = F.col(decay_of(name))
             decay = F.product(f"_factor_{name}").alias("decay")
-            rise = F.max_by(name, F.struct(*self.order)).alias("rise")
+            rise = F.max_by(name, _ROW_NO).alias("rise")
             effects.append(F.struct(decay, rise).alias(name))
             handed[_handed(name)] = F.aggregate(
                 F.collect_list(name).over(_from_start(_across_slices(), PREVIOUS_ROW)),
                 F.lit(0.0),
                 lambda level, effect: effect["decay"] * level + effect["rise"],
             )
-            inherited = F.when(F.col(_OPENS_SLICE), F.col(decay_of(name)) * F.col(_handed(name)))
+            inherited = F.when(F.col(_ROW_NO) == 1, F.col(decay_of(name)) * F.col(_handed(name)))
             first_terms[name] = F.col(name) + F.coalesce(inherited, F.lit(0.0))
 
-        from_zero = solve_recurrences(self.cut_rows.withColumns(factors), names, _OPENS_SLICE)
+        terms = self.cut_rows.select(*self._group, _ROW_NO, *names, *map(decay_of, names))
+        from_zero = solve_recurrences(terms.withColumns(factors), names, F.col(_ROW_NO) == 1)
         return self._hand_over(self._summarize(from_zero, effects), handed, first_terms)
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.functions.numbers import bit_length
+
 
 def range_maxima(points: DataFrame, ranges: DataFrame, keys: Sequence[str], range_id: str) -> DataFrame:
     """For each non-empty range, the greatest ``value`` among the points it covers.
@@ -18,7 +20,7 @@ def range_maxima(points: DataFrame, ranges: DataFrame, keys: Sequence[str], rang
     level = F.col("level")
 
     def levels(count: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.length(F.bin(count)) - 1))
+        return F.explode(F.sequence(F.lit(0), bit_length(count) - 1))
 
     def block_of(index: Column) -> Column:
         return F.call_function("shiftright", index, level)

@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,14 +13,14 @@ def decay_of(name: str) -> str:
     return f"_decay_{name}"
 
 
-def solve_recurrences(rows: DataFrame, names: Sequence[str], restart: str) -> DataFrame:
+def solve_recurrences(rows: DataFrame, names: Sequence[str], restart: Column) -> DataFrame:
     """Replace each named column ``x`` by ``y``, where ``y[i] = decay[i] * y[i - 1] + x[i]``.
 
     Rows are taken in the order they have in their partition, one Arrow batch at a time. Nothing
-    carries over into a row whose ``restart`` column is true. The decay columns are dropped.
+    carries over into a row where ``restart`` is true. The decay columns are dropped.
     """
     decays = [decay_of(name) for name in names]
-    rows = rows.withColumns({d: F.when(F.col(restart), 0.0).otherwise(F.col(d)) for d in decays})
+    rows = rows.withColumns({d: F.when(restart, 0.0).otherwise(F.col(d)) for d in decays})
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = dict.fromkeys(names, 0.0)

@@ -8,6 +8,7 @@ table must have one writer at a time.
 
 import uuid
 from collections.abc import Collection, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,16 +63,20 @@ class _Table:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*(f"{self.root.path}/{folder}" for folder in folders))
 
-    def _write(self, rows: DataFrame, number: int | None, splits: Collection[Split] = ()) -> None:
-        """Publish rows under a number, by default the next. ``splits`` get folders even if empty."""
-        if number is not None and (self.root / self._folder(number)).exists():
+    def _next_number(self, wanted: int | None = None) -> int:
+        """The number for a write that supersedes earlier ones: the next, or a checked given one."""
+        numbers = self.numbers()
+        following = max(numbers, default=-1) + 1
+        if wanted is None:
+            return following
+        if wanted < following and wanted not in numbers:
+            raise ValueError(f"{self.root.path} already holds a write later than number {wanted}")
+        return wanted
+
+    def _write(self, rows: DataFrame, number: int, splits: Collection[Split] = ()) -> None:
+        """Publish rows under a number unless it is taken. ``splits`` get folders even if empty."""
+        if (self.root / self._folder(number)).exists():
             return
-        next_number = max(self.numbers(), default=-1) + 1
-        if number is None:
-            number = next_number
-        if number < next_number:
-            raise ValueError(f"{self.root.path} already holds a write later than number {number}")
-
         rows = rows.select(column_names(self.schema))
         split_columns = self._split_columns()
         if split_columns:
@@ -102,7 +107,7 @@ class AppendTable(_Table):
 
     def append(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Add rows as the next batch, or as a given batch unless that has been added before."""
-        self._write(rows, batch_no)
+        self._write(rows, self._next_number() if batch_no is None else batch_no)
 
     def read(self, batches: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of some batches."""
@@ -120,7 +125,7 @@ class SnapshotTable(_Table):
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make the rows the table, as the next version or as a given one unless that exists."""
-        self._write(rows, version)
+        self._write(rows, self._next_number(version))
         for number in self._own_numbers.difference(self.numbers()[-2:]):
             self._remove_own(number)
 
@@ -141,7 +146,7 @@ class SplitTable(_Table):
         self, rows: DataFrame, revision: int | None = None, splits: Collection[Split] = ()
     ) -> None:
         """Replace the splits that the rows fall in, and empty any further ones in ``splits``."""
-        self._write(rows, revision, splits)
+        self._write(rows, self._next_number(revision), splits)
         self._remove_superseded()
 
     def read(self, before: int | None = None, splits: Collection[Split] | None = None) -> DataFrame:
@@ -158,28 +163,35 @@ class SplitTable(_Table):
         """The splits that the rows fall in: one per folder, however many rows there are."""
         return set(map(tuple, rows.select(*self._split_columns().values()).distinct().collect()))
 
-    def _splits_in(self, number: int) -> list[Split]:
-        splits: list[Split] = [()]
-        for name in self.split_by:
-            prefix = f"{name}_dir="
-            splits = [
-                (*split, child.removeprefix(prefix))
-                for split in splits
-                for child in (self.root / self._folder(number, split)).names(prefix)
-            ]
-        return splits
+    @cached_property
+    def _listings(self) -> dict[int, set[Split]]:
+        return {}
+
+    def _splits_in(self, number: int) -> set[Split]:
+        """The splits of a revision. It never gains any, so it is listed only once."""
+        if number not in self._listings:
+            splits: set[Split] = {()}
+            for name in self.split_by:
+                prefix = f"{name}_dir="
+                splits = {
+                    (*split, child.removeprefix(prefix))
+                    for split in splits
+                    for child in (self.root / self._folder(number, split)).names(prefix)
+                }
+            self._listings[number] = splits
+        return self._listings[number]
 
     def _remove_superseded(self) -> None:
         numbers = self.numbers()
         candidates = self._own_numbers.difference(numbers[-2:])
         in_use = self.splits(before=numbers[-1]) if candidates else {}
         for number in candidates:
-            if number not in in_use.values():
+            remaining = self._splits_in(number)
+            for split in [split for split in remaining if in_use[split] != number]:
+                (self.root / self._folder(number, split)).remove()
+                remaining.remove(split)
+            if not remaining:
                 self._remove_own(number)
-                continue
-            for split in self._splits_in(number):
-                if in_use[split] != number:
-                    (self.root / self._folder(number, split)).remove()
 
 
 def read_current(spark: SparkSession, path: str, schema: str) -> DataFrame:

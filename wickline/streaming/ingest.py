@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline import schemas
-from wickline.operators.messages import parse_frames, route_events
+from wickline.operators.messages import parse_frames, route_events, subscribed
 from wickline.sources.tables import AppendTable
 from wickline.streaming.runner import Pace, for_each_decoded_batch
 
@@ -27,11 +27,9 @@ def ingest_frames(
     if not isinstance(symbols, DataFrame):
         listed = F.lit(list(symbols)).cast("array<string>")
         symbols = spark.range(1, numPartitions=1).select(F.explode(listed).alias("symbol"))
-    wanted = symbols.select(F.lower("symbol").alias("wanted"))
 
     def route(usable: DataFrame, batch_no: int) -> None:
-        subscribed = usable.join(wanted, F.lower("symbol") == F.col("wanted"), "left_semi")
-        log.append(route_events(subscribed), batch_no)
+        log.append(route_events(subscribed(usable, symbols)), batch_no)
 
     log.create()
     stream = pace.read(spark, frames, schemas.FEED_FRAMES)

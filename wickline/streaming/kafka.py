@@ -14,7 +14,7 @@ from wickline.functions.names import TRADE_TOPIC_PREFIX
 from wickline.plans.ordered import Ordered, running_count, running_max
 from wickline.session import cached
 from wickline.sources.tables import AppendTable, SnapshotTable
-from wickline.streaming.runner import Pace, for_each_batch, run
+from wickline.streaming.runner import Pace, for_each_batch, start, wait_for
 
 
 def source_options(
@@ -86,4 +86,4 @@ def forward_log(spark: SparkSession, log: str, servers: str, output: str, pace:
     Keeps only its checkpoint below ``output``. Batches go out in order, their messages in parallel.
     """
     writer = as_records(pace.read(spark, log, schemas.TRADE_LOG)).writeStream.format("kafka")
-    run(writer.option("kafka.bootstrap.servers", servers), output, pace)
+    wait_for(start(writer.option("kafka.bootstrap.servers", servers), output, pace))

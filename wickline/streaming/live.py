@@ -14,7 +14,7 @@ from wickline.operators.candles import of_intervals
 from wickline.operators.charts import upsert_view
 from wickline.operators.messages import live_topics, parse_candles
 from wickline.operators.store import align_fields
-from wickline.operators.watchlists import LIST_KEY, list_summaries
+from wickline.operators.watchlists import list_summaries
 from wickline.plans.ranking import top_n
 from wickline.schemas import CANDLE_KEY, MEASURES, SERIES
 from wickline.session import cached

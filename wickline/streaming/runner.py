@@ -12,7 +12,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wickline import schemas
 from wickline.sources.files import spread, stream_files
@@ -26,7 +26,8 @@ BatchHandler = Callable[[DataFrame, int], None]
 class Pace:
     """How a job takes in its input. By default it reads the backlog as one batch and returns.
 
-    With ``every``, such as ``"5 seconds"``, it keeps running. ``max_files`` limits each batch.
+    With ``every``, such as ``"5 seconds"``, it keeps running. ``max_files`` limits each batch. Leave
+    it unset where order matters and the log is split by topic, since its files overlap in ``seq``.
     """
 
     every: str | None = None
@@ -37,10 +38,14 @@ class Pace:
         return stream_files(spark, path, schema, self.max_files)
 
 
-def run(writer: DataStreamWriter, output: str, pace: Pace) -> None:
-    """Start a stream from its checkpoint and wait until it ends."""
+def start(writer: DataStreamWriter, output: str, pace: Pace) -> StreamingQuery:
+    """Start a stream from its checkpoint."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
+    return writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
+
+
+def wait_for(query: StreamingQuery) -> None:
+    """Wait until a stream ends, and stop it if the wait is interrupted."""
     try:
         query.awaitTermination()
     finally:
@@ -50,7 +55,7 @@ def run(writer: DataStreamWriter, output: str, pace: Pace) -> None:
 def for_each_batch(stream: DataFrame, handle: BatchHandler, output: str, pace: Pace) -> None:
     """Call ``handle`` with the rows and the number of each micro-batch."""
     writer = stream.writeStream.foreachBatch(lambda rows, batch_id: handle(rows, batch_id + 1))
-    run(writer, output, pace)
+    wait_for(start(writer, output, pace))
 
 
 def for_each_decoded_batch(

@@ -13,6 +13,7 @@ from wickline import schemas
 from wickline.functions import ohlcv
 from wickline.functions.clock import utc_date, whole_periods
 from wickline.functions.intervals import DAY, INTERVALS, width_ms
+from wickline.functions.numbers import bit_length
 from wickline.operators import bursts
 from wickline.operators.candles import build_candles, first_arrivals
 from wickline.operators.trade_flow import sliding_pieces
@@ -30,7 +31,7 @@ RUNS = (
     "symbol string, first_ts bigint, last_ts bigint, trade_count bigint, volume double, "
     "low_price double, high_price double, last_day bigint"
 )
-ID_RANGES = "symbol string, least_id bigint, greatest_id bigint, batch_no bigint"
+ID_RANGES = "symbol string, least_id bigint, greatest_id bigint, first_batch bigint, last_batch bigint"
 
 
 def track_forming_candles(
@@ -134,26 +135,46 @@ def track_bursts(
 def drop_resent_trades(spark: SparkSession, trades: str, output: str, pace: Pace = Pace()) -> DataFrame:
     """Keep only the first arrival of each symbol and trade id, however late a copy comes.
 
-    Appends to ``trades`` below ``output``. ``id_ranges`` records which ids each batch held, so a
-    new batch is checked only against the few earlier ones that can hold its ids.
+    Appends to ``trades`` below ``output``. ``id_ranges`` records which ids which batches held, so a
+    new batch is checked only against the earlier ones that can hold its ids.
     """
     kept = AppendTable(spark, f"{output}/trades", schemas.TRADES)
-    id_ranges = AppendTable(spark, f"{output}/id_ranges", ID_RANGES)
+    id_ranges = SnapshotTable(spark, f"{output}/id_ranges", ID_RANGES)
 
     def append(batch: DataFrame, batch_no: int) -> None:
-        ranges = batch.groupBy("symbol").agg(
-            F.min("trade_id").alias("least_id"), F.max("trade_id").alias("greatest_id")
+        earlier = id_ranges.read(before=batch_no)
+        arrived = batch.groupBy("symbol").agg(
+            F.min("trade_id").alias("least_id"),
+            F.max("trade_id").alias("greatest_id"),
+            F.lit(batch_no).alias("first_batch"),
+            F.lit(batch_no).alias("last_batch"),
         )
-        id_ranges.append(ranges.withColumn("batch_no", F.lit(batch_no).cast("bigint")), batch_no)
-        earlier = id_ranges.read(id_ranges.numbers(before=batch_no)).alias("earlier")
-        overlaps = (
-            (F.col("earlier.symbol") == F.col("new.symbol"))
-            & (F.col("earlier.least_id") <= F.col("new.greatest_id"))
-            & (F.col("earlier.greatest_id") >= F.col("new.least_id"))
-        )
-        suspects = earlier.join(id_ranges.read([batch_no]).alias("new"), overlaps, "left_semi")
-        seen = kept.read([number for (number,) in suspects.select("batch_no").distinct().collect()])
-        kept.append(first_arrivals(batch, seen), batch_no)
+        kept.append(first_arrivals(batch, kept.read(_batches_to_check(earlier, arrived))), batch_no)
+        id_ranges.replace(_coarsen(earlier.unionByName(arrived), batch_no), batch_no)
 
     for_each_batch(pace.read(spark, trades, schemas.TRADES), append, output, pace)
     return kept.read()
+
+
+def _batches_to_check(earlier: DataFrame, arrived: DataFrame) -> list[int]:
+    """The earlier batches in which some symbol's ids overlap those that it has now."""
+    overlaps = (
+        (earlier["symbol"] == arrived["symbol"])
+        & (earlier["least_id"] <= arrived["greatest_id"])
+        & (earlier["greatest_id"] >= arrived["least_id"])
+    )
+    suspects = earlier.join(arrived, overlaps, "left_semi")
+    batches = suspects.select(F.explode(F.sequence("first_batch", "last_batch"))).distinct()
+    return [batch_no for (batch_no,) in batches.collect()]
+
+
+def _coarsen(id_ranges: DataFrame, batch_no: int) -> DataFrame:
+    """Merge ranges the more the older they are, so a symbol keeps only logarithmically many."""
+    level = F.greatest(bit_length(batch_no - F.col("last_batch")) - 2, F.lit(0))
+    era = F.struct(level, F.call_function("shiftright", F.col("last_batch"), level))
+    return id_ranges.groupBy("symbol", era.alias("era")).agg(
+        F.min("least_id").alias("least_id"),
+        F.max("greatest_id").alias("greatest_id"),
+        F.min("first_batch").alias("first_batch"),
+        F.max("last_batch").alias("last_batch"),
+    )

@@ -2,6 +2,9 @@
 
 The watermark moves between micro-batches. No trade of a backlog is late; on a live feed, a trade is
 dropped from the windows that an earlier batch has published.
+
+``state_partitions`` is fixed at a job's first start. Each partition commits files in every batch, so
+the default is one per core, or the session's shuffle partitions if the cluster can grow.
 """
 
 from collections.abc import Sequence
@@ -14,12 +17,15 @@ from wickline import schemas
 from wickline.functions import ohlcv
 from wickline.functions.intervals import ALLOWANCE_MS, DAY, INTERVALS, widths
 from wickline.operators.candles import finite_trades
-from wickline.streaming.runner import Pace, run
+from wickline.session import setting
+from wickline.streaming.runner import Pace, start, wait_for
 
 # Spark's first watermark is the epoch, which would drop all earlier trades. Event time therefore
 # runs exactly 10,000 years ahead inside these jobs, and in their progress reports.
 _LEAD_MS = 3_652_425 * DAY
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def windowed_candles(
     trades: DataFrame, intervals: Sequence[str] = INTERVALS, allowance_ms: int = ALLOWANCE_MS
@@ -48,6 +54,7 @@ def stream_watermarked_candles(
     output: str,
     intervals: Sequence[str] = INTERVALS,
     allowance_ms: int = ALLOWANCE_MS,
+    state_partitions: int | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Turn typed trades into closed candles, leaving lateness to Spark's watermark.
@@ -55,7 +62,7 @@ def stream_watermarked_candles(
     Appends to ``candles`` below ``output``.
     """
     stream = pace.read(spark, trades, schemas.TRADE)
-    return _append(windowed_candles(stream, intervals, allowance_ms), output, pace)
+    return _append(windowed_candles(stream, intervals, allowance_ms), output, state_partitions, pace)
 
 
 def stream_cascaded_candles(
@@ -64,6 +71,7 @@ def stream_cascaded_candles(
     output: str,
     intervals: Sequence[str] = ("1m", "1h"),
     allowance_ms: int = ALLOWANCE_MS,
+    state_partitions: int | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Turn typed trades into closed candles by way of one-second pieces.
@@ -71,7 +79,7 @@ def stream_cascaded_candles(
     Appends to ``candles`` below ``output``.
     """
     stream = pace.read(spark, trades, schemas.TRADE)
-    return _append(cascaded_candles(stream, intervals, allowance_ms), output, pace)
+    return _append(cascaded_candles(stream, intervals, allowance_ms), output, state_partitions, pace)
 
 
 def _watermarked(trades: DataFrame, allowance_ms: int) -> DataFrame:
@@ -97,7 +105,11 @@ def _per_interval(
     return reduce(DataFrame.unionByName, (candles(*item) for item in widths(intervals).items()))
 
 
-def _append(candles: DataFrame, output: str, pace: Pace) -> DataFrame:
-    path = f"{output}/candles"
-    run(candles.writeStream.partitionBy("interval_label").option("path", path), output, pace)
-    return candles.sparkSession.read.schema(candles.schema).parquet(path).select(candles.columns)
+def _append(candles: DataFrame, output: str, state_partitions: int | None, pace: Pace) -> DataFrame:
+    spark, path = candles.sparkSession, f"{output}/candles"
+    can_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    usual = spark.conf.get(_PARTITIONS_SETTING) if can_grow else spark.sparkContext.defaultParallelism
+    with setting(spark, _PARTITIONS_SETTING, str(state_partitions or usual)):
+        query = start(candles.writeStream.partitionBy("interval_label").option("path", path), output, pace)
+    wait_for(query)
+    return spark.read.schema(candles.schema).parquet(path).select(candles.columns)
