@@ -54,8 +54,8 @@ def large_scale_plans(configure, monkeypatch):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(tiles, "BLOCK_SYMBOLS", 20)
-    monkeypatch.setattr(tiles, "BLOCK_VALUES", 50)
+    monkeypatch.setattr(tiles, "BLOCK_SYMBOLS", 8)
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 50)
 
 
 @pytest.fixture(scope="session")

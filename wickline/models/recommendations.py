@@ -8,7 +8,8 @@ scores, including all the zero ones, so every candidate has a place in the ranki
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.operators.watchlists import co_watched, named_entries, watcher_counts
+from wickline.operators.co_watching import co_watched
+from wickline.operators.watchlists import named_entries, watcher_counts
 from wickline.plans.joins import salted_join
 from wickline.plans.ordered import Ordered, running_count
 from wickline.plans.ranking import top_n

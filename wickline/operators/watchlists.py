@@ -1,9 +1,5 @@
 """Quotes, returns and overlaps for the symbols that users watch."""
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +7,8 @@ from wickline.functions import ohlcv
 from wickline.functions.intervals import CHART_INTERVAL, width_ms
 from wickline.functions.numbers import change_ratio
 from wickline.operators.candles import last_versions, newest_candles, of_intervals
-from wickline.plans import tiles
 from wickline.plans.joins import asof_join, salted_join
-from wickline.plans.ranking import top_n
 from wickline.schemas import MEASURES
-from wickline.session import materialize
 
 LIST_KEY = ("user_id", "list_id")
 ENTRY_KEY = (*LIST_KEY, "symbol")
@@ -93,73 +86,3 @@ def list_summaries(watchlists: DataFrame, symbol_quotes: DataFrame) -> DataFrame
             F.max("window_start").alias("newest_start"),
         )
     )
-
-
-def co_watched(watchlists: DataFrame, count: int = 10) -> DataFrame:
-    """For each symbol, the others that share the most watchers with it, counted exactly.
-
-    The counts are the product of the sparse user-by-symbol matrix with itself, taken in tiles, so
-    a user with a huge list is spread over all tiles and never expanded into pairs. When a block of
-    symbols has too many watchers for one task, users are divided into shards as well, and the
-    shards' counts are added up before ranking.
-    """
-    watched = materialize(watched_symbols(watchlists))
-    popularity = watcher_counts(watched)
-    symbols, total, busiest = popularity.agg(
-        F.count("*"), F.sum("watcher_count"), F.max("watcher_count")
-    ).fillna(0).first()
-    blocks = tiles.block_count(watched.sparkSession, symbols)
-    shards = max(1, math.ceil((total / blocks + busiest) / tiles.BLOCK_VALUES))
-    final_count = count if shards == 1 else None
-
-    shared = tiles.map_tiles(
-        watched.withColumn("shard", F.pmod(F.hash("user_id"), F.lit(shards))),
-        blocks,
-        lambda left, right: _shared_users(left, right, final_count),
-        "symbol string, other_symbol string, shared_users bigint",
-        within=["shard"],
-    )
-    if shards > 1:
-        shared = shared.groupBy("symbol", "other_symbol").agg(
-            F.sum("shared_users").alias("shared_users")
-        )
-    best = top_n(shared, ["symbol"], [F.desc("shared_users"), "other_symbol"], count, "pair_rank")
-
-    others = popularity.toDF("other_symbol", "other_count")
-    either = F.col("watcher_count") + F.col("other_count") - F.col("shared_users")
-    return salted_join(best.join(popularity, "symbol"), others, ["other_symbol"], "symbol").select(
-        "symbol",
-        "pair_rank",
-        "other_symbol",
-        "shared_users",
-        (F.col("shared_users") / either).alias("overlap_ratio"),
-    )
-
-
-def _shared_users(left: pd.DataFrame, right: pd.DataFrame, count: int | None) -> pd.DataFrame:
-    """One tile of the product, a symbol at a time: its non-zero counts, or the best ``count``."""
-    right = right.sort_values("user_id")
-    codes, others = pd.factorize(right["symbol"], sort=True)
-    starts = np.searchsorted(right["user_id"], left["user_id"], side="left")
-    lengths = np.searchsorted(right["user_id"], left["user_id"], side="right") - starts
-
-    symbols, partners, totals = [], [], []
-    for symbol, watchers in left.groupby("symbol").indices.items():
-        # The rows of all its watchers on the right side, as one run of positions per watcher.
-        runs = lengths[watchers]
-        rows = np.repeat(starts[watchers] - (runs.cumsum() - runs), runs) + np.arange(runs.sum())
-        shared = np.bincount(codes[rows], minlength=len(others))
-        if symbol in others:
-            shared[others.get_loc(symbol)] = 0
-        best = tiles.best_first(shared, count)
-        best = best[shared[best] > 0]
-        symbols += [symbol] * len(best)
-        partners.append(best)
-        totals.append(shared[best])
-    return pd.DataFrame(
-        {
-            "symbol": pd.Series(symbols, dtype=object),
-            "other_symbol": others[np.concatenate(partners)],
-            "shared_users": np.concatenate(totals),
-        }
-    )

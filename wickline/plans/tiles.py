@@ -10,18 +10,21 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 # What one side of a tile should hold at most.
 BLOCK_SYMBOLS = 1_024
-BLOCK_VALUES = 2_000_000
+BLOCK_ROWS = 4_000_000
 
+# An optional input column: the only blocks that a row has to be compared with.
+MEETS = "_meets"
 
-def block_count(spark: SparkSession, symbols: int, values: int = 0) -> int:
+
+def block_count(spark: SparkSession, symbols: int, rows: int = 0) -> int:
     """Enough blocks to keep each within the limits and to give every core a tile."""
     busy = min(math.sqrt(spark.sparkContext.defaultParallelism), symbols)
-    return math.ceil(max(1, busy, symbols / BLOCK_SYMBOLS, min(values / BLOCK_VALUES, symbols)))
+    return math.ceil(max(1, busy, symbols / BLOCK_SYMBOLS, min(rows / BLOCK_ROWS, symbols)))
 
 
 def block_of(blocks: int) -> Column:
@@ -40,12 +43,13 @@ def map_tiles(
 
     ``within`` columns divide every tile further, for sums that can be taken in parts.
     """
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    tile = ["_left_block", "_right_block", *within]
+    meets = F.col(MEETS) if MEETS in rows.columns else F.sequence(F.lit(0), F.lit(blocks - 1))
 
-    def side(own: str, other: str):
-        columns = (F.col(name).alias(name) for name in rows.columns)
-        return rows.select(*columns, block_of(blocks).alias(own), every_block.alias(other)).groupBy(tile)
+    def side(own: str, other: str) -> GroupedData:
+        # New aliases keep the columns of the two sides apart.
+        columns = (F.col(name).alias(name) for name in rows.columns if name != MEETS)
+        copies = rows.select(*columns, block_of(blocks).alias(own), F.explode(meets).alias(other))
+        return copies.groupBy("_left_block", "_right_block", *within)
 
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame() if left.empty or right.empty else compare(left, right)

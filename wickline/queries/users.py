@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators import audience, watchlists
+from wickline.operators.co_watching import co_watched
 from wickline.queries import sql_parts as sql
-from wickline.session import scratch_path
+from wickline.session import materialize, scratch_path
 from wickline.sources.files import dataset_path, read_dataset
 from wickline.streaming.live import count_deliveries, maintain_watchlist_board
 
@@ -52,7 +53,8 @@ FROM priced
 
 def co_watched_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each symbol, the ten others most often watched by the same users."""
-    return watchlists.co_watched(read_dataset(spark, data_dir, "watchlists"))
+    watched = watchlists.watched_symbols(read_dataset(spark, data_dir, "watchlists"))
+    return co_watched(materialize(watched))
 
 
 CO_WATCHED_SYMBOLS_SQL = """
