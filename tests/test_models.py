@@ -199,11 +199,24 @@ def test_a_rise_under_selling_is_unusual_even_beside_a_bad_print(spark):
     assert [row.score for row in scored if row.symbol == "NEW"] == [None]
 
 
-def test_scores_are_finite_and_few_minutes_are_unusual(spark, any_data_dir):
+def test_scores_equal_the_mahalanobis_distance_from_a_trimmed_fit(spark, any_data_dir):
+    def distances(points, sample):
+        deviations = np.maximum(sample.std(axis=0), list(anomalies.FEATURES.values()))
+        covariance = 0.98 * np.cov(sample.T, ddof=0)
+        np.fill_diagonal(covariance, deviations**2)
+        centred = points - sample.mean(axis=0)
+        return np.sqrt((centred @ np.linalg.inv(covariance) * centred).sum(axis=1))
+
     rows = models.unusual_market_activity(spark, any_data_dir).toPandas()
-    assert rows.score.notna().any() and np.isfinite(rows.score.dropna()).all()
+    assert rows.score.notna().any() and rows.is_unusual.mean() < 0.05
     assert not rows.duplicated(["symbol", "window_start"]).any()
-    assert rows.is_unusual.mean() < 0.05
+    for _, minutes in rows.groupby("symbol"):
+        points = minutes[list(anomalies.FEATURES)].to_numpy()
+        if len(points) < 30:
+            assert minutes.score.isna().all()
+        else:
+            usual = points[distances(points, points) <= anomalies.UNUSUAL_DISTANCE]
+            np.testing.assert_allclose(minutes.score, distances(points, usual), rtol=1e-6)
 
 
 SHAPES = {
@@ -231,8 +244,33 @@ def test_planted_formations_are_recognised(spark, large_scale_plans):
     assert tuples(found, "symbol", "pattern", "bias", "first_start", "last_start") == sorted(expected)
 
 
-def test_formations_do_not_depend_on_slicing(spark, awkward_dir, request):
-    whole = models.chart_pattern_detection(spark, awkward_dir).toArrow()
+def turning_points(closes: list[float], reach: int = 3) -> list[int]:
+    extremes = []
+    for index, side in itertools.product(range(reach, len(closes) - reach), (1, -1)):
+        around = [side * close for close in closes[index - reach : index + reach + 1]]
+        if around.index(max(around)) == reach:
+            extremes.append((side, around[reach], index))
+    return [max(swing)[2] for _, swing in itertools.groupby(extremes, key=lambda found: found[0])]
+
+
+def test_formations_rest_on_true_turning_points_however_series_are_cut(spark, awkward_dir, request):
+    statement = f"WITH {sql.CANDLES} FROM candles WHERE close_price > 0 ORDER BY window_start"
+    spans, double_tops = set(), set()
+    for series, rows in run_sql(awkward_dir, statement).to_pandas().groupby(list(schemas.SERIES)):
+        turns = rows.iloc[turning_points(list(rows.close_price))]
+        for first in range(len(turns) - 4):
+            five = turns[first : first + 5]
+            a, b, c, d, e = prices = list(five.close_price)
+            span = (*series, five.window_start.min(), five.window_start.max(), min(prices), max(prices))
+            spans.add(span)
+            if a < b > c and abs(b - d) <= 0.12 * np.ptp(prices) < c - max(a, e):
+                double_tops.add(span)
+
+    found = models.chart_pattern_detection(spark, awkward_dir)
+    columns = (*schemas.SERIES, "first_start", "last_start", "low_price", "high_price")
+    assert set(tuples(found, *columns)) <= spans
+    assert set(tuples(found.where("pattern = 'double_top'"), *columns)) == double_tops != set()
+
+    whole = found.toArrow()
     request.getfixturevalue("large_scale_plans")
-    assert len(whole) > 0
     assert_same_rows(models.chart_pattern_detection(spark, awkward_dir), whole)

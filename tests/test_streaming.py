@@ -15,7 +15,7 @@ from wickline.functions.intervals import DAY
 from wickline.queries import catalog, sql_of
 from wickline.queries.logs import TAIL_START
 from wickline.sources.files import dataset_path, read_files
-from wickline.sources.tables import read_current
+from wickline.sources.tables import SplitTable, read_current
 from wickline.streaming import kafka, live, store, trades, watermarked
 from wickline.streaming.candles import stream_candles
 from wickline.streaming.catch_up import catch_up
@@ -158,6 +158,22 @@ def test_history_keeps_both_versions_and_current_is_the_last_arrival(spark, tmp_
     assert tuples(current, "window_start", "window_end", "close_price") == [(0, 60_000, 3)]
 
 
+def test_a_session_keeps_its_totals_when_it_closes_between_batches(spark, tmp_path, output):
+    inbox = Inbox(tmp_path, schemas.CANDLE_LOG)
+
+    def run(closed_at, *days):
+        session = (1, None, "ABC", datetime(2025, 1, 1), closed_at)
+        sessions = write_rows(tmp_path / f"sessions-{days[0]}", [session], schemas.CHART_SESSIONS)
+        log = inbox.add(*(("candles.1m", datetime(2025, 1, day), candle_json()) for day in days))
+        return tuples(live.count_deliveries(spark, log, sessions, output))
+
+    assert run(None, 1, 2) == [(1, 2, 2, 1)]
+    assert run(datetime(2025, 1, 4), 3, 4) == run(datetime(2025, 1, 4), 5) == [(1, 3, 3, 2)]
+    stored = SplitTable(spark, f"{output}/deliveries", live.DELIVERIES, ["closed_date"])
+    assert stored.read().count() == 1
+    assert stored.splits()["2025-01-04",] == 2
+
+
 def test_a_straggler_joins_two_runs_across_midnight(spark, tmp_path, output):
     inbox = Inbox(tmp_path, schemas.TRADE)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 TRADE_TOPIC_PREFIX = "trades."
 CANDLE_TOPIC_PREFIX = "candles."
 
+NO_VALUE_FOLDER = "_"
 _FOLDER_NAME_LENGTH = 120
 
 
@@ -39,4 +40,4 @@ def folder_name(value: Column) -> Column:
     """
     encoded = F.url_encode(value.cast("string"))
     name = F.substring(F.translate(encoded, "%+*", "___"), 1, _FOLDER_NAME_LENGTH)
-    return F.coalesce(F.nullif(name, F.lit("")), F.lit("_"))
+    return F.coalesce(F.nullif(name, F.lit("")), F.lit(NO_VALUE_FOLDER))

@@ -93,10 +93,11 @@ def merge_trades(
         saved = of_intervals(read_files(spark, pieces, schemas.PARTIAL_CANDLES), interval)
         table.replace_splits(_dated(merge_partials(saved)).withColumn("change_kind", F.lit("kept")))
 
-    arrived = read_files(spark, trades, schemas.TRADE)
-    with cached(_dated(build_candles(arrived, [interval]))) as later:
-        stored = table.read(splits=table.splits_of(later))
-        table.replace_splits(_dated(extend_candles(stored, later)), delivery)
+    if delivery not in table.numbers():
+        arrived = read_files(spark, trades, schemas.TRADE)
+        with cached(_dated(build_candles(arrived, [interval]))) as later:
+            stored = table.read(splits=table.splits_of(later))
+            table.replace_splits(_dated(extend_candles(stored, later)), delivery)
     return table.read()
 
 

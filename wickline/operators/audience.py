@@ -1,6 +1,7 @@
 """Who looks at which symbols, and what the live feed sends them."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,6 +39,17 @@ def symbol_viewers(requests: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
+def connected_during(sessions: DataFrame, candles: DataFrame) -> DataFrame:
+    """The sessions that were open at some time between the first and the last message."""
+    logged = F.unix_micros("logged_at")
+    first, last = (
+        F.timestamp_micros(F.lit(time).cast("bigint"))
+        for time in candles.agg(F.min(logged), F.max(logged)).first()
+    )
+    closed = F.col("closed_at")
+    return sessions.where((F.col("connected_at") <= last) & (closed.isNull() | (closed > first)))
+
+
 def delivery_timeline(
     candles: DataFrame, sessions: DataFrame, intervals: Sequence[str] = INTERVALS
 ) -> DataFrame:
@@ -71,7 +83,7 @@ def delivery_timeline(
 
 
 def session_deliveries(timeline: DataFrame) -> DataFrame:
-    """From a ``delivery_timeline``, what each session was sent and could show. Reads it thrice."""
+    """What each session was sent and could show, from a cached ``delivery_timeline``."""
     is_message, is_feed = F.col("is_message") == 1, F.col("channel") == _WHOLE_FEED
     spans = (
         timeline.where(~is_message)
@@ -92,14 +104,11 @@ def session_deliveries(timeline: DataFrame) -> DataFrame:
     return add_deliveries(counts, last_shown.withColumnRenamed("value", "last_shown_seq"))
 
 
-def add_deliveries(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Add up two sets of per-session figures. A figure that is missing counts as none."""
-    return (
-        first.unionByName(second, allowMissingColumns=True)
-        .groupBy("session_id")
-        .agg(
-            F.coalesce(F.sum("sent_count"), F.lit(0)).alias("sent_count"),
-            F.coalesce(F.sum("shown_count"), F.lit(0)).alias("shown_count"),
-            F.max("last_shown_seq").alias("last_shown_seq"),
-        )
+def add_deliveries(*parts: DataFrame) -> DataFrame:
+    """Combine per-session figures. Counts add up, and of any other column the greatest value stays."""
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    counts = ("sent_count", "shown_count")
+    return rows.groupBy("session_id").agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts),
+        *(F.max(name).alias(name) for name in rows.drop("session_id", *counts).columns),
     )

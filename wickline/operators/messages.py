@@ -85,7 +85,7 @@ def route_events(usable_frames: DataFrame) -> DataFrame:
         "topic",
         F.col("symbol").alias("msg_key"),
         F.col("received_at").alias("logged_at"),
-        F.get_json_object("payload", f"$.{ENVELOPE_KEY}").alias("payload"),
+        F.from_json("payload", f"{ENVELOPE_KEY} string")[ENVELOPE_KEY].alias("payload"),
     )
 
 

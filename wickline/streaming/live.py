@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from wickline import schemas
 from wickline.functions import ohlcv
+from wickline.functions.clock import utc_date
 from wickline.functions.intervals import CHART_CANDLES, CHART_INTERVAL, INTERVALS
+from wickline.functions.names import NO_VALUE_FOLDER
 from wickline.operators import audience
 from wickline.operators.candles import of_intervals
 from wickline.operators.charts import upsert_view
@@ -22,13 +24,17 @@ from wickline.sources.tables import AppendTable, SnapshotTable, SplitTable, read
 from wickline.streaming.runner import Pace, for_each_decoded_batch
 
 VIEW = f"{schemas.KEY_COLUMNS}, {schemas.MEASURE_COLUMNS}, seq bigint"
-DELIVERIES = "session_id bigint, sent_count bigint, shown_count bigint, last_shown_seq bigint"
+DELIVERIES = (
+    "session_id bigint, sent_count bigint, shown_count bigint, last_shown_seq bigint, "
+    "closed_date date"
+)
 QUOTES = "symbol string, window_start bigint, is_up boolean, seq bigint"
 BOARD = (
     "user_id bigint, list_id bigint, symbol_count bigint, up_count bigint, down_count bigint, "
     "newest_start bigint, user_group int"
 )
 
+_STILL_OPEN = (NO_VALUE_FOLDER,)
 _USER_GROUPS = 16
 
 
@@ -96,19 +102,25 @@ def count_deliveries(
     """Count the candles that each chart connection was sent, and those it could show.
 
     Keeps ``deliveries`` and ``rejects`` below ``output``. Sessions are read anew for every batch.
+    Totals are split by the date a session closed, so those of past sessions are never rewritten.
     """
-    totals = SnapshotTable(spark, f"{output}/deliveries", DELIVERIES)
+    totals = SplitTable(spark, f"{output}/deliveries", DELIVERIES, split_by=["closed_date"])
 
     def add(candles: DataFrame, batch_no: int) -> None:
-        connections = read_current(spark, sessions, schemas.CHART_SESSIONS)
-        with cached(audience.delivery_timeline(candles, connections, intervals)) as timeline:
-            delivered = audience.session_deliveries(timeline)
-            totals.replace(audience.add_deliveries(totals.read(before=batch_no), delivered), batch_no)
+        known = read_current(spark, sessions, schemas.CHART_SESSIONS)
+        connected = audience.connected_during(known, candles)
+        dated = connected.select("session_id", utc_date(F.unix_millis("closed_at")).alias("closed_date"))
+        # A session that has closed since the last batch leaves the split of the open ones.
+        touched = totals.splits_of(dated) | {_STILL_OPEN}
+        stored = totals.read(before=batch_no, splits=touched)
+        with cached(audience.delivery_timeline(candles, connected, intervals)) as timeline:
+            merged = audience.add_deliveries(stored, dated, audience.session_deliveries(timeline))
+            totals.replace_splits(merged, batch_no, touched)
 
     stream = live_topics(pace.read(spark, log, schemas.CANDLE_LOG), intervals)
     for_each_decoded_batch(stream, parse_candles, add, output, pace)
     everyone = read_current(spark, sessions, schemas.CHART_SESSIONS).select("session_id")
-    return audience.add_deliveries(totals.read(), everyone)
+    return audience.add_deliveries(totals.read().drop("closed_date"), everyone)
 
 
 def maintain_watchlist_board(
@@ -121,8 +133,9 @@ def maintain_watchlist_board(
 ) -> DataFrame:
     """Keep, for every watchlist, how many of its symbols are up or down on their newest candle.
 
-    Keeps ``board``, ``quotes`` and ``rejects`` below ``output``. Watchlists are read anew for every
-    batch. The board is split into groups of users, and only groups with a changed list are written.
+    Keeps ``board``, ``quotes`` and ``rejects`` below ``output``. Watchlists are read anew whenever
+    quotes arrive. The board is split into groups of users, and only groups with a changed list are
+    written.
     """
     quotes = SnapshotTable(spark, f"{output}/quotes", QUOTES)
     board = SplitTable(spark, f"{output}/board", BOARD, split_by=["user_group"])
@@ -142,6 +155,8 @@ def maintain_watchlist_board(
         arrived = of_intervals(candles, interval).select(
             "symbol", "window_start", ohlcv.is_up().alias("is_up"), "seq"
         )
+        if arrived.isEmpty():
+            return
         known = quotes.read(before=batch_no).unionByName(arrived)
         quotes.replace(top_n(known, ["symbol"], [F.desc("window_start"), F.desc("seq")], 1), batch_no)
         refresh(batch_no)
