@@ -191,9 +191,13 @@ class _Maker:
         rows = []
         for probe_id in range(250):
             label, start = self._window(150)
-            point = self._sometimes(label, [None]), self._sometimes(start // 1000, [None, 0, 60], 0.4)
+            point = self._sometimes(label, [None]), self._sometimes(
+                start // 1000, [None, 0, 60], 0.4
+            )
             offset = self.random.choice([None, -480, 345])
-            rows.append((probe_id, None, self._sometimes(self._symbol(), [None], 0.3), *point, offset))
+            rows.append(
+                (probe_id, None, self._sometimes(self._symbol(), [None], 0.3), *point, offset)
+            )
         return rows + rows[:20]
 
     def watchlists(self):
@@ -205,5 +209,7 @@ class _Maker:
             added = datetime(1970, 1, 1) + timedelta(
                 hours=self.random.randint(-150, 150), microseconds=self.random.choice([-1, 0, 999])
             )
-            rows.append((user_id, self.random.randint(1, 2), symbol, self._sometimes(added, [None])))
+            rows.append(
+                (user_id, self.random.randint(1, 2), symbol, self._sometimes(added, [None]))
+            )
         return rows + rows[:20] + [(99, 1, None, None)]

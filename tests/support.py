@@ -41,7 +41,10 @@ def flat_candles(spark, closes, label="1m", starts=None, symbol="ABC") -> DataFr
 def write_rows(path: Path, rows, schema: str) -> str:
     """Write rows to one Parquet file, with timestamps stored without a zone."""
     table = arrow_table(rows, schema)
-    naive = [f.with_type(pa.timestamp("us")) if pa.types.is_timestamp(f.type) else f for f in table.schema]
+    naive = [
+        field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field
+        for field in table.schema
+    ]
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(table.cast(pa.schema(naive)), path)
     return str(path)

@@ -23,7 +23,9 @@ def test_undecodable_trades_are_quarantined_with_their_payload(spark, awkward_di
 
 def test_strict_mode_fails_and_writes_nothing(spark, awkward_dir, tmp_path):
     with pytest.raises(BadMessageError):
-        logs.decode_trade_log(spark, dataset_path(awkward_dir, "trade_log"), str(tmp_path), strict=True)
+        logs.decode_trade_log(
+            spark, dataset_path(awkward_dir, "trade_log"), str(tmp_path), strict=True
+        )
     assert list(tmp_path.iterdir()) == []
 
 
@@ -35,7 +37,8 @@ def test_a_backfill_replaces_the_dates_it_covers_and_leaves_others(spark, tmp_pa
 
     backfill("first", trade_json("A", 1, time=0), trade_json("B", 2, time=DAY))
     table = backfill("second", trade_json("A", 3, time=DAY))
-    assert tuples(table, *schemas.CANDLE_KEY, "close_price") == [("A", "1d", 0, 1), ("A", "1d", DAY, 3)]
+    closes = tuples(table, *schemas.CANDLE_KEY, "close_price")
+    assert closes == [("A", "1d", 0, 1), ("A", "1d", DAY, 3)]
 
 
 def test_an_upsert_can_be_redone_and_an_older_log_does_not_win(
@@ -63,7 +66,9 @@ def test_a_delivery_of_trades_counts_once(spark, tmp_path, output):
     pieces = write_rows(tmp_path / "pieces", [piece], schemas.PARTIAL_CANDLES)
 
     def deliver(number, price):
-        trades = write_rows(tmp_path / f"d{number}", [(number, "ABC", price, 1.0, 7)], schemas.TRADE)
+        trades = write_rows(
+            tmp_path / f"d{number}", [(number, "ABC", price, 1.0, 7)], schemas.TRADE
+        )
         table = candle_tables.merge_trades(spark, pieces, trades, output, number)
         return tuples(table, *schemas.MEASURES, "change_kind")
 
@@ -82,7 +87,9 @@ def test_loading_keeps_the_first_write_of_a_window(spark, tmp_path, output):
 
 
 def test_compacting_a_compacted_store_in_place_changes_nothing(spark, awkward_dir, output):
-    once = serving.compact_store(spark, dataset_path(awkward_dir, "field_samples"), output).toArrow()
+    once = serving.compact_store(
+        spark, dataset_path(awkward_dir, "field_samples"), output
+    ).toArrow()
     assert_same_rows(serving.compact_store(spark, f"{output}/samples", output), once)
 
 
@@ -99,7 +106,11 @@ def test_responses_are_nested_json_with_nulls_spelled_out(spark, tmp_path, outpu
     requests = write_rows(tmp_path / "requests", calls, schemas.HISTORY_REQUESTS)
     serving.answer_requests(spark, samples, requests, output)
 
-    ((request_id, response),) = read_current(spark, f"{output}/responses", serving.RESPONSES).collect()
+    ((request_id, response),) = read_current(
+        spark, f"{output}/responses", serving.RESPONSES
+    ).collect()
     candle = {"window_start": 0, **dict.fromkeys(schemas.FIELDS), "open": 1.5}
     nothing = {"1s": [], "1m": [], "1h": []}
-    assert (request_id, json.loads(response)) == (1, {'A"': {**nothing, "1s": [candle]}, "NEW": nothing})
+    assert (request_id, json.loads(response)) == (
+        1, {'A"': {**nothing, "1s": [candle]}, "NEW": nothing}
+    )

@@ -31,7 +31,9 @@ def test_open_and_close_follow_arrival_unless_event_time_is_asked_for(spark):
 
 
 def test_windows_are_half_open_and_round_down(spark):
-    built = candles.build_candles(trades_of(spark, (-1, 1.0), (0, 2.0), (999, 3.0), (1000, 4.0)), ["1s"])
+    built = candles.build_candles(
+        trades_of(spark, (-1, 1.0), (0, 2.0), (999, 3.0), (1000, 4.0)), ["1s"]
+    )
     bounds = tuples(built, "window_start", "window_end", "trade_count")
     assert bounds == [(-1000, 0, 1), (0, 1000, 2), (1000, 2000, 1)]
 
@@ -50,7 +52,9 @@ def test_rolled_up_pieces_equal_candles_built_directly(spark, awkward_dir):
 
 def test_a_trade_can_be_late_for_its_second_but_not_its_minute(spark):
     trades = trades_of(spark, (11_099, 1.0), (10_500, 1.0), (11_100, 1.0), (10_999, 1.0))
-    assert tuples(lateness.late_trades(trades), "seq", "interval_label", "overdue_ms") == [(3, "1s", 0)]
+    assert tuples(
+        lateness.late_trades(trades), "seq", "interval_label", "overdue_ms"
+    ) == [(3, "1s", 0)]
 
 
 def test_volume_bars_stay_exact_beyond_64_bits(spark):
@@ -87,7 +91,9 @@ def ragged_samples(spark):
 
 
 def test_ragged_fields_give_more_candles_than_asked_for(ragged_samples):
-    latest = tuples(store.latest_candles(ragged_samples, 2), "window_start", "open_price", "close_price")
+    latest = tuples(
+        store.latest_candles(ragged_samples, 2), "window_start", "open_price", "close_price"
+    )
     assert latest == [(1000, None, 1), (2000, 2, 2), (3000, 3, None)]
 
 
@@ -105,7 +111,9 @@ def test_a_chart_shows_one_exact_symbol_and_by_default_its_minutes(spark):
 
 def test_gaps_are_filled_up_to_the_limit_only(spark):
     sparse = flat_candles(spark, [1, 2, 3], "1s", starts=[0, 3000, 7000])
-    filled = tuples(resampling.fill_gaps(sparse, max_gap=2), "window_start", "close_price", "volume")
+    filled = tuples(
+        resampling.fill_gaps(sparse, max_gap=2), "window_start", "close_price", "volume"
+    )
     assert filled == [(0, 1, 1), (1000, 1, 0), (2000, 1, 0), (3000, 2, 1), (7000, 3, 1)]
 
 

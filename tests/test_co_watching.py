@@ -15,7 +15,9 @@ def test_the_best_of_each_tile_include_the_best_of_all(spark, awkward_dir, monke
 def test_a_user_with_a_huge_list_of_private_symbols(spark):
     name = F.format_string("S%06d", "id").alias("symbol")
     huge_list = spark.range(200_000).select(F.lit(0).alias("user_id"), name)
-    watched = huge_list.union(frame(spark, [(1, "S100000"), (1, "S150000")], "user_id int, symbol string"))
+    watched = huge_list.union(
+        frame(spark, [(1, "S100000"), (1, "S150000")], "user_id int, symbol string")
+    )
     partners = co_watched(watched, count=2).where("symbol IN ('S000001', 'S100000', 'S199999')")
     assert tuples(partners) == [
         ("S000001", 1, "S000000", 1, 1.0),

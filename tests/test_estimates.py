@@ -32,8 +32,10 @@ def test_trade_size_percentiles(spark, any_data_dir):
 
 def test_feed_latency_percentiles(spark, any_data_dir):
     statement = f"""WITH {sql.FRAMED_EVENTS}
-        SELECT receiver, received // 3600000 * 3600000 AS hour_start, list(received - event_ts) AS delays
-        FROM (SELECT *, epoch_us(received_at) // 1000 AS received FROM events WHERE event_ts NOTNULL)
+        SELECT receiver, received // 3600000 * 3600000 AS hour_start,
+            list(received - event_ts) AS delays
+        FROM (SELECT *, epoch_us(received_at) // 1000 AS received
+            FROM events WHERE event_ts NOTNULL)
         GROUP BY ALL"""
     groups = run_sql(any_data_dir, statement).to_pylist()
     exact = {(row["receiver"], row["hour_start"]): sorted(row["delays"]) for row in groups}
@@ -64,7 +66,9 @@ def test_viewer_counts(spark, any_data_dir):
     for row in rows:
         day = exact[row[:2]]
         assert row.view_count == day["views"]
-        for estimate, count in ((row.day_viewers, day["today"]), (row.total_viewers, day["so_far"])):
+        for estimate, count in (
+            (row.day_viewers, day["today"]), (row.total_viewers, day["so_far"])
+        ):
             assert estimate >= 1 and abs(estimate - count) <= max(2, 0.05 * count)
 
 
@@ -77,4 +81,6 @@ def test_viewer_counts_of_a_large_audience(spark):
     requests = sessions.selectExpr("array(symbol) symbols", "user_id", "connected_at requested_at")
     last = symbol_viewers(requests, sessions).orderBy(F.desc("view_date")).first()
     assert last.view_count == 300_000
-    assert abs(last.day_viewers / 150_000 - 1) < 0.05 and abs(last.total_viewers / 200_000 - 1) < 0.05
+    assert abs(last.day_viewers / 150_000 - 1) < 0.05 and abs(
+        last.total_viewers / 200_000 - 1
+    ) < 0.05

@@ -32,7 +32,9 @@ def test_short_periods_by_hand(spark):
 
 
 def test_a_price_that_never_moves(spark):
-    found = columns_of(indicators.with_indicators(candle_series(flat_candles(spark, [0.1] * 30))).frame)
+    found = columns_of(
+        indicators.with_indicators(candle_series(flat_candles(spark, [0.1] * 30))).frame
+    )
     assert found["rsi"] == [None] * 14 + [50] * 16
     assert found["upper_band"] == found["middle_band"] == found["lower_band"]
     assert found["macd_line"] == pytest.approx([0] * 30, abs=1e-15)

@@ -12,7 +12,9 @@ from wickline.queries.logs import ingest_frames_job, publish_candle_messages
 
 
 def trade_log(spark, *payloads):
-    rows = [(seq, "trades.ABC", "ABC", datetime(2025, 1, 1), text) for seq, text in enumerate(payloads)]
+    rows = [
+        (seq, "trades.ABC", "ABC", datetime(2025, 1, 1), text) for seq, text in enumerate(payloads)
+    ]
     return frame(spark, rows, schemas.TRADE_LOG)
 
 
@@ -24,7 +26,8 @@ def test_event_time_comes_from_the_capital_e_key(spark):
 
 def test_numbers_may_be_quoted_signed_or_zero(spark):
     event = '{"s": "\\u00d6 ", "p": -1.5e2, "q": "0", "E": "9223372036854775807"}'
-    assert tuples(messages.decode_trades(trade_log(spark, event))) == [(0, "Ö ", -150, 0, 2**63 - 1)]
+    decoded = messages.decode_trades(trade_log(spark, event))
+    assert tuples(decoded) == [(0, "Ö ", -150, 0, 2**63 - 1)]
 
 
 def test_each_bad_trade_gets_its_reason_and_first_bad_key(spark):
@@ -54,7 +57,9 @@ def test_strict_decoding_fails_even_if_only_counted(spark):
 
 
 def test_a_bad_candle_does_not_affect_its_neighbours(spark):
-    payloads = [candle_json(close=2), candle_json(close="2"), "oops", candle_json(close=3.5, note=[])]
+    payloads = [
+        candle_json(close=2), candle_json(close="2"), "oops", candle_json(close=3.5, note=[])
+    ]
     log = [(seq, "candles.1m", None, text) for seq, text in enumerate(payloads)]
     decoded = messages.decode_candles(frame(spark, log, schemas.CANDLE_LOG))
     assert tuples(decoded, "seq", "close_price") == [(0, 2.0), (3, 3.5)]
@@ -80,7 +85,9 @@ def test_published_messages_hold_the_archive_in_32_bits(spark, any_data_dir):
     for row in run_sql(any_data_dir, "FROM candle_archive").to_pylist():
         measures = np.float32([row[name] for name in schemas.MEASURES])
         if np.isfinite(measures).all():
-            expected[row["seq"]] = [row[name] for name in (*schemas.CANDLE_KEY, "window_end")], measures
+            expected[row["seq"]] = [
+                row[name] for name in (*schemas.CANDLE_KEY, "window_end")
+            ], measures
     rows = publish_candle_messages(spark, any_data_dir).collect()
     assert sorted(row.seq for row in rows) == sorted(expected)
     for row in rows:

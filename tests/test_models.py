@@ -24,10 +24,12 @@ from wickline.sources.files import read_dataset
 def minute_examples(data_dir, condition, outcome) -> pd.DataFrame:
     statement = f"""
         WITH {sql.CANDLES},
-        used AS (SELECT *, {outcome} AS outcome FROM candles WHERE interval_label = '1m' AND {condition})
+        used AS (SELECT *, {outcome} AS outcome FROM candles
+            WHERE interval_label = '1m' AND {condition})
         SELECT a.symbol, a.window_start, a.outcome AS current, b.outcome AS following,
             a.window_start >= (SELECT max(window_start) FROM used) - 3600000 AS is_held_out
-        FROM used a JOIN used b ON a.symbol = b.symbol AND a.window_start + 60000 = b.window_start"""
+        FROM used a JOIN used b
+            ON a.symbol = b.symbol AND a.window_start + 60000 = b.window_start"""
     return run_sql(data_dir, statement).to_pandas()
 
 
@@ -44,7 +46,9 @@ def test_direction_beats_chance_on_the_held_out_hour(spark, data_root):
     rows = held_out_with(models.next_candle_direction(spark, data_dir), examples)
     assert (rows.next_is_up == rows.following).all() and rows.prob_up.between(0, 1).all()
     ups, downs = rows.next_is_up.sum(), (~rows.next_is_up).sum()
-    area_under_roc = (rows.prob_up.rank()[rows.next_is_up].sum() - ups * (ups + 1) / 2) / (ups * downs)
+    area_under_roc = (
+        rows.prob_up.rank()[rows.next_is_up].sum() - ups * (ups + 1) / 2
+    ) / (ups * downs)
     assert area_under_roc >= 0.56
 
 
@@ -70,7 +74,9 @@ def test_forecasts_do_not_depend_on_later_candles(spark, data_root, predict):
     factor = F.when(is_later, 2).otherwise(1)
     tampered = candles.withColumns({n: F.col(n) * factor for n in ("close_price", "high_price")})
     first, second = (predict(c).where(~is_later) for c in (candles, tampered))
-    assert_same_rows(first.drop("next_is_up", "next_range"), second.drop("next_is_up", "next_range"))
+    assert_same_rows(
+        first.drop("next_is_up", "next_range"), second.drop("next_is_up", "next_range")
+    )
 
 
 def test_forecasts_without_training_examples(spark):
@@ -116,10 +122,12 @@ def test_regimes_of_fewer_distinct_rows_than_regimes(spark, highs, expected):
 
 
 def check_levels(levels: pd.DataFrame, minutes: pd.DataFrame):
-    by_symbol = {s: rows for s, rows in minutes.groupby("symbol") if rows.close_price.nunique() >= 3}
+    by_symbol = {
+        s: rows for s, rows in minutes.groupby("symbol") if rows.close_price.nunique() >= 3
+    }
     assert set(levels.symbol) == set(by_symbol)
     for symbol, found in levels.sort_values("level_no").groupby("symbol"):
-        closes, volumes = by_symbol[symbol].close_price.to_numpy(), by_symbol[symbol].volume.to_numpy()
+        closes, volumes = by_symbol[symbol][["close_price", "volume"]].to_numpy().T
         assert list(found.level_no) == [1, 2, 3] and (np.diff(found.level_price) > 0).all()
         nearest = np.abs(closes[:, None] - found.level_price.to_numpy()).argmin(axis=1)
         weights = np.bincount(nearest, volumes)
@@ -149,7 +157,9 @@ def test_suggestions_equal_scoring_every_candidate(spark, awkward_dir):
         lists[user_id].add(symbol)
 
     def votes(symbol):
-        shared = {other: len(watchers[symbol] & watchers[other]) for other in set(watchers) - {symbol}}
+        shared = {
+            other: len(watchers[symbol] & watchers[other]) for other in set(watchers) - {symbol}
+        }
         nearest = sorted(shared, key=lambda other: (-shared[other], other))[:2]
         return {other: shared[other] / len(watchers[symbol] | watchers[other]) for other in nearest}
 
@@ -177,7 +187,9 @@ def test_suggestions_find_more_held_out_symbols_than_popularity(spark, data_root
     assert sorted(row[:2] for row in rows) == list(itertools.product(own.index, range(1, 6)))
     assert all(row.held_out_symbol == held_out.get(row.user_id) for row in rows)
     assert all(row.symbol in counts and row.symbol not in own[row.user_id] for row in rows)
-    baseline = sum(s in [p for p in popular if p not in own[user]][:5] for user, s in held_out.items())
+    baseline = sum(
+        s in [p for p in popular if p not in own[user]][:5] for user, s in held_out.items()
+    )
     assert sum(row.symbol == row.held_out_symbol for row in rows) > 1.3 * baseline
 
 
@@ -191,7 +203,9 @@ def test_a_rise_under_selling_is_unusual_even_beside_a_bad_print(spark):
         price *= 10 if minute == 300 else 1 + move
         volume = source.uniform(5, 10)
         for seller_took, share in ((False, 1 + pressure), (True, 1 - pressure)):
-            rows.append((len(rows), "ABC", price, volume * share, minute * MINUTE, None, seller_took))
+            rows.append(
+                (len(rows), "ABC", price, volume * share, minute * MINUTE, None, seller_took)
+            )
     scored = anomalies.score_minutes(frame(spark, rows, schemas.TRADES)).collect()
     unusual = {row.window_start // MINUTE: row for row in scored if row.is_unusual}
     assert len(scored) == 401 and set(unusual) == {200, 300}
@@ -241,7 +255,9 @@ def test_planted_formations_are_recognised(spark, large_scale_plans):
         rows += [(0, name, "1m", n * MINUTE, 0, *[close] * 5) for n, close in enumerate(closes)]
     found = patterns.detect_patterns(candle_series(frame(spark, rows, schemas.CANDLE_ARCHIVE)))
     expected = [(name, name, bias, 6 * MINUTE, 30 * MINUTE) for name, bias in patterns.BIAS.items()]
-    assert tuples(found, "symbol", "pattern", "bias", "first_start", "last_start") == sorted(expected)
+    assert tuples(
+        found, "symbol", "pattern", "bias", "first_start", "last_start"
+    ) == sorted(expected)
 
 
 def turning_points(closes: list[float], reach: int = 3) -> list[int]:
@@ -261,7 +277,9 @@ def test_formations_rest_on_true_turning_points_however_series_are_cut(spark, aw
         for first in range(len(turns) - 4):
             five = turns[first : first + 5]
             a, b, c, d, e = prices = list(five.close_price)
-            span = (*series, five.window_start.min(), five.window_start.max(), min(prices), max(prices))
+            span = (
+                *series, five.window_start.min(), five.window_start.max(), min(prices), max(prices)
+            )
             spans.add(span)
             if a < b > c and abs(b - d) <= 0.12 * np.ptp(prices) < c - max(a, e):
                 double_tops.add(span)

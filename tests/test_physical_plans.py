@@ -28,7 +28,9 @@ def test_candles_of_all_intervals_take_one_scan_one_shuffle_and_no_python(plan_o
     assert "trade_id" not in plan
 
 
-@pytest.mark.parametrize("name", ["trade_rejects", "store_log_reconciliation", "approx_feed_latency"])
+@pytest.mark.parametrize(
+    "name", ["trade_rejects", "store_log_reconciliation", "approx_feed_latency"]
+)
 def test_payloads_are_parsed_once(plan_of, name):
     assert plan_of(name).count("from_json(") == 1
 

@@ -13,7 +13,14 @@ from tests.support import frame, tuples
 from wickline.plans import slicing
 from wickline.plans.components import component_roots
 from wickline.plans.joins import asof_join
-from wickline.plans.ordered import LAST_ROW, PREVIOUS_ROW, Ordered, Smoothing, running_max, running_sum
+from wickline.plans.ordered import (
+    LAST_ROW,
+    PREVIOUS_ROW,
+    Ordered,
+    Smoothing,
+    running_max,
+    running_sum,
+)
 from wickline.plans.range_max import range_maxima
 from wickline.plans.ranking import top_n
 from wickline.plans.recurrence import scan
@@ -105,7 +112,9 @@ def test_an_overflow_does_not_leak_past_a_restart():
 @pytest.mark.parametrize("count", [2, 1500])
 def test_top_n_below_and_above_the_group_limit(spark, count):
     rows = spark.range(5_000).withColumn("key", F.col("id") % 2)
-    expected = [(key, rank, 5000 + key - 2 * rank) for key in (0, 1) for rank in range(1, count + 1)]
+    expected = [
+        (key, rank, 5000 + key - 2 * rank) for key in (0, 1) for rank in range(1, count + 1)
+    ]
     assert tuples(top_n(rows, ["key"], [F.desc("id")], count), "key", "rank", "id") == expected
 
 
@@ -114,7 +123,9 @@ def test_asof_join_takes_the_latest_fact_at_or_before(spark):
     asked = [(1, "a", 9), (2, "a", 10), (3, "a", 19), (4, "a", 99), (5, "a", None), (6, None, 50)]
     probes = frame(spark, asked, "id int, key string, time bigint")
     joined = asof_join(probes, facts, ["key"], F.col("time"), F.col("position"))
-    assert tuples(joined, "id", "value") == [(1, None), (2, 1), (3, 1), (4, 2), (5, None), (6, None)]
+    assert tuples(joined, "id", "value") == [
+        (1, None), (2, 1), (3, 1), (4, 2), (5, None), (6, None)
+    ]
 
 
 def test_range_maxima_of_every_range(spark):

@@ -20,7 +20,9 @@ def test_matches_sql_on_sample_data(spark, data_root, name):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_awkward_data_with_large_scale_plans(spark, awkward_dir, large_scale_plans, name):
+def test_matches_sql_on_awkward_data_with_large_scale_plans(
+    spark, awkward_dir, large_scale_plans, name
+):
     check(spark, name, awkward_dir)
 
 

@@ -52,7 +52,9 @@ class Feed:
 
     def __init__(self, spark, name, data_dir, folder):
         job, datasets = JOBS[name]
-        paths = {parameter: dataset_path(data_dir, dataset) for parameter, dataset in datasets.items()}
+        paths = {
+            parameter: dataset_path(data_dir, dataset) for parameter, dataset in datasets.items()
+        }
         streamed = next(iter(paths))
         self.rows = pq.read_table(paths[streamed]).sort_by("seq")
         self.inbox = folder / "inbox"
@@ -143,9 +145,13 @@ def test_strict_mode_stops_the_stream(spark, tmp_path, output):
 
 def test_the_store_writer_reports_what_it_skips(spark, tmp_path, output):
     payloads = [candle_json(), candle_json(interval="5m"), candle_json(close="high")]
-    log = Inbox(tmp_path, schemas.CANDLE_LOG).add(*(("candles.1m", None, text) for text in payloads))
+    log = Inbox(tmp_path, schemas.CANDLE_LOG).add(
+        *(("candles.1m", None, text) for text in payloads)
+    )
     assert store.write_store(spark, log, output).count() == 5
-    rejects = tuples(read_files(spark, f"{output}/rejects", schemas.REJECT), "seq", "reason", "bad_key")
+    rejects = tuples(
+        read_files(spark, f"{output}/rejects", schemas.REJECT), "seq", "reason", "bad_key"
+    )
     assert rejects == [(1, "unknown_interval", None), (2, "bad_value", "close")]
 
 
@@ -227,7 +233,9 @@ def test_a_job_can_keep_running_on_a_timer(spark, tmp_path, output):
     inbox = Inbox(tmp_path, schemas.TRADE)
     inbox.add(("ABC", 1.0, 1.0, 0))
     path, pace = inbox.add(("ABC", 2.0, 1.0, 1)), Pace(every="100 milliseconds", max_files=1)
-    job = threading.Thread(target=trades.track_forming_candles, args=(spark, path, output, ["1s"], pace))
+    job = threading.Thread(
+        target=trades.track_forming_candles, args=(spark, path, output, ["1s"], pace)
+    )
     job.start()
     deadline = time.monotonic() + 120
     while not (tmp_path / "output/candles/version=2").exists() and time.monotonic() < deadline:
@@ -241,13 +249,16 @@ def test_a_job_can_keep_running_on_a_timer(spark, tmp_path, output):
 
 def test_kafka_topics_are_chosen_by_prefix_or_by_name():
     by_prefix = kafka.source_options("broker:9092")
-    assert (by_prefix["subscribePattern"], by_prefix["startingOffsets"]) == (r"trades\..*", "earliest")
+    assert by_prefix["subscribePattern"] == r"trades\..*"
+    assert by_prefix["startingOffsets"] == "earliest"
     by_name = kafka.source_options("broker:9092", topics=["t1", "t2"], latest=True)
     assert (by_name["subscribe"], by_name["startingOffsets"]) == ("t1,t2", "latest")
 
 
 def test_landed_records_keep_the_order_of_their_partition(spark, tmp_path, output):
-    schema = "offset bigint, topic string, partition int, timestamp timestamp, key binary, value binary"
+    schema = (
+        "offset bigint, topic string, partition int, timestamp timestamp, key binary, value binary"
+    )
     inbox = Inbox(tmp_path, schema)
 
     def land(*records):
@@ -256,5 +267,7 @@ def test_landed_records_keep_the_order_of_their_partition(spark, tmp_path, outpu
 
     land(("a", 3, b"second"), ("a", 1, b"third"), ("b", 2, b"first"))
     log = land(("b", 1, b"fourth"))
-    assert tuples(log, "seq", "payload") == [(1, "first"), (2, "second"), (3, "third"), (4, "fourth")]
+    assert tuples(log, "seq", "payload") == [
+        (1, "first"), (2, "second"), (3, "third"), (4, "fourth")
+    ]
     assert tuples(kafka.as_records(log))[0] == ("a", "K", "second")

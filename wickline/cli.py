@@ -129,7 +129,8 @@ def _values(target: Callable, options: Mapping[str, object]) -> dict[str, object
     for parameter in _parameters(target):
         kind = parameter.annotation
         is_group = dataclasses.is_dataclass(kind)
-        values[parameter.name] = kind(**_values(kind, options)) if is_group else options[parameter.name]
+        name = parameter.name
+        values[name] = kind(**_values(kind, options)) if is_group else options[name]
     return values
 
 

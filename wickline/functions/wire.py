@@ -80,7 +80,7 @@ def candle_json() -> Column:
 def parse_payload(
     messages: DataFrame, fields: Sequence[Field], under: str | None = None
 ) -> DataFrame:
-    """Add a typed column for each field of the JSON object in ``payload``, or under one of its keys.
+    """Add a typed column per field of the JSON object in ``payload``, or under one of its keys.
 
     ``reason`` is null for a sound message, else ``not_an_object``, ``missing`` or ``bad_value``.
     ``bad_key`` names the first field that failed.

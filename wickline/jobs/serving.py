@@ -50,7 +50,11 @@ def compact_store(
 
 
 def answer_requests(
-    spark: SparkSession, store: str, requests: str, output: str, intervals: Sequence[str] = INTERVALS
+    spark: SparkSession,
+    store: str,
+    requests: str,
+    output: str,
+    intervals: Sequence[str] = INTERVALS,
 ) -> DataFrame:
     """Answer all history requests with the latest candles of their symbols.
 

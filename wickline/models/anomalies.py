@@ -75,7 +75,9 @@ def _minute_features(trades: DataFrame) -> DataFrame:
 
 def _fit(minutes: DataFrame) -> DataFrame:
     """One row per symbol with the means, deviations and correlations of its features."""
-    deviations = {name: F.greatest(F.stddev_pop(name), F.lit(least)) for name, least in FEATURES.items()}
+    deviations = {
+        name: F.greatest(F.stddev_pop(name), F.lit(least)) for name, least in FEATURES.items()
+    }
     correlations = (
         _SHRINKAGE * F.covar_pop(a, b) / (deviations[a] * deviations[b])
         for a, b in itertools.combinations(FEATURES, 2)
@@ -96,7 +98,8 @@ def _with_scores(minutes: DataFrame, normals: DataFrame) -> DataFrame:
     squares = (1 - yz * yz) * x * x + (1 - xz * xz) * y * y + (1 - xy * xy) * z * z
     products = (xz * yz - xy) * x * y + (xy * yz - xz) * x * z + (xy * xz - yz) * y * z
     distance = F.sqrt((squares + 2 * products) / determinant)
-    return summary_join(minutes, normals, ["symbol"], "window_start", "left").withColumn("score", distance)
+    joined = summary_join(minutes, normals, ["symbol"], "window_start", "left")
+    return joined.withColumn("score", distance)
 
 
 def _z(name: str) -> Column:

@@ -76,7 +76,7 @@ def detect_patterns(series: Ordered, reach: int = 3, tolerance: float = 0.12) ->
 
 
 def _turning_points(series: Ordered, reach: int) -> Ordered:
-    """Strictly alternating peaks (``side`` 1) and troughs (-1), each with its candle in ``turn``."""
+    """Alternating peaks (``side`` 1) and troughs (-1), each with its candle in ``turn``."""
     close, side = F.col("close_price"), F.col("side")
 
     def surroundings(window: WindowSpec) -> dict[str, Column]:

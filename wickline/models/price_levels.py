@@ -58,7 +58,9 @@ def _starting_levels(closes: DataFrame, bins: int) -> DataFrame:
     return (
         summary_join(closes, extremes, ["symbol"], spread_by="volume")
         .groupBy("symbol", bin_no)
-        .agg(_clamp(mean, F.min(close), F.max(close)).alias("price"), F.sum("volume").alias("weight"))
+        .agg(
+            _clamp(mean, F.min(close), F.max(close)).alias("price"), F.sum("volume").alias("weight")
+        )
         .groupBy("symbol")
         .agg(F.sort_array(F.collect_list(F.struct("price", "weight"))).alias("bins"))
         .where(F.size("bins") >= len(_LEVELS))
@@ -82,11 +84,13 @@ def _best_levels(prices: np.ndarray, weights: np.ndarray) -> list[float]:
         )
     best = np.argmax(explained)
     runs = np.split(np.arange(len(prices)), [first[best] + 1, second[best] + 1])
-    return [np.average(prices[run], weights=weights[run]).clip(*prices[run[[0, -1]]]) for run in runs]
+    return [
+        np.average(prices[run], weights=weights[run]).clip(*prices[run[[0, -1]]]) for run in runs
+    ]
 
 
 def _assign(closes: DataFrame, levels: DataFrame) -> DataFrame:
-    """Per symbol, a summary of the closes nearest to each level, and whether the levels fit them."""
+    """Per symbol, a summary of the closes nearest to each level, and whether the levels fit."""
     low, middle, high = (F.abs(F.col("close") - F.col("levels")[index]) for index in _LEVELS)
     nearest = F.when(low <= F.least(middle, high), 0).when(middle <= high, 1).otherwise(2)
 
@@ -102,7 +106,9 @@ def _assign(closes: DataFrame, levels: DataFrame) -> DataFrame:
 
     groups = F.col("groups")
     allowed = SETTLED * (groups[2]["high"] - groups[0]["low"])
-    fits = all_of(F.abs(F.col("levels")[index] - groups[index]["mean"]) <= allowed for index in _LEVELS)
+    fits = all_of(
+        F.abs(F.col("levels")[index] - groups[index]["mean"]) <= allowed for index in _LEVELS
+    )
     return (
         summary_join(closes, levels, ["symbol"], spread_by="volume")
         .withColumn("nearest", nearest)

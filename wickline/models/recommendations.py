@@ -22,38 +22,22 @@ _MIN_SYMBOLS = 3
 
 
 def suggest(watched: DataFrame, count: int = 5, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """The best ``count`` symbols that each user does not watch, given one row per user and symbol."""
-    counts = checkpoint(watcher_counts(watched).withColumn("rarity", -F.col("watcher_count")))
-    places = checkpoint(
-        Ordered.by(counts, [], ["rarity", "symbol"])
-        .running(place=running_count())
-        .select("symbol", "place")
-    )
-    similar = co_watched(watched, neighbours).select("symbol", "other_symbol", "overlap_ratio")
-    model = (
-        salted_join(similar, places.toDF("other_symbol", "place"), ["other_symbol"], "symbol")
-        .groupBy("symbol")
-        .agg(F.collect_list(F.struct("place", F.col("overlap_ratio").alias("score"))).alias("votes"))
-        .join(places.toDF("symbol", "own_place"), "symbol", "right")
-    )
-
-    # The most popular symbols that a user lacks lie within ``count`` places of the top, or of a
-    # symbol that the user has. Voting zero for those stands for voting zero for all.
-    steps = F.sequence(F.lit(0).cast("bigint"), F.lit(count))
-    fallback = F.transform(
-        F.concat(steps, F.transform(steps, lambda step: F.col("own_place") + step)),
-        lambda place: F.struct(place.alias("place"), F.lit(0.0).alias("score")),
-    )
-    model = model.withColumn("votes", F.concat(fallback, F.coalesce("votes", F.array())))
+    """The best ``count`` symbols that each user lacks, given one row per user and symbol."""
+    places = _popularity_places(watched)
+    model = _votes(watched, places, count, neighbours)
     scores = (
         salted_join(watched, model, ["symbol"], spread_by="user_id")
         .select("user_id", "own_place", F.inline("votes"))
         .groupBy("user_id", "place")
-        .agg(F.sum("score").alias("score"), F.bool_or(F.col("place") == F.col("own_place")).alias("owned"))
+        .agg(
+            F.sum("score").alias("score"),
+            F.bool_or(F.col("place") == F.col("own_place")).alias("owned"),
+        )
         .where(~F.col("owned") & (F.col("place") > 0))
     )
     # Rounding keeps the order of a sum's terms from breaking a tie.
-    best = top_n(scores, ["user_id"], [F.rint(F.col("score") * 1e9).desc(), "place"], count, "suggestion_rank")
+    best_first = [F.rint(F.col("score") * 1e9).desc(), "place"]
+    best = top_n(scores, ["user_id"], best_first, count, "suggestion_rank")
     return salted_join(best, places, ["place"], spread_by="user_id").select(
         "user_id", "suggestion_rank", "symbol"
     )
@@ -85,3 +69,32 @@ def evaluate_suggestions(watchlists: DataFrame, count: int = 5) -> DataFrame:
     training = materialize(hold_out_latest(watchlists))
     held_out = training.select("user_id", "held_out_symbol").distinct()
     return suggest(training.select("user_id", "symbol"), count).join(held_out, "user_id")
+
+
+def _popularity_places(watched: DataFrame) -> DataFrame:
+    """Each symbol's ``place`` from 1, by descending number of watchers."""
+    counts = checkpoint(watcher_counts(watched).withColumn("rarity", -F.col("watcher_count")))
+    ranked = Ordered.by(counts, [], ["rarity", "symbol"]).running(place=running_count())
+    return checkpoint(ranked.select("symbol", "place"))
+
+
+def _votes(watched: DataFrame, places: DataFrame, count: int, neighbours: int) -> DataFrame:
+    """Each symbol's ``own_place``, and the ``votes`` it casts for the symbols in other places."""
+    similar = co_watched(watched, neighbours).withColumnRenamed("overlap_ratio", "score")
+    for_neighbours = (
+        salted_join(similar, places.toDF("other_symbol", "place"), ["other_symbol"], "symbol")
+        .groupBy("symbol")
+        .agg(F.collect_list(F.struct("place", "score")).alias("votes"))
+    )
+    # The most popular symbols that a user lacks lie within ``count`` places of the top, or of a
+    # symbol that the user has. Voting zero for those stands for voting zero for all.
+    steps = F.sequence(F.lit(0).cast("bigint"), F.lit(count))
+    for_popular = F.transform(
+        F.concat(steps, F.transform(steps, lambda step: F.col("own_place") + step)),
+        lambda place: F.struct(place.alias("place"), F.lit(0.0).alias("score")),
+    )
+    return (
+        places.toDF("symbol", "own_place")
+        .join(for_neighbours, "symbol", "left")
+        .withColumn("votes", F.concat(for_popular, F.coalesce("votes", F.array())))
+    )

@@ -59,9 +59,9 @@ def delivery_timeline(
     difference between the counts at its ends, so no message is ever copied for a session.
     """
     symbol_channel = F.concat(F.lit(":"), "symbol")
-    can_be_shown = F.col("interval_label").isin(*intervals)
+    shown_on = F.when(F.col("interval_label").isin(*intervals), symbol_channel)
     messages = candles.select(
-        F.explode(F.array(F.lit(_WHOLE_FEED), F.when(can_be_shown, symbol_channel))).alias("channel"),
+        F.explode(F.array(F.lit(_WHOLE_FEED), shown_on)).alias("channel"),
         F.unix_micros("logged_at").alias("time"),
         F.lit(1).alias("is_message"),
         F.col("seq").alias("id"),
@@ -105,7 +105,7 @@ def session_deliveries(timeline: DataFrame) -> DataFrame:
 
 
 def add_deliveries(*parts: DataFrame) -> DataFrame:
-    """Combine per-session figures. Counts add up, and of any other column the greatest value stays."""
+    """Combine per-session figures. Counts add up, and of any other column the greatest stays."""
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     counts = ("sent_count", "shown_count")
     return rows.groupBy("session_id").agg(

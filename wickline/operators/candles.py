@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions import names, ohlcv
-from wickline.functions.intervals import CHART_CANDLES, INTERVALS, common_width, floor_to, windows_of
+from wickline.functions.intervals import (
+    CHART_CANDLES,
+    INTERVALS,
+    common_width,
+    floor_to,
+    windows_of,
+)
 from wickline.functions.numbers import finite, positive
 from wickline.plans.ordered import LAST_ROW, Ordered, running_sum
 from wickline.schemas import CANDLE_KEY, MEASURES, SERIES
@@ -26,7 +32,7 @@ def positive_trades(trades: DataFrame) -> DataFrame:
 
 
 def first_arrivals(trades: DataFrame, seen: DataFrame) -> DataFrame:
-    """The first arrival of each symbol and trade id that ``seen`` lacks, and all trades without id."""
+    """The first arrival of each symbol and trade id that ``seen`` lacks, and those without id."""
     identity, has_id = ["symbol", "trade_id"], F.col("trade_id").isNotNull()
     others = [name for name in trades.columns if name not in identity]
     return (
@@ -62,7 +68,7 @@ def build_candles(trades: DataFrame, intervals: Sequence[str] = INTERVALS) -> Da
 
 def event_time_candles(trades: DataFrame, intervals: Sequence[str] = INTERVALS) -> DataFrame:
     """Candles that open and close in event-time order, flagged where arrival order differs."""
-    # Only the finest pieces need the two-part order, which takes a sort. Their starts order the rest.
+    # Only the finest pieces need the two-part order, which takes a sort. Wider ones go by start.
     pieces = (
         finite_trades(trades)
         .groupBy("symbol", floor_to("event_ts", common_width(intervals)).alias("piece_start"))

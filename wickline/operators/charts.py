@@ -30,7 +30,7 @@ def chart_points(series: Ordered) -> DataFrame:
 
 
 def overview(series: Ordered, buckets: int = CHART_CANDLES) -> DataFrame:
-    """Squeeze each series into at most ``buckets`` candles of about equal count, losing no extreme."""
+    """Squeeze each series into at most ``buckets`` candles, losing no extreme."""
     numbered = series.running(position=running_count(), length=running_count(LAST_ROW))
     scaled = (F.col("position") - 1) * F.least("length", F.lit(buckets))
     bucket_no = F.call_function("div", scaled, F.col("length")).cast("int")

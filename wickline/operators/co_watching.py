@@ -74,7 +74,9 @@ def _settle_private_symbols(watched: DataFrame, count: int) -> tuple[DataFrame,
 
 def _multiply(watched: DataFrame, count: int) -> DataFrame:
     """Exact ``shared_users`` for at least the best ``count`` partners of every symbol."""
-    sizes = watcher_counts(watched).agg(F.count("*"), F.sum("watcher_count"), F.max("watcher_count"))
+    sizes = watcher_counts(watched).agg(
+        F.count("*"), F.sum("watcher_count"), F.max("watcher_count")
+    )
     symbols, total, busiest = sizes.fillna(0).first()
     blocks = tiles.block_count(watched.sparkSession, symbols)
     shards = max(1, math.ceil((total / blocks + busiest) / tiles.BLOCK_ROWS))

@@ -55,9 +55,8 @@ def correlated_peers(
         best_in_tile,
         "symbol string, peer_symbol string, correlation double, shared_hours bigint, score double",
     )
-    return top_n(candidates, ["symbol"], [F.desc("score"), "peer_symbol"], count, "peer_rank").select(
-        "symbol", "peer_rank", "peer_symbol", "correlation", "shared_hours"
-    )
+    best = top_n(candidates, ["symbol"], [F.desc("score"), "peer_symbol"], count, "peer_rank")
+    return best.select("symbol", "peer_rank", "peer_symbol", "correlation", "shared_hours")
 
 
 def correlation_clusters(
@@ -137,7 +136,8 @@ def _correlate(
         correlation[row, column] = _correlate_pair(
             _returns_of(left, symbols[row]), _returns_of(right, peers[column])
         )
-    return symbols, peers, np.where(is_pair, correlation.clip(-1, 1), np.nan), shared.astype("int64")
+    correlation = np.where(is_pair, correlation.clip(-1, 1), np.nan)
+    return symbols, peers, correlation, shared.astype("int64")
 
 
 def _by_hour(spans: pd.DataFrame, symbols: pd.Index, hours: np.ndarray) -> np.ndarray:

@@ -101,7 +101,11 @@ def feed_latency(frames: DataFrame) -> DataFrame:
     return (
         accepted(wire.parse_payload(frames, [wire.EVENT_TIME], under=ENVELOPE_KEY))
         .groupBy("receiver", floor_to(received, HOUR).alias("hour_start"))
-        .agg(F.count("*").alias("frame_count"), F.max(delay).alias("max_delay_ms"), *percentiles(delay))
+        .agg(
+            F.count("*").alias("frame_count"),
+            F.max(delay).alias("max_delay_ms"),
+            *percentiles(delay),
+        )
     )
 
 

@@ -33,7 +33,7 @@ def requested_symbols(requests: DataFrame) -> DataFrame:
 def answer_questions(
     requests: DataFrame, samples: DataFrame, intervals: Sequence[str] = INTERVALS
 ) -> DataFrame:
-    """For each requested symbol and count, ``charts``: a map from interval to candles, oldest first.
+    """Per requested symbol and count, ``charts``: a map from interval to candles, oldest first.
 
     The count applies to each field separately, so ragged fields can give more candles, with nulls.
     """
@@ -102,7 +102,8 @@ def _recent_candles(samples: DataFrame, questions: DataFrame) -> DataFrame:
         sample_from=samples.withColumn("backwards", backwards),
     ).running(**{_recency_of(m): running_sum(F.col(m).isNotNull().cast("int")) for m in MEASURES})
     places = (F.when(F.col(name).isNotNull(), F.col(_recency_of(name))) for name in MEASURES)
-    return candles.frame.withColumn("recency", F.least(*places)).where(F.col("recency") <= F.col("depth"))
+    ranked = candles.frame.withColumn("recency", F.least(*places))
+    return ranked.where(F.col("recency") <= F.col("depth"))
 
 
 def _recency_of(measure: str) -> str:

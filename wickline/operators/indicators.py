@@ -107,7 +107,7 @@ def moving_averages(
         }
 
     def mean_of_last(period: int, window: WindowSpec) -> Column:
-        """Spark adds up a sliding frame afresh for every row, so a long one is built from blocks."""
+        """Spark adds up a sliding frame afresh for every row, so long ones use blocks."""
         in_blocks = period - period % _BLOCK
         parts = [F.lag("block_sum", back).over(window) for back in range(0, in_blocks, _BLOCK)]
         parts += [F.lag(close, back).over(window) for back in range(in_blocks, period)]
@@ -139,7 +139,9 @@ def average_true_range(series: Ordered, period: int = 14) -> DataFrame:
         series.nearby(true_range, before=max(period - 1, 1))
         .keep("age", "true_range")
         .smooth(atr=Smoothing(F.col("true_range"), 1 / (F.col("age") + 1)))
-        .select(*CANDLE_KEY, "true_range", F.when(F.col("age") == period - 1, F.col("atr")).alias("atr"))
+        .select(
+            *CANDLE_KEY, "true_range", F.when(F.col("age") == period - 1, F.col("atr")).alias("atr")
+        )
     )
 
 
@@ -213,7 +215,10 @@ def rsi_signals(series: Ordered, period: int = Periods.rsi, horizon: int = 10) -
         )
         .where((zone != "neutral") & (zone != F.col("previous_zone")))
         .select(
-            *CANDLE_KEY, zone, "rsi", change_ratio("close_price", "later_close").alias("forward_return")
+            *CANDLE_KEY,
+            zone,
+            "rsi",
+            change_ratio("close_price", "later_close").alias("forward_return"),
         )
     )
 
@@ -231,7 +236,8 @@ def screen_rsi(series: Ordered, period: int = Periods.rsi) -> DataFrame:
         .when(minute_zone != hour_zone, "neutral")
         .otherwise("unknown")
     )
-    latest_values = _with_rsi(series, period).frame.groupBy("symbol").agg(latest("1m"), latest("1h"))
+    by_symbol = _with_rsi(series, period).frame.groupBy("symbol")
+    latest_values = by_symbol.agg(latest("1m"), latest("1h"))
     return latest_values.withColumn("verdict", verdict)
 
 
@@ -266,7 +272,8 @@ def _rsi_averages() -> dict[str, Smoothing]:
 
 def _rsi_value(period: int) -> Column:
     gain, loss = F.col("average_gain"), F.col("average_loss")
-    return F.when(F.col("age") == period, F.coalesce(100 * F.try_divide(gain, gain + loss), F.lit(50.0)))
+    strength = F.coalesce(100 * F.try_divide(gain, gain + loss), F.lit(50.0))
+    return F.when(F.col("age") == period, strength)
 
 
 def _with_rsi(series: Ordered, period: int) -> Ordered:

@@ -44,7 +44,12 @@ def late_trades(
         .select("*", windows_of("event_ts", intervals))
         .where(is_closed(F.col("seen_ts"), allowance_ms))
         .select(
-            "seq", "interval_label", "symbol", "event_ts", "window_start", overdue.alias("overdue_ms")
+            "seq",
+            "interval_label",
+            "symbol",
+            "event_ts",
+            "window_start",
+            overdue.alias("overdue_ms"),
         )
     )
 

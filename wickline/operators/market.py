@@ -35,7 +35,8 @@ def rolling_ticker(candles: DataFrame) -> DataFrame:
             "candle_count": F.count("*").over(span),
         }
 
-    return over_nearby_time(of_intervals(candles, "1h"), ["symbol"], last_day, before_ms=DAY).select(
+    hours = of_intervals(candles, "1h")
+    return over_nearby_time(hours, ["symbol"], last_day, before_ms=DAY).select(
         "symbol",
         "window_start",
         F.col("close_price").alias("last_price"),
@@ -108,15 +109,16 @@ def realized_volatility(candles: DataFrame) -> DataFrame:
 def max_drawdown(series: Ordered) -> DataFrame:
     """Each series' worst fall from a peak close, with the times of peak, trough and recovery."""
     close, start = F.col("close_price"), F.col("window_start")
-    earliest_first = F.bitwise_not(start)
+    # Inverted, the earliest time is the greatest, and so wins a tie in a maximum.
+    earliest_first = F.bitwise_not(start).alias("inverted_start")
     tracked = series.where(close > 0).running(
-        first_touch=running_max(F.struct(close, earliest_first.alias("inverted_start")), PREVIOUS_ROW),
+        first_touch=running_max(F.struct(close, earliest_first), PREVIOUS_ROW),
         last_touch=running_max(F.struct(close, start), PREVIOUS_ROW),
     )
 
     # A spell runs from one touch of the peak through the next, so it ends with its own recovery.
     peak = F.col("last_touch.close_price")
-    fall = F.struct((1 - close / peak).alias("drawdown"), earliest_first.alias("inverted_start"))
+    fall = F.struct((1 - close / peak).alias("drawdown"), earliest_first)
     spells = tracked.frame.groupBy(*SERIES, "last_touch.window_start").agg(
         F.max(F.when(close < peak, fall)).alias("trough"),
         F.bitwise_not(F.max("first_touch.inverted_start")).alias("peak_start"),

@@ -44,7 +44,9 @@ def parse_candles(log: DataFrame, intervals: Sequence[str] | None = None) -> Dat
 
 def live_topics(log: DataFrame, intervals: Sequence[str]) -> DataFrame:
     """The messages that a live subscriber gets: those of exactly the intervals' topics."""
-    return log.where(F.col("topic").isin([names.CANDLE_TOPIC_PREFIX + label for label in intervals]))
+    return log.where(
+        F.col("topic").isin([names.CANDLE_TOPIC_PREFIX + label for label in intervals])
+    )
 
 
 def accepted(parsed: DataFrame, strict: bool = False) -> DataFrame:

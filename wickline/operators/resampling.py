@@ -34,7 +34,9 @@ def resample(candles: DataFrame, sources: Mapping[str, str] = DERIVED_INTERVALS)
         .where(F.col("interval_label").isNotNull())
         .withColumn("window_start", floor_to("source_start", width))
         .groupBy(*CANDLE_KEY, F.try_add("window_start", width).alias("window_end"))
-        .agg(*ohlcv.from_candles("source_start", "source_start"), F.count("*").alias("candle_count"))
+        .agg(
+            *ohlcv.from_candles("source_start", "source_start"), F.count("*").alias("candle_count")
+        )
     )
 
 
@@ -43,7 +45,9 @@ def local_day_candles(
 ) -> DataFrame:
     """Daily candles by the calendar of each zone, whose days may have 23 or 25 hours."""
     days = (
-        F.struct(F.lit(zone).alias("zone_name"), local_date("window_start", zone).alias("local_date"))
+        F.struct(
+            F.lit(zone).alias("zone_name"), local_date("window_start", zone).alias("local_date")
+        )
         for zone in zones
     )
     return (
@@ -72,7 +76,8 @@ def fill_gaps(
     )
     last_offset = F.when(F.col("distance") <= reach, F.col("distance") - width).otherwise(0)
     is_filled = F.col("offset") > 0
-    return with_next.withColumn("offset", F.explode(F.sequence(F.lit(0), last_offset, width))).select(
+    offsets = F.sequence(F.lit(0), last_offset, width)
+    return with_next.withColumn("offset", F.explode(offsets)).select(
         *SERIES,
         (start + F.col("offset")).alias("window_start"),
         *(F.when(is_filled, F.col("close_price")).otherwise(F.col(p)).alias(p) for p in PRICES),

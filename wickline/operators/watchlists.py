@@ -43,7 +43,9 @@ def quotes(watchlists: DataFrame, arrivals: DataFrame, interval: str = CHART_INT
     )
 
 
-def returns_since_added(watchlists: DataFrame, arrivals: DataFrame, interval: str = "1h") -> DataFrame:
+def returns_since_added(
+    watchlists: DataFrame, arrivals: DataFrame, interval: str = "1h"
+) -> DataFrame:
     """How each watched symbol has moved since the last candle that ended before it was added."""
     arrivals = of_intervals(arrivals, interval)
     candles = last_versions(arrivals)

@@ -60,7 +60,9 @@ def _are_stars(links: DataFrame) -> bool:
     return (
         _both_ways(links)
         .groupBy("node")
-        .agg(F.count("*").alias("degree"), F.bool_or(F.col("other") < F.col("node")).alias("is_leaf"))
+        .agg(
+            F.count("*").alias("degree"), F.bool_or(F.col("other") < F.col("node")).alias("is_leaf")
+        )
         .where(F.col("is_leaf") & (F.col("degree") > 1))
         .isEmpty()
     )

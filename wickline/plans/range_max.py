@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from wickline.functions.numbers import bit_length
 
 
-def range_maxima(points: DataFrame, ranges: DataFrame, keys: Sequence[str], range_id: str) -> DataFrame:
+def range_maxima(
+    points: DataFrame, ranges: DataFrame, keys: Sequence[str], range_id: str
+) -> DataFrame:
     """For each non-empty range, the greatest ``value`` among the points it covers.
 
     ``points`` has the keys, ``value``, ``index`` (from 0 within a key) and ``size`` (the key's

@@ -37,7 +37,8 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> lis
     total = rows.count()
     fair_share = total / (_SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
     preferred = min(max(fair_share, _MIN_SLICE_ROWS if keys else 1), _MAX_SLICE_ROWS)
-    slice_rows = max(float(spark.conf.get(SLICE_ROWS_SETTING, None) or preferred), total / MAX_SLICES)
+    configured = spark.conf.get(SLICE_ROWS_SETTING, None)
+    slice_rows = max(float(configured or preferred), total / MAX_SLICES)
     if total <= _SLICES_PER_CORE * slice_rows:
         return []
 

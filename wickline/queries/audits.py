@@ -34,7 +34,8 @@ outcomes AS (
     FROM windowed JOIN choices USING (interval_label) GROUP BY ALL)
 SELECT interval_label, allowance_ms, coalesce(sum(total), 0)::BIGINT AS trade_count,
     coalesce(sum(dropped), 0)::BIGINT AS dropped_trades,
-    count(*) FILTER (dropped > 0) AS affected_candles, count(*) FILTER (dropped = total) AS lost_candles
+    count(*) FILTER (dropped > 0) AS affected_candles,
+    count(*) FILTER (dropped = total) AS lost_candles
 FROM choices LEFT JOIN outcomes USING (interval_label, allowance_ms) GROUP BY ALL
 """
 
@@ -61,7 +62,8 @@ def trade_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TRADE_ID_GAPS_SQL = """
 WITH ids AS (
-    SELECT symbol, trade_id, min(event_ts) AS first_ts FROM trades WHERE trade_id NOTNULL GROUP BY ALL)
+    SELECT symbol, trade_id, min(event_ts) AS first_ts
+    FROM trades WHERE trade_id NOTNULL GROUP BY ALL)
 SELECT symbol, trade_id + 1 AS first_missing, lead(trade_id) OVER by_id - 1 AS last_missing,
     last_missing - trade_id AS missing_count, first_ts AS before_ts,
     lead(first_ts) OVER by_id AS after_ts
@@ -181,7 +183,8 @@ firsts AS (
     SELECT *, [{sql.MEASURES}] AS sent FROM messages WHERE interval_label IN ('1s', '1m', '1h')
     QUALIFY row_number() OVER (PARTITION BY {sql.CANDLE_KEY} ORDER BY seq) = 1),
 held AS (SELECT {sql.CANDLE_KEY}, field_count, [{sql.MEASURES}] AS kept FROM aligned),
-newest AS (SELECT symbol, interval_label, max(window_start) AS newest_start FROM aligned GROUP BY ALL)
+newest AS (
+    SELECT symbol, interval_label, max(window_start) AS newest_start FROM aligned GROUP BY ALL)
 SELECT symbol, interval_label, count(*) FILTER (field_count ISNULL) AS absent_count,
     count(*) FILTER (field_count < 5) AS ragged_count,
     count(*) FILTER (field_count = 5 AND sent <> kept) AS differing_count,

@@ -153,7 +153,8 @@ def merge_partial_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _PIECES = f"""pieces AS (
-    SELECT * FROM partial_candles WHERE first_seq NOTNULL AND last_seq NOTNULL AND {sql.ALL_FINITE})"""
+    SELECT * FROM partial_candles
+    WHERE first_seq NOTNULL AND last_seq NOTNULL AND {sql.ALL_FINITE})"""
 
 _FROM_PIECES = """first(p.open_price ORDER BY p.first_seq, partial_id) AS open_price,
     max(p.high_price) AS high_price, min(p.low_price) AS low_price,
@@ -185,7 +186,9 @@ GROUP BY ALL
 def incremental_candle_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold newly arrived trades into stored unfinished minute candles."""
     pieces, trades = dataset_path(data_dir, "partial_candles"), dataset_path(data_dir, "trades")
-    table = candle_tables.merge_trades(spark, pieces, trades, scratch_path(spark, "merge"), delivery=1)
+    table = candle_tables.merge_trades(
+        spark, pieces, trades, scratch_path(spark, "merge"), delivery=1
+    )
     return table.drop("interval_label", "candle_date")
 
 

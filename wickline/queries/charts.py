@@ -72,7 +72,8 @@ def crosshair_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 CROSSHAIR_LOOKUP_SQL = f"""
 WITH {sql.CANDLES}
 SELECT probe_id, window_start NOTNULL AS is_found, window_start,
-    strftime(epoch_ms(window_start + 60000::BIGINT * coalesce(utc_offset_min, 0)), '%Y-%m-%d %H:%M:%S')
+    strftime(epoch_ms(window_start + 60000::BIGINT * coalesce(utc_offset_min, 0)),
+        '%Y-%m-%d %H:%M:%S')
         AS local_text,
     {sql.MEASURES}
 FROM (SELECT DISTINCT * FROM crosshair_probes) p

@@ -170,7 +170,8 @@ placed AS (
             ELSE 100 * (close_price - bottom) / (top - bottom) END AS percent_k
     FROM numbered WINDOW last_14 AS ({sql.IN_TIME_ORDER} ROWS 13 PRECEDING))
 SELECT {sql.CANDLE_KEY}, percent_k,
-    CASE WHEN n >= 16 THEN avg(percent_k) OVER ({sql.IN_TIME_ORDER} ROWS 2 PRECEDING) END AS percent_d
+    CASE WHEN n >= 16 THEN avg(percent_k) OVER ({sql.IN_TIME_ORDER} ROWS 2 PRECEDING) END
+        AS percent_d
 FROM placed
 """
 
@@ -182,7 +183,8 @@ def on_balance_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ON_BALANCE_VOLUME_SQL = f"""
 WITH {sql.CANDLES}, {_NUMBERED},
-signed AS (SELECT *, coalesce(sign(close_price - previous_close), 0)::INT AS move_sign FROM numbered)
+signed AS (
+    SELECT *, coalesce(sign(close_price - previous_close), 0)::INT AS move_sign FROM numbered)
 SELECT {sql.CANDLE_KEY}, move_sign, sum(move_sign * volume) OVER ({sql.IN_TIME_ORDER}) AS obv
 FROM signed
 """
@@ -244,6 +246,7 @@ SELECT *,
         WHEN round(rsi_1m, 6) > 70 AND round(rsi_1h, 6) > 70 THEN 'overbought'
         WHEN round(rsi_1m, 6) < 30 AND round(rsi_1h, 6) < 30 THEN 'oversold'
         ELSE 'neutral' END AS verdict,
-    (SELECT count(DISTINCT user_id) FROM watchlists w WHERE w.symbol = latest.symbol) AS watcher_count
+    (SELECT count(DISTINCT user_id) FROM watchlists w WHERE w.symbol = latest.symbol)
+        AS watcher_count
 FROM latest
 """

@@ -10,7 +10,8 @@ from wickline.sources.files import dataset_path, read_dataset
 from wickline.streaming.trades import track_bursts, track_sliding_ticker
 
 _PRICED_HOURS = f"""{sql.CANDLES},
-hours AS (SELECT * FROM candles WHERE interval_label = '1h' AND open_price > 0 AND close_price > 0)"""
+hours AS (
+    SELECT * FROM candles WHERE interval_label = '1h' AND open_price > 0 AND close_price > 0)"""
 
 _CORRELATIONS = f"""{_PRICED_HOURS},
 moves AS (SELECT symbol, window_start, ln(close_price / open_price) AS move FROM hours),
@@ -67,7 +68,8 @@ def volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 VOLUME_PROFILE_SQL = f"""
 WITH {sql.POSITIVE_TRADES},
 bands AS (
-    SELECT symbol, {sql.date_sql("event_ts")} AS trade_date, floor(1000 * ln(price))::INT AS band_no,
+    SELECT symbol, {sql.date_sql("event_ts")} AS trade_date,
+        floor(1000 * ln(price))::INT AS band_no,
         min(price) AS low_price, max(price) AS high_price, sum(trade_size) AS volume,
         count(*) AS trade_count
     FROM used GROUP BY ALL)
@@ -82,7 +84,9 @@ def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_sliding_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live five-minute ticker per symbol that advances every minute."""
-    return track_sliding_ticker(spark, dataset_path(data_dir, "trades"), scratch_path(spark, "ticker"))
+    return track_sliding_ticker(
+        spark, dataset_path(data_dir, "trades"), scratch_path(spark, "ticker")
+    )
 
 
 STREAM_SLIDING_TICKER_SQL = f"""
@@ -101,7 +105,8 @@ def stream_trade_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_TRADE_BURSTS_SQL = f"""
 WITH {sql.POSITIVE_TRADES},
 gaps AS (
-    SELECT *, event_ts - lag(event_ts) OVER (PARTITION BY symbol ORDER BY event_ts) AS gap FROM used),
+    SELECT *, event_ts - lag(event_ts) OVER (PARTITION BY symbol ORDER BY event_ts) AS gap
+    FROM used),
 runs AS (
     SELECT *, count(*) FILTER (gap > 1000) OVER (PARTITION BY symbol ORDER BY event_ts) AS run_no
     FROM gaps)
@@ -140,7 +145,8 @@ moves AS (
         arg_max(close_price, window_start) / arg_min(open_price, window_start) - 1 AS change_ratio
     FROM hours GROUP BY ALL)
 SELECT candle_date, CASE WHEN change_ratio > 0 THEN 'gainers' ELSE 'losers' END AS board,
-    (row_number() OVER (PARTITION BY candle_date, board ORDER BY abs(change_ratio) DESC, symbol))::INT
+    (row_number() OVER (
+        PARTITION BY candle_date, board ORDER BY abs(change_ratio) DESC, symbol))::INT
         AS mover_rank,
     symbol, change_ratio
 FROM moves WHERE change_ratio <> 0 QUALIFY mover_rank <= 10
@@ -173,7 +179,8 @@ WITH {sql.CANDLES},
 minutes AS (SELECT * FROM candles WHERE interval_label = '1m' AND close_price > 0),
 moves AS (
     SELECT b.symbol, b.window_start, ln(b.close_price / a.close_price) AS move
-    FROM minutes a JOIN minutes b ON a.symbol = b.symbol AND a.window_start + 60000 = b.window_start)
+    FROM minutes a JOIN minutes b
+        ON a.symbol = b.symbol AND a.window_start + 60000 = b.window_start)
 SELECT symbol, {sql.date_sql("window_start")} AS candle_date, count(*) AS return_count,
     sqrt(sum(move * move)) AS volatility, max(abs(move)) AS largest_move
 FROM moves GROUP BY ALL
@@ -188,7 +195,8 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 MAX_DRAWDOWN_SQL = f"""
 WITH {sql.CANDLES},
 falls AS (
-    SELECT *, max(close_price) OVER ({sql.IN_TIME_ORDER}) AS peak, 1 - close_price / peak AS drawdown
+    SELECT *, max(close_price) OVER ({sql.IN_TIME_ORDER}) AS peak,
+        1 - close_price / peak AS drawdown
     FROM candles WHERE close_price > 0),
 worst AS (
     SELECT * FROM falls QUALIFY row_number() OVER (

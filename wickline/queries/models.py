@@ -33,7 +33,7 @@ def watchlist_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_market_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every traded minute scored by how unusual its price, volume and buying pressure jointly are."""
+    """Every traded minute scored by how unusual its price, volume and buying pressure are."""
     return anomalies.score_minutes(read_dataset(spark, data_dir, "trades"))
 
 

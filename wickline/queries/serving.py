@@ -23,7 +23,8 @@ WITH {sql.MESSAGES}, {sql.WIDTHS},
 kept AS (
     SELECT * FROM messages JOIN widths USING (interval_label)
     QUALIFY row_number() OVER (PARTITION BY {sql.CANDLE_KEY} ORDER BY seq) = 1
-        AND window_start >= max(window_start) OVER (PARTITION BY symbol, interval_label) - 150 * width)
+        AND window_start
+            >= max(window_start) OVER (PARTITION BY symbol, interval_label) - 150 * width)
 SELECT symbol, interval_label, field_name, window_start, sample_value
 FROM (SELECT *, {sql.AS_SAMPLES} FROM kept)
 """
@@ -132,7 +133,8 @@ def latest_field_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LATEST_FIELD_SAMPLES_SQL = """
 SELECT *, (row_number() OVER (
-    PARTITION BY symbol, interval_label, field_name ORDER BY window_start DESC))::INT AS recency_rank
+    PARTITION BY symbol, interval_label, field_name ORDER BY window_start DESC))::INT
+    AS recency_rank
 FROM field_samples QUALIFY recency_rank <= 150
 """
 

@@ -26,7 +26,8 @@ def date_sql(time: str) -> str:
 
 def _number(key: str, pattern: str, sql_type: str) -> str:
     text = f"doc ->> '$.{key}'"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS {sql_type}) END"
+    is_valid = f"regexp_full_match({text}, '{pattern}')"
+    return f"CASE WHEN {is_valid} THEN try_cast({text} AS {sql_type}) END"
 
 
 def _events(source: str) -> str:
@@ -43,7 +44,8 @@ def _events(source: str) -> str:
         FROM ({source}))"""
 
 
-WIDTHS = """widths(interval_label, width) AS (VALUES ('1s', 1000), ('1m', 60000), ('1h', 3600000))"""
+WIDTHS = """widths(interval_label, width) AS (
+    VALUES ('1s', 1000), ('1m', 60000), ('1h', 3600000))"""
 
 LOGGED_EVENTS = "events AS ({})".format(
     _events("SELECT *, try_cast(payload AS JSON) AS doc FROM trade_log WHERE topic ^@ 'trades.'")
@@ -66,7 +68,8 @@ POSITIVE_TRADES = """used AS (
 WINDOWED_TRADES = f"""{WIDTHS},
 clocked AS (
     SELECT *,
-        max(event_ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_ts
+        max(event_ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            AS seen_ts
     FROM used),
 windowed AS (
     SELECT *, {floor_sql("event_ts", "width")} AS window_start, window_start + width AS window_end

@@ -41,7 +41,8 @@ entries AS (
     FROM watchlists WHERE symbol NOTNULL GROUP BY ALL),
 priced AS (
     SELECT entries.*,
-        arg_max(close_price, window_start) FILTER (window_start + 3600000 <= added_ms) AS entry_price,
+        arg_max(close_price, window_start) FILTER (window_start + 3600000 <= added_ms)
+            AS entry_price,
         arg_max(close_price, window_start) AS last_price
     FROM entries LEFT JOIN candles c ON c.symbol = entries.symbol AND interval_label = '1h'
     GROUP BY ALL)
@@ -93,7 +94,7 @@ GROUP BY ALL
 
 
 def stream_session_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the live candle feed sent to each chart connection, and how much of it could be shown."""
+    """What the live candle feed sent to each chart connection, and how much could be shown."""
     log, sessions = dataset_path(data_dir, "candle_log"), dataset_path(data_dir, "chart_sessions")
     return count_deliveries(spark, log, sessions, scratch_path(spark, "deliveries"))
 

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_COALESCE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -64,7 +65,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, for a large frame: Parquet is compact and can be read column by column."""
+    """Like ``checkpoint``, for a large frame: Parquet is compact and read column by column."""
     path = scratch_path(frame.sparkSession, "stage")
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
@@ -84,8 +85,8 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for several actions. Its lineage stays, so lost blocks are recomputed."""
-    # Without this, a small cached frame would keep every shuffle partition, and write a file for each.
-    with setting(frame.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+    # Otherwise a small cached frame keeps every shuffle partition, and writes a file for each.
+    with setting(frame.sparkSession, _COALESCE_CACHED_SETTING, "true"):
         frame.persist()
     try:
         yield frame

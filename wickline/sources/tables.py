@@ -157,7 +157,9 @@ class SplitTable(_Table):
 
     def splits(self, before: int | None = None) -> dict[Split, int]:
         """Each split of the table, and the revision that holds its rows."""
-        return {split: number for number in self.numbers(before) for split in self._splits_in(number)}
+        return {
+            split: number for number in self.numbers(before) for split in self._splits_in(number)
+        }
 
     def splits_of(self, rows: DataFrame) -> set[Split]:
         """The splits that the rows fall in: one per folder, however many rows there are."""

@@ -17,7 +17,11 @@ TAILS = f"{schemas.KEY_COLUMNS}, close_price double, batch_no bigint, seq bigint
 
 
 def stream_indicators(
-    spark: SparkSession, candles: str, output: str, periods: Periods = Periods(), pace: Pace = Pace()
+    spark: SparkSession,
+    candles: str,
+    output: str,
+    periods: Periods = Periods(),
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Publish RSI, MACD and Bollinger Bands for each candle that extends its series.
 

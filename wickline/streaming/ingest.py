@@ -20,8 +20,8 @@ def ingest_frames(
 ) -> DataFrame:
     """Route the event of each frame, unchanged, to the trade topic of its symbol.
 
-    Appends to ``trade_log`` and ``rejects`` below ``output``. Only subscribed symbols pass, whatever
-    their case. ``symbols`` is a list, or a table with a ``symbol`` column.
+    Appends to ``trade_log`` and ``rejects`` below ``output``. Only subscribed symbols pass,
+    whatever their case. ``symbols`` is a list, or a table with a ``symbol`` column.
     """
     log = AppendTable(spark, f"{output}/trade_log", schemas.TRADE_LOG, ["topic"], sort_by=["seq"])
     if not isinstance(symbols, DataFrame):

@@ -59,7 +59,9 @@ def land_records(records: DataFrame, output: str, pace: Pace = Pace()) -> DataFr
         (landed,) = counter.read(before=batch_no).first() or (0,)
         with cached(batch.withColumn("time", F.unix_millis("timestamp"))) as timed:
             steady = Ordered.by(timed, origin, ["offset"]).running(time=running_max("time"))
-            merged = Ordered.by(steady.select(*timed.columns), [], ["time", *origin, "offset"], timed)
+            merged = Ordered.by(
+                steady.select(*timed.columns), [], ["time", *origin, "offset"], timed
+            )
             messages = merged.running(position=running_count()).select(
                 (F.col("position") + landed).alias("seq"),
                 "topic",
@@ -80,7 +82,9 @@ def as_records(log: DataFrame) -> DataFrame:
     return log.select("topic", F.col("msg_key").alias("key"), F.col("payload").alias("value"))
 
 
-def forward_log(spark: SparkSession, log: str, servers: str, output: str, pace: Pace = Pace()) -> None:
+def forward_log(
+    spark: SparkSession, log: str, servers: str, output: str, pace: Pace = Pace()
+) -> None:
     """Send the messages of a trade or candle log to their Kafka topics, at least once.
 
     Keeps only its checkpoint below ``output``. Batches go out in order, their messages in parallel.

@@ -109,7 +109,9 @@ def count_deliveries(
     def add(candles: DataFrame, batch_no: int) -> None:
         known = read_current(spark, sessions, schemas.CHART_SESSIONS)
         connected = audience.connected_during(known, candles)
-        dated = connected.select("session_id", utc_date(F.unix_millis("closed_at")).alias("closed_date"))
+        dated = connected.select(
+            "session_id", utc_date(F.unix_millis("closed_at")).alias("closed_date")
+        )
         # A session that has closed since the last batch leaves the split of the open ones.
         touched = totals.splits_of(dated) | {_STILL_OPEN}
         stored = totals.read(before=batch_no, splits=touched)
@@ -141,7 +143,9 @@ def maintain_watchlist_board(
     board = SplitTable(spark, f"{output}/board", BOARD, split_by=["user_group"])
 
     def refresh(revision: int) -> None:
-        summaries = list_summaries(read_current(spark, watchlists, schemas.WATCHLISTS), quotes.read())
+        summaries = list_summaries(
+            read_current(spark, watchlists, schemas.WATCHLISTS), quotes.read()
+        )
         user_group = F.pmod(F.hash("user_id"), F.lit(_USER_GROUPS))
         stored = board.read(before=revision)
         with cached(summaries.withColumn("user_group", user_group)) as wanted:
@@ -158,7 +162,9 @@ def maintain_watchlist_board(
         if arrived.isEmpty():
             return
         known = quotes.read(before=batch_no).unionByName(arrived)
-        quotes.replace(top_n(known, ["symbol"], [F.desc("window_start"), F.desc("seq")], 1), batch_no)
+        quotes.replace(
+            top_n(known, ["symbol"], [F.desc("window_start"), F.desc("seq")], 1), batch_no
+        )
         refresh(batch_no)
 
     stream = pace.read(spark, log, schemas.CANDLE_LOG)

@@ -10,6 +10,7 @@ do. The order of files and rows within one batch never matters.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -26,8 +27,9 @@ BatchHandler = Callable[[DataFrame, int], None]
 class Pace:
     """How a job takes in its input. By default it reads the backlog as one batch and returns.
 
-    With ``every``, such as ``"5 seconds"``, it keeps running. ``max_files`` limits each batch. Leave
-    it unset where order matters and the log is split by topic, since its files overlap in ``seq``.
+    With ``every``, such as ``"5 seconds"``, it keeps running. ``max_files`` limits each batch.
+    Leave it unset where order matters and the log is split by topic, since its files overlap in
+    ``seq``.
     """
 
     every: str | None = None
@@ -71,8 +73,8 @@ def for_each_decoded_batch(
     rejects = AppendTable(stream.sparkSession, f"{output}/{REJECTS}", schemas.REJECT)
 
     def decode(rows: DataFrame, batch_no: int) -> None:
-        parsed = parse(spread(rows))
-        with sifted(parsed, lambda bad: rejects.append(bad, batch_no), strict, keep_payload) as sound:
+        report = partial(rejects.append, batch_no=batch_no)
+        with sifted(parse(spread(rows)), report, strict, keep_payload) as sound:
             handle(sound, batch_no)
 
     for_each_batch(stream, decode, output, pace)

@@ -18,7 +18,9 @@ from wickline.streaming.runner import Pace, for_each_decoded_batch
 HISTORY_SIZE = 500
 
 SAMPLES = f"{schemas.FIELD_SAMPLES}, seq bigint"
-HISTORY = "symbol string, interval_label string, recency_rank int, window_start bigint, payload string"
+HISTORY = (
+    "symbol string, interval_label string, recency_rank int, window_start bigint, payload string"
+)
 CURRENT = f"{schemas.CANDLE_ARCHIVE}, payload string"
 
 
@@ -35,7 +37,9 @@ def write_store(
     Keeps ``samples`` and ``rejects`` below ``output``. A series holds ``retention`` interval widths
     back from its newest sample.
     """
-    store = SnapshotTable(spark, f"{output}/samples", SAMPLES, sort_by=[*FIELD_SERIES, "window_start"])
+    store = SnapshotTable(
+        spark, f"{output}/samples", SAMPLES, sort_by=[*FIELD_SERIES, "window_start"]
+    )
 
     def add(candles: DataFrame, batch_no: int) -> None:
         stored = align_fields(store.read(before=batch_no), "seq")
@@ -50,7 +54,11 @@ def write_store(
 
 
 def write_history(
-    spark: SparkSession, log: str, output: str, history_size: int = HISTORY_SIZE, pace: Pace = Pace()
+    spark: SparkSession,
+    log: str,
+    output: str,
+    history_size: int = HISTORY_SIZE,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep the newest distinct messages of each series, and the last one to arrive.
 

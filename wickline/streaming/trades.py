@@ -31,7 +31,9 @@ RUNS = (
     "symbol string, first_ts bigint, last_ts bigint, trade_count bigint, volume double, "
     "low_price double, high_price double, last_day bigint"
 )
-ID_RANGES = "symbol string, least_id bigint, greatest_id bigint, first_batch bigint, last_batch bigint"
+ID_RANGES = (
+    "symbol string, least_id bigint, greatest_id bigint, first_batch bigint, last_batch bigint"
+)
 
 
 def track_forming_candles(
@@ -111,6 +113,7 @@ def track_bursts(
         """The days of the new runs, and those on which a stored run that comes near them ends."""
         own = runs.splits_of(arrived)
         days = [int(day) for (day,) in own]
+        # A new run starts up to one gap before it ends, and joins what lies within another.
         reach = 2 * max_gap_ms
         earliest = min(days, default=0) - 1 - reach // DAY
         later = [split for split in runs.splits(before=batch_no) if int(split[0]) >= earliest]
@@ -122,7 +125,8 @@ def track_bursts(
         return own | runs.splits_of(runs.read(before=batch_no, splits=later).where(is_near))
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        with cached(bursts.short_runs(batch, max_gap_ms).withColumn("last_day", last_day)) as arrived:
+        short_runs = bursts.short_runs(batch, max_gap_ms)
+        with cached(short_runs.withColumn("last_day", last_day)) as arrived:
             days = days_to_rewrite(arrived, batch_no)
             known = runs.read(before=batch_no, splits=days).unionByName(arrived)
             joined = bursts.join_runs(known, max_gap_ms).withColumn("last_day", last_day)
@@ -132,7 +136,9 @@ def track_bursts(
     return runs.read().where(F.col("trade_count") >= min_trades).drop("last_day")
 
 
-def drop_resent_trades(spark: SparkSession, trades: str, output: str, pace: Pace = Pace()) -> DataFrame:
+def drop_resent_trades(
+    spark: SparkSession, trades: str, output: str, pace: Pace = Pace()
+) -> DataFrame:
     """Keep only the first arrival of each symbol and trade id, however late a copy comes.
 
     Appends to ``trades`` below ``output``. ``id_ranges`` records which ids which batches held, so a

@@ -3,8 +3,8 @@
 The watermark moves between micro-batches. No trade of a backlog is late; on a live feed, a trade is
 dropped from the windows that an earlier batch has published.
 
-``state_partitions`` is fixed at a job's first start. Each partition commits files in every batch, so
-the default is one per core, or the session's shuffle partitions if the cluster can grow.
+``state_partitions`` is fixed at a job's first start. Each partition commits files in every batch,
+so the default is one per core, or the session's shuffle partitions if the cluster can grow.
 """
 
 from collections.abc import Sequence
@@ -62,7 +62,8 @@ def stream_watermarked_candles(
     Appends to ``candles`` below ``output``.
     """
     stream = pace.read(spark, trades, schemas.TRADE)
-    return _append(windowed_candles(stream, intervals, allowance_ms), output, state_partitions, pace)
+    candles = windowed_candles(stream, intervals, allowance_ms)
+    return _append(candles, output, state_partitions, pace)
 
 
 def stream_cascaded_candles(
@@ -79,7 +80,8 @@ def stream_cascaded_candles(
     Appends to ``candles`` below ``output``.
     """
     stream = pace.read(spark, trades, schemas.TRADE)
-    return _append(cascaded_candles(stream, intervals, allowance_ms), output, state_partitions, pace)
+    candles = cascaded_candles(stream, intervals, allowance_ms)
+    return _append(candles, output, state_partitions, pace)
 
 
 def _watermarked(trades: DataFrame, allowance_ms: int) -> DataFrame:
@@ -92,7 +94,9 @@ def _per_interval(
     rows: DataFrame, time: str, intervals: Sequence[str], measures: Sequence[Column]
 ) -> DataFrame:
     def candles(label: str, width: int) -> DataFrame:
-        window = F.window(time, f"{width} milliseconds", startTime=f"{_LEAD_MS % width} milliseconds")
+        window = F.window(
+            time, f"{width} milliseconds", startTime=f"{_LEAD_MS % width} milliseconds"
+        )
         totals = rows.groupBy("symbol", window).agg(*measures)
         return totals.select(
             "symbol",
@@ -107,9 +111,11 @@ def _per_interval(
 
 def _append(candles: DataFrame, output: str, state_partitions: int | None, pace: Pace) -> DataFrame:
     spark, path = candles.sparkSession, f"{output}/candles"
+    writer = candles.writeStream.format("parquet").option("path", path)
     can_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
-    usual = spark.conf.get(_PARTITIONS_SETTING) if can_grow else spark.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
+    usual = spark.conf.get(_PARTITIONS_SETTING) if can_grow else cores
     with setting(spark, _PARTITIONS_SETTING, str(state_partitions or usual)):
-        query = start(candles.writeStream.partitionBy("interval_label").option("path", path), output, pace)
+        query = start(writer.partitionBy("interval_label"), output, pace)
     wait_for(query)
     return spark.read.schema(candles.schema).parquet(path).select(candles.columns)
