@@ -63,6 +63,15 @@ _CONVERTERS = {
     Sequence[str]: lambda text: text.split(","),
 }
 
+# Help for the options that many jobs share. A job's own are explained in its description.
+_HELP = {
+    "output": "folder for the job's tables and checkpoint",
+    "symbols": "symbols separated by commas",
+    "intervals": "labels separated by commas",
+    "every": 'keep running, with a batch this often, such as "5 seconds"',
+    "max_files": "the most input files in one batch",
+}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run a command line, on a new session unless one is given."""
@@ -111,16 +120,17 @@ def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
     """Add an option per parameter. A group of settings, such as the pace, adds one per field."""
     for parameter in _parameters(target):
         flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation
+        meaning = _HELP.get(parameter.name, "")
         if dataclasses.is_dataclass(kind):
             _add_options(command, kind)
         elif kind is bool:
             command.add_argument(flag, action="store_true")
         elif parameter.default is parameter.empty:
-            command.add_argument(flag, type=_converter(kind), required=True)
+            command.add_argument(flag, type=_converter(kind), required=True, help=meaning)
         else:
             default = parameter.default
             shown = ",".join(default) if isinstance(default, tuple) else default
-            hint = f"default: {shown}" if shown else None
+            hint = f"{meaning} (default: {shown})" if shown else meaning
             command.add_argument(flag, type=_converter(kind), default=default, help=hint)
 
 

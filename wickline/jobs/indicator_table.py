@@ -25,7 +25,9 @@ def build_indicator_table(
 
     Replaces ``indicators`` below ``output``, which is split by interval.
     """
-    table = SnapshotTable(spark, f"{output}/indicators", INDICATOR_ROW, split_by=["interval_label"])
+    table = SnapshotTable(
+        spark, f"{output}/indicators", INDICATOR_ROW, split_by=["interval_label"], few_splits=True
+    )
     candles = build_candles(read_files(spark, trades, schemas.TRADE), intervals)
     with cached(candles.select(*schemas.CANDLE_KEY, "close_price")) as closes:
         series = Ordered.by(closes, schemas.SERIES, ["window_start"])

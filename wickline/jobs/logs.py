@@ -58,7 +58,7 @@ def publish_candles(
 
     Appends to ``candle_log`` below ``output``. Give a ``batch_no`` to make a retry harmless.
     """
-    log = AppendTable(spark, f"{output}/candle_log", PUBLISHED_LOG, split_by=["topic"])
+    log = AppendTable(spark, f"{output}/candle_log", PUBLISHED_LOG, ["topic"], few_splits=True)
     candles = messages.narrow_measures(spread(read_files(spark, archive, schemas.CANDLE_ARCHIVE)))
     log.append(messages.encode_candles(candles).withColumn("logged_at", F.now()), batch_no)
     return log.read()

@@ -11,10 +11,13 @@ from wickline.functions.intervals import (
     INTERVALS,
     common_width,
     floor_to,
+    widths,
     windows_of,
 )
 from wickline.functions.numbers import finite, positive
+from wickline.plans.joins import summary_join
 from wickline.plans.ordered import LAST_ROW, Ordered, running_sum
+from wickline.plans.ranking import top_n
 from wickline.schemas import CANDLE_KEY, MEASURES, SERIES
 
 # Volume bars count size in thousandths, so that their boundaries need no floating-point sums.
@@ -66,6 +69,24 @@ def build_candles(trades: DataFrame, intervals: Sequence[str] = INTERVALS) -> Da
     )
 
 
+def forming_candles(
+    trades: DataFrame, stored: DataFrame, intervals: Sequence[str] = INTERVALS
+) -> DataFrame:
+    """The newest candle of each series once new trades are merged into the stored newest ones."""
+    trades = finite_trades(trades)
+    newest = trades.groupBy("symbol").agg(F.max("event_ts").alias("newest_ts"))
+    # Older trades cannot share a window with the newest, so a backlog is never shuffled.
+    recent = summary_join(trades, newest, ["symbol"], spread_by="seq").where(
+        F.try_subtract("newest_ts", "event_ts") < max(widths(intervals).values())
+    )
+    merged = (
+        stored.unionByName(build_candles(recent, intervals))
+        .groupBy(*CANDLE_KEY, "window_end")
+        .agg(*ohlcv.piece_from_pieces())
+    )
+    return top_n(merged, SERIES, [F.desc("window_start")], 1).select(merged.columns)
+
+
 def event_time_candles(trades: DataFrame, intervals: Sequence[str] = INTERVALS) -> DataFrame:
     """Candles that open and close in event-time order, flagged where arrival order differs."""
     # Only the finest pieces need the two-part order, which takes a sort. Wider ones go by start.
@@ -153,6 +174,7 @@ def current_candles(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def newest_candles(candles: DataFrame) -> DataFrame:
-    """The candle with the greatest window in each series of one version per window."""
-    return candles.groupBy(*SERIES).agg(*ohlcv.last_by("window_start", ("window_start", *MEASURES)))
+def newest_candles(arrivals: DataFrame) -> DataFrame:
+    """The last finite version of the greatest window in each series."""
+    newest_first = [F.desc("window_start"), F.desc("seq")]
+    return top_n(finite_candles(arrivals), SERIES, newest_first, 1).select(arrivals.columns)

@@ -37,7 +37,7 @@ def with_watcher_counts(per_symbol: DataFrame, watchlists: DataFrame) -> DataFra
 def quotes(watchlists: DataFrame, arrivals: DataFrame, interval: str = CHART_INTERVAL) -> DataFrame:
     """The newest candle of each symbol on each list; nulls for a symbol that has none."""
     entries = named_entries(watchlists).select(*ENTRY_KEY).distinct()
-    newest = newest_candles(last_versions(of_intervals(arrivals, interval)))
+    newest = newest_candles(of_intervals(arrivals, interval))
     return salted_join(entries, newest, ["symbol"], "user_id", "left").select(
         *ENTRY_KEY, "window_start", *MEASURES, ohlcv.direction().alias("direction")
     )
@@ -62,7 +62,7 @@ def returns_since_added(
         fact_time=F.col("window_start"),
         facts_like=arrivals,
     )
-    latest = newest_candles(candles).select("symbol", F.col("close_price").alias("last_price"))
+    latest = newest_candles(arrivals).select("symbol", F.col("close_price").alias("last_price"))
     return salted_join(priced, latest, ["symbol"], "user_id", "left").select(
         *ENTRY_KEY,
         "added_ms",

@@ -23,7 +23,11 @@ Split = tuple[str, ...]
 
 
 class _Table:
-    """``split_by`` columns get one sub-folder per value, and ``sort_by`` orders each file."""
+    """``split_by`` columns get one sub-folder per value, and ``sort_by`` orders each file.
+
+    Rows are shuffled by split before they are written. With ``few_splits`` they are not, and every
+    task writes a file to each split.
+    """
 
     _prefix: str
 
@@ -34,12 +38,14 @@ class _Table:
         schema: str,
         split_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        few_splits: bool = False,
     ):
         self.spark = spark
         self.root = Folder(spark, path)
         self.schema = schema
         self.split_by = tuple(split_by)
         self.sort_by = tuple(sort_by)
+        self.few_splits = few_splits
         # Superseded data is removed only if this very object wrote it.
         self._own_numbers: set[int] = set()
 
@@ -79,9 +85,10 @@ class _Table:
             return
         rows = rows.select(column_names(self.schema))
         split_columns = self._split_columns()
-        if split_columns:
+        rows = rows.withColumns(split_columns)
+        if split_columns and not self.few_splits:
             # Rebalancing gives a small split one file and shares a large one among many tasks.
-            rows = rows.withColumns(split_columns).hint("rebalance", *split_columns)
+            rows = rows.hint("rebalance", *split_columns)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*split_columns, *self.sort_by)
         pending = self.root / f"_pending-{uuid.uuid4().hex}"

@@ -41,7 +41,9 @@ def stream_candles(
     any window that closed before it arrived. With ``backlog``, windows close only at the end of a
     batch, so no trade of that batch is late. With ``strict``, an undecodable trade stops the job.
     """
-    candle_log = AppendTable(spark, f"{output}/candle_log", schemas.CANDLE_LOG, split_by=["topic"])
+    candle_log = AppendTable(
+        spark, f"{output}/candle_log", schemas.CANDLE_LOG, split_by=["topic"], few_splits=True
+    )
     open_windows = SnapshotTable(spark, f"{output}/open_windows", OPEN_WINDOWS)
 
     def advance(decoded: DataFrame, batch_no: int) -> None:

@@ -15,10 +15,9 @@ from wickline.functions.clock import utc_date, whole_periods
 from wickline.functions.intervals import DAY, INTERVALS, width_ms
 from wickline.functions.numbers import bit_length
 from wickline.operators import bursts
-from wickline.operators.candles import build_candles, first_arrivals
+from wickline.operators.candles import first_arrivals, forming_candles
 from wickline.operators.trade_flow import sliding_pieces
-from wickline.plans.ranking import top_n
-from wickline.schemas import CANDLE_KEY, MEASURES, SERIES
+from wickline.schemas import MEASURES
 from wickline.session import cached
 from wickline.sources.tables import AppendTable, SnapshotTable, Split, SplitTable
 from wickline.streaming.runner import Pace, for_each_batch
@@ -50,13 +49,7 @@ def track_forming_candles(
     forming = SnapshotTable(spark, f"{output}/candles", schemas.PIECE)
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
-        candles = (
-            forming.read(before=batch_no)
-            .unionByName(build_candles(batch, intervals))
-            .groupBy(*CANDLE_KEY, "window_end")
-            .agg(*ohlcv.piece_from_pieces())
-        )
-        forming.replace(top_n(candles, SERIES, [F.desc("window_start")], 1), batch_no)
+        forming.replace(forming_candles(batch, forming.read(before=batch_no), intervals), batch_no)
 
     for_each_batch(pace.read(spark, trades, schemas.TRADE), upsert, output, pace)
     return forming.read().drop("first_seq", "last_seq")
