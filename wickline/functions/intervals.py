@@ -4,7 +4,7 @@ import math
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SECOND = 1_000
@@ -55,20 +55,21 @@ def floor_to(time: Column | str, width: Column | int) -> Column:
     return F.try_subtract(time, F.pmod(time, F.lit(width)))
 
 
-def windows_of(time: Column | str, intervals: Sequence[str] = INTERVALS) -> Column:
-    """Generate ``interval_label``, ``window_start`` and ``window_end``, one row per interval.
+def with_windows(rows: DataFrame, time: str, intervals: Sequence[str] = INTERVALS) -> DataFrame:
+    """Repeat each row per interval, with ``interval_label``, ``window_start`` and ``window_end``.
 
     A bound beyond 64 bits is null, so that one absurd time cannot stop a job.
     """
-    windows = (
-        F.struct(
-            F.lit(label).alias("interval_label"),
-            floor_to(time, width).alias("window_start"),
-            F.try_add(floor_to(time, width), F.lit(width)).alias("window_end"),
-        )
+    choices = (
+        F.struct(F.lit(label).alias("interval_label"), F.lit(width).cast("bigint").alias("_width"))
         for label, width in widths(intervals).items()
     )
-    return F.inline(F.array(*windows))
+    return (
+        rows.select("*", F.inline(F.array(*choices)))
+        .withColumn("window_start", floor_to(time, F.col("_width")))
+        .withColumn("window_end", F.try_add("window_start", "_width"))
+        .drop("_width")
+    )
 
 
 def is_closed(seen_ts: Column, allowance_ms: int = ALLOWANCE_MS) -> Column:

@@ -12,7 +12,7 @@ from wickline.functions.intervals import (
     common_width,
     floor_to,
     widths,
-    windows_of,
+    with_windows,
 )
 from wickline.functions.numbers import finite, positive
 from wickline.plans.joins import summary_join
@@ -63,7 +63,7 @@ def build_candles(trades: DataFrame, intervals: Sequence[str] = INTERVALS) -> Da
     """
     return (
         finite_trades(trades)
-        .select("*", windows_of("event_ts", intervals))
+        .transform(with_windows, "event_ts", intervals)
         .groupBy(*CANDLE_KEY, "window_end")
         .agg(*ohlcv.piece_from_trades())
     )
@@ -102,7 +102,7 @@ def event_time_candles(trades: DataFrame, intervals: Sequence[str] = INTERVALS)
         )
     )
     return (
-        pieces.select("*", windows_of("piece_start", intervals))
+        pieces.transform(with_windows, "piece_start", intervals)
         .groupBy(*CANDLE_KEY)
         .agg(
             *ohlcv.from_candles("piece_start", "piece_start"),

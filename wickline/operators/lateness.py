@@ -16,7 +16,7 @@ from wickline.functions.intervals import (
     common_width,
     floor_to,
     is_closed,
-    windows_of,
+    with_windows,
 )
 from wickline.operators.candles import finite_trades
 from wickline.plans.ordered import PREVIOUS_ROW, Ordered, running_max, running_min
@@ -41,7 +41,7 @@ def late_trades(
     overdue = F.col("seen_ts") - F.col("window_end") - allowance_ms
     return (
         with_clock(trades)
-        .select("*", windows_of("event_ts", intervals))
+        .transform(with_windows, "event_ts", intervals)
         .where(is_closed(F.col("seen_ts"), allowance_ms))
         .select(
             "seq",
@@ -63,7 +63,7 @@ def allowance_costs(
     dropped = {allowance: f"dropped_at_{allowance}" for allowance in allowances_ms}
     per_candle = (
         with_clock(trades)
-        .select("*", windows_of("event_ts", intervals))
+        .transform(with_windows, "event_ts", intervals)
         .groupBy(*CANDLE_KEY)
         .agg(
             F.count("*").alias("trades"),
@@ -102,7 +102,7 @@ def close_delays(
     window = ("interval_label", "window_start", "window_end")
     candle_counts = (
         with_clock(trades)
-        .select("*", windows_of("event_ts", intervals))
+        .transform(with_windows, "event_ts", intervals)
         .groupBy(*window, "symbol")
         .agg(F.bool_and(is_closed(F.col("seen_ts"), allowance_ms)).alias("is_lost"))
         .select(*window, (~F.col("is_lost")).cast("int").alias("candle_count"))
@@ -114,7 +114,7 @@ def close_delays(
         finite_trades(trades)
         .groupBy(reached.alias("reached"))
         .agg(*first_trade)
-        .select("seq", "event_ts", windows_of("reached", intervals))
+        .transform(with_windows, "reached", intervals)
     )
     windows = materialize(
         candle_counts.unionByName(closers, allowMissingColumns=True)

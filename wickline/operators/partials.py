@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions import ohlcv
-from wickline.functions.intervals import windows_of
+from wickline.functions.intervals import with_windows
 from wickline.operators.candles import finite_candles, of_intervals
 from wickline.schemas import CANDLE_KEY
 
@@ -35,7 +35,7 @@ def roll_up_partials(
         of_intervals(_usable(partials), *sources)
         .withColumnRenamed("window_start", "piece_start")
         .drop("interval_label", "window_end")
-        .select("*", windows_of("piece_start", targets))
+        .transform(with_windows, "piece_start", targets)
         .groupBy(*CANDLE_KEY, "window_end")
         .agg(*_in_arrival_order())
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wickline import schemas
 from wickline.functions import ohlcv
-from wickline.functions.intervals import ALLOWANCE_MS, INTERVALS, is_closed, windows_of
+from wickline.functions.intervals import ALLOWANCE_MS, INTERVALS, is_closed, with_windows
 from wickline.operators import messages
 from wickline.operators.lateness import with_clock
 from wickline.session import cached
@@ -52,7 +52,7 @@ def stream_candles(
         if not backlog:
             trades, seen_ts = with_clock(trades), F.greatest("seen_ts", seen_ts)
         pieces = (
-            trades.select("*", windows_of("event_ts", intervals))
+            trades.transform(with_windows, "event_ts", intervals)
             .where(~is_closed(seen_ts, allowance_ms))
             .groupBy(*_WINDOW)
             .agg(*ohlcv.piece_from_trades(), F.max("event_ts").alias("newest_ts"))
