@@ -92,8 +92,9 @@ class Ordered:
     ) -> Ordered:
         """Order a frame, looking at its size and at a sample to find large keys.
 
-        If the frame is costly to compute, pass as ``sample_from`` a cheaper one with about the
-        same keys, such as the table that it was de-duplicated from.
+        Key and order columns hold text or integers. If the frame is costly to compute, pass as
+        ``sample_from`` a cheaper one with about the same keys, such as the table that it was
+        de-duplicated from.
         """
         keys, order = tuple(keys), tuple(order)
         cuts = slicing.find_cuts(frame if sample_from is None else sample_from, keys, order)
