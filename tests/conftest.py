@@ -14,8 +14,6 @@ from wickline.sources.folders import Folder
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
-        # Thousands of tiny jobs finish sooner without the optimising JIT compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "3",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
