@@ -15,8 +15,10 @@ from wickline.sources.quarantine import BadMessageError
 from wickline.sources.tables import read_current
 
 
-def test_undecodable_trades_are_quarantined_with_their_payload(spark, awkward_dir, output):
-    logs.decode_trade_log(spark, dataset_path(awkward_dir, "trade_log"), output)
+def test_undecodable_trades_are_quarantined_with_their_payload(spark, awkward_dir, output, caplog):
+    caplog.set_level("INFO", "wickline")
+    trades = logs.decode_trade_log(spark, dataset_path(awkward_dir, "trade_log"), output)
+    assert f"Decoded {trades.count()} messages" in caplog.text
     rejects = read_current(spark, f"{output}/rejects", schemas.REJECT)
     assert_same_rows(rejects, run_sql(awkward_dir, TRADE_REJECTS_SQL))
 

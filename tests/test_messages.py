@@ -57,6 +57,7 @@ def test_strict_decoding_fails_even_if_only_counted(spark):
 
 
 def test_a_bad_candle_does_not_affect_its_neighbours(spark):
+    # The two bad messages are made up for the test.
     payloads = [
         candle_json(close=2), candle_json(close="2"), "oops", candle_json(close=3.5, note=[])
     ]

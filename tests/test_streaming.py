@@ -144,6 +144,7 @@ def test_strict_mode_stops_the_stream(spark, tmp_path, output):
 
 
 def test_the_store_writer_reports_what_it_skips(spark, tmp_path, output):
+    # The two bad messages are made up for the test.
     payloads = [candle_json(), candle_json(interval="5m"), candle_json(close="high")]
     log = Inbox(tmp_path, schemas.CANDLE_LOG).add(
         *(("candles.1m", None, text) for text in payloads)

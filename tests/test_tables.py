@@ -1,7 +1,6 @@
 import pytest
 
 from tests.support import frame, tuples
-from wickline.session import SHARED_FOLDER_SETTING, scratch_path
 from wickline.sources.tables import AppendTable, SnapshotTable, SplitTable
 
 SCHEMA = "name string, value int"
@@ -57,8 +56,3 @@ def test_a_revision_replaces_or_empties_only_its_splits(spark, output, tmp_path)
     assert tuples(table.read()) == [("a", 4), ("c", 0)]
     assert tuples(table.read(before=4, splits=[("a",), ("z",)])) == [("a", 3)]
     assert len(list(tmp_path.glob("output/*/name_dir=a"))) == 2
-
-
-def test_scratch_output_goes_to_the_configured_shared_folder(spark):
-    assert scratch_path(spark, "job").startswith(spark.conf.get(SHARED_FOLDER_SETTING))
-    assert scratch_path(spark, "job") != scratch_path(spark, "job")

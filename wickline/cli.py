@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
@@ -80,8 +81,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for name, query in catalog().items():
             print(f"{name}: {_summary(query)}")
         return
+    if spark is None:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+        logging.getLogger("wickline").setLevel(logging.INFO)
+        spark = build_session(options["master"])
     job = options["job"]
-    result = job(spark or build_session(options["master"]), **_values(job, options))
+    result = job(spark, **_values(job, options))
     if result is not None and options["show"]:
         result.show(options["show"])
 

@@ -1,5 +1,6 @@
 """Setting unusable messages aside while the rest go on."""
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -12,6 +13,8 @@ from wickline.session import cached
 # The table below a job's output that lists the messages it could not use, and why.
 REJECTS = "rejects"
 
+logger = logging.getLogger(__name__)
+
 
 class BadMessageError(ValueError):
     """A job in strict mode met a message that it cannot decode."""
@@ -38,4 +41,7 @@ def sifted(
             raise BadMessageError(
                 f"Cannot decode message {first.seq}: reason {first.reason}, key {first.bad_key}"
             )
+        if logger.isEnabledFor(logging.INFO):
+            counts = dict(messages.groupBy("reason").count().collect())
+            logger.info("Decoded %d messages, set aside: %s", counts.pop(None, 0), counts or "none")
         yield accepted(messages)

@@ -6,6 +6,7 @@ harmless. As with Spark's own stream checkpoints, the file system must rename at
 table must have one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Collection, Sequence
 from functools import cached_property
@@ -21,6 +22,8 @@ from wickline.sources.folders import Folder
 # The folder name of each ``split_by`` value, such as ("1m", "2025-03-28").
 Split = tuple[str, ...]
 
+logger = logging.getLogger(__name__)
+
 
 class _Table:
     """``split_by`` columns get one sub-folder per value, and ``sort_by`` orders each file.
@@ -81,7 +84,9 @@ class _Table:
 
     def _write(self, rows: DataFrame, number: int, splits: Collection[Split] = ()) -> None:
         """Publish rows under a number unless it is taken. ``splits`` get folders even if empty."""
-        if (self.root / self._folder(number)).exists():
+        target = self.root / self._folder(number)
+        if target.exists():
+            logger.info("Skipped %s, which was written before", target.path)
             return
         rows = rows.select(column_names(self.schema))
         split_columns = self._split_columns()
@@ -95,8 +100,9 @@ class _Table:
         rows.write.partitionBy(list(split_columns)).parquet(pending.path)
         for split in splits:
             (pending / "/".join(self._split_names(split))).create()
-        pending.rename(self.root / self._folder(number))
+        pending.rename(target)
         self._own_numbers.add(number)
+        logger.info("Wrote %s", target.path)
 
     def _remove_own(self, number: int) -> None:
         self._own_numbers.remove(number)
