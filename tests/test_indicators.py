@@ -61,6 +61,19 @@ def test_averages_of_a_sliced_series_whose_price_collapses(spark, configure):
         np.testing.assert_allclose(np.array(found[name], dtype=float), values, rtol=1e-11)
 
 
+@pytest.mark.parametrize("periods", [Periods(fast=50, slow=80, signal=n) for n in (1, 49, 50)])
+def test_the_signal_line_of_a_sliced_series_for_any_periods(spark, configure, periods):
+    configure(SLICE_ROWS_SETTING, "40")
+    closes = pd.Series(100 + np.random.default_rng(1).normal(size=500).cumsum())
+    found = columns_of(indicators.macd(candle_series(flat_candles(spark, closes)), periods))
+
+    def average(values, period):
+        return values.ewm(span=period, adjust=False).mean()
+
+    line = average(closes, periods.fast) - average(closes, periods.slow)
+    np.testing.assert_allclose(found["signal_line"], average(line, periods.signal), atol=1e-10)
+
+
 def test_settings_must_be_positive():
     with pytest.raises(ValueError, match="positive"):
         Periods(rsi=0)

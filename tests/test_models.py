@@ -1,4 +1,4 @@
-"""Learned results, judged on held-out data, against brute force, or on planted examples."""
+"""Learned results, checked on held-out data, against brute force, or on planted examples."""
 
 import itertools
 import random

@@ -102,6 +102,7 @@ def _turning_points(series: Ordered, reach: int) -> Ordered:
         .nearby(surroundings, before=reach, after=reach)
         .where(F.col("is_inside") & (F.col("is_peak") | F.col("is_trough")))
         .with_columns(side=F.when(F.col("is_peak"), 1).otherwise(-1))
+        .store_cut_rows()
         .nearby(swing_edges, before=1, after=1)
         .running(swing=running_max("opened_at"))
         .running(turn=running_max(candidate))

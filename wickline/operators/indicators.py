@@ -25,7 +25,8 @@ INDICATOR_ROW = (
     "upper_band double, lower_band double"
 )
 LEVEL_COLUMNS = (
-    "average_gain double, average_loss double, fast_ema double, slow_ema double, signal_line double"
+    "average_gain double, average_loss double, fast_ema double, slow_ema double, "
+    "signal_ema double, signal_line double"
 )
 
 
@@ -201,19 +202,25 @@ def heikin_ashi(series: Ordered) -> DataFrame:
 
 def rsi_signals(series: Ordered, period: int = Periods.rsi, horizon: int = 10) -> DataFrame:
     """The candles on which a series turns overbought or oversold, and the return that followed."""
-    zone = F.col("signal_kind")
+    close, zone = F.col("close_price"), F.col("signal_kind")
+
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        return {
+            "previous_age": F.lag("age").over(window),
+            "previous_change": F.lag("change").over(window),
+            "later_close": F.lead(close, horizon).over(window),
+        }
+
+    # Smoothing the changes one candle behind gives the previous RSI without a second shuffle.
     return (
-        _with_rsi(series, period)
-        .with_columns(signal_kind=_rsi_zone("rsi"))
+        series.keep("close_price")
         .nearby(
-            lambda window: {
-                "previous_zone": F.lag(zone).over(window),
-                "later_close": F.lead("close_price", horizon).over(window),
-            },
-            before=1,
-            after=horizon,
+            lambda window: _changes(window, period), neighbours, before=period + 1, after=horizon
         )
-        .where((zone != "neutral") & (zone != F.col("previous_zone")))
+        .smooth(**_rsi_averages(), **_rsi_averages("previous_"))
+        .with_columns(rsi=_rsi_value(period), previous_rsi=_rsi_value(period, "previous_"))
+        .with_columns(signal_kind=_rsi_zone("rsi"))
+        .where((zone != "neutral") & (zone != _rsi_zone("previous_rsi")))
         .select(
             *CANDLE_KEY,
             zone,
@@ -261,19 +268,19 @@ def _changes(window: WindowSpec, period: int) -> dict[str, Column]:
     return {**_age(window, period), "change": change}
 
 
-def _rsi_averages() -> dict[str, Smoothing]:
+def _rsi_averages(prefix: str = "") -> dict[str, Smoothing]:
     """Weights of 1, 1/2, ... 1/period give the plain mean that Wilder's smoothing starts from."""
-    change, weight = F.col("change"), 1 / F.greatest("age", F.lit(1))
+    change, weight = F.col(f"{prefix}change"), 1 / F.greatest(f"{prefix}age", F.lit(1))
     return {
-        "average_gain": Smoothing(F.greatest(change, F.lit(0.0)), weight),
-        "average_loss": Smoothing(F.greatest(-change, F.lit(0.0)), weight),
+        f"{prefix}average_gain": Smoothing(F.greatest(change, F.lit(0.0)), weight),
+        f"{prefix}average_loss": Smoothing(F.greatest(-change, F.lit(0.0)), weight),
     }
 
 
-def _rsi_value(period: int) -> Column:
-    gain, loss = F.col("average_gain"), F.col("average_loss")
+def _rsi_value(period: int, prefix: str = "") -> Column:
+    gain, loss = F.col(f"{prefix}average_gain"), F.col(f"{prefix}average_loss")
     strength = F.coalesce(100 * F.try_divide(gain, gain + loss), F.lit(50.0))
-    return F.when(F.col("age") == period, strength)
+    return F.when(F.col(f"{prefix}age") == period, strength)
 
 
 def _with_rsi(series: Ordered, period: int) -> Ordered:
@@ -287,7 +294,7 @@ def _with_rsi(series: Ordered, period: int) -> Ordered:
 
 def _rsi_zone(name: str) -> Column:
     """Rounding keeps an RSI that is exactly on a threshold from tipping over by accident."""
-    value = F.round(name, 6)
+    value = F.rint(F.col(name) * 1e6) / 1e6
     return (
         F.when(value > OVERBOUGHT, "overbought")
         .when(value < OVERSOLD, "oversold")
@@ -300,13 +307,25 @@ def _macd_averages(periods: Periods) -> dict[str, Smoothing]:
     return {
         "fast_ema": _exponential(close, periods.fast),
         "slow_ema": _exponential(close, periods.slow),
+        "signal_ema": _exponential(close, periods.signal),
     }
 
 
 def _with_macd_lines(averaged: Ordered, periods: Periods) -> Ordered:
-    return averaged.with_columns(macd_line=F.col("fast_ema") - F.col("slow_ema")).smooth(
-        signal_line=_exponential(F.col("macd_line"), periods.signal)
-    )
+    """Add the MACD line and its average, the signal line.
+
+    For different periods s and n, EMA(s) of EMA(n) is EMA(s) + (EMA(n) - EMA(s)) (n - 1) / (n - s).
+    The signal line then follows from averages of the close, and needs no pass of its own.
+    """
+    lined = averaged.with_columns(macd_line=F.col("fast_ema") - F.col("slow_ema"))
+    if periods.signal in (periods.fast, periods.slow):
+        return lined.smooth(signal_line=_exponential(F.col("macd_line"), periods.signal))
+
+    def excess(name: str, period: int) -> Column:
+        return (F.col(name) - F.col("signal_ema")) * ((period - 1) / (period - periods.signal))
+
+    signal_line = excess("fast_ema", periods.fast) - excess("slow_ema", periods.slow)
+    return lined.with_columns(signal_line=signal_line)
 
 
 def _band_statistics(window: WindowSpec, periods: Periods) -> dict[str, Column]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wickline.plans import slicing
 from wickline.plans.ranking import top_n
 from wickline.plans.recurrence import decay_of, solve_recurrences
-from wickline.session import checkpoint
+from wickline.session import checkpoint, materialize
 
 PREVIOUS_ROW = -1
 THIS_ROW = Window.currentRow
@@ -118,6 +118,14 @@ class Ordered:
     def with_columns(self, **columns: Column) -> Ordered:
         return self._then(lambda rows: rows.withColumns(columns))
 
+    def store_cut_rows(self) -> Ordered:
+        """Save the rows of cut keys, so that later steps do not each redo the work so far."""
+        if self.cut_rows is None:
+            return self
+        # Stored rows are no longer arranged in slices.
+        plain = self._then(lambda rows: rows.drop(_ROW_NO))
+        return replace(plain, cut_rows=materialize(plain.cut_rows))
+
     def running(self, **totals: Running) -> Ordered:
         """Add running aggregates."""
         local, summaries, handed, combined = {}, [], {}, {}

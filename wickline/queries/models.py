@@ -28,7 +28,7 @@ def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watchlist_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five further symbols to suggest to each user, next to a held-out one to judge them by."""
+    """Five further symbols to suggest to each user, next to a held-out one to score them by."""
     return recommendations.evaluate_suggestions(read_dataset(spark, data_dir, "watchlists"))
 
 
