@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "3",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        # A zone with clock changes, so that any dependence on the session's zone shows.
+        # A zone with clock changes and a narrow charset, so that any dependence on them shows.
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
     session = build_session("local[4]", settings)

@@ -30,6 +30,12 @@ def test_numbers_may_be_quoted_signed_or_zero(spark):
     assert tuples(decoded) == [(0, "Ö ", -150, 0, 2**63 - 1)]
 
 
+def test_any_string_is_a_symbol_even_if_it_looks_like_another_value(spark):
+    symbols = ["", "12", "-1.5E30", "true", "null", '["A"]', "{}", '"NaN"', "Ö€😀"]
+    decoded = messages.decode_trades(trade_log(spark, *map(trade_json, symbols)))
+    assert tuples(decoded, "seq", "symbol") == list(enumerate(symbols))
+
+
 def test_each_bad_trade_gets_its_reason_and_first_bad_key(spark):
     # Corrupted messages made up for the test.
     cases = {
@@ -41,6 +47,11 @@ def test_each_bad_trade_gets_its_reason_and_first_bad_key(spark):
         "{}": ("missing", "s"),
         trade_json(symbol=None): ("missing", "s"),
         trade_json(symbol=12): ("bad_value", "s"),
+        trade_json(symbol=-1.5e30): ("bad_value", "s"),
+        trade_json(symbol=float("inf")): ("bad_value", "s"),
+        trade_json(symbol=True): ("bad_value", "s"),
+        trade_json(symbol=["A"]): ("bad_value", "s"),
+        trade_json(symbol={}): ("bad_value", "s"),
         trade_json(price="inf", size="many"): ("bad_value", "p"),
         trade_json(size="1,5"): ("bad_value", "q"),
         trade_json(time=None): ("missing", "E"),

@@ -31,8 +31,11 @@ def test_candles_of_all_intervals_take_one_scan_one_shuffle_and_no_python(plan_o
 @pytest.mark.parametrize(
     "name", ["trade_rejects", "store_log_reconciliation", "approx_feed_latency"]
 )
-def test_payloads_are_parsed_once(plan_of, name):
-    assert plan_of(name).count("from_json(") == 1
+def test_payloads_are_parsed_once_unless_a_type_is_in_doubt(plan_of, name):
+    plan = plan_of(name)
+    in_doubt = plan.count("THEN from_json(")
+    assert in_doubt <= 1
+    assert plan.count("from_json(") - in_doubt == 1
 
 
 @pytest.mark.parametrize("name", ["top_movers", "chart_series", "realized_volatility"])

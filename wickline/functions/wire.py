@@ -1,16 +1,18 @@
 """Reading and writing JSON messages with built-in expressions."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.numbers import finite
+from wickline.functions.numbers import any_of, finite
 from wickline.schemas import FIELDS
 
 _DECIMAL_PATTERN = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 _INTEGER_PATTERN = r"\A[+-]?\d+\z"
+# What a JSON value other than a string looks like once it has been parsed as one.
+_OTHER_VALUE_PATTERN = r'\A([\[{"]|(true|false|-?\d[\d.eE+-]*)\z)'
 
 
 @dataclass(frozen=True)
@@ -19,7 +21,6 @@ class ValueKind:
 
     parsed_as: str
     convert: Callable[[Column], Column]
-    is_absent: Callable[[Column], Column] = F.isnull
 
 
 @dataclass(frozen=True)
@@ -31,11 +32,6 @@ class Field:
     kind: ValueKind
 
 
-def _text(value: Column) -> Column:
-    """The text of a variant. Any variant casts to a string, but only a JSON string to bytes."""
-    return value.try_cast("binary").cast("string")
-
-
 def _finite(value: Column) -> Column:
     return F.when(finite(value), value)
 
@@ -48,8 +44,7 @@ def _integer(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER_PATTERN), text.try_cast("bigint"))
 
 
-# A field parsed as a string takes any JSON value, so only a variant tells 7 from "7".
-TEXT = ValueKind("variant", _text, lambda value: value.isNull() | F.is_variant_null(value))
+TEXT = ValueKind("string", lambda value: value)
 DECIMAL = ValueKind("string", _decimal)
 INTEGER = ValueKind("string", _integer)
 UNQUOTED_DECIMAL = ValueKind("double", _finite)
@@ -85,25 +80,28 @@ def parse_payload(
     ``reason`` is null for a sound message, else ``not_an_object``, ``missing`` or ``bad_value``.
     ``bad_key`` names the first field that failed.
     """
-    body_type = "struct<{}>".format(", ".join(f"`{f.key}`: {f.kind.parsed_as}" for f in fields))
-    if under:
-        body_type = f"struct<`{under}`: {body_type}>"
     # from_json ignores whatever follows the first value. Inside a wrapper, such text is an error.
+    document_type = _object_type({field.key: field.kind.parsed_as for field in fields}, under)
     wrapper = F.from_json(
         F.concat(F.lit('{"values":['), "payload", F.lit('],"complete":true}')),
-        f"values array<{body_type}>, complete boolean, fault string",
+        f"values array<{document_type}>, complete boolean, fault string",
         {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"},
     )
     is_one_value = F.col("_json.complete") & (F.size("_json.values") == 1)
     document = F.when(is_one_value, F.get("_json.values", 0))
-    parsed = messages.withColumn("_json", wrapper).withColumn(
-        "_body", document[under] if under else document
-    )
+    parsed = messages.withColumn("_json", wrapper).withColumn("_body", _inside(document, under))
 
     body = F.col("_body")
+    values = {field.key: field.kind.convert(body[field.key]) for field in fields}
+    if text_keys := [field.key for field in fields if field.kind is TEXT]:
+        parsed = parsed.withColumn("_variants", _variants_if_in_doubt(body, text_keys, under))
+        for key in text_keys:
+            is_string = F.schema_of_variant(_inside(F.col("_variants"), under)[key]) == "STRING"
+            values[key] = F.when(F.col("_variants").isNull() | is_string, values[key])
+
     decoded = F.struct(
-        *(field.kind.convert(body[field.key]).alias(field.column) for field in fields),
-        F.array(*(field.kind.is_absent(body[field.key]) for field in fields)).alias("_absent"),
+        *(values[field.key].alias(field.column) for field in fields),
+        F.array(*(body[field.key].isNull() for field in fields)).alias("_absent"),
         F.col("_json.fault").isNull().alias("_is_well_typed"),
         body.isNull().alias("_is_no_object"),
     )
@@ -121,3 +119,22 @@ def parse_payload(
         reason.alias("reason"),
         bad_key.alias("bad_key"),
     )
+
+
+def _variants_if_in_doubt(body: Column, keys: Sequence[str], under: str | None) -> Column:
+    """The keys parsed again with their JSON types, in the rare message where 7 may be "7".
+
+    Text itself is never taken from a variant, which Spark decodes in the JVM's default charset.
+    """
+    in_doubt = any_of(body[key].rlike(_OTHER_VALUE_PATTERN) for key in keys)
+    variants = _object_type(dict.fromkeys(keys, "variant"), under)
+    return F.when(in_doubt, F.from_json("payload", variants))
+
+
+def _object_type(key_types: Mapping[str, str], under: str | None) -> str:
+    members = ", ".join(f"`{key}`: {key_type}" for key, key_type in key_types.items())
+    return f"struct<`{under}`: struct<{members}>>" if under else f"struct<{members}>"
+
+
+def _inside(document: Column, under: str | None) -> Column:
+    return document[under] if under else document
