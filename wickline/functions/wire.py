@@ -80,17 +80,7 @@ def parse_payload(
     ``reason`` is null for a sound message, else ``not_an_object``, ``missing`` or ``bad_value``.
     ``bad_key`` names the first field that failed.
     """
-    # from_json ignores whatever follows the first value. Inside a wrapper, such text is an error.
-    document_type = _object_type({field.key: field.kind.parsed_as for field in fields}, under)
-    wrapper = F.from_json(
-        F.concat(F.lit('{"values":['), "payload", F.lit('],"complete":true}')),
-        f"values array<{document_type}>, complete boolean, fault string",
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"},
-    )
-    is_one_value = F.col("_json.complete") & (F.size("_json.values") == 1)
-    document = F.when(is_one_value, F.get("_json.values", 0))
-    parsed = messages.withColumn("_json", wrapper).withColumn("_body", _inside(document, under))
-
+    parsed = _with_body(messages, fields, under)
     body = F.col("_body")
     values = {field.key: field.kind.convert(body[field.key]) for field in fields}
     if text_keys := [field.key for field in fields if field.kind is TEXT]:
@@ -121,6 +111,23 @@ def parse_payload(
     )
 
 
+def _with_body(messages: DataFrame, fields: Sequence[Field], under: str | None) -> DataFrame:
+    """Add the parser's result as ``_json``, and as ``_body`` the raw fields of a whole object."""
+    document_type = _object_type({field.key: field.kind.parsed_as for field in fields}, under)
+    # from_json ignores whatever follows the first value. Inside a wrapper, such text is an error.
+    wrapper = F.from_json(
+        F.concat(F.lit('{"values":['), "payload", F.lit('],"complete":true}')),
+        f"values array<{document_type}>, complete boolean, fault string",
+        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"},
+    )
+    is_whole = F.col("_json.complete") & (F.size("_json.values") == 1)
+    if all(field.kind.parsed_as == "string" for field in fields):
+        # Any value can be parsed as a string, so a fault can only be broken syntax.
+        is_whole &= F.col("_json.fault").isNull()
+    document = F.when(is_whole, F.get("_json.values", 0))
+    return messages.withColumn("_json", wrapper).withColumn("_body", _inside(document, under))
+
+
 def _variants_if_in_doubt(body: Column, keys: Sequence[str], under: str | None) -> Column:
     """The keys parsed again with their JSON types, in the rare message where 7 may be "7".
 
