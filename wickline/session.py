@@ -4,13 +4,16 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline.sources.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _COALESCE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -69,10 +72,32 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, for a large frame: Parquet is compact and read column by column."""
-    path = scratch_path(frame.sparkSession, "stage")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    """Like ``checkpoint``, for a large frame: Parquet is compact and read column by column.
+
+    The copy is removed when the application ends.
+    """
+    folder = Folder(frame.sparkSession, scratch_path(frame.sparkSession, "stage"))
+    stored = _store(frame, folder.path)
+    folder.remove_at_exit()
+    return stored
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a ``materialize`` whose copies are removed as soon as the block ends."""
+    folder = Folder(spark, scratch_path(spark, "stage"))
+    try:
+        yield lambda frame: _store(frame, f"{folder.path}/{uuid.uuid4().hex}")
+    finally:
+        folder.remove()
+
+
+def _store(frame: DataFrame, path: str) -> DataFrame:
+    spark = frame.sparkSession
+    # Once the rows are written, nothing reads the shuffles that made them.
+    with setting(spark, _RELEASE_SHUFFLES_SETTING, "true"):
+        frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager

@@ -41,3 +41,6 @@ class Folder:
 
     def remove(self) -> None:
         self._file_system.delete(self._handle, True)
+
+    def remove_at_exit(self) -> None:
+        self._file_system.deleteOnExit(self._handle)
