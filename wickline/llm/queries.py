@@ -1,10 +1,50 @@
 """Ready-made corpus queries over a data folder, each a function of ``(spark, data_dir)``."""
 
+import hashlib
+import os
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.llm import jaccard_join, suffix_dedup
+from wickline.llm import (
+    embedding_dedup,
+    html_extraction,
+    jaccard_join,
+    mixing,
+    suffix_dedup,
+    toxicity,
+    warc,
+)
+from wickline.llm.arrays import flat_list
 from wickline.llm.datasets import read_corpus
+from wickline.llm.piece_tokenizer import PieceTokenizer
+from wickline.session import materialize, scratch_path
+from wickline.sources.files import spread
+from wickline.sources.folders import Folder
+
+PIECE_MODEL = "piece_bpe_32k.model"
+# The weights of the sources in turn, repeating.
+SOURCE_WEIGHTS = (5, 2, 1)
+
+
+def default_tokenizer(spark: SparkSession, folder: str | None = None) -> PieceTokenizer:
+    """The 32,000-piece tokenizer in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    return PieceTokenizer(spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+
+
+def labelled_severity_model(spark: SparkSession, data_dir: str) -> toxicity.SeverityModel:
+    """A toxicity model fitted on the labelled documents of a data folder."""
+    documents, labels = (read_corpus(spark, data_dir, name) for name in ("documents", "labels"))
+    return toxicity.fit_severity(documents, labels)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without its site's menus, adverts and other furniture."""
+    pages = read_corpus(spark, data_dir, "pages").select("page_id", "url", "html")
+    texts = html_extraction.extract_text(pages)
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,14 +54,76 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, storing equal payloads once, and list what the archives hold.
+
+    Any record that does not pass verification fails the query.
+    """
+    path = scratch_path(spark, "archives")
+    warc.write_archives(read_corpus(spark, data_dir, "pages"), path)
+    records = warc.resolve_revisits(warc.read_archives(spark, path, keep_payload=False))
+    Folder(spark, path).remove_at_exit()
+    damage = F.concat_ws(" ", "error", F.lit("in"), "archive", F.lit("at"), "offset")
+    return records.where(F.assert_true(F.col("error").isNull(), damage).isNull()).select(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("original_page_id").alias("refers_to"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix as large as the corpus takes, in up to 3 epochs."""
+    documents = spread(read_corpus(spark, data_dir, "documents"))
+    sizes = documents.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    weights = mixing.repeating_weights(*SOURCE_WEIGHTS)
+    mix = mixing.mix_sources(materialize(sizes), weights, size=F.col("size"))
+    return mix.ledger.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity and grade, and whether that makes it toxic."""
+    documents = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_severity(documents, labelled_severity_model(spark, data_dir))
+    return scored.select("doc_id", "severity", "grade", "toxic")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's group of near copies within its label, at a cosine of 0.93."""
+    found = embedding_dedup.near_duplicate_vectors(read_corpus(spark, data_dir, "embeddings"))
+    recall = F.lit(found.recall).alias("audited_recall")
+    return found.rows.select("vec_id", "n_links", "component_id", "kept", recall)
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token count, with digests of its ids and of the text that they decode to."""
+    tokenizer = default_tokenizer(spark)
+    documents = spread(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
+    encoded = documents.select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.arrow_udf(_id_digests, "string")("ids").alias("ids_sha256"),
+        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when passages of 50 bytes stay only in the first that has them."""
-    documents = suffix_dedup.find_repeats(read_corpus(spark, data_dir, "documents"))
+    documents = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
     removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span.stop - span.start)
-    return documents.select(
+    return suffix_dedup.find_repeats(documents).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         removed.cast("long").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2(suffix_dedup.kept_bytes(F.col("text"), F.col("spans")), 256).alias("kept_sha256"),
     )
+
+
+def _id_digests(id_lists: pa.Array) -> pa.Array:
+    """The SHA-256 of each list, written as little-endian unsigned 32-bit integers."""
+    ids, offsets = flat_list(id_lists)
+    parts = np.split(ids.to_numpy().astype("<i4", copy=False), offsets[1:])[:-1]
+    return pa.array([hashlib.sha256(part).hexdigest() for part in parts], pa.string())
