@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.llm.arrays import scramble
@@ -18,6 +18,8 @@ LAST_ID = 2**63 - 1
 KEY = ["id", "version"]
 KEY_SCHEMA = "id long, version long"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Keyed(NamedTuple):
     """``rows`` has every input row as ``row``, and ``distinct`` has each key's ``content`` once.
@@ -66,3 +68,12 @@ def unpacked(frame: DataFrame, **results: Column) -> DataFrame:
 def key_hashes(records: pa.Table) -> np.ndarray:
     """A hash of each record's key."""
     return scramble(records["id"].to_numpy() ^ records["version"].to_numpy())
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand Python 4 MB at a time, unless the session has a limit of its own.
+
+    Spark's default of 64 MB of text becomes several hundred in a worker's arrays.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")

@@ -1,31 +1,45 @@
 """Grading toxicity by cumulative-link ordinal regression (McCullagh, 1980) on sparse text features.
 
-One score, the sum of the weights of a text's features, is held against ordered thresholds:
-``P(grade <= j) = sigmoid(threshold[j] - score)``. Features are the words and word stems that a
-text has. Weights are never negative, so padding an insult with harmless text does not hide it.
+One score, a weighted sum of a text's features, is held against ordered thresholds:
+``P(grade <= j) = sigmoid(threshold[j] - score)``. A feature is the rate at which the text uses a
+word or a word stem, so one chance occurrence does not condemn a long text. Weights are never
+negative, so no word can buy off an insult.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm import arrays
-from wickline.llm.rows import packed, unpacked
+from wickline.llm.rows import packed, unpacked, use_small_batches
 from wickline.session import staging
 from wickline.sources.files import spread
 
 _IN_WORD = np.array([code >= 128 or chr(code).isalnum() for code in range(256)])
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 5, 6, 7, 8)
+# Rates are per this many words, and a text counts as this much longer, which tames short ones.
+_RATE_WORDS = 100
 _TEXT_BYTES_AT_ONCE = 1 << 19
 _COUNTED_BYTES_AT_ONCE = 1 << 22
 _SIEVE_BITS = 18
 _MOST_SWEEPS = 1000
-_LARGEST_STEP = 2.0
+_SWEEPS_PER_SEARCH = 20
+_LARGEST_STEP = 1.0
+_RIDGE_SHARE = 0.1
+
+
+class _Sparse(NamedTuple):
+    """The entries of a matrix of texts by features, row by row."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -39,8 +53,8 @@ class SeverityModel:
 
     def at_most(self, texts: pa.Array) -> np.ndarray:
         """For each text and grade, the probability that the text's grade is no higher."""
-        owners, columns = _present(texts, self.features)
-        scores = np.bincount(owners, self.weights[columns], len(texts))
+        rows, columns, rates = _rates(texts, self.features)
+        scores = np.bincount(rows, rates * self.weights[columns], len(texts))
         return _sigmoid(np.append(self.thresholds, np.inf) - scores[:, None])
 
 
@@ -49,18 +63,19 @@ def fit_severity(
     labels: DataFrame,
     grade: str = "toxic",
     max_rows: int = 50_000,
-    max_features: int = 2000,
-    penalty: float = 0.3,
+    max_features: int = 1000,
+    penalty: float = 0.02,
 ) -> SeverityModel:
     """Fit a model on at most ``max_rows`` labelled documents, chosen by a hash of ``doc_id``.
 
     ``labels`` has ``doc_id`` and an integer grade, 0 for harmless and higher for worse. Spark
-    ranks all features of the sample by their correlation with the grade, and the best
-    ``max_features`` are weighted under an L1 ``penalty``.
+    ranks all features of the sample by their correlation with being harmful at all, and the best
+    ``max_features`` are weighted under an elastic-net ``penalty``.
 
     Rows with a null id, grade or text are not used. A document with several labels counts once,
     with the highest. Without two different grades the model gives every text the one it saw, or 0.
     """
+    use_small_batches(documents.sparkSession)
     with staging(documents.sparkSession) as stage:
         chosen = (
             labels.groupBy("doc_id")
@@ -79,21 +94,22 @@ def fit_severity(
         )
         features = _best_features(sample, max_features)
 
-        @F.arrow_udf("array<int>")
-        def columns_of(texts: pa.Array) -> pa.Array:
-            owners, columns = _present(texts, features)
-            offsets = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, columns.astype(np.int32))
+        @F.arrow_udf("array<struct<column: long, rate: double>>")
+        def rates_of(texts: pa.Array) -> pa.Array:
+            rows, columns, rates = _rates(texts, features)
+            offsets = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
+            entries = pa.StructArray.from_arrays([columns, rates], ["column", "rate"])
+            return pa.ListArray.from_arrays(offsets, entries)
 
-        design = sample.select("doc_id", "grade", columns_of("text").alias("columns")).toArrow()
+        design = sample.select("doc_id", "grade", rates_of("text").alias("entries")).toArrow()
     design = design.sort_by("doc_id")
     grades, ranks = np.unique(design["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return SeverityModel(features[:0], np.empty(0), np.array([grades.sum()]), np.empty(0))
-    columns, offsets = arrays.flat_list(design["columns"].combine_chunks())
-    owners = np.repeat(np.arange(len(design)), np.diff(offsets))[np.argsort(columns, kind="stable")]
-    ends = np.cumsum(np.bincount(columns, minlength=len(features)))
-    weights, thresholds = _descend(np.split(owners, ends)[:-1], ranks, penalty)
+    entries, offsets = arrays.flat_list(design["entries"].combine_chunks())
+    rows = np.repeat(np.arange(len(design)), np.diff(offsets))
+    matrix = _Sparse(rows, *(field.to_numpy() for field in entries.flatten()))
+    weights, thresholds = _Descent(matrix, len(features), ranks, penalty).run()
     return SeverityModel(features[weights > 0], weights[weights > 0], grades, thresholds)
 
 
@@ -111,6 +127,7 @@ def score_severity(documents: DataFrame, model: SeverityModel, cutoff: float = 0
         median = model.grades[(at_most < 0.5).sum(axis=1)].astype(np.int32)
         return pa.StructArray.from_arrays([severity, median], ["severity", "grade"])
 
+    use_small_batches(documents.sparkSession)
     rows = packed(spread(documents), predicted=predict(F.make_valid_utf8("text")))
     severity = F.col("predicted.severity")
     return unpacked(rows, severity=severity, grade=F.col("predicted.grade"), toxic=severity >= cutoff)
@@ -122,51 +139,55 @@ def drop_toxic(documents: DataFrame, model: SeverityModel, cutoff: float = 0.5)
     return scored.where(~F.col("toxic")).select("whole.*")
 
 
-def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The text and the hash of every occurrence of a feature, some at a time."""
+def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The text, hash and rate of every single occurrence of a feature, some at a time."""
     for part in arrays.text_portions(texts, _TEXT_BYTES_AT_ONCE):
         data, offsets = arrays.flat_bytes(pc.utf8_lower(texts[part]))
         starts, lengths, counts = arrays.find_words(_IN_WORD[data], offsets)
         owners = np.repeat(np.arange(part.start, part.stop), counts)
-        yield owners, arrays.hash_bytes(data, starts, lengths)
+        rates = np.repeat(_RATE_WORDS / (counts + _RATE_WORDS), counts)
+        yield owners, arrays.hash_bytes(data, starts, lengths), rates
         beginnings = arrays.eight_bytes(data)[starts]
         for size in _STEM_BYTES:
-            has_stem = lengths >= size
-            yield owners[has_stem], arrays.scramble(beginnings[has_stem] << 64 - 8 * size)
+            long = np.flatnonzero(lengths >= size)
+            yield owners[long], arrays.scramble(beginnings[long] << 64 - 8 * size), rates[long]
 
 
-def _present(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and a place in the sorted ``features`` that it has, in order."""
+def _rates(texts: pa.Array, features: np.ndarray) -> _Sparse:
+    """The rate of each of the sorted ``features`` in each text."""
     sieve = np.zeros(1 << _SIEVE_BITS, bool)
     sieve[features >> 64 - _SIEVE_BITS] = True
-    pairs = [np.empty(0, np.int64)]
-    for owners, hashes in _features(texts):
+    cells, shares = [np.empty(0, np.int64)], [np.empty(0)]
+    for owners, hashes, rates in _features(texts):
         likely = np.flatnonzero(sieve[(hashes >> 64 - _SIEVE_BITS).view(np.int64)])
         found, places = arrays.locate(hashes[likely], features)
-        pairs.append(np.unique(owners[likely[found]] << 32 | places))
-    return np.divmod(np.unique(np.concatenate(pairs)), 1 << 32)
+        cells.append(owners[likely[found]] << 32 | places)
+        shares.append(rates[likely[found]])
+    cells, codes = np.unique(np.concatenate(cells), return_inverse=True)
+    totals = np.bincount(codes, np.concatenate(shares)).astype(float)
+    return _Sparse(*np.divmod(cells, 1 << 32), totals)
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each feature, how many texts have it and the sum of their grades."""
+    """For each feature, how many texts have it and how many of those are harmful."""
     for batch in batches:
         for part in arrays.text_portions(batch["text"], _COUNTED_BYTES_AT_ONCE):
-            owners, hashes = map(np.concatenate, zip(*_features(batch["text"][part])))
+            owners, hashes, _ = map(np.concatenate, zip(*_features(batch["text"][part])))
             order = np.argsort(hashes, kind="stable")
             order = order[arrays.run_starts(hashes[order], owners[order])]
             features, codes = np.unique(hashes[order].view(np.int64), return_inverse=True)
-            grades = np.bincount(codes, batch["grade"][part].to_numpy()[owners[order]])
-            columns = [features, np.bincount(codes), grades.astype(np.int64)]
-            yield pa.record_batch(columns, ["feature", "texts", "grades"])
+            harmful = np.bincount(codes, batch["harmful"][part].to_numpy()[owners[order]])
+            columns = [features, np.bincount(codes), harmful.astype(np.int64)]
+            yield pa.record_batch(columns, ["feature", "texts", "harmful"])
 
 
 def _best_features(sample: DataFrame, count: int) -> np.ndarray:
-    size, mean = sample.agg(F.count("*"), F.coalesce(F.avg("grade"), F.lit(0.0))).first()
-    texts: Column = F.sum("texts")
-    correlation = F.try_divide(F.sum("grades") - texts * mean, F.sqrt(texts * (size - texts)))
+    sample = sample.select("text", (F.col("grade") > 0).cast("int").alias("harmful"))
+    size, mean = sample.agg(F.count("*"), F.coalesce(F.avg("harmful"), F.lit(0.0))).first()
+    texts = F.sum("texts")
+    correlation = F.try_divide(F.sum("harmful") - texts * mean, F.sqrt(texts * (size - texts)))
     best = (
-        sample.select("text", "grade")
-        .mapInArrow(_count_features, "feature long, texts long, grades long")
+        sample.mapInArrow(_count_features, "feature long, texts long, harmful long")
         .groupBy("feature")
         .agg(texts.alias("support"), correlation.alias("correlation"))
         .where((F.col("support") > 1) & (F.col("correlation") > 0))
@@ -180,51 +201,57 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
-def _descend(
-    rows_of: list[np.ndarray], ranks: np.ndarray, penalty: float, tolerance: float = 1e-3
-) -> tuple[np.ndarray, np.ndarray]:
-    """Maximise the penalised likelihood by Newton steps in one weight or threshold at a time."""
-    rows_by_rank = [np.flatnonzero(ranks == rank) for rank in range(ranks.max() + 1)]
-    shares = np.cumsum([len(rows) for rows in rows_by_rank[:-1]]) / len(ranks)
-    cuts = np.concatenate([[-np.inf], np.log(shares / (1 - shares)), [np.inf]])
-    weights, scores = np.zeros(len(rows_of)), np.zeros(len(ranks))
-
-    def newton_step(slope: float, above: np.ndarray, below: np.ndarray, bend: float = 0.0) -> float:
-        """``above`` and ``below`` are the chances that pull a parameter down and up."""
-        slope += above.sum() - below.sum()
-        bend += above @ (1 - above) + below @ (1 - below) + 1e-9
-        return min(max(-slope / bend, -_LARGEST_STEP), _LARGEST_STEP)
-
-    def move_weight(feature: int) -> float:
-        rows = rows_of[feature]
-        too_high = _sigmoid(scores[rows] - cuts[ranks[rows] + 1])
-        too_low = _sigmoid(cuts[ranks[rows]] - scores[rows])
-        step = max(newton_step(penalty, too_high, too_low), -weights[feature])
-        weights[feature] += step
-        scores[rows] += step
+class _Descent:
+    """Maximises the penalised likelihood by Newton steps in one weight or threshold at a time."""
+
+    def __init__(self, matrix: _Sparse, width: int, ranks: np.ndarray, penalty: float):
+        order = np.argsort(matrix.columns, kind="stable")
+        ends = np.cumsum(np.bincount(matrix.columns, minlength=width))
+        self.columns = [(matrix.rows[at], matrix.values[at]) for at in np.split(order, ends)]
+        self.ranks, self.penalty = ranks, penalty
+        self.rows_by_rank = [np.flatnonzero(ranks == rank) for rank in range(ranks.max() + 1)]
+        shares = np.cumsum(np.bincount(ranks)[:-1]) / len(ranks)
+        self.cuts = np.concatenate([[-np.inf], np.log(shares / (1 - shares)), [np.inf]])
+        self.weights, self.scores = np.zeros(width), np.zeros(len(ranks))
+
+    def run(self, tolerance: float = 0.005) -> tuple[np.ndarray, np.ndarray]:
+        """The weights and thresholds. Between sweeps over all features, those in use settle."""
+        sweep_all = True
+        for sweep in range(1, _MOST_SWEEPS):
+            features = np.flatnonzero(sweep_all | (self.weights > 0))
+            cuts = range(1, len(self.cuts) - 1)
+            moved = max([*map(self._move_weight, features), *map(self._move_cut, cuts)])
+            if moved < tolerance and sweep_all:
+                break
+            sweep_all = moved < tolerance or sweep % _SWEEPS_PER_SEARCH == 0
+        return self.weights, self.cuts[1:-1]
+
+    def _move_weight(self, feature: int) -> float:
+        (rows, values), weight = self.columns[feature], self.weights[feature]
+        too_high = _sigmoid(self.scores[rows] - self.cuts[self.ranks[rows] + 1])
+        too_low = _sigmoid(self.cuts[self.ranks[rows]] - self.scores[rows])
+        slope = values @ (too_high - too_low) + self.penalty * (1 + _RIDGE_SHARE * weight)
+        bend = values**2 @ (too_high * (1 - too_high) + too_low * (1 - too_low))
+        step = max(_newton_step(slope, bend + self.penalty * _RIDGE_SHARE), -weight)
+        self.weights[feature] += step
+        self.scores[rows] += step * values
         return abs(step)
 
-    def move_cut(rank: int) -> float:
-        lower, upper = rows_by_rank[rank - 1], rows_by_rank[rank]
-        gaps = np.diff(cuts[rank - 1 : rank + 2])
+    def _move_cut(self, rank: int) -> float:
+        lower, upper = self.rows_by_rank[rank - 1], self.rows_by_rank[rank]
+        too_high = _sigmoid(self.cuts[rank] - self.scores[upper])
+        too_low = _sigmoid(self.scores[lower] - self.cuts[rank])
+        # The rows of a grade also push its two thresholds apart.
+        gaps = np.diff(self.cuts[rank - 1 : rank + 2])
         odds = 1 / np.expm1(gaps)
-        squeeze = odds * [len(lower), len(upper)]
-        step = newton_step(
-            squeeze[1] - squeeze[0],
-            _sigmoid(cuts[rank] - scores[upper]),
-            _sigmoid(scores[lower] - cuts[rank]),
-            squeeze @ (1 + odds),
-        )
-        step = min(max(step, -gaps[0] / 2), gaps[1] / 2)
-        cuts[rank] += step
+        pushes = odds * [len(lower), len(upper)]
+        slope = too_high.sum() - too_low.sum() + pushes[1] - pushes[0]
+        bend = too_high @ (1 - too_high) + too_low @ (1 - too_low) + pushes @ (1 + odds)
+        step = min(max(_newton_step(slope, bend), -gaps[0] / 2), gaps[1] / 2)
+        self.cuts[rank] += step
         return abs(step)
 
-    # Between sweeps over all features, those with a weight are settled on their own.
-    all_features = True
-    for _ in range(_MOST_SWEEPS):
-        features = range(len(weights)) if all_features else np.flatnonzero(weights)
-        moved = max([*map(move_weight, features), *map(move_cut, range(1, len(cuts) - 1))])
-        if moved < tolerance and all_features:
-            break
-        all_features = moved < tolerance
-    return weights, cuts[1:-1]
+
+def _newton_step(slope: float, bend: float) -> float:
+    """A step that is damped where the curve is nearly flat, so that it cannot overshoot far."""
+    return -slope / (bend + abs(slope) / _LARGEST_STEP + 1e-12)

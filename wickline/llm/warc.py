@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wickline.llm.arrays import text_portions
+from wickline.llm.rows import use_small_batches
 from wickline.plans.joins import salted_join
 from wickline.session import materialize
 from wickline.sources.files import spread
@@ -71,6 +72,7 @@ def write_archives(
     the smallest. Ties go to the greatest URL, and a repeated row gives the same record again.
     Spaces and control characters in a URL are percent-encoded. Other columns are ignored.
     """
+    use_small_batches(pages.sparkSession)
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     captures = spread(pages).select(
@@ -131,6 +133,7 @@ def read_archives(spark: SparkSession, path: str, keep_payload: bool = True) ->
                 records = _records(name, memoryview(content.as_buffer()), keep_payload)
                 yield from _in_batches(records)
 
+    use_small_batches(spark)
     options = {"pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": True}
     files = spark.read.format("binaryFile").options(**options).load(path)
     return files.select("path", "content").mapInArrow(unpack, from_arrow_schema(RECORD))
