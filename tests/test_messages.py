@@ -19,9 +19,9 @@ def trade_log(spark, *payloads):
 
 
 def test_event_time_comes_from_the_capital_e_key(spark):
-    event = trade_json("ABC", 35000.0, 0.1, 1690000000000, e="aggTrade", T=1690000000123, P="9")
+    event = trade_json("ABC", 41.25, 7.5, 1742860800417, e="fill", T=1742860800388, P="9")
     decoded = messages.decode_trades(trade_log(spark, event))
-    assert tuples(decoded) == [(0, "ABC", 35000.0, 0.1, 1690000000000)]
+    assert tuples(decoded) == [(0, "ABC", 41.25, 7.5, 1742860800417)]
 
 
 def test_numbers_may_be_quoted_signed_or_zero(spark):
@@ -62,7 +62,7 @@ def test_each_bad_trade_gets_its_reason_and_first_bad_key(spark):
 
 
 def test_strict_decoding_fails_even_if_only_counted(spark):
-    log = trade_log(spark, trade_json(), '{"s": "X", "p": "1.0", "q": "2.0"}')
+    log = trade_log(spark, trade_json(), '{"s": "QRS", "p": "8.25", "q": "40"}')
     with pytest.raises(PySparkException, match="message 1 missing E"):
         messages.decode_trades(log, strict=True).count()
 

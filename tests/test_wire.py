@@ -12,10 +12,12 @@ from wickline.functions import wire
 
 EVENT = trade_json("Ö", 1.5, 20, 1700, extra={"s": [1, {"p": None}]}, t=7)
 SCRAPS = [*'{}[]",:\\ .-+e01', "", "null", "true", '"s":', '"x":1', "\n"]
+# Endings that would be valid if the payload stood inside a larger document.
+SPLICES = ['],"x":[1', ',{}],"x":[1', '],"values":[{}', ",{}", "]}", ",{}]}", '],"complete":true}']
 
 
 def corrupted(text: str) -> list[str]:
-    """Every cut-off copy of a text, and thousands with one or two small edits."""
+    """Every cut-off copy of a text, spliced ones, and thousands with one or two small edits."""
     source, copies = random.Random(6), {text[:length] for length in range(len(text) + 1)}
     for _ in range(8000):
         copy = text
@@ -23,7 +25,7 @@ def corrupted(text: str) -> list[str]:
             at = source.randint(0, len(copy))
             copy = copy[:at] + source.choice(SCRAPS) + copy[at + source.randint(0, 2) :]
         copies.add(copy)
-    return sorted(copies)
+    return sorted(copies | {text + splice for splice in SPLICES})
 
 
 def read_value(value, kind):

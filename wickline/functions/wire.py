@@ -1,5 +1,6 @@
 """Reading and writing JSON messages with built-in expressions."""
 
+import secrets
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,9 @@ _DECIMAL_PATTERN = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 _INTEGER_PATTERN = r"\A[+-]?\d+\z"
 # What a JSON value other than a string looks like once it has been parsed as one.
 _OTHER_VALUE_PATTERN = r'\A([\[{"]|(true|false|-?\d[\d.eE+-]*)\z)'
+# The key of the wrapper that payloads are parsed in. No payload can know it, so none can close the
+# wrapper early and make the rest of it look whole.
+_SEAL = f"seal{secrets.token_hex(6)}"
 
 
 @dataclass(frozen=True)
@@ -114,17 +118,19 @@ def parse_payload(
 def _with_body(messages: DataFrame, fields: Sequence[Field], under: str | None) -> DataFrame:
     """Add the parser's result as ``_json``, and as ``_body`` the raw fields of a whole object."""
     document_type = _object_type({field.key: field.kind.parsed_as for field in fields}, under)
+    sealed_type = f"{document_type.removesuffix('>')}, {_SEAL}: boolean>"
     # from_json ignores whatever follows the first value. Inside a wrapper, such text is an error.
     wrapper = F.from_json(
-        F.concat(F.lit('{"values":['), "payload", F.lit('],"complete":true}')),
-        f"values array<{document_type}>, complete boolean, fault string",
+        F.concat(F.lit(f'{{"{_SEAL}":['), "payload", F.lit(f',{{"{_SEAL}":true}}]}}')),
+        f"{_SEAL} array<{sealed_type}>, fault string",
         {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"},
     )
-    is_whole = F.col("_json.complete") & (F.size("_json.values") == 1)
+    values = F.col("_json")[_SEAL]
+    is_whole = (F.size(values) == 2) & F.get(values, 1)[_SEAL]
     if all(field.kind.parsed_as == "string" for field in fields):
         # Any value can be parsed as a string, so a fault can only be broken syntax.
         is_whole &= F.col("_json.fault").isNull()
-    document = F.when(is_whole, F.get("_json.values", 0))
+    document = F.when(is_whole, F.get(values, 0))
     return messages.withColumn("_json", wrapper).withColumn("_body", _inside(document, under))
 
 
