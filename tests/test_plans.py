@@ -35,8 +35,11 @@ def values():
     return {key: [source.randint(-9, 9) for _ in range(length)] for key, length in LENGTHS.items()}
 
 
-@pytest.fixture
-def ordered(spark, values, large_scale_plans):
+@pytest.fixture(params=["sampled slices", "divided ranges"])
+def ordered(request, spark, values, large_scale_plans, monkeypatch):
+    if request.param == "divided ranges":
+        monkeypatch.setattr(slicing, "MAX_RANGES", 8)
+        monkeypatch.setattr("wickline.plans.ordered._BROADCAST_SLICES", 0)
     rows = [(key, index, value) for key, run in values.items() for index, value in enumerate(run)]
     result = Ordered.by(frame(spark, rows, SCHEMA), ["key"], ["position"])
     assert result.cut_rows is not None
@@ -88,11 +91,21 @@ def test_only_a_hot_key_is_cut_and_into_even_slices(spark):
     time = F.when(number % 2 == 0, 0).otherwise(number * number * number)
     rows = spark.range(900_000).select(key.alias("key"), time.alias("time"), "id")
     cuts = slicing.find_cuts(rows, ["key"], ["time", "id"])
-    assert {cut.key for cut in cuts} == {"hot"}
-    sliced = slicing.with_slice_number(rows, "slice", cuts, ["key", "time", "id"])
+    assert {cut.key for cut in cuts.starts} == {"hot"}
+    sliced = slicing.with_slice_number(rows, "slice", cuts, ["key"], ["time", "id"])
     assert sliced.groupBy("key", "slice").count().agg(F.max("count")).first()[0] < 110_000
 
 
+def test_slices_keep_their_size_when_a_table_outgrows_the_sample(spark, configure, monkeypatch):
+    configure(slicing.SLICE_ROWS_SETTING, "2000")
+    monkeypatch.setattr(slicing, "MAX_RANGES", 16)
+    rows = spark.range(600_000).withColumn("key", F.col("id") % 3)
+    cuts = slicing.find_cuts(rows, ["key"], ["id"])
+    sliced = slicing.with_slice_number(rows, "slice", cuts, ["key"], ["id"])
+    assert len(cuts.starts) < 30
+    assert sliced.groupBy("key", "slice").count().agg(F.max("count")).first()[0] < 8000
+
+
 def test_small_keys_are_left_whole(spark):
     rows = spark.range(200_000).withColumn("key", F.col("id") % 50)
     assert Ordered.by(rows, ["key"], ["id"]).cut_rows is None

@@ -13,7 +13,7 @@ from wickline.functions.intervals import CHART_CANDLES, INTERVALS
 from wickline.functions.numbers import bit_length
 from wickline.operators.candles import of_intervals
 from wickline.operators.store import align_fields
-from wickline.plans.joins import salted_join, summary_join
+from wickline.plans.joins import balanced_join, summary_join
 from wickline.plans.ordered import Ordered, running_sum
 from wickline.schemas import FIELDS, MEASURES, SERIES
 
@@ -84,7 +84,7 @@ def json_responses(requests: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 def _hand_out(requests: DataFrame, answers: DataFrame) -> DataFrame:
-    return salted_join(requested_symbols(requests), answers, _QUESTION, spread_by="request_id")
+    return balanced_join(requested_symbols(requests), answers, _QUESTION, spread_by="request_id")
 
 
 def _recent_candles(samples: DataFrame, questions: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.plans.ordered import Ordered, running_max
-from wickline.session import checkpoint
+from wickline.session import checkpoint, materialize
 
 BROADCAST_ROWS = 250_000
+BROADCAST_TEXT_BYTES = 32 << 20
 
 _SALTS = 8
+_ROWS_PER_COPY = 10_000
 
 
 def salted_join(
@@ -27,16 +29,38 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def balanced_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Like ``salted_join``, for a table too large or too wide to copy whole.
+
+    The rows of each key are counted first. A key's row in the table is then copied once for every
+    ten thousand of them, so most are not copied at all and a hot one as often as it takes.
+    """
+    copies = F.ceil(F.count("*") / _ROWS_PER_COPY).alias("_copies")
+    hot = materialize(rows.groupBy(*keys).agg(copies).where(F.col("_copies") > 1))
+    count = F.coalesce("_copies", F.lit(1))
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        return frame.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_copies")
+
+    dealt = salted(rows, F.pmod(F.hash(spread_by), count))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), count - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def summary_join(
     rows: DataFrame, summaries: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join a very large frame to a few numbers per key.
 
-    The summaries are computed and counted first. If they are few enough to broadcast, the large
+    The summaries are computed and measured first. If they are small enough to broadcast, the large
     frame is not shuffled at all.
     """
     summaries = checkpoint(summaries)
-    if summaries.count() <= BROADCAST_ROWS:
+    texts = (name for name, kind in summaries.dtypes if kind == "string")
+    count, text_bytes = summaries.agg(F.count("*"), F.sum(F.octet_length(F.concat_ws("", *texts)))).first()
+    if count <= BROADCAST_ROWS and (text_bytes or 0) <= BROADCAST_TEXT_BYTES:
         return rows.join(F.broadcast(summaries), list(keys), how)
     return salted_join(rows, summaries.hint("merge"), keys, spread_by, how)
 

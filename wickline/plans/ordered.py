@@ -23,6 +23,8 @@ PREVIOUS_ROW = -1
 THIS_ROW = Window.currentRow
 LAST_ROW = Window.unboundedFollowing
 
+_BROADCAST_SLICES = 250_000
+
 _KEY = "_key"
 _SLICE = "_slice"
 _ROW_NO = "_row_no"
@@ -42,6 +44,11 @@ def running_sum(value: Column | str, upto: int = THIS_ROW) -> Running:
     return Running(F.sum, lambda a, b: F.coalesce(a + b, a, b), value, upto)
 
 
+def running_try_sum(value: Column | str, upto: int = THIS_ROW) -> Running:
+    """A sum that does not fail on overflow, though it then means nothing."""
+    return Running(F.try_sum, lambda a, b: F.coalesce(F.try_add(a, b), a, b), value, upto)
+
+
 def running_product(value: Column | str, upto: int = THIS_ROW) -> Running:
     return Running(F.product, lambda a, b: F.coalesce(a * b, a, b), value, upto)
 
@@ -74,13 +81,15 @@ class Ordered:
     """A frame whose rows run in ascending ``order`` within each key.
 
     ``cut_rows`` is the same frame narrowed to the keys that were cut, or None if none was. Only
-    these rows are read a second time, to work out what slices hand each other.
+    these rows are read a second time, to work out what slices hand each other. These keys have
+    ``most_slices`` slices at most.
     """
 
     frame: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cut_rows: DataFrame | None = None
+    most_slices: int = 0
 
     @classmethod
     def by(
@@ -98,10 +107,11 @@ class Ordered:
         """
         keys, order = tuple(keys), tuple(order)
         cuts = slicing.find_cuts(frame if sample_from is None else sample_from, keys, order)
-        if not cuts:
+        if not cuts.starts:
             return cls(frame, keys, order)
-        sliced = slicing.with_slice_number(frame, _SLICE, cuts, keys + order)
-        return cls(sliced, keys, order, sliced.where(slicing.may_be_cut(cuts, keys)))
+        sliced = slicing.with_slice_number(frame, _SLICE, cuts, keys, order)
+        cut_rows = sliced.where(slicing.may_be_cut(cuts.starts, keys))
+        return cls(sliced, keys, order, cut_rows, 2 * len(cuts.starts) * cuts.parts)
 
     def select(self, *columns: Column | str) -> DataFrame:
         """Leave the ordering with the given columns."""
@@ -222,18 +232,23 @@ class Ordered:
     ) -> Ordered:
         """Compute ``handed`` across the summaries of each key, then ``updates`` on every row."""
         slice_count = F.count("*").over(Window.partitionBy(_KEY))
-        # Only keys with several slices remain: at most two rows for each of the bounded cuts.
-        per_slice = F.broadcast(
+        per_slice = (
             summaries.withColumns({**handed, "_slice_count": slice_count})
             .where(F.col("_slice_count") > 1)
             .select(_KEY, F.col(_SLICE).alias("_receiver"), *handed)
         )
+        if self.most_slices <= _BROADCAST_SLICES:
+            per_slice = F.broadcast(per_slice)
         matches = (self._key == F.col(_KEY)) & (F.col(_SLICE) == F.col("_receiver"))
-        return self._then(
-            lambda rows: rows.join(per_slice, matches, "left")
-            .withColumns(updates)
-            .drop(_KEY, "_receiver", *handed)
-        )
+
+        def receive(rows: DataFrame) -> DataFrame:
+            joined = rows.join(per_slice, matches, "left").withColumns(updates)
+            joined = joined.drop(_KEY, "_receiver", *handed)
+            if self.most_slices > _BROADCAST_SLICES and _ROW_NO in rows.columns:
+                return self._arrange(joined.drop(_ROW_NO))
+            return joined
+
+        return self._then(receive)
 
     def _lend(self, count: int, forwards: bool) -> DataFrame:
         """Copies of rows for each later (or earlier) slice that lies within ``count`` rows."""
@@ -255,25 +270,23 @@ class Ordered:
         """Fold the level that each average has at the start of a slice into the slice's first row.
 
         A slice turns a level ``y`` into ``decay * y + rise``, where ``rise`` is the level it
-        reaches from zero. Applying the earlier slices in turn gives the exact start level.
+        reaches from zero. That is a recurrence again, with a row for each slice.
         """
-        factors, effects, handed, first_terms = {}, [], {}, {}
+        factors, effects, of_previous, first_terms = {}, [], {}, {}
         for name in names:
             factors[f"_factor_{name}"] = F.col(decay_of(name))
-            decay = F.product(f"_factor_{name}").alias("decay")
-            rise = F.max_by(name, _ROW_NO).alias("rise")
-            effects.append(F.struct(decay, rise).alias(name))
-            handed[_handed(name)] = F.aggregate(
-                F.collect_list(name).over(_from_start(_across_slices(), PREVIOUS_ROW)),
-                F.lit(0.0),
-                lambda level, effect: effect["decay"] * level + effect["rise"],
-            )
+            effects.append(F.product(f"_factor_{name}").alias(decay_of(name)))
+            effects.append(F.max_by(name, _ROW_NO).alias(name))
+            for effect in (name, decay_of(name)):
+                of_previous[effect] = F.lag(effect, 1, 0.0).over(_across_slices())
             inherited = F.when(F.col(_ROW_NO) == 1, F.col(decay_of(name)) * F.col(_handed(name)))
             first_terms[name] = F.col(name) + F.coalesce(inherited, F.lit(0.0))
 
         terms = self.cut_rows.select(*self._group, _ROW_NO, *names, *map(decay_of, names))
         from_zero = solve_recurrences(terms.withColumns(factors), names, F.col(_ROW_NO) == 1)
-        return self._hand_over(self._summarize(from_zero, effects), handed, first_terms)
+        slices = self._summarize(from_zero, effects).withColumns(of_previous)
+        levels = solve_recurrences(slices.sortWithinPartitions(_KEY, _SLICE), names, F.lit(False))
+        return self._hand_over(levels, {_handed(name): F.col(name) for name in names}, first_terms)
 
 
 def _handed(name: str) -> str:

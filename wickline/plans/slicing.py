@@ -7,8 +7,10 @@ tasks: any set of cuts gives the same results.
 import itertools
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -18,8 +20,8 @@ from wickline.functions.numbers import all_of
 # Session setting that fixes the rows per slice. By default they follow the data and the cluster.
 SLICE_ROWS_SETTING = "spark.wickline.sliceRows"
 
-# No input gets more slices. This bounds the sample and every table with one row per slice.
-MAX_SLICES = 32_768
+# The sample tells apart this many ranges at most. Larger ranges are divided evenly into slices.
+MAX_RANGES = 32_768
 
 _MIN_SLICE_ROWS = 20_000
 _MAX_SLICE_ROWS = 1_000_000
@@ -28,30 +30,42 @@ _SAMPLES_PER_SLICE = 24
 _SLICES_PER_CORE = 4
 
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
-    """The ``(*keys, *order)`` values at which new slices begin, ascending.
+class Cuts(NamedTuple):
+    """The ``(*keys, *order)`` values at which ranges begin, ascending, and the slices in each."""
 
-    There are none if no key is large. Without keys, all rows form one key, which is always cut.
-    """
+    starts: list[Row]
+    parts: int = 1
+
+
+def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts:
+    """There are no cuts if no key is large. Without keys, all rows are one key that is always cut."""
     spark = rows.sparkSession
     total = rows.count()
     fair_share = total / (_SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
     preferred = min(max(fair_share, _MIN_SLICE_ROWS if keys else 1), _MAX_SLICE_ROWS)
-    configured = spark.conf.get(SLICE_ROWS_SETTING, None)
-    slice_rows = max(float(configured or preferred), total / MAX_SLICES)
+    slice_rows = float(spark.conf.get(SLICE_ROWS_SETTING, None) or preferred)
     if total <= _SLICES_PER_CORE * slice_rows:
-        return []
+        return Cuts([])
+
+    parts = math.ceil(total / MAX_RANGES / slice_rows)
+    fraction = min(1.0, _SAMPLES_PER_SLICE / (parts * slice_rows))
+    step = min(_SAMPLES_PER_SLICE, math.ceil(parts * slice_rows))
+    sample = rows.select(*keys, *order).sample(fraction, seed=0).toArrow()
+    sample = sample.sort_by([(name, "ascending") for name in sample.column_names], null_placement="at_start")
+    sizes = [len(list(group)) for _, group in itertools.groupby(_tuples(sample.select(keys)))]
+    places = []
+    for first, stop in itertools.pairwise([0, *itertools.accumulate(sizes)]):
+        if stop - first > _SLICES_PER_CORE * step / parts:
+            places += range(first + step, stop, step)
+            # Only a range with both ends in one key can be divided.
+            places += [first, stop - 1] if parts > 1 else []
+    starts = _tuples(sample.take(pa.array(sorted(places), pa.int64())))
+    return Cuts([Row(*sample.column_names)(*start) for start in dict.fromkeys(starts)], parts)
+
 
-    fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
-    step = min(_SAMPLES_PER_SLICE, math.ceil(slice_rows))
-    sample = rows.select(*keys, *order).sample(fraction, seed=0).collect()
-    sample.sort(key=lambda row: [(value is not None, value) for value in row])
-    cuts = []
-    for _, group in itertools.groupby(sample, key=lambda row: row[: len(keys)]):
-        sampled = list(group)
-        if len(sampled) > _SLICES_PER_CORE * step:
-            cuts += sampled[step::step]
-    return list(dict.fromkeys(cuts))
+def _tuples(table: pa.Table) -> Iterator[tuple]:
+    columns = [column.to_pylist() for column in table.columns]
+    return zip(*columns) if columns else itertools.repeat((), len(table))
 
 
 def may_be_cut(cuts: Sequence[Row], keys: Sequence[str]) -> Column:
@@ -65,17 +79,32 @@ def may_be_cut(cuts: Sequence[Row], keys: Sequence[str]) -> Column:
 
 
 def with_slice_number(
-    rows: DataFrame, name: str, cuts: Sequence[Row], columns: Sequence[str]
+    rows: DataFrame, name: str, cuts: Cuts, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Add the number of cuts at or before each row, by a binary search that compiles to JVM code.
+    """Add each row's slice. Its range is found by a binary search that compiles to JVM code.
 
     Each step settles one bit of the number, from a constant array of the cuts that it can meet.
     """
-    cut_type = ArrayType(rows.select(*columns).schema)
-    rows = rows.withColumns({"_place": F.struct(*columns), name: F.lit(0)})
-    for bit in reversed(range(len(cuts).bit_length())):
-        pivots = json.dumps([cut.asDict() for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)]])
+    cut_type = ArrayType(rows.select(*keys, *order).schema)
+    rows = rows.withColumns({"_place": F.struct(*keys, *order), name: F.lit(0)})
+    for bit in reversed(range(len(cuts.starts).bit_length())):
+        pivots = json.dumps([cut.asDict() for cut in cuts.starts[2**bit - 1 :: 2 ** (bit + 1)]])
         is_passed = F.get(F.from_json(F.lit(pivots), cut_type), name) <= F.col("_place")
         rows = rows.withColumn(name, 2 * F.col(name) + F.when(is_passed, 1).otherwise(0))
+    if cuts.parts > 1:
+        rows = rows.withColumn(name, cuts.parts * F.col(name) + _part(name, cuts, keys, order[0]))
     # A filter pushed below the steps would inline each into the next. A generator holds it back.
     return rows.withColumn(name, F.explode(F.array(name))).drop("_place")
+
+
+def _part(range_no: str, cuts: Cuts, keys: Sequence[str], leading: str) -> Column:
+    """How far along its range a row lies, by the leading order column if that is an integer."""
+
+    def bounds(low: Row, high: Row) -> list[int] | None:
+        in_one_key = low[: len(keys)] == high[: len(keys)]
+        return [low[leading], high[leading]] if in_one_key and isinstance(low[leading], int) else None
+
+    listed = json.dumps([None, *itertools.starmap(bounds, itertools.pairwise(cuts.starts))])
+    own = F.get(F.from_json(F.lit(listed), "array<array<double>>"), range_no)
+    share = F.try_divide(F.col(leading).try_cast("double") - own[0], own[1] - own[0])
+    return F.least(F.coalesce(F.floor(share * cuts.parts), F.lit(0)), F.lit(cuts.parts - 1)).cast("int")
