@@ -41,9 +41,9 @@ def test_a_price_that_never_moves(spark):
 
 
 def test_rsi_keeps_its_value_through_a_long_flat_stretch(spark, configure):
-    configure(SLICE_ROWS_SETTING, "200")
-    series = candle_series(flat_candles(spark, [10, 13] + [12] * 3000))
-    assert columns_of(indicators.rsi(series))["rsi"][14:] == pytest.approx([75] * 2988)
+    configure(SLICE_ROWS_SETTING, "2000")
+    series = candle_series(flat_candles(spark, [10, 13] + [12] * 20_000))
+    assert columns_of(indicators.rsi(series))["rsi"][14:] == pytest.approx([75] * 19_988)
 
 
 def test_averages_of_a_sliced_series_whose_price_collapses(spark, configure):

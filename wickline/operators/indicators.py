@@ -26,7 +26,7 @@ INDICATOR_ROW = (
 )
 LEVEL_COLUMNS = (
     "average_gain double, average_loss double, fast_ema double, slow_ema double, "
-    "signal_ema double, signal_line double"
+    "signal_ema double, signal_line double, strength double"
 )
 
 
@@ -84,6 +84,7 @@ def with_indicators(closes: Ordered, periods: Periods = Periods()) -> Ordered:
         lambda window: {**_changes(window, periods.rsi), **_band_statistics(window, periods)},
         before=periods.lookback,
     ).smooth(**_rsi_averages(), **_macd_averages(periods))
+    averaged = averaged.smooth(**_rsi_strength())
     return _with_macd_lines(averaged, periods).with_columns(
         rsi=_rsi_value(periods.rsi), **_bands(periods)
     )
@@ -218,6 +219,7 @@ def rsi_signals(series: Ordered, period: int = Periods.rsi, horizon: int = 10) -
             lambda window: _changes(window, period), neighbours, before=period + 1, after=horizon
         )
         .smooth(**_rsi_averages(), **_rsi_averages("previous_"))
+        .smooth(**_rsi_strength(), **_rsi_strength("previous_"))
         .with_columns(rsi=_rsi_value(period), previous_rsi=_rsi_value(period, "previous_"))
         .with_columns(signal_kind=_rsi_zone("rsi"))
         .where((zone != "neutral") & (zone != _rsi_zone("previous_rsi")))
@@ -277,10 +279,16 @@ def _rsi_averages(prefix: str = "") -> dict[str, Smoothing]:
     }
 
 
-def _rsi_value(period: int, prefix: str = "") -> Column:
+def _rsi_strength(prefix: str = "") -> dict[str, Smoothing]:
+    """An unchanged close shrinks both averages alike, in the end to zero, so it keeps the value."""
     gain, loss = F.col(f"{prefix}average_gain"), F.col(f"{prefix}average_loss")
     strength = F.coalesce(100 * F.try_divide(gain, gain + loss), F.lit(50.0))
-    return F.when(F.col(f"{prefix}age") == period, strength)
+    weight = F.when(F.col(f"{prefix}change") == 0, 0.0).otherwise(1.0)
+    return {f"{prefix}strength": Smoothing(strength, weight)}
+
+
+def _rsi_value(period: int, prefix: str = "") -> Column:
+    return F.when(F.col(f"{prefix}age") == period, F.col(f"{prefix}strength"))
 
 
 def _with_rsi(series: Ordered, period: int) -> Ordered:
@@ -288,6 +296,7 @@ def _with_rsi(series: Ordered, period: int) -> Ordered:
         series.keep("close_price")
         .nearby(lambda window: _changes(window, period), before=period)
         .smooth(**_rsi_averages())
+        .smooth(**_rsi_strength())
         .with_columns(rsi=_rsi_value(period))
     )
 
