@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_data import write_datasets
+from wickline.operators import co_watching
 from wickline.plans import joins, slicing, tiles
 from wickline.session import build_session
 from wickline.sources.folders import Folder
@@ -28,6 +29,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample data")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -56,7 +59,8 @@ def large_scale_plans(configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(tiles, "BLOCK_SYMBOLS", 8)
-    monkeypatch.setattr(tiles, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(co_watching, "SHARD_ROWS", 50)
+    monkeypatch.setattr(joins, "_ROWS_PER_COPY", 2)
 
 
 @pytest.fixture(scope="session")

@@ -149,26 +149,25 @@ def test_price_levels_settle_from_a_start_that_leaves_the_middle_one_empty(spark
     check_levels(price_levels.support_levels(candles, bins=1).toPandas(), candles.toPandas())
 
 
-def test_suggestions_equal_scoring_every_candidate(spark, awkward_dir):
+def test_suggestions_equal_scoring_every_candidate(spark, awkward_dir, large_scale_plans):
     watched = watched_symbols(read_dataset(spark, awkward_dir, "watchlists"))
-    watchers, lists = defaultdict(set), defaultdict(set)
-    for user_id, symbol in watched.collect():
-        watchers[symbol].add(user_id)
-        lists[user_id].add(symbol)
-
-    def votes(symbol):
-        shared = {
-            other: len(watchers[symbol] & watchers[other]) for other in set(watchers) - {symbol}
+    users, symbols = recommendations.fit_tastes(watched, recommendations.Factorization())
+    pairs, offered = set(tuples(watched)), symbols.collect()
+    assert {symbol for _, symbol in pairs} == {row.symbol for row in offered}
+
+    scores = {
+        user.user_id: {
+            row.symbol: np.dot(user.features, row.features)
+            for row in offered
+            if (user.user_id, row.symbol) not in pairs
         }
-        nearest = sorted(shared, key=lambda other: (-shared[other], other))[:2]
-        return {other: shared[other] / len(watchers[symbol] | watchers[other]) for other in nearest}
-
-    expected = []
-    for user_id, own in sorted(lists.items()):
-        scores = sum((Counter(votes(symbol)) for symbol in own), Counter())
-        ranked = sorted((-round(scores[s], 9), -len(watchers[s]), s) for s in set(watchers) - own)
-        expected += [(user_id, rank, symbol) for rank, (*_, symbol) in enumerate(ranked[:5], 1)]
-    assert tuples(recommendations.suggest(watched, neighbours=2)) == expected
+        for user in users.collect()
+    }
+    found = defaultdict(list)
+    for user_id, _, symbol in tuples(recommendations.rank_candidates(watched, users, symbols, 5)):
+        found[user_id].append(scores[user_id][symbol])
+    for user_id in {user_id for user_id, _ in pairs}:
+        assert found[user_id] == pytest.approx(sorted(scores[user_id].values(), reverse=True)[:5])
 
 
 def test_suggestions_find_more_held_out_symbols_than_popularity(spark, data_root):
@@ -210,27 +209,36 @@ def test_a_rise_under_selling_is_unusual_even_beside_a_bad_print(spark):
     unusual = {row.window_start // MINUTE: row for row in scored if row.is_unusual}
     assert len(scored) == 401 and set(unusual) == {200, 300}
     assert unusual[300].main_factor == "price_move"
-    assert [row.score for row in scored if row.symbol == "NEW"] == [None]
-
+    assert all(row.score >= 0 for row in scored)
 
-def test_scores_equal_the_mahalanobis_distance_from_a_trimmed_fit(spark, any_data_dir):
-    def distances(points, sample):
-        deviations = np.maximum(sample.std(axis=0), list(anomalies.FEATURES.values()))
-        covariance = 0.98 * np.cov(sample.T, ddof=0)
-        np.fill_diagonal(covariance, deviations**2)
-        centred = points - sample.mean(axis=0)
-        return np.sqrt((centred @ np.linalg.inv(covariance) * centred).sum(axis=1))
 
+def test_every_minute_scores_its_distance_from_a_trimmed_pooled_fit(spark, any_data_dir):
     rows = models.unusual_market_activity(spark, any_data_dir).toPandas()
-    assert rows.score.notna().any() and rows.is_unusual.mean() < 0.05
+    features, weight = rows[list(anomalies.FEATURES)], anomalies.MARKET_MINUTES
+
+    def distances(is_usual):
+        usual = features[is_usual].groupby(rows.symbol)
+        market_mean, market_variance = (
+            values[usual.size() > 1].quantile(0.5, interpolation="lower").to_numpy()
+            for values in (usual.mean(), usual.var(ddof=0))
+        )
+        found = pd.Series(np.nan, rows.index)
+        for symbol, points in features.groupby(rows.symbol):
+            sample = usual.get_group(symbol).to_numpy()
+            own = len(sample) / (len(sample) + weight)
+            mean = own * sample.mean(axis=0) + (1 - own) * market_mean
+            mean[1] = sample[:, 1].mean()
+            variance = own * sample.var(axis=0) + (1 - own) * market_variance
+            covariance = 0.98 * own * np.cov(sample.T, ddof=0)
+            np.fill_diagonal(covariance, np.maximum(variance, np.square([*anomalies.FEATURES.values()])))
+            centred = points.to_numpy() - mean
+            found[points.index] = np.sqrt((centred @ np.linalg.inv(covariance) * centred).sum(axis=1))
+        return found
+
+    assert rows.score.notna().all() and rows.is_unusual.mean() < 0.05
     assert not rows.duplicated(["symbol", "window_start"]).any()
-    for _, minutes in rows.groupby("symbol"):
-        points = minutes[list(anomalies.FEATURES)].to_numpy()
-        if len(points) < 30:
-            assert minutes.score.isna().all()
-        else:
-            usual = points[distances(points, points) <= anomalies.UNUSUAL_DISTANCE]
-            np.testing.assert_allclose(minutes.score, distances(points, usual), rtol=1e-6)
+    rough = distances(rows.score.notna())
+    np.testing.assert_allclose(rows.score, distances(rough <= anomalies.UNUSUAL_DISTANCE), rtol=1e-6)
 
 
 SHAPES = {

@@ -4,6 +4,9 @@ Each symbol's normal trading is a three-dimensional Gaussian, fitted by plain ag
 minute scores its Mahalanobis distance from it. That also catches ordinary values in an odd mix,
 such as a rising price under heavy selling. The fit is repeated without the outliers of the first
 one, so that a few bad prints cannot hide everything else.
+
+Every fit starts from a few imagined minutes of the market's typical symbol, so a thinly traded one
+is judged mostly by the market and a busy one by itself.
 """
 
 import itertools
@@ -12,10 +15,11 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.functions.intervals import HOUR, MINUTE
+from wickline.functions.numbers import finite
 from wickline.operators.trade_flow import by_minute, turnover, volume_by_taker
 from wickline.plans.joins import summary_join
 from wickline.plans.time_blocks import over_nearby_time
-from wickline.session import materialize
+from wickline.session import checkpoint, materialize
 
 # Each feature, and the least standard deviation assumed for it, so that a flat symbol scores too.
 FEATURES = {"price_move": 1e-5, "log_volume": 0.05, "buy_pressure": 0.05}
@@ -23,26 +27,24 @@ FEATURES = {"price_move": 1e-5, "log_volume": 0.05, "buy_pressure": 0.05}
 # A Gaussian in three dimensions is further than this from its mean one time in a thousand.
 UNUSUAL_DISTANCE = 4.033
 
+# How many minutes of a symbol's own the market's normal counts for.
+MARKET_MINUTES = 5
+
 # Pulling correlations a little towards zero keeps their matrix invertible.
 _SHRINKAGE = 0.98
 
 
-def score_minutes(
-    trades: DataFrame, min_minutes: int = 30, threshold: float = UNUSUAL_DISTANCE
-) -> DataFrame:
-    """Score every traded minute, and name the feature that is furthest from normal on its own.
-
-    A symbol with fewer than ``min_minutes`` traded minutes has no normal, and gets null scores.
-    """
+def score_minutes(trades: DataFrame, threshold: float = UNUSUAL_DISTANCE) -> DataFrame:
+    """Score every traded minute, and name the feature that is furthest from normal on its own."""
     minutes = materialize(_minute_features(trades))
-    rough = _with_scores(minutes, _fit(minutes).where(F.col("minute_count") >= min_minutes))
-    scored = _with_scores(minutes, _fit(rough.where(F.col("score") <= UNUSUAL_DISTANCE)))
+    rough = _with_scores(minutes, _fit(minutes, finite(*FEATURES)))
+    scored = _with_scores(minutes, _fit(rough, F.col("score") <= UNUSUAL_DISTANCE))
     factors = (F.struct(F.abs(_z(n)).alias("size"), F.lit(n).alias("name")) for n in FEATURES)
     return scored.select(
         *minutes.columns,
         "score",
-        F.coalesce(F.col("score") > threshold, F.lit(False)).alias("is_unusual"),
-        F.when(F.col("score").isNotNull(), F.greatest(*factors)["name"]).alias("main_factor"),
+        (F.col("score") > threshold).alias("is_unusual"),
+        F.greatest(*factors)["name"].alias("main_factor"),
     )
 
 
@@ -73,18 +75,40 @@ def _minute_features(trades: DataFrame) -> DataFrame:
     )
 
 
-def _fit(minutes: DataFrame) -> DataFrame:
-    """One row per symbol with the means, deviations and correlations of its features."""
+def _fit(minutes: DataFrame, is_usual: Column) -> DataFrame:
+    """One row per symbol with the means, deviations and correlations of its usual minutes."""
+    values = {name: F.when(is_usual, F.col(name)) for name in FEATURES}
+    own = checkpoint(
+        minutes.groupBy("symbol").agg(
+            F.count_if(is_usual).alias("count"),
+            F.avg("log_volume").alias("any_volume"),
+            *(F.avg(value).alias(name) for name, value in values.items()),
+            *(
+                F.covar_pop(values[a], values[b]).alias(f"{a}_{b}")
+                for a, b in itertools.combinations_with_replacement(FEATURES, 2)
+            ),
+        )
+    )
+    typical = (F.percentile_approx(n, 0.5).alias(n) for a in FEATURES for n in (a, f"{a}_{a}"))
+    market = own.where(F.col("count") > 1).agg(*typical).fillna(0.0).first().asDict()
+    # Symbols are traded in different units, so the market says nothing about the level of volume.
+    market["log_volume"] = F.coalesce("log_volume", "any_volume")
+
+    def pooled(name: str) -> Column:
+        evidence = F.coalesce(F.col("count") * F.col(name), F.lit(0.0))
+        return (evidence + MARKET_MINUTES * market.get(name, 0.0)) / (F.col("count") + MARKET_MINUTES)
+
     deviations = {
-        name: F.greatest(F.stddev_pop(name), F.lit(least)) for name, least in FEATURES.items()
+        name: F.greatest(F.sqrt(pooled(f"{name}_{name}")), F.lit(least))
+        for name, least in FEATURES.items()
     }
     correlations = (
-        _SHRINKAGE * F.covar_pop(a, b) / (deviations[a] * deviations[b])
+        _SHRINKAGE * pooled(f"{a}_{b}") / (deviations[a] * deviations[b])
         for a, b in itertools.combinations(FEATURES, 2)
     )
-    return minutes.groupBy("symbol").agg(
-        F.count("*").alias("minute_count"),
-        *(F.avg(name).alias(f"{name}_mean") for name in FEATURES),
+    return own.select(
+        "symbol",
+        *(pooled(name).alias(f"{name}_mean") for name in FEATURES),
         *(deviation.alias(f"{name}_deviation") for name, deviation in deviations.items()),
         F.array(*correlations).alias("correlations"),
     )
@@ -98,7 +122,7 @@ def _with_scores(minutes: DataFrame, normals: DataFrame) -> DataFrame:
     squares = (1 - yz * yz) * x * x + (1 - xz * xz) * y * y + (1 - xy * xy) * z * z
     products = (xz * yz - xy) * x * y + (xy * yz - xz) * x * z + (xy * xz - yz) * y * z
     distance = F.sqrt((squares + 2 * products) / determinant)
-    joined = summary_join(minutes, normals, ["symbol"], "window_start", "left")
+    joined = summary_join(minutes, normals, ["symbol"], spread_by="window_start")
     return joined.withColumn("score", distance)
 
 

@@ -21,7 +21,6 @@ from wickline.session import checkpoint, materialize
 SETTLED = 0.004
 
 _LEVELS = range(3)
-_MAX_STEPS = 200
 
 
 def support_levels(candles: DataFrame, bins: int = 512) -> DataFrame:
@@ -32,14 +31,14 @@ def support_levels(candles: DataFrame, bins: int = 512) -> DataFrame:
         .select("symbol", F.col("close_price").alias("close"), "volume")
     )
     levels, finished = _starting_levels(closes, bins), []
-    for _ in range(_MAX_STEPS):
+    # Every step lowers a symbol's weighted variance, of which there are finitely many values.
+    while True:
         groups = checkpoint(_assign(closes, levels))
         finished.append(groups.where("is_settled"))
         unsettled = groups.where(~F.col("is_settled"))
         if unsettled.isEmpty():
             return _report(reduce(DataFrame.unionByName, finished))
         levels = unsettled.select("symbol", _moved_levels().alias("levels"))
-    raise RuntimeError(f"Price levels did not settle in {_MAX_STEPS} steps")
 
 
 def _starting_levels(closes: DataFrame, bins: int) -> DataFrame:
@@ -114,7 +113,7 @@ def _assign(closes: DataFrame, levels: DataFrame) -> DataFrame:
         .withColumn("nearest", nearest)
         .groupBy("symbol", "levels")
         .agg(F.array(*map(group, _LEVELS)).alias("groups"))
-        .withColumn("is_settled", F.coalesce(fits, F.lit(False)))
+        .withColumn("is_settled", F.coalesce(fits | (_moved_levels() == F.col("levels")), F.lit(False)))
     )
 
 

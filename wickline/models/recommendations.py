@@ -1,46 +1,98 @@
 """Suggesting symbols to users from what similar watchlists hold.
 
-The model is item-based nearest neighbours (Deshpande and Karypis, 2004): a symbol scores the summed
-overlap that it has with the user's own symbols whose neighbour it is. Popularity orders equal
-scores, including all the zero ones, so every candidate has a place in the ranking.
+The model is implicit-feedback matrix factorization (Hu, Koren and Volinsky, 2008), fitted by
+alternating least squares on all training pairs. Every candidate is then scored for every user, in
+blocks that return only a user's best few.
 """
 
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.operators.co_watching import co_watched
-from wickline.operators.watchlists import named_entries, watcher_counts
+from wickline.operators.watchlists import named_entries
+from wickline.plans import tiles
 from wickline.plans.joins import salted_join
 from wickline.plans.ordered import Ordered, running_count
 from wickline.plans.ranking import top_n
-from wickline.session import checkpoint, materialize
-
-NEIGHBOURS = 50
+from wickline.session import materialize
 
 # A user needs this many symbols for one of them to be held out.
 _MIN_SYMBOLS = 3
+_USERS_AT_ONCE = 4_096
+_PAIRS_PER_FITTING_BLOCK = 2_000_000
+
 
+@dataclass(frozen=True)
+class Factorization:
+    """The number of tastes, the weight of a watched symbol, the penalty and the fitting steps."""
 
-def suggest(watched: DataFrame, count: int = 5, neighbours: int = NEIGHBOURS) -> DataFrame:
+    rank: int = 8
+    confidence: float = 4.0
+    penalty: float = 0.3
+    steps: int = 10
+
+
+def suggest(watched: DataFrame, count: int = 5, model: Factorization = Factorization()) -> DataFrame:
     """The best ``count`` symbols that each user lacks, given one row per user and symbol."""
-    places = _popularity_places(watched)
-    model = _votes(watched, places, count, neighbours)
-    scores = (
-        salted_join(watched, model, ["symbol"], spread_by="user_id")
-        .select("user_id", "own_place", F.inline("votes"))
-        .groupBy("user_id", "place")
-        .agg(
-            F.sum("score").alias("score"),
-            F.bool_or(F.col("place") == F.col("own_place")).alias("owned"),
-        )
-        .where(~F.col("owned") & (F.col("place") > 0))
-    )
-    # Rounding keeps the order of a sum's terms from breaking a tie.
-    best_first = [F.rint(F.col("score") * 1e9).desc(), "place"]
-    best = top_n(scores, ["user_id"], best_first, count, "suggestion_rank")
-    return salted_join(best, places, ["place"], spread_by="user_id").select(
-        "user_id", "suggestion_rank", "symbol"
+    if watched.isEmpty():
+        return watched.select("user_id", F.lit(1).alias("suggestion_rank"), "symbol")
+    return rank_candidates(watched, *fit_tastes(watched, model), count)
+
+
+def fit_tastes(watched: DataFrame, model: Factorization) -> tuple[DataFrame, DataFrame]:
+    """The ``features`` of each user and of each symbol, with an ``id`` that counts from 1."""
+    user_ids, symbol_ids = (_numbered(watched, name) for name in ("user_id", "symbol"))
+    pairs = salted_join(watched, symbol_ids.toDF("symbol", "item"), ["symbol"], spread_by="user_id")
+    pairs = pairs.join(user_ids.toDF("user_id", "user"), "user_id").withColumn("rating", F.lit(1.0))
+    blocks = 1 + watched.count() // _PAIRS_PER_FITTING_BLOCK
+    fitted = ALS(
+        rank=model.rank,
+        alpha=model.confidence,
+        regParam=model.penalty,
+        maxIter=model.steps,
+        implicitPrefs=True,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
+        seed=0,
+    ).fit(pairs)
+    return user_ids.join(fitted.userFactors, "id"), symbol_ids.join(fitted.itemFactors, "id")
+
+
+def rank_candidates(watched: DataFrame, users: DataFrame, symbols: DataFrame, count: int) -> DataFrame:
+    """Each user's unwatched symbols with the greatest products of features; ties go by symbol."""
+    user_count, symbol_count = watched.agg(*map(F.approx_count_distinct, ("user_id", "symbol"))).first()
+    blocks, crowds = 1 + symbol_count // tiles.BLOCK_SYMBOLS, 1 + user_count // _USERS_AT_ONCE
+    block = tiles.block_of(blocks).alias("block")
+    owned = watched.groupBy("user_id", block).agg(F.collect_list("symbol").alias("owned"))
+
+    def each_of(number: int):
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(number - 1)))
+
+    def best_in_block(crowd: pd.DataFrame, shelf: pd.DataFrame) -> pd.DataFrame:
+        if crowd.empty or shelf.empty:
+            return pd.DataFrame()
+        shelf = shelf.set_index("symbol").sort_index()
+        scores = np.stack(crowd["features"]).astype(float) @ np.stack(shelf["features"]).T
+        own = crowd["owned"].explode().dropna()
+        scores[own.index, shelf.index.get_indexer(own)] = np.nan
+        rows, columns = tiles.best_cells(scores, count)
+        found = {"user_id": crowd["user_id"].to_numpy()[rows], "symbol": shelf.index[columns]}
+        return pd.DataFrame({**found, "score": scores[rows, columns]}).dropna()
+
+    asking = users.withColumns({"block": each_of(blocks), "crowd": F.col("id") % crowds})
+    offered = symbols.select("symbol", "features", block, each_of(crowds).alias("crowd"))
+    scored = (
+        asking.join(owned, ["user_id", "block"], "left")
+        .groupBy("block", "crowd")
+        .cogroup(offered.groupBy("block", "crowd"))
+        .applyInPandas(best_in_block, "user_id bigint, symbol string, score double")
     )
+    best = top_n(scored, ["user_id"], [F.desc("score"), "symbol"], count, "suggestion_rank")
+    return best.select("user_id", "suggestion_rank", "symbol")
 
 
 def hold_out_latest(watchlists: DataFrame) -> DataFrame:
@@ -71,30 +123,7 @@ def evaluate_suggestions(watchlists: DataFrame, count: int = 5) -> DataFrame:
     return suggest(training.select("user_id", "symbol"), count).join(held_out, "user_id")
 
 
-def _popularity_places(watched: DataFrame) -> DataFrame:
-    """Each symbol's ``place`` from 1, by descending number of watchers."""
-    counts = checkpoint(watcher_counts(watched).withColumn("rarity", -F.col("watcher_count")))
-    ranked = Ordered.by(counts, [], ["rarity", "symbol"]).running(place=running_count())
-    return checkpoint(ranked.select("symbol", "place"))
-
-
-def _votes(watched: DataFrame, places: DataFrame, count: int, neighbours: int) -> DataFrame:
-    """Each symbol's ``own_place``, and the ``votes`` it casts for the symbols in other places."""
-    similar = co_watched(watched, neighbours).withColumnRenamed("overlap_ratio", "score")
-    for_neighbours = (
-        salted_join(similar, places.toDF("other_symbol", "place"), ["other_symbol"], "symbol")
-        .groupBy("symbol")
-        .agg(F.collect_list(F.struct("place", "score")).alias("votes"))
-    )
-    # The most popular symbols that a user lacks lie within ``count`` places of the top, or of a
-    # symbol that the user has. Voting zero for those stands for voting zero for all.
-    steps = F.sequence(F.lit(0).cast("bigint"), F.lit(count))
-    for_popular = F.transform(
-        F.concat(steps, F.transform(steps, lambda step: F.col("own_place") + step)),
-        lambda place: F.struct(place.alias("place"), F.lit(0.0).alias("score")),
-    )
-    return (
-        places.toDF("symbol", "own_place")
-        .join(for_neighbours, "symbol", "left")
-        .withColumn("votes", F.concat(for_popular, F.coalesce("votes", F.array())))
-    )
+def _numbered(watched: DataFrame, name: str) -> DataFrame:
+    """The distinct values of a column with an ``id``, since the fitting takes 32-bit integers."""
+    values = materialize(watched.select(name).distinct())
+    return Ordered.by(values, [], [name]).running(id=running_count()).select(name, "id")

@@ -1,5 +1,8 @@
 """Typical market states, learned by k-means from hourly return, range and volume."""
 
+import itertools
+import warnings
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -15,7 +18,10 @@ FEATURES = ("log_return", "log_range", "log_volume")
 
 # A start that leaves more than this share of the variance unexplained is followed by another.
 _GOOD_ENOUGH = 0.45
-_MAX_STARTS = 5
+# The search ends once this many starts in a row have found nothing better.
+_PATIENCE = 5
+# Regimes that leave more than this unexplained do not describe the data.
+_USEFUL = 0.5
 # Centres have settled once they move less than this many standard deviations in a step.
 _SETTLED = 0.01
 
@@ -56,15 +62,20 @@ def _features(candles: DataFrame) -> DataFrame:
 
 
 def _best_fit(points: DataFrame, regimes: int, total_variance: float) -> KMeansModel:
-    """The best of a few starts: one that uses every regime, and then the most compact."""
+    """The best start, each run until it settles: one that uses every regime, the most compact."""
 
     def flaws(model: KMeansModel) -> tuple[int, float]:
         unused = regimes - sum(size > 0 for size in model.summary.clusterSizes)
-        return unused, model.summary.trainingCost / total_variance
+        return unused, round(model.summary.trainingCost / total_variance, 3)
 
     fits = []
-    for seed in range(_MAX_STARTS):
-        fits.append(KMeans(k=regimes, seed=seed, tol=_SETTLED, maxIter=100).fit(points))
-        if flaws(fits[-1]) <= (0, _GOOD_ENOUGH):
+    for seed in itertools.count():
+        model = KMeans(k=regimes, seed=seed, tol=_SETTLED, maxIter=2**31 - 1).fit(points)
+        fits.append((flaws(model), seed, model))
+        (unused, unexplained), best_seed, best = min(fits)
+        if (unused, unexplained) <= (0, _GOOD_ENOUGH) or seed - best_seed >= _PATIENCE:
             break
-    return min(fits, key=flaws)
+    if unexplained > _USEFUL:
+        message = f"The best {regimes} regimes leave {unexplained:.0%} of the variance unexplained"
+        warnings.warn(message, stacklevel=3)
+    return best

@@ -2,11 +2,14 @@
 
 The counts are the product of the sparse user-by-symbol matrix with itself. It is taken in tiles, so
 a user with a huge list is spread over many tasks, and a tile returns only each symbol's best
-partners. If a block of symbols has too many watchers for one task, users are divided into shards as
-well, and the shards' counts are added up before ranking.
+partners. Users are divided into shards as well, as many as it takes to bound a task's rows. A shard
+hands its counts for a tile on as one packed array, so no pair of symbols is ever a row.
 """
 
 import math
+import zlib
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -19,6 +22,10 @@ from wickline.plans.joins import salted_join
 from wickline.plans.ranking import top_n
 from wickline.session import materialize
 
+# What one side of a tile should hold at most in one shard.
+SHARD_ROWS = 4_000_000
+
+_PAIRS_AT_ONCE = 1 << 22
 # With more blocks than this, it pays to work out first which rows a tile does not need.
 _FEW_BLOCKS = 3
 
@@ -79,48 +86,57 @@ def _multiply(watched: DataFrame, count: int) -> DataFrame:
     )
     symbols, total, busiest = sizes.fillna(0).first()
     blocks = tiles.block_count(watched.sparkSession, symbols)
-    shards = max(1, math.ceil((total / blocks + busiest) / tiles.BLOCK_ROWS))
+    shards = max(1, math.ceil((total / blocks + busiest) / SHARD_ROWS))
 
     rows = watched.withColumn("shard", F.pmod(F.hash("user_id"), F.lit(shards)))
     if blocks > _FEW_BLOCKS:
         own_blocks = F.collect_set(tiles.block_of(blocks)).alias(tiles.MEETS)
         rows = salted_join(rows, watched.groupBy("user_id").agg(own_blocks), ["user_id"], "symbol")
-    shared = tiles.map_tiles(
-        rows,
-        blocks,
-        lambda left, right: _shared_users(left, right, count if shards == 1 else None),
+    packed = (
+        tiles.deal(rows, blocks)
+        .groupBy(tiles.TILE, "shard")
+        .applyInPandas(
+            _count_shard,
+            f"{tiles.TILE} bigint, shard int, symbols array<string>, peers array<string>, counts binary",
+        )
+    )
+    return tiles.reduce_tiles(
+        packed,
+        "shard",
+        lambda parts: _best_partners(parts, count),
         "symbol string, other_symbol string, shared_users bigint",
-        within=["shard"],
     )
-    if shards == 1:
-        return shared
-    return shared.groupBy("symbol", "other_symbol").agg(F.sum("shared_users").alias("shared_users"))
 
 
-def _shared_users(left: pd.DataFrame, right: pd.DataFrame, count: int | None) -> pd.DataFrame:
-    """One tile of the product, a symbol at a time: its non-zero counts, or the best ``count``."""
-    right = right.sort_values("user_id")
-    codes, others = pd.factorize(right["symbol"], sort=True)
+def _count_shard(rows: pd.DataFrame) -> pd.DataFrame:
+    """One shard's part of a tile, as a single row."""
+    left, right = tiles.sides(rows.sort_values("user_id"))
+    (ours, symbols), (theirs, peers) = (pd.factorize(s["symbol"], sort=True) for s in (left, right))
     starts = np.searchsorted(right["user_id"], left["user_id"], side="left")
     lengths = np.searchsorted(right["user_id"], left["user_id"], side="right") - starts
-
-    symbols, partners, totals = [], [], []
-    for symbol, watchers in left.groupby("symbol").indices.items():
-        # The rows of all its watchers on the right side, as one run of positions per watcher.
-        runs = lengths[watchers]
-        rows = np.repeat(starts[watchers] - (runs.cumsum() - runs), runs) + np.arange(runs.sum())
-        shared = np.bincount(codes[rows], minlength=len(others))
-        if symbol in others:
-            shared[others.get_loc(symbol)] = 0
-        best = tiles.best_first(shared, count)
-        best = best[shared[best] > 0]
-        symbols += [symbol] * len(best)
-        partners.append(best)
-        totals.append(shared[best])
-    return pd.DataFrame(
-        {
-            "symbol": pd.Series(symbols, dtype=object),
-            "other_symbol": others[np.concatenate(partners)],
-            "shared_users": np.concatenate(totals),
-        }
-    )
+    counts = np.zeros(len(symbols) * len(peers), np.int64)
+    cuts = np.flatnonzero(np.diff(lengths.cumsum() // _PAIRS_AT_ONCE)) + 1
+    for part in np.split(np.arange(len(left)), cuts):
+        # The same user's rows on the right side, as one run of positions per row on the left.
+        runs = lengths[part]
+        met = np.repeat(starts[part] - (runs.cumsum() - runs), runs) + np.arange(runs.sum())
+        cells = np.repeat(ours[part] * len(peers), runs) + theirs[met]
+        counts += np.bincount(cells, minlength=len(counts))
+    packed = {"symbols": [list(symbols)], "peers": [list(peers)], "counts": [zlib.compress(counts, 1)]}
+    return rows[[tiles.TILE, "shard"]].head(1).assign(**packed)
+
+
+def _best_partners(shards: Iterator[pd.DataFrame], count: int) -> pd.DataFrame:
+    def unpacked(shard: pd.DataFrame) -> tiles.Tile:
+        symbols, peers = (pd.Index(shard[name].iloc[0], object) for name in ("symbols", "peers"))
+        counts = np.frombuffer(zlib.decompress(shard["counts"].iloc[0]), np.int64)
+        return tiles.Tile(symbols, peers, counts.reshape(1, len(symbols), len(peers)))
+
+    def best(tile: tiles.Tile) -> pd.DataFrame:
+        shared = np.where(tile.symbols.to_numpy()[:, None] == tile.peers.to_numpy(), 0, tile.values[0])
+        rows, columns = tiles.best_cells(shared, count)
+        found = {"symbol": tile.symbols[rows], "other_symbol": tile.peers[columns]}
+        return pd.DataFrame({**found, "shared_users": shared[rows, columns]}).query("shared_users > 0")
+
+    total = reduce(lambda one, other: one.merged(other, np.add), map(unpacked, shards))
+    return pd.concat(map(best, total.directions()))

@@ -5,14 +5,15 @@ neither stands still in them. The matrix is computed in tiles and never stored:
 each symbol's best peers, or one link per symbol to a representative of its cluster.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.intervals import HOUR, floor_to
+from wickline.functions.intervals import HOUR
 from wickline.functions.numbers import log_ratio
 from wickline.operators.market import priced_hours
 from wickline.plans import tiles
@@ -29,6 +30,7 @@ _SPAN_MS = 1_024 * HOUR
 _DECIMALS = 9
 # A variance below this share of the sum of squares has lost too many digits to cancellation.
 _SHAKY_VARIANCE = 1e-4
+_SHAKY_PAIRS_AT_ONCE = 1_024
 
 
 def correlated_peers(
@@ -36,24 +38,24 @@ def correlated_peers(
 ) -> DataFrame:
     """For each symbol, the others with the highest correlation."""
 
-    def best_in_tile(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        symbols, peers, correlation, shared = _correlate(left, right, min_hours)
+    def best_peers(tile: tiles.Tile) -> pd.DataFrame:
+        symbols, peers, (correlation, shared) = tile
         score = correlation.round(_DECIMALS)
-        best = tiles.best_first(score, count)
-        row, column = np.indices(best.shape)[0].ravel(), best.ravel()
+        row, column = tiles.best_cells(score, count)
         found = {
             "symbol": symbols[row],
             "peer_symbol": peers[column],
             "correlation": correlation[row, column],
-            "shared_hours": shared[row, column],
+            "shared_hours": shared[row, column].astype("int64"),
             "score": score[row, column],
         }
         return pd.DataFrame(found).dropna()
 
     candidates = _map_tiles(
         _return_spans(candles),
-        best_in_tile,
+        lambda tile: pd.concat(map(best_peers, tile.directions())),
         "symbol string, peer_symbol string, correlation double, shared_hours bigint, score double",
+        min_hours,
     )
     best = top_n(candidates, ["symbol"], [F.desc("score"), "peer_symbol"], count, "peer_rank")
     return best.select("symbol", "peer_rank", "peer_symbol", "correlation", "shared_hours")
@@ -67,20 +69,18 @@ def correlation_clusters(
     A cluster is named after its smallest symbol. ``link_count`` counts a symbol's direct links.
     """
 
-    def links_in_tile(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        symbols, peers, correlation, _ = _correlate(left, right, min_hours)
+    def links_in_tile(tile: tiles.Tile) -> pd.DataFrame:
+        symbols, peers, (correlation, _) = tile
         linked = correlation.round(_DECIMALS) >= threshold
+        row, column = np.nonzero(np.triu(linked) if symbols.equals(peers) else linked)
         nodes = symbols.union(peers)
-        row, column = np.nonzero(linked)
-        roots = _least_reachable(
-            len(nodes), nodes.get_indexer(symbols)[row], nodes.get_indexer(peers)[column]
-        )
-        links = pd.Series(linked.sum(axis=1), symbols).reindex(nodes, fill_value=0)
-        return pd.DataFrame({"node": nodes, "other": nodes[roots], "links": links.to_numpy()})
-
-    forest = checkpoint(
-        _map_tiles(_return_spans(candles), links_in_tile, "node string, other string, links bigint")
-    )
+        ends = nodes.get_indexer(symbols)[row], nodes.get_indexer(peers)[column]
+        links = np.bincount(np.concatenate(ends), minlength=len(nodes))
+        roots = nodes[_least_reachable(len(nodes), *ends)]
+        return pd.DataFrame({"node": nodes, "other": roots, "links": links})
+
+    schema = "node string, other string, links bigint"
+    forest = checkpoint(_map_tiles(_return_spans(candles), links_in_tile, schema, min_hours))
     members = (
         forest.groupBy("node")
         .agg(F.sum("links").alias("link_count"))
@@ -98,46 +98,73 @@ def _return_spans(candles: DataFrame) -> DataFrame:
     hour = F.struct("window_start", log_ratio("close_price", "open_price").alias("value"))
     return materialize(
         priced_hours(candles)
-        .groupBy("symbol", floor_to("window_start", _SPAN_MS).alias("span"))
+        .groupBy("symbol", F.floor(F.col("window_start") / _SPAN_MS).alias("span"))
         .agg(F.collect_list(hour).alias("hours"))
         .select("symbol", "span", "hours.window_start", "hours.value")
     )
 
 
 def _map_tiles(
-    spans: DataFrame, compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str
+    spans: DataFrame, summarize: Callable[[tiles.Tile], pd.DataFrame], schema: str, min_hours: int
 ) -> DataFrame:
-    symbols, values = spans.agg(F.approx_count_distinct("symbol"), F.sum(F.size("value"))).first()
-    blocks = tiles.block_count(spans.sparkSession, symbols, values or 0)
-    return tiles.map_tiles(spans, blocks, compare, schema)
-
-
-def _correlate(
-    left: pd.DataFrame, right: pd.DataFrame, min_hours: int
-) -> tuple[pd.Index, pd.Index, np.ndarray, np.ndarray]:
-    """A tile's sorted symbols and peers, their correlations (NaN if none) and shared hours."""
-    symbols, peers = (pd.Index(sorted(set(side["symbol"]))) for side in (left, right))
-    sums = np.zeros((6, len(symbols), len(peers)))
-    for span in np.intersect1d(left["span"], right["span"]):
-        ours, theirs = left[left["span"] == span], right[right["span"] == span]
-        hours = np.unique(np.concatenate([*ours["window_start"], *theirs["window_start"]]))
-        (x, has_x), (y, has_y) = _by_hour(ours, symbols, hours), _by_hour(theirs, peers, hours)
-        factors = (has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)
-        sums += [a @ b.T for a, b in factors]
-
-    shared, sum_x, sum_y, sum_xx, sum_yy, sum_xy = sums
-    with np.errstate(divide="ignore", invalid="ignore"):
-        spread_x, spread_y = sum_xx - sum_x**2 / shared, sum_yy - sum_y**2 / shared
-        correlation = (sum_xy - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
-    is_pair = symbols.to_numpy()[:, None] != peers.to_numpy()
-    is_pair &= (shared >= min_hours) & (sum_xx > 0) & (sum_yy > 0)
+    """Call ``summarize`` with each tile of correlations (NaN if none) and shared hours."""
+
+    def correlate(parts: Iterator[pd.DataFrame]) -> pd.DataFrame:
+        both = (sides for sides in map(tiles.sides, parts) if all(map(len, sides)))
+        moments = (_moments(*sides) for sides in both)
+        if (first := next(moments, None)) is None:
+            return pd.DataFrame()
+        symbols, peers, values = reduce(lambda one, other: one.merged(other, _pool), moments, first)
+        shared, _, _, spread_x, spread_y, together = values
+        is_pair = symbols.to_numpy()[:, None] != peers.to_numpy()
+        is_pair &= (shared >= min_hours) & (spread_x > 0) & (spread_y > 0)
+        correlation = together / np.sqrt(np.where(is_pair, spread_x * spread_y, np.nan))
+        return summarize(tiles.Tile(symbols, peers, np.stack([correlation.clip(-1, 1), shared])))
+
+    (symbol_count,) = spans.agg(F.approx_count_distinct("symbol")).first()
+    dealt = tiles.deal(spans, tiles.block_count(spans.sparkSession, symbol_count))
+    return tiles.reduce_tiles(dealt, "span", correlate, schema)
+
+
+def _moments(left: pd.DataFrame, right: pd.DataFrame) -> tiles.Tile:
+    """For each pair, over the hours that it shares in one span: their number, the two means, the
+    two sums of squared deviations, and the sum of the deviations' products.
+    """
+    symbols, peers = (pd.Index(sorted(side["symbol"])) for side in (left, right))
+    hours = np.unique(np.concatenate([*left["window_start"], *right["window_start"]]))
+    (x, has_x), (y, has_y) = _by_hour(left, symbols, hours), _by_hour(right, peers, hours)
+    factors = (has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)
+    shared, sum_x, sum_y, sum_xx, sum_yy, sum_xy = (a @ b.T for a, b in factors)
+    mean_x, mean_y = sum_x / np.maximum(shared, 1), sum_y / np.maximum(shared, 1)
+    spread_x, spread_y = sum_xx - sum_x * mean_x, sum_yy - sum_y * mean_y
+    values = np.stack([shared, mean_x, mean_y, spread_x, spread_y, sum_xy - sum_x * mean_y])
+
     is_shaky = (spread_x < _SHAKY_VARIANCE * sum_xx) | (spread_y < _SHAKY_VARIANCE * sum_yy)
-    for row, column in np.argwhere(is_pair & is_shaky):
-        correlation[row, column] = _correlate_pair(
-            _returns_of(left, symbols[row]), _returns_of(right, peers[column])
-        )
-    correlation = np.where(is_pair, correlation.clip(-1, 1), np.nan)
-    return symbols, peers, correlation, shared.astype("int64")
+    shaky = np.argwhere(is_shaky & (shared > 1))
+    for low in range(0, len(shaky), _SHAKY_PAIRS_AT_ONCE):
+        row, column = shaky[low : low + _SHAKY_PAIRS_AT_ONCE].T
+        has_both = has_x[row] * has_y[column]
+        (mean_x, dx), (mean_y, dy) = _centred(x[row], has_both), _centred(y[column], has_both)
+        products = ((a * b).sum(axis=1) for a, b in ((dx, dx), (dy, dy), (dx, dy)))
+        values[1:, row, column] = mean_x, mean_y, *products
+    return tiles.Tile(symbols, peers, values)
+
+
+def _centred(values: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's mean and deviations. Measured from one of its values, equal ones give exact zeros."""
+    origin = np.take_along_axis(values, counted.argmax(axis=1)[:, None], axis=1)
+    offsets = (values - origin) * counted
+    shift = offsets.sum(axis=1, keepdims=True) / counted.sum(axis=1, keepdims=True)
+    return (origin + shift).ravel(), (offsets - shift) * counted
+
+
+def _pool(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The moments of two spans together (Chan, Golub and LeVeque, 1983)."""
+    count = one[0] + other[0]
+    share = other[0] / np.maximum(count, 1)
+    dx, dy = gaps = other[1:3] - one[1:3]
+    between = one[0] * share * np.stack([dx * dx, dy * dy, dx * dy])
+    return np.concatenate([[count], one[1:3] + share * gaps, one[3:] + other[3:] + between])
 
 
 def _by_hour(spans: pd.DataFrame, symbols: pd.Index, hours: np.ndarray) -> np.ndarray:
@@ -150,17 +177,6 @@ def _by_hour(spans: pd.DataFrame, symbols: pd.Index, hours: np.ndarray) -> np.nd
     return matrices
 
 
-def _returns_of(spans: pd.DataFrame, symbol: str) -> pd.Series:
-    own = spans[spans["symbol"] == symbol]
-    return pd.Series(np.concatenate([*own["value"]]), np.concatenate([*own["window_start"]]))
-
-
-def _correlate_pair(x: pd.Series, y: pd.Series) -> float:
-    """The careful two-pass correlation of one pair; NaN if either is constant where both exist."""
-    x, y = x.align(y, join="inner")
-    return x.corr(y) if x.nunique() > 1 and y.nunique() > 1 else np.nan
-
-
 def _least_reachable(size: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For each of a tile's nodes, the least one that the tile's own links connect it to."""
     labels = np.arange(size)

@@ -1,63 +1,96 @@
-"""Symbol-by-symbol matrices, computed as blocked matrix products.
+"""Symmetric symbol-by-symbol matrices, computed as blocked matrix products.
 
-Symbols are hashed into blocks. A tile compares one block with another inside a task and returns
-only what the caller needs from it, such as each symbol's best few partners. A row of input is
-copied once per block, not once per partner.
+Symbols are hashed into blocks, whose number follows the symbols alone. A tile compares two blocks,
+once for both directions, and returns only what the caller needs, such as each symbol's best few
+partners. It takes its input one part at a time, so a longer history makes it no larger.
 """
 
+from __future__ import annotations
+
+import itertools
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# What one side of a tile should hold at most.
 BLOCK_SYMBOLS = 1_024
-BLOCK_ROWS = 4_000_000
 
 # An optional input column: the only blocks that a row has to be compared with.
 MEETS = "_meets"
+TILE = "tile"
+
+_SIDE = "side"
+
+
+class Tile(NamedTuple):
+    """Matrices, stacked in ``values``, with a row per symbol and a column per peer, both sorted."""
+
+    symbols: pd.Index
+    peers: pd.Index
+    values: np.ndarray
+
+    def directions(self) -> list[Tile]:
+        """The tile, and its mirror image unless it compares a block with itself."""
+        mirrored = Tile(self.peers, self.symbols, self.values.swapaxes(1, 2))
+        return [self] if self.symbols.equals(self.peers) else [self, mirrored]
+
+    def merged(self, other: Tile, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Tile:
+        """Combine two parts of a tile. A symbol that one of them lacks has zeros there."""
+        symbols, peers = self.symbols.union(other.symbols), self.peers.union(other.peers)
+        return Tile(symbols, peers, combine(self._on(symbols, peers), other._on(symbols, peers)))
 
+    def _on(self, symbols: pd.Index, peers: pd.Index) -> np.ndarray:
+        values = np.zeros((len(self.values), len(symbols), len(peers)), self.values.dtype)
+        rows, columns = symbols.get_indexer(self.symbols), peers.get_indexer(self.peers)
+        values[:, rows[:, None], columns] = self.values
+        return values
 
-def block_count(spark: SparkSession, symbols: int, rows: int = 0) -> int:
-    """Enough blocks to keep each within the limits and to give every core a tile."""
+
+def block_count(spark: SparkSession, symbols: int) -> int:
+    """Enough blocks to keep each within the limit and to give most cores a tile."""
     busy = min(math.sqrt(spark.sparkContext.defaultParallelism), symbols)
-    return math.ceil(max(1, busy, symbols / BLOCK_SYMBOLS, min(rows / BLOCK_ROWS, symbols)))
+    return math.ceil(max(1, busy, symbols / BLOCK_SYMBOLS))
 
 
 def block_of(blocks: int) -> Column:
     """The block of a row's ``symbol``."""
-    return F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int")
-
+    return F.pmod(F.xxhash64("symbol"), F.lit(blocks))
 
-def map_tiles(
-    rows: DataFrame,
-    blocks: int,
-    compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
-    schema: str,
-    within: Sequence[str] = (),
-) -> DataFrame:
-    """Call ``compare(left, right)`` with the rows of each two non-empty blocks.
 
-    ``within`` columns divide every tile further, for sums that can be taken in parts.
-    """
+def deal(rows: DataFrame, blocks: int) -> DataFrame:
+    """Copy each row to every ``TILE`` of its block: once per block, not once per partner."""
     meets = F.col(MEETS) if MEETS in rows.columns else F.sequence(F.lit(0), F.lit(blocks - 1))
+    own, other = block_of(blocks), F.col(MEETS)
+    places = {TILE: F.least(own, other) * blocks + F.greatest(own, other), _SIDE: own - other}
+    return rows.withColumn(MEETS, F.explode(meets)).withColumns(places).drop(MEETS)
+
 
-    def side(own: str, other: str) -> GroupedData:
-        # New aliases keep the columns of the two sides apart.
-        columns = (F.col(name).alias(name) for name in rows.columns if name != MEETS)
-        copies = rows.select(*columns, block_of(blocks).alias(own), F.explode(meets).alias(other))
-        return copies.groupBy("_left_block", "_right_block", *within)
+def sides(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The dealt rows of a tile's two blocks, which may be one and the same."""
+    return rows[rows[_SIDE] <= 0], rows[rows[_SIDE] >= 0]
+
+
+def reduce_tiles(
+    rows: DataFrame, part: str, reduce: Callable[[Iterator[pd.DataFrame]], pd.DataFrame], schema: str
+) -> DataFrame:
+    """Call ``reduce`` for each tile with its rows, one non-null value of ``part`` at a time."""
 
-    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame() if left.empty or right.empty else compare(left, right)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pieces = (piece for batch in batches for piece in batch.groupby([TILE, part], sort=False))
+        for _, of_tile in itertools.groupby(pieces, key=lambda piece: piece[0][0]):
+            parts = itertools.groupby(of_tile, key=lambda piece: piece[0])
+            result = reduce(pd.concat(frame for _, frame in same) for _, same in parts)
+            if len(result):
+                yield result
 
-    lefts, rights = side("_left_block", "_right_block"), side("_right_block", "_left_block")
-    return lefts.cogroup(rights).applyInPandas(run, schema)
+    return rows.repartition(TILE).sortWithinPartitions(TILE, part).mapInPandas(run, schema)
 
 
-def best_first(scores: np.ndarray, count: int | None) -> np.ndarray:
-    """The positions of the highest scores along the last axis. Ties go to the lower position."""
-    return np.argsort(-scores, axis=-1, kind="stable")[..., :count]
+def best_cells(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of each row's highest scores. Ties go to the lower column."""
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+    return np.indices(best.shape)[0].ravel(), best.ravel()
