@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from wickline.plans.slicing import SLICE_ROWS_SETTING
 from wickline.queries import catalog
 
 
@@ -59,3 +60,27 @@ def test_ordered_steps_share_one_shuffle_after_deduplication(plan_of, name):
 )
 def test_nothing_is_gathered_in_one_task_or_crossed(plan_of, name):
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop", plan_of(name))
+
+
+@pytest.mark.parametrize(
+    "name", ["late_trade_audit", "disorder_allowance_tuning", "candle_close_delay"]
+)
+def test_sliced_lateness_orders_summaries_and_never_the_trades(spark, data_root, configure, name):
+    configure(SLICE_ROWS_SETTING, "100")
+    result = catalog()[name](spark, str(data_root / "sf0.001"))
+
+    def windows_in(node):
+        if node.nodeName() == "Window":
+            return [node.toString()]
+        children = node.children()
+        return [found for n in range(children.size()) for found in windows_in(children.apply(n))]
+
+    windows = windows_in(result._jdf.queryExecution().optimizedPlan())
+    assert windows and all("_slice" in window and "trade_size" not in window for window in windows)
+
+
+def test_a_sliced_recursive_average_adds_no_shuffle_of_its_rows(plan_of, configure):
+    configure(SLICE_ROWS_SETTING, "10")
+    plan = plan_of("macd")
+    assert len(re.findall(r"hashpartitioning\(symbol#\d+, interval_label#\d+, _slice", plan)) == 1
+    assert not re.search("SinglePartition|CartesianProduct|NestedLoop|collect_list", plan)

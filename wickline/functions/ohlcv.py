@@ -45,6 +45,16 @@ def piece_from_trades() -> list[Column]:
     ]
 
 
+def trade_as_piece() -> dict[str, Column]:
+    """The columns that make a single trade a piece, to be merged with stored ones."""
+    return {
+        **dict.fromkeys(("open_price", "high_price", "low_price", "close_price"), F.col("price")),
+        **dict.fromkeys(("first_seq", "last_seq"), F.col("seq")),
+        "volume": F.col("trade_size"),
+        "trade_count": F.lit(1),
+    }
+
+
 def piece_from_pieces() -> list[Column]:
     """Merge pieces into one that equals the piece of all their trades."""
     return [

@@ -9,6 +9,7 @@ from wickline.functions import names, ohlcv
 from wickline.functions.intervals import (
     CHART_CANDLES,
     INTERVALS,
+    SECOND,
     common_width,
     floor_to,
     widths,
@@ -16,12 +17,20 @@ from wickline.functions.intervals import (
 )
 from wickline.functions.numbers import finite, positive
 from wickline.plans.joins import summary_join
-from wickline.plans.ordered import LAST_ROW, Ordered, running_sum
+from wickline.plans.ordered import (
+    LAST_ROW,
+    PREVIOUS_ROW,
+    Ordered,
+    running_max,
+    running_sum,
+    running_try_sum,
+)
 from wickline.plans.ranking import top_n
 from wickline.schemas import CANDLE_KEY, MEASURES, SERIES
 
 # Volume bars count size in thousandths, so that their boundaries need no floating-point sums.
 _UNITS_PER_SIZE = 1_000
+_LARGEST_DECIMAL = 9e37
 
 
 def finite_trades(trades: DataFrame) -> DataFrame:
@@ -87,6 +96,45 @@ def forming_candles(
     return top_n(merged, SERIES, [F.desc("window_start")], 1).select(merged.columns)
 
 
+def second_maps(trades: DataFrame, intervals: Sequence[str]) -> DataFrame:
+    """Mergeable pieces of up to a minute, from which all the intervals can be built.
+
+    ``seconds`` has a bit for each second with a trade, so the one-second pieces need no rows.
+    """
+    start = floor_to("event_ts", common_width([*intervals, "1m"]))
+    second = ((F.col("event_ts") - start) / SECOND).cast("int")
+    return (
+        finite_trades(trades)
+        .groupBy("symbol", start.alias("piece_start"))
+        .agg(
+            *ohlcv.piece_from_trades(),
+            F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), second)).alias("seconds"),
+            F.max("event_ts").alias("newest_ts"),
+        )
+    )
+
+
+def merge_second_maps(pieces: DataFrame) -> DataFrame:
+    """Merge the results of ``second_maps`` for different trades."""
+    return pieces.groupBy("symbol", "piece_start").agg(
+        *ohlcv.piece_from_pieces(),
+        F.bit_or("seconds").alias("seconds"),
+        F.max("newest_ts").alias("newest_ts"),
+    )
+
+
+def cascade(pieces: DataFrame, intervals: Sequence[str]) -> DataFrame:
+    """Roll ``second_maps`` up into candles with their number of ``active_seconds``."""
+    return (
+        with_windows(pieces, "piece_start", intervals)
+        .groupBy(*CANDLE_KEY, "window_end")
+        .agg(
+            *ohlcv.from_candles("first_seq", "last_seq"),
+            F.sum(F.bit_count("seconds")).alias("active_seconds"),
+        )
+    )
+
+
 def event_time_candles(trades: DataFrame, intervals: Sequence[str] = INTERVALS) -> DataFrame:
     """Candles that open and close in event-time order, flagged where arrival order differs."""
     # Only the finest pieces need the two-part order, which takes a sort. Wider ones go by start.
@@ -121,21 +169,27 @@ def event_time_candles(trades: DataFrame, intervals: Sequence[str] = INTERVALS)
 def volume_bars(trades: DataFrame, bars: int = CHART_CANDLES) -> DataFrame:
     """Cut each symbol's trades, in arrival order, into bars of about equal volume.
 
-    A trade is never split, so a large one may skip bar numbers.
+    A trade is never split, so a large one may skip bar numbers. Boundaries are exact in 38 digits.
+    A symbol whose own total has more, over 10^32 in size, gets them in floating point.
     """
-    amount = F.col("trade_size") * _UNITS_PER_SIZE
-    counted = finite_trades(trades).where(amount >= 0.5)
-    # Decimals hold any total but are slow, so 64-bit integers are used whenever they suffice.
-    if (counted.agg(F.sum(amount + 1)).first()[0] or 0) * bars < 2**62:
-        units = F.floor(amount) + (amount - F.floor(amount) >= 0.5).cast("bigint")
-    else:
-        units = amount.cast("decimal(28,0)")
-    sized = counted.withColumn("units", units)
-    totals = Ordered.by(sized, ["symbol"], ["seq"], sample_from=trades).running(
-        units_so_far=running_sum("units"), all_units=running_sum("units", LAST_ROW)
+    amount = F.least(F.col("trade_size") * _UNITS_PER_SIZE, F.lit(_LARGEST_DECIMAL))
+    # Scaled down, even the largest sizes have a finite sum.
+    sizes = {"units": amount.cast("decimal(38,0)"), "rough": F.col("trade_size") / 2.0**64}
+    counted = finite_trades(trades).where(amount >= 0.5).withColumns(sizes)
+    totals = Ordered.by(counted, ["symbol"], ["seq"], sample_from=trades).running(
+        units_before=running_try_sum("units", PREVIOUS_ROW),
+        all_units=running_try_sum("units", LAST_ROW),
+        rough_before=running_sum("rough", PREVIOUS_ROW),
+        all_rough=running_sum("rough", LAST_ROW),
+    )
+    exact = F.call_function("div", F.col("units_before") * bars, F.col("all_units"))
+    rough = F.least(F.floor(F.col("rough_before") / F.col("all_rough") * bars), F.lit(bars - 1))
+    bar_no = (
+        F.when(F.col("rough_before").isNull(), 0)
+        .when(F.col("all_rough") < _LARGEST_DECIMAL / _UNITS_PER_SIZE / bars / 2.0**64, exact)
+        .otherwise(rough)
+        .cast("int")
     )
-    earlier_units = F.col("units_so_far") - F.col("units")
-    bar_no = F.call_function("div", earlier_units * bars, F.col("all_units")).cast("int")
     return totals.frame.groupBy("symbol", bar_no.alias("bar_no")).agg(
         F.min("event_ts").alias("first_ts"),
         F.max("event_ts").alias("last_ts"),
@@ -161,6 +215,21 @@ def candle_series(arrivals: DataFrame) -> Ordered:
     return Ordered.by(last_versions(arrivals), SERIES, ["window_start"], sample_from=arrivals)
 
 
+def extending_candles(tails: DataFrame, arrivals: DataFrame, batch_no: int) -> Ordered:
+    """The stored ends of series, followed by the finite arrivals that start after all before them.
+
+    ``tails`` fixes the columns, of which ``batch_no`` and ``seq`` give the order.
+    """
+    arrived = finite_candles(arrivals).withColumn("batch_no", F.lit(batch_no))
+    both = tails.unionByName(arrived, allowMissingColumns=True).select(tails.columns)
+    newest = F.col("newest_start")
+    return (
+        Ordered.by(both, SERIES, ["batch_no", "seq"])
+        .running(newest_start=running_max("window_start", PREVIOUS_ROW))
+        .where(newest.isNull() | (F.col("window_start") > newest))
+    )
+
+
 def current_candles(arrivals: DataFrame) -> DataFrame:
     """The last candle to arrive in each series, flagged if a newer window is already known."""
     return (

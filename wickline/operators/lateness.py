@@ -13,24 +13,66 @@ from wickline.functions import ohlcv
 from wickline.functions.intervals import (
     ALLOWANCE_MS,
     INTERVALS,
+    SECOND,
     common_width,
     floor_to,
     is_closed,
     with_windows,
 )
 from wickline.operators.candles import finite_trades
+from wickline.plans.joins import summary_join
 from wickline.plans.ordered import PREVIOUS_ROW, Ordered, running_max, running_min
 from wickline.schemas import CANDLE_KEY
 from wickline.session import materialize
 
 ALLOWANCE_CHOICES_MS = (0, 100, 500, 2_000, 60_000)
 
+_WINDOW = ["interval_label", "window_start"]
 
-def with_clock(trades: DataFrame) -> DataFrame:
-    """Add ``seen_ts``, the clock just before each finite trade arrived; null for the first."""
-    arrivals = Ordered.by(finite_trades(trades), [], ["seq"], sample_from=trades)
-    return arrivals.running(seen_ts=running_max("event_ts", PREVIOUS_ROW)).select(
-        *trades.columns, "seen_ts"
+
+def closing_trades(
+    trades: DataFrame, intervals: Sequence[str] = INTERVALS, allowance_ms: int = ALLOWANCE_MS
+) -> DataFrame:
+    """For each window with a trade, the ``closing_seq`` and ``closing_ts`` of the one that closed it.
+
+    Both are null while it is open. Trades are only aggregated; what is put in order is one row per
+    window, however many symbols and trades there are.
+    """
+    width = common_width(intervals)
+    # Less the allowance, a trade's time falls in some window. It can close all earlier ones.
+    reached = floor_to(F.try_subtract("event_ts", F.lit(allowance_ms)), width)
+    first_trade = ohlcv.first_by("seq", ("seq", "event_ts"))
+    roles = F.array(
+        F.struct(F.col("reached").alias("time"), F.col("seq")),
+        F.struct(F.col("own").alias("time"), F.lit(None).cast("bigint").alias("seq")),
+    )
+    windows = materialize(
+        finite_trades(trades)
+        .groupBy(reached.alias("reached"), floor_to("event_ts", width).alias("own"))
+        .agg(*first_trade)
+        .select("event_ts", F.inline(roles))
+        .transform(with_windows, "time", intervals)
+        .groupBy(_WINDOW)
+        .agg(*first_trade, F.bool_or(F.col("seq").isNull()).alias("has_trade"))
+        .withColumn("backwards", F.bitwise_not("window_start"))
+    )
+    arrival = F.struct(F.col("seq").alias("closing_seq"), F.col("event_ts").alias("closing_ts"))
+    return (
+        Ordered.by(windows, ["interval_label"], ["backwards"])
+        .running(closer=running_min(F.when(F.col("seq").isNotNull(), arrival), PREVIOUS_ROW))
+        .where(F.col("has_trade"))
+        .select(*_WINDOW, "closer.*")
+    )
+
+
+def with_lateness(
+    trades: DataFrame, intervals: Sequence[str] = INTERVALS, allowance_ms: int = ALLOWANCE_MS
+) -> DataFrame:
+    """Repeat each finite trade per interval, with its window and whether it ``is_late`` there."""
+    closings = closing_trades(trades, intervals, allowance_ms).drop("closing_ts")
+    windowed = with_windows(finite_trades(trades), "event_ts", intervals)
+    return summary_join(windowed, closings, _WINDOW, spread_by="seq", how="left").withColumn(
+        "is_late", F.coalesce(F.col("seq") > F.col("closing_seq"), F.lit(False))
     )
 
 
@@ -40,7 +82,7 @@ def late_trades(
     """One row per trade and interval at which it is late, and by how much."""
     overdue = F.col("seen_ts") - F.col("window_end") - allowance_ms
     return (
-        with_clock(trades)
+        _stragglers(trades, intervals, allowance_ms)
         .transform(with_windows, "event_ts", intervals)
         .where(is_closed(F.col("seen_ts"), allowance_ms))
         .select(
@@ -61,12 +103,14 @@ def allowance_costs(
 ) -> DataFrame:
     """For each interval and allowance, the trades dropped and the candles affected or lost."""
     dropped = {allowance: f"dropped_at_{allowance}" for allowance in allowances_ms}
+    # A straggler comes twice: among all trades to be counted, and with its clock to be judged.
     per_candle = (
-        with_clock(trades)
+        _stragglers(trades, intervals, min(allowances_ms))
+        .unionByName(finite_trades(trades), allowMissingColumns=True)
         .transform(with_windows, "event_ts", intervals)
         .groupBy(*CANDLE_KEY)
         .agg(
-            F.count("*").alias("trades"),
+            F.count_if(F.col("seen_ts").isNull()).alias("trades"),
             *(F.count_if(is_closed(F.col("seen_ts"), ms)).alias(n) for ms, n in dropped.items()),
         )
     )
@@ -99,39 +143,35 @@ def close_delays(
 
     A window that is still open has no ``closing_seq`` and no ``wait_ms``.
     """
-    window = ("interval_label", "window_start", "window_end")
-    candle_counts = (
-        with_clock(trades)
-        .transform(with_windows, "event_ts", intervals)
-        .groupBy(*window, "symbol")
-        .agg(F.bool_and(is_closed(F.col("seen_ts"), allowance_ms)).alias("is_lost"))
-        .select(*window, (~F.col("is_lost")).cast("int").alias("candle_count"))
+    openings = (
+        with_windows(finite_trades(trades), "event_ts", intervals)
+        .groupBy(*CANDLE_KEY, "window_end")
+        .agg(F.min("seq").alias("first_seq"))
     )
-    # Less the allowance, a trade's time falls in some window. It can close all earlier ones.
-    reached = floor_to(F.try_subtract("event_ts", F.lit(allowance_ms)), common_width(intervals))
-    first_trade = ohlcv.first_by("seq", ("seq", "event_ts"))
-    closers = (
-        finite_trades(trades)
-        .groupBy(reached.alias("reached"))
-        .agg(*first_trade)
-        .transform(with_windows, "reached", intervals)
+    in_time = F.coalesce(F.col("first_seq") < F.col("closing_seq"), F.lit(True))
+    wait = F.col("closing_ts") - F.col("window_end")
+    # A window has one opening per symbol at most.
+    return (
+        openings.join(closing_trades(trades, intervals, allowance_ms), _WINDOW, "left")
+        .groupBy(*_WINDOW, "closing_seq", wait.alias("wait_ms"))
+        .agg(F.count_if(in_time).alias("candle_count"))
     )
-    windows = materialize(
-        candle_counts.unionByName(closers, allowMissingColumns=True)
-        .groupBy(*window)
-        .agg(F.sum("candle_count").alias("candle_count"), *first_trade)
-        .withColumn("backwards", F.bitwise_not("window_start"))
+
+
+def _stragglers(trades: DataFrame, intervals: Sequence[str], allowance_ms: int) -> DataFrame:
+    """The trades that may be late at some interval, with ``seen_ts``: the clock as they arrived.
+
+    Only these need the exact clock, and only the first arrival of each millisecond can move it.
+    """
+    finest = [f"{common_width(intervals) // SECOND}s"]
+    late = with_lateness(trades, finest, allowance_ms).where("is_late")
+    ticks = finite_trades(trades).groupBy("event_ts").agg(F.min("seq").alias("seq"))
+    timeline = late.select("seq", "symbol", "event_ts", "is_late").unionByName(
+        ticks, allowMissingColumns=True
     )
-    first_arrival = F.when(F.col("seq").isNotNull(), F.struct("seq", "event_ts"))
     return (
-        Ordered.by(windows, ["interval_label"], ["backwards"])
-        .running(closer=running_min(first_arrival, PREVIOUS_ROW))
-        .where(F.col("candle_count").isNotNull())
-        .select(
-            "interval_label",
-            "window_start",
-            F.col("closer.seq").alias("closing_seq"),
-            (F.col("closer.event_ts") - F.col("window_end")).alias("wait_ms"),
-            "candle_count",
-        )
+        Ordered.by(materialize(timeline), [], ["seq"])
+        .running(seen_ts=running_max("event_ts"))
+        .where(F.col("is_late"))
+        .select("seq", "symbol", "event_ts", "seen_ts")
     )
