@@ -9,15 +9,23 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, candle_json, run_sql, trade_json, tuples, write_rows
+from tests.support import (
+    Inbox,
+    assert_same_rows,
+    candle_json,
+    run_sql,
+    trade_json,
+    tuples,
+    write_rows,
+)
 from wickline import schemas
 from wickline.functions.intervals import DAY
 from wickline.queries import catalog, sql_of
 from wickline.queries.logs import TAIL_START
-from wickline.sources.files import dataset_path, read_files
+from wickline.sources.files import dataset_path, read_files, stream_files
 from wickline.sources.tables import SplitTable, read_current
-from wickline.streaming import kafka, live, store, trades, watermarked
-from wickline.streaming.candles import stream_candles
+from wickline.streaming import alerts, board, kafka, live, store, trades, watermarked
+from wickline.streaming.candles import stream_candles, stream_cascaded_candles
 from wickline.streaming.catch_up import catch_up
 from wickline.streaming.indicators import stream_indicators
 from wickline.streaming.runner import Pace
@@ -34,9 +42,13 @@ JOBS = {
         {"log": "candle_log", "sessions": "chart_sessions"},
     ),
     "stream_watchlist_board": (
-        live.maintain_watchlist_board,
+        board.maintain_watchlist_board,
         {"log": "candle_log", "watchlists": "watchlists"},
     ),
+    "watchlist_alert_job": (
+        alerts.alert_watchers,
+        {"candles": "candle_archive", "watchlists": "watchlists"},
+    ),
     "stream_indicators": (stream_indicators, {"candles": "candle_archive"}),
     "stream_inflight_candles": (trades.track_forming_candles, {"trades": "trades"}),
     "stream_sliding_ticker": (trades.track_sliding_ticker, {"trades": "trades"}),
@@ -104,17 +116,12 @@ def test_indicators_resume_in_series_that_are_cut_into_slices(
     assert feed.expected["upper_band"].null_count < len(feed.expected) / 2
 
 
-class Inbox:
-    """A folder that gets one new file for every call, with ``seq`` counting on."""
-
-    def __init__(self, folder, schema):
-        self.folder, self.schema, self.count = folder / "inbox", schema, 0
-
-    def add(self, *rows) -> str:
-        numbered = [(self.count + n, *row) for n, row in enumerate(rows)]
-        write_rows(self.folder / f"{self.count}.parquet", numbered, self.schema)
-        self.count += len(rows)
-        return str(self.folder)
+def test_a_streamed_rsi_keeps_its_value_through_a_long_flat_stretch(spark, tmp_path, output):
+    inbox = Inbox(tmp_path, schemas.CANDLE_ARCHIVE)
+    for closes in ([10.0, 13.0] + [12.0] * 20_000, [12.0] * 50):
+        rows = [("ABC", "1s", inbox.count + n, 0, *[close] * 5) for n, close in enumerate(closes)]
+        published = stream_indicators(spark, inbox.add(*rows), output)
+    assert published.selectExpr("min(rsi)", "max(rsi)").first() == pytest.approx((75, 75))
 
 
 def logged_trade(time_ms, price=1.0):
@@ -205,12 +212,12 @@ def test_a_copy_is_recognised_many_batches_later(spark, tmp_path, output):
     assert tuples(kept, "seq") == [(seq,) for seq in (*range(12), 13, 14)]
 
 
-def test_watermarked_windows_stay_open_across_a_stop(spark, tmp_path, output):
+def test_cascaded_windows_stay_open_across_a_stop(spark, tmp_path, output):
     inbox = Inbox(tmp_path, schemas.TRADE)
 
     def run(*timed_prices):
         path = inbox.add(*(("ABC", price, 1.0, time_ms) for time_ms, price in timed_prices))
-        closed = watermarked.stream_cascaded_candles(spark, path, output, ["11m"])
+        closed = stream_cascaded_candles(spark, path, output, ["11m"])
         return tuples(closed, "window_start", *schemas.MEASURES, "active_seconds")
 
     assert run((5000, 2.0), (1000, 1.0)) == []
@@ -264,11 +271,11 @@ def test_landed_records_keep_the_order_of_their_partition(spark, tmp_path, outpu
 
     def land(*records):
         rows = ((topic, 0, datetime(2025, 1, day), b"K", value) for topic, day, value in records)
-        return kafka.land_records(Pace().read(spark, inbox.add(*rows), schema), output)
+        return kafka.land_records(stream_files(spark, inbox.add(*rows), schema), output)
 
     land(("a", 3, b"second"), ("a", 1, b"third"), ("b", 2, b"first"))
     log = land(("b", 1, b"fourth"))
     assert tuples(log, "seq", "payload") == [
         (1, "first"), (2, "second"), (3, "third"), (4, "fourth")
     ]
-    assert tuples(kafka.as_records(log))[0] == ("a", "K", "second")
+    assert tuples(kafka.as_records(log))[0] == ("a", b"K", b"second")

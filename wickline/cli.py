@@ -10,11 +10,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.jobs import candle_tables, indicator_table, logs, serving
+from wickline.jobs import backtests, candle_tables, indicator_table, logs, serving, upkeep
 from wickline.queries import catalog
 from wickline.session import build_session
 from wickline.streaming import (
+    alerts,
+    board,
     candles,
+    capture,
     catch_up,
     indicators,
     ingest,
@@ -27,6 +30,7 @@ from wickline.streaming import (
 
 JOBS = (
     ingest.ingest_frames,
+    capture.import_capture,
     candles.stream_candles,
     store.write_store,
     store.write_history,
@@ -34,16 +38,19 @@ JOBS = (
     live.tail_candles,
     live.maintain_charts,
     live.count_deliveries,
-    live.maintain_watchlist_board,
+    board.maintain_watchlist_board,
+    alerts.alert_watchers,
     indicators.stream_indicators,
     trades.track_forming_candles,
     trades.track_sliding_ticker,
     trades.track_bursts,
     trades.drop_resent_trades,
     watermarked.stream_watermarked_candles,
-    watermarked.stream_cascaded_candles,
+    candles.stream_cascaded_candles,
     kafka.land_topics,
     kafka.forward_log,
+    kafka.publish_records,
+    kafka.relay_log,
     logs.decode_trade_log,
     logs.decode_candle_log,
     logs.publish_candles,
@@ -51,10 +58,14 @@ JOBS = (
     candle_tables.upsert_candles,
     candle_tables.merge_trades,
     indicator_table.build_indicator_table,
+    backtests.backtest_strategy,
     serving.load_samples,
+    serving.import_samples,
     serving.compact_store,
     serving.answer_requests,
 )
+# Commands that only read.
+LOOK_UPS = (serving.look_up_symbol, upkeep.list_superseded)
 
 _CONVERTERS = {
     str: str,
@@ -62,6 +73,7 @@ _CONVERTERS = {
     float: float,
     datetime: datetime.fromisoformat,
     Sequence[str]: lambda text: text.split(","),
+    Sequence[int]: lambda text: [int(item) for item in text.split(",")],
 }
 
 # Help for the options that many jobs share. A job's own are explained in its description.
@@ -70,7 +82,8 @@ _HELP = {
     "symbols": "symbols separated by commas",
     "intervals": "labels separated by commas",
     "every": 'keep running, with a batch this often, such as "5 seconds"',
-    "max_files": "the most input files in one batch",
+    "max_files": "about how many files' worth of rows go into one batch",
+    "max_bytes": "about how many bytes of input go into one batch",
 }
 
 
@@ -115,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=catalog(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder with the input datasets")
     query.add_argument("--output", help="new folder to write the result to")
-    for job in JOBS:
+    for job in (*JOBS, *LOOK_UPS):
         command = add_command(job.__name__.replace("_", "-"), job, _summary(job), job.__doc__)
         _add_options(command, job)
     return parser
@@ -134,7 +147,7 @@ def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
             command.add_argument(flag, type=_converter(kind), required=True, help=meaning)
         else:
             default = parameter.default
-            shown = ",".join(default) if isinstance(default, tuple) else default
+            shown = ",".join(map(str, default)) if isinstance(default, tuple) else default
             hint = f"{meaning} (default: {shown})" if shown else meaning
             command.add_argument(flag, type=_converter(kind), default=default, help=hint)
 

@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from wickline import schemas
 from wickline.functions.intervals import CHART_CANDLES, INTERVALS
 from wickline.operators import history
 from wickline.operators.candles import first_versions, of_intervals
-from wickline.operators.store import retain, to_samples
+from wickline.operators.store import FIELD_SERIES, latest_candles, retain, to_samples
 from wickline.session import checkpoint
 from wickline.sources.files import read_files
-from wickline.sources.tables import AppendTable, SnapshotTable, read_current
+from wickline.sources.store import SAMPLES, open_store
+from wickline.sources.tables import SnapshotTable, read_current
 
 RESPONSES = "request_id bigint, response string"
 
@@ -21,14 +23,21 @@ def load_samples(
 ) -> DataFrame:
     """Bulk-load archived candles into per-field series, with no expiry.
 
-    Appends to ``samples`` below ``output``. The first write wins: a window that the store already
+    Adds to ``samples`` below ``output``. The first write wins: a window that the store already
     has is left as it is.
     """
-    store = AppendTable(spark, f"{output}/samples", schemas.FIELD_SAMPLES)
     arrivals = of_intervals(read_files(spark, archive, schemas.CANDLE_ARCHIVE), *intervals)
-    unseen = first_versions(arrivals).join(store.read(), list(schemas.CANDLE_KEY), "left_anti")
-    store.append(to_samples(unseen))
-    return store.read()
+    return _add_unseen(to_samples(first_versions(arrivals)), output, schemas.CANDLE_KEY)
+
+
+def import_samples(spark: SparkSession, samples: str, output: str) -> DataFrame:
+    """Add a table of samples, such as a dump of another store, with no expiry.
+
+    Adds to ``samples`` below ``output``. A sample that the store already has is left as it is.
+    """
+    key = [*FIELD_SERIES, "window_start"]
+    distinct = read_current(spark, samples, schemas.FIELD_SAMPLES).dropDuplicates(key)
+    return _add_unseen(distinct, output, key)
 
 
 def compact_store(
@@ -40,13 +49,37 @@ def compact_store(
 ) -> DataFrame:
     """Copy the store without the samples that are past retention.
 
-    Writes a new version of ``samples`` below ``output``, which may be the very store that is read.
-    The previous version stays in force until the new one is complete.
+    Replaces ``samples`` below ``output``, which may be the very store that is read. The previous
+    state stays in force until the new one is complete. Its writer must not run meanwhile.
     """
-    compacted = SnapshotTable(spark, f"{output}/samples", schemas.FIELD_SAMPLES)
-    samples = read_current(spark, store, schemas.FIELD_SAMPLES)
-    compacted.replace(retain(samples, retention=retention, intervals=intervals))
-    return compacted.read()
+    compacted = open_store(spark, f"{output}/samples")
+    kept = retain(read_current(spark, store, SAMPLES), retention=retention, intervals=intervals)
+    compacted.replace_splits(kept, splits=compacted.splits())
+    return compacted.read().drop("seq")
+
+
+def look_up_symbol(
+    spark: SparkSession,
+    store: str,
+    symbol: str,
+    count: int = CHART_CANDLES,
+    intervals: Sequence[str] = INTERVALS,
+) -> DataFrame:
+    """One symbol's latest candles at every interval, numbered from the oldest.
+
+    Only the symbol's bucket of the store is opened, and its sorted files skip the other symbols.
+    """
+    table = open_store(spark, store)
+    if not table.numbers():
+        raise FileNotFoundError(f"{store} holds no serving store")
+    series = spark.range(1, numPartitions=1).select(
+        F.lit(symbol).alias("symbol"), F.explode(F.lit(list(intervals))).alias("interval_label")
+    )
+    samples = table.read(splits=table.splits_of(series)).where(F.col("symbol") == symbol)
+    point_no = F.row_number().over(Window.partitionBy(*schemas.SERIES).orderBy("window_start"))
+    return latest_candles(samples, count).select(
+        *schemas.CANDLE_KEY, point_no.alias("point_no"), *schemas.MEASURES
+    )
 
 
 def answer_requests(
@@ -67,3 +100,13 @@ def answer_requests(
     responses = SnapshotTable(spark, f"{output}/responses", RESPONSES)
     responses.replace(history.json_responses(calls, answers))
     return history.candle_lists(calls, answers)
+
+
+def _add_unseen(samples: DataFrame, output: str, key: Sequence[str]) -> DataFrame:
+    store = open_store(samples.sparkSession, f"{output}/samples")
+    samples = samples.withColumn("seq", F.lit(None).cast("bigint"))
+    if store.numbers():
+        store.merge(samples, lambda stored: stored.unionByName(samples.join(stored, list(key), "anti")))
+    else:
+        store.replace_splits(samples)
+    return store.read().drop("seq")

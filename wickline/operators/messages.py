@@ -80,7 +80,7 @@ def subscribed(rows: DataFrame, subscriptions: DataFrame) -> DataFrame:
     return rows.join(wanted, F.lower("symbol") == F.col("wanted"), "left_semi")
 
 
-def route_events(usable_frames: DataFrame) -> DataFrame:
+def route_events(usable_frames: DataFrame, *extra_columns: str) -> DataFrame:
     """Unwrap parsed frames into trade-log rows, keeping every key of each event."""
     return usable_frames.select(
         "seq",
@@ -88,6 +88,7 @@ def route_events(usable_frames: DataFrame) -> DataFrame:
         F.col("symbol").alias("msg_key"),
         F.col("received_at").alias("logged_at"),
         F.from_json("payload", f"{ENVELOPE_KEY} string")[ENVELOPE_KEY].alias("payload"),
+        *extra_columns,
     )
 
 

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.functions import ohlcv
 from wickline.functions.intervals import CHART_CANDLES, INTERVALS, label_width
 from wickline.operators.candles import of_intervals
 from wickline.plans.joins import summary_join
@@ -41,14 +42,17 @@ def retain(
     series: Sequence[str] = FIELD_SERIES,
     retention: int = CHART_CANDLES,
     intervals: Sequence[str] = INTERVALS,
+    only: Column | None = None,
 ) -> DataFrame:
     """Keep the rows at most ``retention`` interval widths older than the newest of their series.
 
-    Series of other intervals have no width to measure by, and are dropped.
+    Series of other intervals have no width to measure by, and are dropped. With ``only``, a series
+    is left whole unless that holds for one of its rows.
     """
     known = of_intervals(rows, *intervals)
-    newest = known.groupBy(*series).agg(F.max("window_start").alias("newest_start"))
-    age = F.try_subtract("newest_start", "window_start")
+    expires = F.lit(True) if only is None else F.bool_or(only)
+    newest = known.groupBy(*series).agg(F.when(expires, F.max("window_start")).alias("newest_start"))
+    age = F.try_subtract(F.coalesce("newest_start", "window_start"), "window_start")
     return (
         summary_join(known, newest, series, spread_by="window_start")
         .where(age <= label_width(intervals) * retention)
@@ -56,6 +60,23 @@ def retain(
     )
 
 
+def add_samples(
+    stored: DataFrame,
+    arrived: DataFrame,
+    retention: int = CHART_CANDLES,
+    intervals: Sequence[str] = INTERVALS,
+) -> DataFrame:
+    """Add the unseen samples, by ``seq``, and trim the series that any sample arrived for."""
+    both = stored.withColumn("is_new", F.lit(False)).unionByName(
+        arrived.withColumn("is_new", F.lit(True))
+    )
+    return (
+        retain(both, FIELD_SERIES, retention, intervals, only=F.col("is_new"))
+        .groupBy(*FIELD_SERIES, "window_start")
+        .agg(*ohlcv.first_by(ohlcv.write_order(), ("sample_value", "seq")))
+    )
+
+
 def latest_samples(samples: DataFrame, count: int = CHART_CANDLES) -> DataFrame:
     """The newest samples of each field series, with ``recency_rank`` counting back from 1."""
     return top_n(samples, FIELD_SERIES, [F.desc("window_start")], count, "recency_rank")

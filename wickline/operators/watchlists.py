@@ -1,6 +1,8 @@
 """Quotes, returns and overlaps for the symbols that users watch."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions import ohlcv
@@ -88,3 +90,31 @@ def list_summaries(watchlists: DataFrame, symbol_quotes: DataFrame) -> DataFrame
             F.max("window_start").alias("newest_start"),
         )
     )
+
+
+def summary_changes(entries: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """What a change of quotes adds to the summaries, for each distinct entry that it affects."""
+
+    def change(condition: Callable[[Column], Column]) -> Column:
+        now, then = (condition(F.col(name)).cast("bigint") for name in ("is_up", "was_up"))
+        return now - F.coalesce(then, F.lit(0))
+
+    earlier = before.select("symbol", "window_start", "is_up").toDF("symbol", "old_start", "was_up")
+    changed = (
+        after.join(earlier, "symbol", "left")
+        .where(~F.struct("window_start", "is_up").eqNullSafe(F.struct("old_start", "was_up")))
+        .select(
+            "symbol",
+            change(lambda is_up: is_up).alias("up_count"),
+            change(lambda is_up: ~is_up).alias("down_count"),
+            F.col("window_start").alias("newest_start"),
+        )
+    )
+    return salted_join(entries, changed, ["symbol"], spread_by="user_id").drop("symbol")
+
+
+def add_summaries(summaries: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply ``summary_changes`` to ``list_summaries``."""
+    counts = (F.sum(name).alias(name) for name in ("symbol_count", "up_count", "down_count"))
+    both = summaries.unionByName(changes, allowMissingColumns=True)
+    return both.groupBy(*LIST_KEY).agg(*counts, F.max("newest_start").alias("newest_start"))

@@ -8,8 +8,8 @@ from wickline.queries import sql_parts as sql
 from wickline.queries.inputs import archived_candles
 from wickline.session import scratch_path
 from wickline.sources.files import dataset_path, read_dataset
+from wickline.streaming import candles as live_candles
 from wickline.streaming import watermarked
-from wickline.streaming.candles import stream_candles
 from wickline.streaming.trades import drop_resent_trades, track_forming_candles
 
 
@@ -46,7 +46,7 @@ FROM windowed GROUP BY {sql.CANDLE_KEY}
 def candle_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trade log into closed candles, dropping late trades, and publish them."""
     log = dataset_path(data_dir, "trade_log")
-    return stream_candles(spark, log, scratch_path(spark, "candle-stream"))
+    return live_candles.stream_candles(spark, log, scratch_path(spark, "candle-stream"))
 
 
 CANDLE_STREAM_JOB_SQL = f"""
@@ -75,7 +75,7 @@ FROM windowed WHERE window_end + 100 <= (SELECT max(event_ts) FROM used) GROUP B
 def stream_cascaded_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed minute and hour candles, built up from one-second pieces of the trade stream."""
     trades = dataset_path(data_dir, "trades")
-    return watermarked.stream_cascaded_candles(spark, trades, scratch_path(spark, "cascade"))
+    return live_candles.stream_cascaded_candles(spark, trades, scratch_path(spark, "cascade"))
 
 
 STREAM_CASCADED_CANDLES_SQL = f"""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline.jobs.backtests import backtest_strategy
 from wickline.jobs.indicator_table import build_indicator_table
 from wickline.operators import indicators
 from wickline.operators.watchlists import with_watcher_counts
@@ -250,3 +251,44 @@ SELECT *,
         AS watcher_count
 FROM latest
 """
+
+
+def strategy_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A MACD trend rule on a grid of periods: chosen on earlier candles, judged on later ones."""
+    archive = dataset_path(data_dir, "candle_archive")
+    return backtest_strategy(spark, archive, scratch_path(spark, "backtest"))
+
+
+STRATEGY_BACKTEST_JOB_SQL = f"""
+WITH RECURSIVE {sql.CANDLES},
+numbered AS MATERIALIZED (
+    SELECT *, row_number() OVER ({sql.IN_TIME_ORDER}) AS n,
+        n <= 3 * count(*) OVER (PARTITION BY symbol, interval_label) // 4 AS is_training
+    FROM candles WHERE close_price > 0),
+steps AS (
+    SELECT symbol, interval_label, fast_period, slow_period, n, is_training, close_price,
+        close_price AS fast, close_price AS slow
+    FROM numbered, (VALUES (6), (12), (24)) f(fast_period), (VALUES (26), (52), (104)) s(slow_period)
+    WHERE n = 1
+    UNION ALL
+    SELECT c.symbol, c.interval_label, fast_period, slow_period, c.n, c.is_training, c.close_price,
+        fast + (c.close_price - fast) * 2 / (fast_period + 1),
+        slow + (c.close_price - slow) * 2 / (slow_period + 1)
+    FROM steps s {_STEP}),
+gains AS (
+    SELECT *, (fast - slow > 1e-9 * close_price)::INT AS holds,
+        holds <> lag(holds) OVER run AS switches,
+        lag(holds) OVER run * ln(close_price / lag(close_price) OVER run) - 0.001 * switches::INT
+            AS gain
+    FROM steps
+    WINDOW run AS (PARTITION BY symbol, interval_label, fast_period, slow_period ORDER BY n)),
+totals AS (
+    SELECT symbol, interval_label, fast_period, slow_period,
+        count(*) FILTER (switches) AS switch_count,
+        coalesce(sum(gain) FILTER (is_training), 0) AS train_gain,
+        coalesce(sum(gain) FILTER (NOT is_training), 0) AS test_gain
+    FROM gains GROUP BY ALL)
+SELECT *, row_number() OVER (PARTITION BY symbol, interval_label
+    ORDER BY round(train_gain, 9) DESC, fast_period, slow_period) = 1 AS is_chosen
+FROM totals
+"""

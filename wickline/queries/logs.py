@@ -12,6 +12,7 @@ from wickline.queries import sql_parts as sql
 from wickline.session import scratch_path
 from wickline.sources.files import dataset_path, read_dataset, spread
 from wickline.streaming.ingest import ingest_frames
+from wickline.streaming.kafka import relay_log
 from wickline.streaming.live import tail_candles
 
 TAIL_START = datetime(2025, 3, 18, 12, tzinfo=UTC)
@@ -70,6 +71,32 @@ def publish_candle_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.publish_candles(spark, archive, scratch_path(spark, "published")).drop("logged_at")
 
 
+def ordered_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand the trade log over as broker records, and land it again with each topic's order kept."""
+    landed = relay_log(spark, dataset_path(data_dir, "trade_log"), scratch_path(spark, "relay"))
+    return landed.select(
+        "topic",
+        F.col("partition").alias("partition_no"),
+        F.col("offset").alias("record_offset"),
+        "msg_key",
+        "payload",
+        F.unix_millis("logged_at").alias("logged_ms"),
+        F.col("seq").alias("landed_seq"),
+    )
+
+
+ORDERED_PUBLISH_JOB_SQL = f"""
+WITH sent AS (
+    SELECT topic, 0 AS partition_no, row_number() OVER in_topic - 1 AS record_offset, msg_key,
+        payload, {sql.floor_sql("epoch_us(logged_at)", 1000)} // 1000 AS logged_ms,
+        max(logged_ms) OVER in_topic AS steady_ms
+    FROM trade_log WHERE topic ^@ 'trades.' WINDOW in_topic AS (PARTITION BY topic ORDER BY seq))
+SELECT * EXCLUDE (steady_ms),
+    row_number() OVER (ORDER BY steady_ms, topic, record_offset) AS landed_seq
+FROM sent
+"""
+
+
 def live_tail_job(spark: SparkSession, data_dir: str, start: datetime = TAIL_START) -> DataFrame:
     """Forward every candle published from a start mark on."""
     log = dataset_path(data_dir, "candle_log")

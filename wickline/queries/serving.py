@@ -1,6 +1,7 @@
 """Queries that fill, trim and read the serving store."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickline.functions.names import series_key
 from wickline.jobs import serving
@@ -139,6 +140,28 @@ FROM field_samples QUALIFY recency_rank <= 150
 """
 
 
+def symbol_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the store, and open the chart of the first configured symbol without reading it all."""
+    output = scratch_path(spark, "lookup")
+    serving.import_samples(spark, dataset_path(data_dir, "field_samples"), output)
+    configured = read_dataset(spark, data_dir, "subscriptions")
+    (symbol,) = configured.agg(F.upper(F.min_by("symbol", "entry_id"))).first()
+    return serving.look_up_symbol(spark, f"{output}/samples", symbol)
+
+
+SYMBOL_LOOKUP_JOB_SQL = f"""
+WITH taken AS (
+    SELECT * FROM field_samples
+    WHERE symbol = (SELECT upper(arg_min(symbol, entry_id)) FROM subscriptions)
+        AND interval_label IN ('1s', '1m', '1h') AND field_name IN {sql.FIELD_NAMES}
+    QUALIFY row_number() OVER (
+        PARTITION BY interval_label, field_name ORDER BY window_start DESC) <= 150)
+SELECT {sql.CANDLE_KEY}, (row_number() OVER ({sql.IN_TIME_ORDER}))::INT AS point_no,
+    {sql.FROM_SAMPLES}
+FROM taken GROUP BY {sql.CANDLE_KEY}
+"""
+
+
 def retention_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the store to the 150 interval widths before each series' newest sample."""
     samples = dataset_path(data_dir, "field_samples")

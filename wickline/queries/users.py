@@ -7,7 +7,9 @@ from wickline.operators.co_watching import co_watched
 from wickline.queries import sql_parts as sql
 from wickline.session import materialize, scratch_path
 from wickline.sources.files import dataset_path, read_dataset
-from wickline.streaming.live import count_deliveries, maintain_watchlist_board
+from wickline.streaming.alerts import alert_watchers
+from wickline.streaming.board import maintain_watchlist_board
+from wickline.streaming.live import count_deliveries
 
 
 def watchlist_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +95,36 @@ GROUP BY ALL
 """
 
 
+def watchlist_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert users when a watched symbol leaves its recent range, at most once an hour for each."""
+    candles, entries = (dataset_path(data_dir, name) for name in ("candle_archive", "watchlists"))
+    return alert_watchers(spark, candles, entries, scratch_path(spark, "alerts"))
+
+
+WATCHLIST_ALERT_JOB_SQL = f"""
+WITH RECURSIVE accepted AS (
+    SELECT * FROM candle_archive WHERE interval_label = '1m' AND {sql.ALL_FINITE}
+    QUALIFY coalesce(window_start > max(window_start) OVER (
+        PARTITION BY symbol ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)),
+breakouts AS MATERIALIZED (
+    SELECT symbol, window_start, close_price,
+        CASE WHEN close_price > max(high_price) OVER recent THEN 'up'
+            WHEN close_price < min(low_price) OVER recent THEN 'down' END AS direction
+    FROM accepted
+    WINDOW recent AS (PARTITION BY symbol ORDER BY seq ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING)
+    QUALIFY direction NOTNULL AND count(*) OVER recent = 60),
+alerted AS (
+    SELECT user_id, symbol, min(window_start) AS window_start
+    FROM watchlists JOIN breakouts USING (symbol)
+    WHERE added_at ISNULL OR epoch_us(added_at) <= window_start::HUGEINT * 1000 GROUP BY ALL
+    UNION ALL
+    SELECT user_id, symbol, min(b.window_start) FROM alerted a JOIN breakouts b USING (symbol)
+    WHERE b.window_start >= a.window_start + 3600000 GROUP BY ALL)
+SELECT user_id, symbol, window_start, direction, close_price
+FROM alerted JOIN breakouts USING (symbol, window_start)
+"""
+
+
 def stream_session_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the live candle feed sent to each chart connection, and how much could be shown."""
     log, sessions = dataset_path(data_dir, "candle_log"), dataset_path(data_dir, "chart_sessions")

@@ -1,10 +1,18 @@
 """Parquet inputs, read with declared schemas as a batch or as a stream."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickline.schemas import DATASETS
 from wickline.sources.folders import Folder
 
+# By default Spark ignores new files that are dated a week before the newest, as restored ones are.
+_EVERY_AGE = "36500000d"
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def dataset_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a dataset: a Parquet file or a folder of them."""
@@ -21,18 +29,33 @@ def read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
-def stream_files(
-    spark: SparkSession, path: str, schema: str, max_files: int | None = None
-) -> DataFrame:
-    """Stream a Parquet file, or those that appear below a folder, oldest first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+def literal_path(path: str) -> str:
+    """A file's path written so that Spark does not take it for a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def stream_files(spark: SparkSession, path: str, schema: str, kind: str = "parquet") -> DataFrame:
+    """Stream a file, or all that appear below a folder, however old their times say they are."""
+    options = {"recursiveFileLookup": True, "maxFileAge": _EVERY_AGE}
     if Folder(spark, path).is_file():
         # The file source takes a plain path for a folder. A pattern may match a file.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    return reader.parquet(path)
+    return spark.readStream.format(kind).schema(schema).options(**options).load(path)
+
+
+def stream_listing(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``stream_files``, with a row per file: its ``path`` and ``length``. None is opened."""
+    return stream_files(spark, path, _LISTING, "binaryFile").select("path", "length")
+
+
+def files_digest(rows: DataFrame) -> int:
+    """A number that changes when any file behind a frame does. None is opened."""
+    paths = [literal_path(unquote(path)) for path in rows.inputFiles()]
+    if not paths:
+        return 0
+    listing = rows.sparkSession.read.format("binaryFile").load(paths)
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
 def spread(rows: DataFrame) -> DataFrame:

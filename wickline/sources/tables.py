@@ -8,7 +8,7 @@ table must have one writer at a time.
 
 import logging
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,12 +22,20 @@ from wickline.sources.folders import Folder
 # The folder name of each ``split_by`` value, such as ("1m", "2025-03-28").
 Split = tuple[str, ...]
 
+# Session setting for the buckets of new tables. By default there is one for each core.
+BUCKETS_SETTING = "spark.wickline.buckets"
+
+_BUCKETS_MARK = "_buckets-"
+
 logger = logging.getLogger(__name__)
 
 
 class _Table:
     """``split_by`` columns get one sub-folder per value, and ``sort_by`` orders each file.
 
+    With ``bucket_by``, a hash of those columns is a further split. The number of buckets is fixed
+    when the table is first used.
+
     Rows are shuffled by split before they are written. With ``few_splits`` they are not, and every
     task writes a file to each split.
     """
@@ -42,6 +50,7 @@ class _Table:
         split_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
         few_splits: bool = False,
+        bucket_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.root = Folder(spark, path)
@@ -49,6 +58,8 @@ class _Table:
         self.split_by = tuple(split_by)
         self.sort_by = tuple(sort_by)
         self.few_splits = few_splits
+        self.bucket_by = tuple(bucket_by)
+        self._levels = (*split_by, "bucket") if bucket_by else self.split_by
         # Superseded data is removed only if this very object wrote it.
         self._own_numbers: set[int] = set()
 
@@ -57,14 +68,47 @@ class _Table:
         numbers = (int(name.removeprefix(self._prefix)) for name in self.root.names(self._prefix))
         return sorted(number for number in numbers if before is None or number < before)
 
+    @cached_property
+    def buckets(self) -> int:
+        if not self.root.names(_BUCKETS_MARK):
+            cores = self.spark.sparkContext.defaultParallelism
+            (self.root / f"{_BUCKETS_MARK}{self.spark.conf.get(BUCKETS_SETTING, str(cores))}").create()
+        return int(self.root.names(_BUCKETS_MARK)[0].removeprefix(_BUCKETS_MARK))
+
+    def splits_of(self, rows: DataFrame) -> set[Split]:
+        """The splits that the rows fall in: one per folder, however many rows there are."""
+        return set(map(tuple, rows.select(*self._split_columns().values()).distinct().collect()))
+
     def _folder(self, number: int, split: Split = ()) -> str:
         return "/".join([f"{self._prefix}{number}", *self._split_names(split)])
 
     def _split_names(self, split: Split) -> list[str]:
-        return [f"{name}_dir={value}" for name, value in zip(self.split_by, split)]
+        return [f"{name}_dir={value}" for name, value in zip(self._levels, split)]
 
     def _split_columns(self) -> dict[str, Column]:
-        return {f"{name}_dir": folder_name(F.col(name)) for name in self.split_by}
+        columns = {f"{name}_dir": folder_name(F.col(name)) for name in self.split_by}
+        if self.bucket_by:
+            bucket = F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets))
+            columns["bucket_dir"] = bucket.cast("string")
+        return columns
+
+    @cached_property
+    def _listings(self) -> dict[int, set[Split]]:
+        return {}
+
+    def _splits_in(self, number: int) -> set[Split]:
+        """The splits of a write. It never gains any, so it is listed only once."""
+        if number not in self._listings:
+            splits: set[Split] = {()}
+            for name in self._levels:
+                prefix = f"{name}_dir="
+                splits = {
+                    (*split, child.removeprefix(prefix))
+                    for split in splits
+                    for child in (self.root / self._folder(number, split)).names(prefix)
+                }
+            self._listings[number] = splits
+        return self._listings[number]
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -122,10 +166,15 @@ class AppendTable(_Table):
         """Add rows as the next batch, or as a given batch unless that has been added before."""
         self._write(rows, self._next_number() if batch_no is None else batch_no)
 
-    def read(self, batches: Collection[int] | None = None) -> DataFrame:
-        """All rows, or those of some batches."""
+    def read(
+        self, batches: Collection[int] | None = None, splits: Collection[Split] | None = None
+    ) -> DataFrame:
+        """All rows, or those of some batches and splits."""
         batches = self.numbers() if batches is None else batches
-        return self._read([self._folder(batch_no) for batch_no in batches])
+        if splits is None:
+            return self._read([self._folder(batch_no) for batch_no in batches])
+        wanted = ((n, split) for n in batches for split in self._splits_in(n).intersection(splits))
+        return self._read([self._folder(*place) for place in wanted])
 
 
 class SnapshotTable(_Table):
@@ -162,6 +211,19 @@ class SplitTable(_Table):
         self._write(rows, self._next_number(revision), splits)
         self._remove_superseded()
 
+    def merge(
+        self,
+        arrived: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        revision: int | None = None,
+    ) -> None:
+        """Replace the splits that ``arrived`` falls in by ``combine`` of their rows.
+
+        No other split is read or written.
+        """
+        if touched := self.splits_of(arrived):
+            self.replace_splits(combine(self.read(revision, touched)), revision, touched)
+
     def read(self, before: int | None = None, splits: Collection[Split] | None = None) -> DataFrame:
         """The table, or some splits of it, as it is now or as it was before a revision."""
         current = self.splits(before)
@@ -174,28 +236,6 @@ class SplitTable(_Table):
             split: number for number in self.numbers(before) for split in self._splits_in(number)
         }
 
-    def splits_of(self, rows: DataFrame) -> set[Split]:
-        """The splits that the rows fall in: one per folder, however many rows there are."""
-        return set(map(tuple, rows.select(*self._split_columns().values()).distinct().collect()))
-
-    @cached_property
-    def _listings(self) -> dict[int, set[Split]]:
-        return {}
-
-    def _splits_in(self, number: int) -> set[Split]:
-        """The splits of a revision. It never gains any, so it is listed only once."""
-        if number not in self._listings:
-            splits: set[Split] = {()}
-            for name in self.split_by:
-                prefix = f"{name}_dir="
-                splits = {
-                    (*split, child.removeprefix(prefix))
-                    for split in splits
-                    for child in (self.root / self._folder(number, split)).names(prefix)
-                }
-            self._listings[number] = splits
-        return self._listings[number]
-
     def _remove_superseded(self) -> None:
         numbers = self.numbers()
         candidates = self._own_numbers.difference(numbers[-2:])
@@ -210,6 +250,31 @@ class SplitTable(_Table):
 
 
 def read_current(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read the newest version of a snapshot table, or plain Parquet if the path holds none."""
-    table = SnapshotTable(spark, path, schema)
-    return table.read() if table.numbers() else read_files(spark, path, schema)
+    """Read a table of any kind as it is now, or plain Parquet if the path holds none."""
+    for table in (SnapshotTable(spark, path, schema), _stored_split_table(spark, path, schema)):
+        if table.numbers():
+            return table.read()
+    return read_files(spark, path, schema)
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table that neither its readers nor a replayed batch can need any more."""
+    snapshots, table = SnapshotTable(spark, path, ""), _stored_split_table(spark, path, "")
+    folders = [snapshots._folder(number) for number in snapshots.numbers()[:-2]]
+    if numbers := table.numbers():
+        in_use = table.splits(before=numbers[-1])
+        places = ((number, split) for number in numbers[:-2] for split in table._splits_in(number))
+        folders += [table._folder(n, split) for n, split in places if in_use[split] != n]
+    return sorted(f"{table.root.path}/{folder}" for folder in folders)
+
+
+def _stored_split_table(spark: SparkSession, path: str, schema: str) -> SplitTable:
+    """A table for reading, split the way its folders are."""
+
+    def keys_below(folder: Folder) -> list[str]:
+        name = next((name for name in folder.names("") if "_dir=" in name), None)
+        return [name.partition("_dir=")[0], *keys_below(folder / name)] if name else []
+
+    root = Folder(spark, path)
+    layouts = (keys_below(root / name) for name in root.names(SplitTable._prefix))
+    return SplitTable(spark, path, schema, next(filter(None, layouts), ()))

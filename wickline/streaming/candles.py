@@ -1,8 +1,8 @@
 """The main job: from the trade log to a log of closed candles.
 
 Spark's watermark moves only between micro-batches, so which trades it drops depends on where the
-batches happen to end. This job moves the clock with every trade instead, and gives the same candles
-for any batching. ``watermarked`` has the plain form.
+batches happen to end. These jobs keep their own clock and open windows in a table instead, and give
+the same candles for any batching. ``watermarked`` has the plain form.
 """
 
 from collections.abc import Sequence
@@ -14,13 +14,19 @@ from wickline import schemas
 from wickline.functions import ohlcv
 from wickline.functions.intervals import ALLOWANCE_MS, INTERVALS, is_closed, with_windows
 from wickline.operators import messages
-from wickline.operators.lateness import with_clock
+from wickline.operators.candles import cascade, merge_second_maps, second_maps
+from wickline.operators.lateness import with_lateness
 from wickline.session import cached
 from wickline.sources.files import spread
 from wickline.sources.tables import AppendTable, SnapshotTable
-from wickline.streaming.runner import Pace, for_each_decoded_batch
+from wickline.streaming.runner import Log, Pace, for_each_batch, for_each_decoded_batch
 
 OPEN_WINDOWS = f"{schemas.PIECE}, newest_ts bigint"
+CASCADED = f"{schemas.CANDLE}, active_seconds bigint"
+OPEN_PIECES = (
+    f"symbol string, piece_start bigint, {schemas.MEASURE_COLUMNS}, trade_count bigint, "
+    "first_seq bigint, last_seq bigint, seconds bigint, newest_ts bigint"
+)
 
 _WINDOW = (*schemas.CANDLE_KEY, "window_end")
 
@@ -37,48 +43,93 @@ def stream_candles(
 ) -> DataFrame:
     """Publish each candle once, when a trade of any symbol is ``allowance_ms`` past its end.
 
-    Keeps ``candle_log``, ``open_windows`` and ``rejects`` below ``output``. A trade is left out of
-    any window that closed before it arrived. With ``backlog``, windows close only at the end of a
-    batch, so no trade of that batch is late. With ``strict``, an undecodable trade stops the job.
+    Keeps ``candle_log``, ``open_windows``, ``late`` and ``rejects`` below ``output``. A trade is
+    left out of any window that closed before it arrived, and ``late`` sums up what each window
+    missed. With ``backlog``, all new files are one batch and windows close only at its end, so
+    none of its trades makes another late. With ``strict``, an undecodable trade stops the job.
     """
     candle_log = AppendTable(
         spark, f"{output}/candle_log", schemas.CANDLE_LOG, split_by=["topic"], few_splits=True
     )
     open_windows = SnapshotTable(spark, f"{output}/open_windows", OPEN_WINDOWS)
+    late = AppendTable(spark, f"{output}/late", schemas.PIECE)
 
     def advance(decoded: DataFrame, batch_no: int) -> None:
-        carried = open_windows.read(before=batch_no)
-        trades, seen_ts = decoded.select(schemas.column_names(schemas.TRADE)), _clock(carried)
-        if not backlog:
-            trades, seen_ts = with_clock(trades), F.greatest("seen_ts", seen_ts)
-        pieces = (
-            trades.transform(with_windows, "event_ts", intervals)
-            .where(~is_closed(seen_ts, allowance_ms))
-            .groupBy(*_WINDOW)
-            .agg(*ohlcv.piece_from_trades(), F.max("event_ts").alias("newest_ts"))
+        carried = open_windows.read(before=batch_no).withColumn("is_late", F.lit(False))
+        trades = decoded.select(schemas.column_names(schemas.TRADE))
+        is_late = is_closed(_clock(carried), allowance_ms)
+        if backlog:
+            windowed = with_windows(trades, "event_ts", intervals)
+        else:
+            windowed = with_lateness(trades, intervals, allowance_ms)
+            is_late |= F.col("is_late")
+        pieces = windowed.withColumns(
+            {**ohlcv.trade_as_piece(), "newest_ts": F.col("event_ts"), "is_late": is_late}
         )
         merged = (
-            carried.unionByName(pieces)
-            .groupBy(*_WINDOW)
+            carried.union(pieces.select(carried.columns))
+            .groupBy(*_WINDOW, "is_late")
             .agg(*ohlcv.piece_from_pieces(), F.max("newest_ts").alias("newest_ts"))
         )
         with cached(merged) as windows:
-            closed = is_closed(_clock(windows), allowance_ms)
-            candle_log.append(_as_messages(windows.where(closed)), batch_no)
-            open_windows.replace(windows.where(~closed).hint("rebalance"), batch_no)
+            counted = windows.where(~F.col("is_late"))
+            clock, first_end = counted.agg(F.max("newest_ts"), F.min("window_end")).first()
+            closed = is_closed(F.lit(clock), allowance_ms)
+            if first_end is not None and clock >= first_end + allowance_ms:
+                _publish(counted.where(closed), candle_log, batch_no)
+            late.append(windows.where("is_late").hint("rebalance"), batch_no)
+            open_windows.replace(counted.where(~closed).hint("rebalance"), batch_no)
 
     candle_log.create()
-    stream = pace.read(spark, log, schemas.TRADE_LOG)
-    for_each_decoded_batch(stream, messages.parse_trades, advance, output, pace, strict)
+    source = Log(spark, log, schemas.TRADE_LOG, ordered=not backlog, whole=backlog)
+    for_each_decoded_batch(source, messages.parse_trades, advance, output, pace, strict)
     return messages.decode_candles(spread(candle_log.read())).drop("seq")
 
 
+def stream_cascaded_candles(
+    spark: SparkSession,
+    trades: str,
+    output: str,
+    intervals: Sequence[str] = ("1m", "1h"),
+    allowance_ms: int = ALLOWANCE_MS,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Turn typed trades into closed candles that also count their seconds with a trade.
+
+    Keeps ``candles``, ``open_pieces`` and ``late`` below ``output``. All new files are one batch,
+    so a trade can be late only for a window that an earlier run or trigger has published.
+    """
+    candles = AppendTable(spark, f"{output}/candles", CASCADED)
+    open_pieces = SnapshotTable(spark, f"{output}/open_pieces", OPEN_PIECES)
+    late = AppendTable(spark, f"{output}/late", CASCADED)
+
+    def advance(batch: DataFrame, batch_no: int) -> None:
+        carried = open_pieces.read(before=batch_no)
+        published = is_closed(_clock(carried), allowance_ms)
+        with cached(second_maps(batch, intervals)) as arrived:
+            known = carried.unionByName(arrived)
+            closed, pieces = is_closed(_clock(known), allowance_ms), merge_second_maps(known)
+            candles.append(cascade(pieces, intervals).where(closed & ~published), batch_no)
+            late.append(cascade(arrived, intervals).where(published), batch_no)
+            needed = with_windows(pieces, "piece_start", intervals).where(~closed)
+            open_pieces.replace(needed.dropDuplicates(["symbol", "piece_start"]), batch_no)
+
+    for_each_batch(Log(spark, trades, schemas.TRADE, whole=True), advance, output, pace)
+    return candles.read()
+
+
 def _clock(windows: DataFrame) -> Column:
     """The greatest event time so far. The window of that trade is always among the open ones."""
     return F.lit(windows.agg(F.max("newest_ts")).first()[0]).cast("bigint")
 
 
-def _as_messages(candles: DataFrame) -> DataFrame:
-    """Windows close in the order of their ends, so the end serves as a series' arrival order."""
-    order = {"seq": F.col("window_end"), "logged_at": F.now()}
-    return messages.encode_candles(candles).withColumns(order)
+def _publish(candles: DataFrame, candle_log: AppendTable, batch_no: int) -> None:
+    """Append candles with a ``seq`` that is unique in the log and rises as windows close.
+
+    No batch of the log is empty, so the last one has the greatest ``seq`` so far.
+    """
+    previous = candle_log.numbers(before=batch_no)[-1:]
+    last_seq = candle_log.read(previous).agg(F.max("seq")).first()[0] if previous else 0
+    in_order = candles.orderBy("window_end", "interval_label", "symbol")
+    numbered = in_order.withColumn("seq", F.monotonically_increasing_id() + last_seq + 1)
+    candle_log.append(messages.encode_candles(numbered).withColumn("logged_at", F.now()), batch_no)

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline import schemas
-from wickline.operators.candles import finite_candles
+from wickline.operators.candles import extending_candles
 from wickline.operators.indicators import INDICATOR_ROW, LEVEL_COLUMNS, Periods, with_indicators
-from wickline.plans.ordered import PREVIOUS_ROW, Ordered, running_max
 from wickline.plans.ranking import top_n
-from wickline.schemas import CANDLE_KEY, SERIES
+from wickline.schemas import SERIES
 from wickline.session import cached
 from wickline.sources.tables import AppendTable, SnapshotTable
-from wickline.streaming.runner import Pace, for_each_batch
+from wickline.streaming.runner import Log, Pace, for_each_batch
 
 TAILS = f"{schemas.KEY_COLUMNS}, close_price double, batch_no bigint, seq bigint, {LEVEL_COLUMNS}"
 
@@ -33,19 +32,10 @@ def stream_indicators(
     tails = SnapshotTable(spark, f"{output}/tails", TAILS)
 
     def extend(batch: DataFrame, batch_no: int) -> None:
-        arrived = finite_candles(batch).select(
-            *CANDLE_KEY, "close_price", F.lit(batch_no).cast("bigint").alias("batch_no"), "seq"
-        )
-        arrivals = tails.read(before=batch_no).unionByName(arrived, allowMissingColumns=True)
-        newest = F.col("newest_start")
-        accepted = (
-            Ordered.by(arrivals, SERIES, ["batch_no", "seq"])
-            .running(newest_start=running_max("window_start", PREVIOUS_ROW))
-            .where(newest.isNull() | (F.col("window_start") > newest))
-        )
+        accepted = extending_candles(tails.read(before=batch_no), batch, batch_no)
         with cached(with_indicators(accepted, periods).frame) as rows:
             published.append(rows.where(F.col("batch_no") == batch_no), batch_no)
             tails.replace(top_n(rows, SERIES, [F.desc("window_start")], periods.lookback), batch_no)
 
-    for_each_batch(pace.read(spark, candles, schemas.CANDLE_ARCHIVE), extend, output, pace)
+    for_each_batch(Log(spark, candles, schemas.CANDLE_ARCHIVE, ordered=True), extend, output, pace)
     return published.read()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wickline import schemas
 from wickline.operators.messages import parse_frames, route_events, subscribed
 from wickline.sources.tables import AppendTable
-from wickline.streaming.runner import Pace, for_each_decoded_batch
+from wickline.streaming.runner import Log, Pace, for_each_decoded_batch
 
 
 def ingest_frames(
@@ -24,14 +24,19 @@ def ingest_frames(
     whatever their case. ``symbols`` is a list, or a table with a ``symbol`` column.
     """
     log = AppendTable(spark, f"{output}/trade_log", schemas.TRADE_LOG, ["topic"], sort_by=["seq"])
-    if not isinstance(symbols, DataFrame):
-        listed = F.lit(list(symbols)).cast("array<string>")
-        symbols = spark.range(1, numPartitions=1).select(F.explode(listed).alias("symbol"))
 
     def route(usable: DataFrame, batch_no: int) -> None:
-        log.append(route_events(subscribed(usable, symbols)), batch_no)
+        log.append(route_events(subscribed(usable, symbol_table(spark, symbols))), batch_no)
 
     log.create()
-    stream = pace.read(spark, frames, schemas.FEED_FRAMES)
-    for_each_decoded_batch(stream, parse_frames, route, output, pace, keep_payload=True)
+    source = Log(spark, frames, schemas.FEED_FRAMES)
+    for_each_decoded_batch(source, parse_frames, route, output, pace, keep_payload=True)
     return log.read()
+
+
+def symbol_table(spark: SparkSession, symbols: Sequence[str] | DataFrame) -> DataFrame:
+    """A list of symbols as a table with a ``symbol`` column, unless it is one already."""
+    if isinstance(symbols, DataFrame):
+        return symbols
+    listed = F.lit(list(symbols)).cast("array<string>")
+    return spark.range(1, numPartitions=1).select(F.explode(listed).alias("symbol"))

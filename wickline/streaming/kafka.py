@@ -1,20 +1,26 @@
 """Bridges between Kafka topics and the Parquet logs that the jobs read and write.
 
 ``land_topics`` and ``forward_log`` need Spark's Kafka connector on the class path.
+``publish_records`` and ``relay_log`` write the same records to files instead.
 """
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline import schemas
 from wickline.functions.names import TRADE_TOPIC_PREFIX
+from wickline.plans.joins import summary_join
 from wickline.plans.ordered import Ordered, running_count, running_max
 from wickline.session import cached
+from wickline.sources.files import stream_files
 from wickline.sources.tables import AppendTable, SnapshotTable
-from wickline.streaming.runner import Pace, for_each_batch, start, wait_for
+from wickline.streaming.runner import Log, Pace, for_each_batch, for_each_trigger
+
+RECORDS = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
+LANDED_LOG = f"{schemas.TRADE_LOG}, partition int, offset bigint"
 
 
 def source_options(
@@ -51,7 +57,7 @@ def land_records(records: DataFrame, output: str, pace: Pace = Pace()) -> DataFr
     running backwards so that the order within each one stays as it is.
     """
     spark = records.sparkSession
-    log = AppendTable(spark, f"{output}/log", schemas.TRADE_LOG)
+    log = AppendTable(spark, f"{output}/log", LANDED_LOG)
     counter = SnapshotTable(spark, f"{output}/landed", "landed bigint")
     origin = ["topic", "partition"]
 
@@ -64,7 +70,8 @@ def land_records(records: DataFrame, output: str, pace: Pace = Pace()) -> DataFr
             )
             messages = merged.running(position=running_count()).select(
                 (F.col("position") + landed).alias("seq"),
-                "topic",
+                *origin,
+                "offset",
                 F.col("key").cast("string").alias("msg_key"),
                 F.col("timestamp").alias("logged_at"),
                 F.col("value").cast("string").alias("payload"),
@@ -73,21 +80,73 @@ def land_records(records: DataFrame, output: str, pace: Pace = Pace()) -> DataFr
             counter.replace(timed.agg((F.count("*") + landed).alias("landed")), batch_no)
 
     log.create()
-    for_each_batch(records, land, output, pace)
+    for_each_trigger(records, land, output, pace)
     return log.read()
 
 
 def as_records(log: DataFrame) -> DataFrame:
-    """Log rows in the shape that the Kafka sink takes."""
-    return log.select("topic", F.col("msg_key").alias("key"), F.col("payload").alias("value"))
+    """Log rows in the shape that the Kafka sink takes, each topic's in one task and in order.
+
+    Open and close follow arrival order, and a broker keeps only the order of a single sender.
+    """
+    in_order = log.repartition("topic").sortWithinPartitions("topic", "seq")
+    return in_order.select("topic", *_key_and_value())
 
 
 def forward_log(
     spark: SparkSession, log: str, servers: str, output: str, pace: Pace = Pace()
 ) -> None:
-    """Send the messages of a trade or candle log to their Kafka topics, at least once.
+    """Send the messages of a trade or candle log to their Kafka topics in order, at least once.
 
-    Keeps only its checkpoint below ``output``. Batches go out in order, their messages in parallel.
+    Keeps only its checkpoint below ``output``.
     """
-    writer = as_records(pace.read(spark, log, schemas.TRADE_LOG)).writeStream.format("kafka")
-    wait_for(start(writer.option("kafka.bootstrap.servers", servers), output, pace))
+    options = {"kafka.bootstrap.servers": servers, "kafka.enable.idempotence": "true"}
+
+    def send(batch: DataFrame, _: int) -> None:
+        as_records(batch).write.format("kafka").options(**options).save()
+
+    for_each_batch(Log(spark, log, schemas.TRADE_LOG, ordered=True), send, output, pace)
+
+
+def publish_records(
+    spark: SparkSession, log: str, output: str, prefix: str = TRADE_TOPIC_PREFIX, pace: Pace = Pace()
+) -> DataFrame:
+    """Write a log's new rows as broker records, with each topic's offsets in ``seq`` order.
+
+    Appends to ``records`` below ``output``, and keeps each topic's next offset in ``offsets``. A
+    topic has one partition, but a busy one is numbered by many tasks.
+    """
+    records = AppendTable(spark, f"{output}/records", RECORDS, sort_by=["topic", "offset"])
+    offsets = SnapshotTable(spark, f"{output}/offsets", "topic string, sent bigint")
+
+    def send(batch: DataFrame, batch_no: int) -> None:
+        rows, sent = batch.where(F.col("topic").startswith(prefix)), offsets.read(before=batch_no)
+        numbered = Ordered.by(rows, ["topic"], ["seq"]).running(place=running_count()).frame
+        continued = summary_join(numbered, sent, ["topic"], spread_by="seq", how="left").select(
+            "topic",
+            F.lit(0).alias("partition"),
+            (F.coalesce("sent", F.lit(0)) + F.col("place") - 1).alias("offset"),
+            F.timestamp_millis(F.unix_millis("logged_at")).alias("timestamp"),
+            *_key_and_value(),
+        )
+        records.append(continued, batch_no)
+        totals = sent.union(rows.select("topic", F.lit(1))).groupBy("topic")
+        offsets.replace(totals.agg(F.sum("sent").alias("sent")), batch_no)
+
+    records.create()
+    for_each_batch(Log(spark, log, schemas.TRADE_LOG, ordered=True), send, output, pace)
+    return records.read()
+
+
+def relay_log(spark: SparkSession, log: str, output: str) -> DataFrame:
+    """Hand a trade log over as records in files, and land them as a log again, order kept.
+
+    The two steps keep their tables in ``sent`` and ``landed`` below ``output``.
+    """
+    publish_records(spark, log, f"{output}/sent")
+    return land_records(stream_files(spark, f"{output}/sent/records", RECORDS), f"{output}/landed")
+
+
+def _key_and_value() -> list[Column]:
+    sources = {"key": "msg_key", "value": "payload"}
+    return [F.col(source).cast("binary").alias(name) for name, source in sources.items()]

@@ -7,35 +7,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickline import schemas
-from wickline.functions import ohlcv
 from wickline.functions.clock import utc_date
-from wickline.functions.intervals import CHART_CANDLES, CHART_INTERVAL, INTERVALS
+from wickline.functions.intervals import CHART_CANDLES, INTERVALS
 from wickline.functions.names import NO_VALUE_FOLDER
 from wickline.operators import audience
 from wickline.operators.candles import of_intervals
 from wickline.operators.charts import upsert_view
 from wickline.operators.messages import live_topics, parse_candles
 from wickline.operators.store import align_fields
-from wickline.operators.watchlists import list_summaries
 from wickline.plans.ranking import top_n
 from wickline.schemas import CANDLE_KEY, MEASURES, SERIES
 from wickline.session import cached
-from wickline.sources.tables import AppendTable, SnapshotTable, SplitTable, read_current
-from wickline.streaming.runner import Pace, for_each_decoded_batch
+from wickline.sources.tables import AppendTable, SplitTable, read_current
+from wickline.streaming.runner import Log, Pace, for_each_decoded_batch
 
 VIEW = f"{schemas.KEY_COLUMNS}, {schemas.MEASURE_COLUMNS}, seq bigint"
 DELIVERIES = (
     "session_id bigint, sent_count bigint, shown_count bigint, last_shown_seq bigint, "
     "closed_date date"
 )
-QUOTES = "symbol string, window_start bigint, is_up boolean, seq bigint"
-BOARD = (
-    "user_id bigint, list_id bigint, symbol_count bigint, up_count bigint, down_count bigint, "
-    "newest_start bigint, user_group int"
-)
 
 _STILL_OPEN = (NO_VALUE_FOLDER,)
-_USER_GROUPS = 16
 
 
 def tail_candles(
@@ -52,8 +44,11 @@ def tail_candles(
     """
     feed = AppendTable(spark, f"{output}/feed", schemas.CANDLE_ARCHIVE)
     mark = start if start.tzinfo else start.replace(tzinfo=UTC)
-    stream = pace.read(spark, log, schemas.CANDLE_LOG).where(F.col("logged_at") >= F.lit(mark))
-    for_each_decoded_batch(live_topics(stream, intervals), parse_candles, feed.append, output, pace)
+
+    def parse(rows: DataFrame) -> DataFrame:
+        return parse_candles(live_topics(rows.where(F.col("logged_at") >= F.lit(mark)), intervals))
+
+    for_each_decoded_batch(Log(spark, log, schemas.CANDLE_LOG), parse, feed.append, output, pace)
     return feed.read()
 
 
@@ -69,19 +64,19 @@ def maintain_charts(
     """Keep the newest candles of every chart current; the last write wins.
 
     Keeps ``view`` and ``rejects`` below ``output``. The first run starts the view from the store.
+    A batch rewrites only the buckets of its own series.
     """
-    view = SnapshotTable(spark, f"{output}/view", VIEW)
+    view = SplitTable(spark, f"{output}/view", VIEW, bucket_by=SERIES)
     if not view.numbers():
         samples = of_intervals(read_current(spark, store, schemas.FIELD_SAMPLES), *intervals)
         snapshot = top_n(align_fields(samples), SERIES, [F.desc("window_start")], view_size)
-        view.replace(snapshot.withColumn("seq", F.lit(None).cast("bigint")))
+        view.replace_splits(snapshot.withColumn("seq", F.lit(None).cast("bigint")))
 
     def upsert(candles: DataFrame, batch_no: int) -> None:
         live = of_intervals(candles, *intervals)
-        view.replace(upsert_view(view.read(before=batch_no), live, view_size), batch_no)
+        view.merge(live, lambda stored: upsert_view(stored, live, view_size), batch_no)
 
-    stream = pace.read(spark, log, schemas.CANDLE_LOG)
-    for_each_decoded_batch(stream, parse_candles, upsert, output, pace)
+    for_each_decoded_batch(Log(spark, log, schemas.CANDLE_LOG), parse_candles, upsert, output, pace)
 
     # A partition holds at most ``view_size`` candles.
     point_no = F.row_number().over(Window.partitionBy(*SERIES).orderBy("window_start"))
@@ -119,56 +114,9 @@ def count_deliveries(
             merged = audience.add_deliveries(stored, dated, audience.session_deliveries(timeline))
             totals.replace_splits(merged, batch_no, touched)
 
-    stream = live_topics(pace.read(spark, log, schemas.CANDLE_LOG), intervals)
-    for_each_decoded_batch(stream, parse_candles, add, output, pace)
+    def parse(rows: DataFrame) -> DataFrame:
+        return parse_candles(live_topics(rows, intervals))
+
+    for_each_decoded_batch(Log(spark, log, schemas.CANDLE_LOG), parse, add, output, pace)
     everyone = read_current(spark, sessions, schemas.CHART_SESSIONS).select("session_id")
     return audience.add_deliveries(totals.read().drop("closed_date"), everyone)
-
-
-def maintain_watchlist_board(
-    spark: SparkSession,
-    log: str,
-    watchlists: str,
-    output: str,
-    interval: str = CHART_INTERVAL,
-    pace: Pace = Pace(),
-) -> DataFrame:
-    """Keep, for every watchlist, how many of its symbols are up or down on their newest candle.
-
-    Keeps ``board``, ``quotes`` and ``rejects`` below ``output``. Watchlists are read anew whenever
-    quotes arrive. The board is split into groups of users, and only groups with a changed list are
-    written.
-    """
-    quotes = SnapshotTable(spark, f"{output}/quotes", QUOTES)
-    board = SplitTable(spark, f"{output}/board", BOARD, split_by=["user_group"])
-
-    def refresh(revision: int) -> None:
-        summaries = list_summaries(
-            read_current(spark, watchlists, schemas.WATCHLISTS), quotes.read()
-        )
-        user_group = F.pmod(F.hash("user_id"), F.lit(_USER_GROUPS))
-        stored = board.read(before=revision)
-        with cached(summaries.withColumn("user_group", user_group)) as wanted:
-            # A row that is on one side only belongs to a list that is new, changed or gone.
-            sides = stored.unionByName(wanted).groupBy(stored.columns).count()
-            changed = board.splits_of(sides.where(F.col("count") == 1))
-            is_changed = F.col("user_group").isin([int(group) for (group,) in changed])
-            board.replace_splits(wanted.where(is_changed), revision, changed)
-
-    def upsert(candles: DataFrame, batch_no: int) -> None:
-        arrived = of_intervals(candles, interval).select(
-            "symbol", "window_start", ohlcv.is_up().alias("is_up"), "seq"
-        )
-        if arrived.isEmpty():
-            return
-        known = quotes.read(before=batch_no).unionByName(arrived)
-        quotes.replace(
-            top_n(known, ["symbol"], [F.desc("window_start"), F.desc("seq")], 1), batch_no
-        )
-        refresh(batch_no)
-
-    stream = pace.read(spark, log, schemas.CANDLE_LOG)
-    for_each_decoded_batch(stream, parse_candles, upsert, output, pace)
-    if not board.numbers():
-        refresh(0)
-    return board.read().drop("user_group")

@@ -1,43 +1,71 @@
-"""Running a stream against a job's output folder.
+"""Running a stream of files against a job's output folder.
 
-A job keeps its checkpoint next to its tables, so the two can only be moved or reset together.
-Micro-batches are numbered from 1. A job reads its state as it was before the batch and writes under
-the batch's number, so a batch that is replayed after a stop changes nothing.
+Spark's file source says which files are new; call them a delivery. A delivery is worked off in
+batches, each a range of ``seq``, so the rows come in order however they are spread over files.
 
-Jobs that depend on arrival order expect files to appear in ``seq`` order, as the segments of a log
-do. The order of files and rows within one batch never matters.
+A job keeps its checkpoint next to its tables, so the two can only be moved or reset together.
+Batches are numbered from 1. A job reads its state as it was before the batch and writes under the
+batch's number, so a batch that is replayed after a stop changes nothing.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wickline import schemas
-from wickline.sources.files import spread, stream_files
+from wickline.sources.files import literal_path, spread, stream_listing
+from wickline.sources.folders import Folder
 from wickline.sources.quarantine import REJECTS, sifted
 from wickline.sources.tables import AppendTable
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_BATCH_BYTES_PER_CORE = 128 << 20
+_BEFORE_ALL = -(2**63)
+
+
+class OutOfOrderError(ValueError):
+    """A job that depends on arrival order got rows from before those it has already taken in."""
+
 
 @dataclass(frozen=True)
 class Pace:
-    """How a job takes in its input. By default it reads the backlog as one batch and returns.
+    """How a job takes in its input. By default it works off the backlog and returns.
 
-    With ``every``, such as ``"5 seconds"``, it keeps running. ``max_files`` limits each batch.
-    Leave it unset where order matters and the log is split by topic, since its files overlap in
-    ``seq``.
+    With ``every``, such as ``"5 seconds"``, it keeps running. A batch holds about as many rows as
+    ``max_files`` files or ``max_bytes`` of them do, by default 128 MB for each core. With
+    ``any_order``, rows from before those already taken in count as the newest arrivals.
     """
 
     every: str | None = None
     max_files: int | None = None
+    max_bytes: int | None = None
+    any_order: bool = False
+
+    def batch_count(self, files: Sequence[Row], cores: int) -> int:
+        by_size = sum(file.length for file in files) / (self.max_bytes or cores * _BATCH_BYTES_PER_CORE)
+        return math.ceil(max(1, by_size, len(files) / (self.max_files or math.inf)))
 
-    def read(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
-        """Stream the Parquet files at a path, from the earliest on first start."""
-        return stream_files(spark, path, schema, self.max_files)
+
+@dataclass(frozen=True)
+class Log:
+    """The Parquet files at a path, whose rows have a ``seq``.
+
+    ``ordered`` says that the job's results depend on deliveries coming in ``seq`` order, and
+    ``whole`` that each delivery must be a single batch.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    ordered: bool = False
+    whole: bool = False
 
 
 def start(writer: DataStreamWriter, output: str, pace: Pace) -> StreamingQuery:
@@ -54,14 +82,52 @@ def wait_for(query: StreamingQuery) -> None:
         query.stop()
 
 
-def for_each_batch(stream: DataFrame, handle: BatchHandler, output: str, pace: Pace) -> None:
-    """Call ``handle`` with the rows and the number of each micro-batch."""
+def for_each_trigger(stream: DataFrame, handle: BatchHandler, output: str, pace: Pace) -> None:
+    """Call ``handle`` with the rows and the number of each of Spark's own micro-batches."""
     writer = stream.writeStream.foreachBatch(lambda rows, batch_id: handle(rows, batch_id + 1))
     wait_for(start(writer, output, pace))
 
 
+def for_each_delivery(
+    spark: SparkSession, path: str, handle: Callable[[list[Row], int], None], output: str, pace: Pace
+) -> None:
+    """Call ``handle`` with the ``path`` and ``length`` of the new files, and the delivery's number."""
+
+    def take_in(listing: DataFrame, delivery: int) -> None:
+        if files := listing.where(F.col("length") > 0).collect():
+            handle(files, delivery)
+
+    for_each_trigger(stream_listing(spark, path), take_in, output, pace)
+
+
+def for_each_batch(log: Log, handle: BatchHandler, output: str, pace: Pace) -> None:
+    """Call ``handle`` with the rows and the number of each batch, from the earliest on."""
+    progress = _Progress(Folder(log.spark, f"{output}/_progress"))
+
+    def take_in(files: list[Row], delivery: int) -> None:
+        rows = log.spark.read.schema(log.schema).parquet(*(literal_path(f.path) for f in files))
+        batch, first_seq, waiting = progress.last(), _BEFORE_ALL, rows
+        if batch and batch.delivery == delivery:
+            handle(batch.of(rows), batch.number)
+            first_seq, waiting = batch.last_seq + 1, rows.where(F.col("seq") > batch.last_seq)
+        count = 1 if log.whole else pace.batch_count(files, log.spark.sparkContext.defaultParallelism)
+        least, ends = _seq_ranges(waiting, count)
+        if log.ordered and not pace.any_order and batch and ends and least <= batch.last_seq:
+            raise OutOfOrderError(
+                f"{log.path} has a new row with seq {least}, after {batch.last_seq} was taken in. "
+                "Set any_order to treat such rows as the newest arrivals."
+            )
+        for last_seq in ends:
+            batch = _Batch(batch.number + 1 if batch else delivery, delivery, first_seq, last_seq)
+            progress.begin(batch)
+            handle(batch.of(rows), batch.number)
+            first_seq = last_seq + 1
+
+    for_each_delivery(log.spark, log.path, take_in, output, pace)
+
+
 def for_each_decoded_batch(
-    stream: DataFrame,
+    log: Log,
     parse: Callable[[DataFrame], DataFrame],
     handle: BatchHandler,
     output: str,
@@ -70,11 +136,53 @@ def for_each_decoded_batch(
     keep_payload: bool = False,
 ) -> None:
     """Call ``handle`` with the sound messages of each batch, and add the rest to ``rejects``."""
-    rejects = AppendTable(stream.sparkSession, f"{output}/{REJECTS}", schemas.REJECT)
+    rejects = AppendTable(log.spark, f"{output}/{REJECTS}", schemas.REJECT)
 
     def decode(rows: DataFrame, batch_no: int) -> None:
         report = partial(rejects.append, batch_no=batch_no)
         with sifted(parse(spread(rows)), report, strict, keep_payload) as sound:
             handle(sound, batch_no)
 
-    for_each_batch(stream, decode, output, pace)
+    rejects.create()
+    for_each_batch(log, decode, output, pace)
+
+
+def _seq_ranges(rows: DataFrame, count: int) -> tuple[int | None, list[int]]:
+    """The least ``seq``, and the last of each of up to ``count`` ranges with about equal rows."""
+    shares = [part / count for part in range(1, count)]
+    cuts = F.percentile_approx("seq", shares) if shares else F.lit(None)
+    least, greatest, inner = rows.agg(F.min("seq"), F.max("seq"), cuts).first()
+    if least is None:
+        return None, []
+    return least, sorted({min(end, greatest) for end in [*(inner or ()), greatest]})
+
+
+class _Batch(NamedTuple):
+    number: int
+    delivery: int
+    first_seq: int
+    last_seq: int
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The batch's rows. Any without a ``seq`` belong to the first batch of their delivery."""
+        unnumbered = F.col("seq").isNull() & F.lit(self.first_seq == _BEFORE_ALL)
+        return rows.where(F.col("seq").between(self.first_seq, self.last_seq) | unnumbered)
+
+
+class _Progress:
+    """The batch that was begun last, kept as the name of an empty folder."""
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+        self._own_mark: Folder | None = None
+
+    def last(self) -> _Batch | None:
+        marks = (_Batch(*map(int, name.split("_"))) for name in self._folder.names(""))
+        return max(marks, default=None)
+
+    def begin(self, batch: _Batch) -> None:
+        mark = self._folder / "_".join(map(str, batch))
+        mark.create()
+        if self._own_mark:
+            self._own_mark.remove()
+        self._own_mark = mark

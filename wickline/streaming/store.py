@@ -9,15 +9,16 @@ from wickline import schemas
 from wickline.functions.intervals import CHART_CANDLES, INTERVALS
 from wickline.operators.candles import first_versions
 from wickline.operators.messages import parse_candles
-from wickline.operators.store import FIELD_SERIES, align_fields, retain, to_samples
+from wickline.operators.store import add_samples, retain, to_samples
 from wickline.plans.ranking import top_n
 from wickline.schemas import CANDLE_KEY, SERIES
-from wickline.sources.tables import SnapshotTable
-from wickline.streaming.runner import Pace, for_each_decoded_batch
+from wickline.session import cached
+from wickline.sources.store import open_store
+from wickline.sources.tables import SplitTable
+from wickline.streaming.runner import Log, Pace, for_each_decoded_batch
 
 HISTORY_SIZE = 500
 
-SAMPLES = f"{schemas.FIELD_SAMPLES}, seq bigint"
 HISTORY = (
     "symbol string, interval_label string, recency_rank int, window_start bigint, payload string"
 )
@@ -35,21 +36,20 @@ def write_store(
     """Fill the serving store with one time series per candle field; the first write wins.
 
     Keeps ``samples`` and ``rejects`` below ``output``. A series holds ``retention`` interval widths
-    back from its newest sample.
+    back from its newest sample. A batch rewrites only the splits of its own series, and between
+    runs the store may be loaded or compacted.
     """
-    store = SnapshotTable(
-        spark, f"{output}/samples", SAMPLES, sort_by=[*FIELD_SERIES, "window_start"]
-    )
+    store = open_store(spark, f"{output}/samples")
 
-    def add(candles: DataFrame, batch_no: int) -> None:
-        stored = align_fields(store.read(before=batch_no), "seq")
-        arrivals = stored.unionByName(candles, allowMissingColumns=True)
+    def add(candles: DataFrame, _: int) -> None:
         # Expiry comes first, because most of a backlog is past retention on arrival.
-        kept = first_versions(retain(arrivals, SERIES, retention, intervals))
-        store.replace(to_samples(kept, "seq"), batch_no)
+        recent = first_versions(retain(candles, SERIES, retention, intervals))
+        # Adding the same samples again changes nothing, so a revision need not name its batch.
+        with cached(to_samples(recent, "seq")) as arrived:
+            store.merge(arrived, lambda stored: add_samples(stored, arrived, retention, intervals))
 
-    stream = pace.read(spark, log, schemas.CANDLE_LOG)
-    for_each_decoded_batch(stream, lambda rows: parse_candles(rows, intervals), add, output, pace)
+    source = Log(spark, log, schemas.CANDLE_LOG)
+    for_each_decoded_batch(source, lambda rows: parse_candles(rows, intervals), add, output, pace)
     return store.read()
 
 
@@ -65,22 +65,24 @@ def write_history(
     Keeps ``history``, ``current`` and ``rejects`` below ``output``. Two versions of one window both
     stay in the history. The result is the history, with the current message flagged.
     """
-    history = SnapshotTable(spark, f"{output}/history", HISTORY)
-    current = SnapshotTable(spark, f"{output}/current", CURRENT)
+    history = SplitTable(spark, f"{output}/history", HISTORY, bucket_by=SERIES)
+    current = SplitTable(spark, f"{output}/current", CURRENT, bucket_by=SERIES)
 
     def merge(candles: DataFrame, batch_no: int) -> None:
-        entry = (*CANDLE_KEY, "payload")
-        entries = history.read(before=batch_no).select(*entry).union(candles.select(*entry))
-        newest_first = [F.desc("window_start"), F.desc("payload")]
-        kept = top_n(entries.distinct(), SERIES, newest_first, history_size, "recency_rank")
-        history.replace(kept, batch_no)
-
-        previous = current.read(before=batch_no)
-        arrivals = previous.union(candles.select(previous.columns))
-        current.replace(top_n(arrivals, SERIES, [F.desc("seq")], 1), batch_no)
-
-    stream = pace.read(spark, log, schemas.CANDLE_LOG)
-    for_each_decoded_batch(stream, parse_candles, merge, output, pace, keep_payload=True)
+        def newest_entries(stored: DataFrame) -> DataFrame:
+            entry = (*CANDLE_KEY, "payload")
+            entries = stored.select(*entry).union(candles.select(*entry)).distinct()
+            newest_first = [F.desc("window_start"), F.desc("payload")]
+            return top_n(entries, SERIES, newest_first, history_size, "recency_rank")
+
+        def last_arrival(stored: DataFrame) -> DataFrame:
+            return top_n(stored.union(candles.select(stored.columns)), SERIES, [F.desc("seq")], 1)
+
+        history.merge(candles, newest_entries, batch_no)
+        current.merge(candles, last_arrival, batch_no)
+
+    source = Log(spark, log, schemas.CANDLE_LOG)
+    for_each_decoded_batch(source, parse_candles, merge, output, pace, keep_payload=True)
 
     last_arrivals = current.read().select(*SERIES, F.col("payload").alias("last_payload"))
     is_current = (F.col("payload") == F.col("last_payload")).alias("is_current")

@@ -6,34 +6,39 @@ their output table as the state instead, and read only the part of it that a bat
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline import schemas
 from wickline.functions import ohlcv
-from wickline.functions.clock import utc_date, whole_periods
-from wickline.functions.intervals import DAY, INTERVALS, width_ms
-from wickline.functions.numbers import bit_length
+from wickline.functions.clock import whole_periods
+from wickline.functions.intervals import HOUR, INTERVALS, width_ms
+from wickline.functions.numbers import any_of, bit_length
 from wickline.operators import bursts
 from wickline.operators.candles import first_arrivals, forming_candles
 from wickline.operators.trade_flow import sliding_pieces
 from wickline.schemas import MEASURES
 from wickline.session import cached
 from wickline.sources.tables import AppendTable, SnapshotTable, Split, SplitTable
-from wickline.streaming.runner import Pace, for_each_batch
+from wickline.streaming.runner import Log, Pace, for_each_batch
 
 TICKER = (
     f"symbol string, window_start bigint, {schemas.MEASURE_COLUMNS}, turnover double, "
-    "trade_count bigint, first_seq bigint, last_seq bigint, window_date date"
+    "trade_count bigint, first_seq bigint, last_seq bigint, period bigint"
 )
 RUNS = (
     "symbol string, first_ts bigint, last_ts bigint, trade_count bigint, volume double, "
-    "low_price double, high_price double, last_day bigint"
+    "low_price double, high_price double, period bigint"
 )
 ID_RANGES = (
     "symbol string, least_id bigint, greatest_id bigint, first_batch bigint, last_batch bigint"
 )
 
+# Tickers and runs are split into periods of this length, and by bucket of symbols.
+_PERIOD_MS = 6 * HOUR
+# The most ranges of ids that are pushed into one scan.
+_SCAN_RANGES = 32
+
 
 def track_forming_candles(
     spark: SparkSession,
@@ -51,7 +56,7 @@ def track_forming_candles(
     def upsert(batch: DataFrame, batch_no: int) -> None:
         forming.replace(forming_candles(batch, forming.read(before=batch_no), intervals), batch_no)
 
-    for_each_batch(pace.read(spark, trades, schemas.TRADE), upsert, output, pace)
+    for_each_batch(Log(spark, trades, schemas.TRADE), upsert, output, pace)
     return forming.read().drop("first_seq", "last_seq")
 
 
@@ -65,23 +70,21 @@ def track_sliding_ticker(
 ) -> DataFrame:
     """Keep a ticker over windows of ``length`` that start at every ``step``.
 
-    Keeps ``ticker`` below ``output``, and rewrites only the dates that a batch touches.
+    Keeps ``ticker`` below ``output``, and rewrites only the hours and symbols that a batch touches.
     """
-    ticker = SplitTable(spark, f"{output}/ticker", TICKER, split_by=["window_date"])
+    ticker = SplitTable(spark, f"{output}/ticker", TICKER, ["period"], bucket_by=["symbol"])
     length_ms, step_ms = width_ms(length), width_ms(step)
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
+        def merged(stored: DataFrame) -> DataFrame:
+            windows = stored.unionByName(arrived).groupBy("symbol", "window_start", "period")
+            return windows.agg(*ohlcv.piece_from_pieces(), F.sum("turnover").alias("turnover"))
+
         pieces = sliding_pieces(batch, length_ms, step_ms)
-        with cached(pieces.withColumn("window_date", utc_date("window_start"))) as arrived:
-            merged = (
-                ticker.read(before=batch_no, splits=ticker.splits_of(arrived))
-                .unionByName(arrived)
-                .groupBy("symbol", "window_start", "window_date")
-                .agg(*ohlcv.piece_from_pieces(), F.sum("turnover").alias("turnover"))
-            )
-            ticker.replace_splits(merged, batch_no)
-
-    for_each_batch(pace.read(spark, trades, schemas.TRADE), upsert, output, pace)
+        with cached(pieces.withColumn("period", _period(F.col("window_start")))) as arrived:
+            ticker.merge(arrived, merged, batch_no)
+
+    for_each_batch(Log(spark, trades, schemas.TRADE), upsert, output, pace)
     vwap = (F.col("turnover") / F.col("volume")).alias("vwap")
     return ticker.read().select("symbol", "window_start", *MEASURES, vwap, "trade_count")
 
@@ -96,37 +99,40 @@ def track_bursts(
 ) -> DataFrame:
     """Detect runs of at least ``min_trades`` trades with no gap longer than ``max_gap_ms``.
 
-    Keeps ``runs`` below ``output``, split by the day on which a run ends. Short runs are stored as
-    well, because a straggler can join them into a burst.
+    Keeps ``runs`` below ``output``, split by symbols and by when a run ends. Short runs are stored
+    as well, because a straggler can join them into a burst.
     """
-    runs = SplitTable(spark, f"{output}/runs", RUNS, split_by=["last_day"])
-    last_day = whole_periods("last_ts", DAY)
+    runs = SplitTable(spark, f"{output}/runs", RUNS, ["period"], bucket_by=["symbol"])
+    last_period = _period(F.col("last_ts"))
 
-    def days_to_rewrite(arrived: DataFrame, batch_no: int) -> set[Split]:
-        """The days of the new runs, and those on which a stored run that comes near them ends."""
+    def splits_to_rewrite(arrived: DataFrame, batch_no: int) -> set[Split]:
+        """The splits of the new runs, and those in which a stored run that comes near them ends."""
         own = runs.splits_of(arrived)
-        days = [int(day) for (day,) in own]
+        periods, buckets = {int(period) for period, _ in own}, {bucket for _, bucket in own}
         # A new run starts up to one gap before it ends, and joins what lies within another.
         reach = 2 * max_gap_ms
-        earliest = min(days, default=0) - 1 - reach // DAY
-        later = [split for split in runs.splits(before=batch_no) if int(split[0]) >= earliest]
-        if not (own and later):
+        earliest = min(periods, default=0) - 1 - reach // _PERIOD_MS
+        later = [
+            (period, bucket)
+            for period, bucket in runs.splits(before=batch_no)
+            if int(period) >= earliest and bucket in buckets
+        ]
+        if not later:
             return own
-        first = whole_periods(F.col("first_ts") - reach, DAY)
-        last = whole_periods(F.col("last_ts") + reach, DAY)
-        is_near = F.exists(F.lit(days), lambda day: day.between(first, last))
+        first, last = _period(F.col("first_ts") - reach), _period(F.col("last_ts") + reach)
+        is_near = F.exists(F.lit(sorted(periods)), lambda period: period.between(first, last))
         return own | runs.splits_of(runs.read(before=batch_no, splits=later).where(is_near))
 
     def merge(batch: DataFrame, batch_no: int) -> None:
         short_runs = bursts.short_runs(batch, max_gap_ms)
-        with cached(short_runs.withColumn("last_day", last_day)) as arrived:
-            days = days_to_rewrite(arrived, batch_no)
-            known = runs.read(before=batch_no, splits=days).unionByName(arrived)
-            joined = bursts.join_runs(known, max_gap_ms).withColumn("last_day", last_day)
-            runs.replace_splits(joined, batch_no, days)
+        with cached(short_runs.withColumn("period", last_period)) as arrived:
+            touched = splits_to_rewrite(arrived, batch_no)
+            known = runs.read(before=batch_no, splits=touched).unionByName(arrived)
+            joined = bursts.join_runs(known, max_gap_ms).withColumn("period", last_period)
+            runs.replace_splits(joined, batch_no, touched)
 
-    for_each_batch(pace.read(spark, trades, schemas.TRADE), merge, output, pace)
-    return runs.read().where(F.col("trade_count") >= min_trades).drop("last_day")
+    for_each_batch(Log(spark, trades, schemas.TRADE), merge, output, pace)
+    return runs.read().where(F.col("trade_count") >= min_trades).drop("period")
 
 
 def drop_resent_trades(
@@ -134,10 +140,13 @@ def drop_resent_trades(
 ) -> DataFrame:
     """Keep only the first arrival of each symbol and trade id, however late a copy comes.
 
-    Appends to ``trades`` below ``output``. ``id_ranges`` records which ids which batches held, so a
-    new batch is checked only against the earlier ones that can hold its ids.
+    Appends to ``trades`` below ``output``, by bucket of symbols and sorted by id. ``id_ranges``
+    records which ids which batches held. A new batch reads only the batches and buckets that can
+    hold its ids, and of their files only the pages with those ids.
     """
-    kept = AppendTable(spark, f"{output}/trades", schemas.TRADES)
+    kept = AppendTable(
+        spark, f"{output}/trades", schemas.TRADES, bucket_by=["symbol"], sort_by=["symbol", "trade_id"]
+    )
     id_ranges = SnapshotTable(spark, f"{output}/id_ranges", ID_RANGES)
 
     def append(batch: DataFrame, batch_no: int) -> None:
@@ -148,23 +157,37 @@ def drop_resent_trades(
             F.lit(batch_no).alias("first_batch"),
             F.lit(batch_no).alias("last_batch"),
         )
-        kept.append(first_arrivals(batch, kept.read(_batches_to_check(earlier, arrived))), batch_no)
+        kept.append(first_arrivals(batch, _possible_originals(kept, earlier, arrived)), batch_no)
         id_ranges.replace(_coarsen(earlier.unionByName(arrived), batch_no), batch_no)
 
-    for_each_batch(pace.read(spark, trades, schemas.TRADES), append, output, pace)
+    for_each_batch(Log(spark, trades, schemas.TRADES, ordered=True), append, output, pace)
     return kept.read()
 
 
-def _batches_to_check(earlier: DataFrame, arrived: DataFrame) -> list[int]:
-    """The earlier batches in which some symbol's ids overlap those that it has now."""
+def _period(time: Column) -> Column:
+    return F.coalesce(whole_periods(time, _PERIOD_MS), F.lit(-(2**63) // _PERIOD_MS))
+
+
+def _possible_originals(kept: AppendTable, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The kept trades in the ranges of ids that a symbol has both in earlier batches and now."""
+    now = arrived.select("symbol", "least_id", "greatest_id").toDF("symbol", "low", "high")
     overlaps = (
-        (earlier["symbol"] == arrived["symbol"])
-        & (earlier["least_id"] <= arrived["greatest_id"])
-        & (earlier["greatest_id"] >= arrived["least_id"])
+        earlier.join(now, "symbol")
+        .where((F.col("least_id") <= F.col("high")) & (F.col("greatest_id") >= F.col("low")))
+        .withColumns({"low": F.greatest("low", "least_id"), "high": F.least("high", "greatest_id")})
+    )
+    ranges = overlaps.groupBy(F.pmod(F.hash("symbol", "last_batch"), F.lit(_SCAN_RANGES))).agg(
+        F.min("symbol"), F.max("symbol"), F.min("low"), F.max("high")
     )
-    suspects = earlier.join(arrived, overlaps, "left_semi")
-    batches = suspects.select(F.explode(F.sequence("first_batch", "last_batch"))).distinct()
-    return [batch_no for (batch_no,) in batches.collect()]
+    wanted = [
+        F.col("symbol").between(first, last) & F.col("trade_id").between(low, high)
+        for _, first, last, low, high in ranges.collect()
+    ]
+    if not wanted:
+        return kept.read([])
+    batches = overlaps.select(F.explode(F.sequence("first_batch", "last_batch"))).distinct()
+    numbers = [batch_no for (batch_no,) in batches.collect()]
+    return kept.read(numbers, kept.splits_of(overlaps)).where(any_of(wanted))
 
 
 def _coarsen(id_ranges: DataFrame, batch_no: int) -> DataFrame:

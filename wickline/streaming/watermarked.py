@@ -1,28 +1,25 @@
 """Closed candles from Spark's own watermark, state store and exactly-once file sink.
 
-The watermark moves between micro-batches. No trade of a backlog is late; on a live feed, a trade is
-dropped from the windows that an earlier batch has published.
-
-``state_partitions`` is fixed at a job's first start. Each partition commits files in every batch,
-so the default is one per core, or the session's shuffle partitions if the cluster can grow.
+The watermark moves between micro-batches, and all new files are one micro-batch. No trade of a
+backlog is late; on a live feed, a trade is dropped from the windows that have been published.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline import schemas
 from wickline.functions import ohlcv
-from wickline.functions.intervals import ALLOWANCE_MS, DAY, INTERVALS, widths
+from wickline.functions.intervals import ALLOWANCE_MS, INTERVALS, with_windows
 from wickline.operators.candles import finite_trades
 from wickline.session import setting
+from wickline.sources.files import stream_files
 from wickline.streaming.runner import Pace, start, wait_for
 
-# Spark's first watermark is the epoch, which would drop all earlier trades. Event time therefore
-# runs exactly 10,000 years ahead inside these jobs, and in their progress reports.
-_LEAD_MS = 3_652_425 * DAY
+# Spark's timestamps end some 290,000 years from the epoch, and its first watermark is the epoch.
+# The watermark therefore sees times held within this distance of it, and moved ahead by as much.
+_REACH_MS = 4 * 10**15
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
@@ -30,22 +27,23 @@ _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 def windowed_candles(
     trades: DataFrame, intervals: Sequence[str] = INTERVALS, allowance_ms: int = ALLOWANCE_MS
 ) -> DataFrame:
-    """Candles of a stream of trades: closed ones in append mode, forming ones in update mode."""
-    measures = [*ohlcv.from_trades(), F.count("*").alias("trade_count")]
-    return _per_interval(_watermarked(trades, allowance_ms), "event_time", intervals, measures)
-
+    """Candles of a stream of trades: closed ones in append mode, forming ones in update mode.
 
-def cascaded_candles(
-    trades: DataFrame, intervals: Sequence[str] = ("1m", "1h"), allowance_ms: int = ALLOWANCE_MS
-) -> DataFrame:
-    """Closed candles built up from one-second pieces, with the number of ``active_seconds``."""
-    seconds = (
-        _watermarked(trades, allowance_ms)
-        .groupBy("symbol", F.window("event_time", "1 second"))
-        .agg(*ohlcv.piece_from_trades())
+    All intervals share one scan, one shuffle and one state store.
+    """
+    timed = finite_trades(trades).withColumn("event_time", _as_event_time(F.col("event_ts")))
+    timed = timed.withWatermark("event_time", f"{allowance_ms} milliseconds")
+    # Like the column that window() makes, this one inherits the watermark that ends its groups.
+    closes_at = _as_event_time(F.col("window_end")).alias(
+        "closes_at", metadata=timed.schema["event_time"].metadata
+    )
+    return (
+        with_windows(timed, "event_ts", intervals)
+        .select("*", closes_at)
+        .groupBy(*schemas.CANDLE_KEY, "window_end", "closes_at")
+        .agg(*ohlcv.from_trades(), F.count("*").alias("trade_count"))
+        .drop("closes_at")
     )
-    measures = [*ohlcv.from_candles("first_seq", "last_seq"), F.count("*").alias("active_seconds")]
-    return _per_interval(seconds, "window", intervals, measures)
 
 
 def stream_watermarked_candles(
@@ -55,67 +53,25 @@ def stream_watermarked_candles(
     intervals: Sequence[str] = INTERVALS,
     allowance_ms: int = ALLOWANCE_MS,
     state_partitions: int | None = None,
-    pace: Pace = Pace(),
+    every: str | None = None,
 ) -> DataFrame:
     """Turn typed trades into closed candles, leaving lateness to Spark's watermark.
 
-    Appends to ``candles`` below ``output``.
+    Appends to ``candles`` below ``output``. ``state_partitions`` is fixed at the first start. Each
+    commits files in every batch, so the default is one per core, or the session's shuffle
+    partitions if the cluster can grow.
     """
-    stream = pace.read(spark, trades, schemas.TRADE)
-    candles = windowed_candles(stream, intervals, allowance_ms)
-    return _append(candles, output, state_partitions, pace)
-
-
-def stream_cascaded_candles(
-    spark: SparkSession,
-    trades: str,
-    output: str,
-    intervals: Sequence[str] = ("1m", "1h"),
-    allowance_ms: int = ALLOWANCE_MS,
-    state_partitions: int | None = None,
-    pace: Pace = Pace(),
-) -> DataFrame:
-    """Turn typed trades into closed candles by way of one-second pieces.
-
-    Appends to ``candles`` below ``output``.
-    """
-    stream = pace.read(spark, trades, schemas.TRADE)
-    candles = cascaded_candles(stream, intervals, allowance_ms)
-    return _append(candles, output, state_partitions, pace)
-
-
-def _watermarked(trades: DataFrame, allowance_ms: int) -> DataFrame:
-    event_time = F.timestamp_millis(F.col("event_ts") + _LEAD_MS)
-    timed = finite_trades(trades).withColumn("event_time", event_time)
-    return timed.withWatermark("event_time", f"{allowance_ms} milliseconds")
-
-
-def _per_interval(
-    rows: DataFrame, time: str, intervals: Sequence[str], measures: Sequence[Column]
-) -> DataFrame:
-    def candles(label: str, width: int) -> DataFrame:
-        window = F.window(
-            time, f"{width} milliseconds", startTime=f"{_LEAD_MS % width} milliseconds"
-        )
-        totals = rows.groupBy("symbol", window).agg(*measures)
-        return totals.select(
-            "symbol",
-            F.lit(label).alias("interval_label"),
-            (F.unix_millis("window.start") - _LEAD_MS).alias("window_start"),
-            (F.unix_millis("window.end") - _LEAD_MS).alias("window_end"),
-            *totals.columns[2:],
-        )
-
-    return reduce(DataFrame.unionByName, (candles(*item) for item in widths(intervals).items()))
-
-
-def _append(candles: DataFrame, output: str, state_partitions: int | None, pace: Pace) -> DataFrame:
-    spark, path = candles.sparkSession, f"{output}/candles"
+    candles = windowed_candles(stream_files(spark, trades, schemas.TRADE), intervals, allowance_ms)
+    path = f"{output}/candles"
     writer = candles.writeStream.format("parquet").option("path", path)
     can_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
-    cores = spark.sparkContext.defaultParallelism
-    usual = spark.conf.get(_PARTITIONS_SETTING) if can_grow else cores
+    usual = spark.conf.get(_PARTITIONS_SETTING) if can_grow else spark.sparkContext.defaultParallelism
     with setting(spark, _PARTITIONS_SETTING, str(state_partitions or usual)):
-        query = start(writer.partitionBy("interval_label"), output, pace)
+        query = start(writer.partitionBy("interval_label"), output, Pace(every))
     wait_for(query)
     return spark.read.schema(candles.schema).parquet(path).select(candles.columns)
+
+
+def _as_event_time(epoch_ms: Column) -> Column:
+    held = F.greatest(F.least(epoch_ms, F.lit(_REACH_MS)), F.lit(1 - _REACH_MS))
+    return F.timestamp_millis(held + _REACH_MS)
