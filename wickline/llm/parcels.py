@@ -20,7 +20,7 @@ BUCKET_BYTES = 24 << 20
 
 # A shuffle splits records 2**10 ways at most, or parcels would shrink to single records.
 _DIGIT_BITS = 10
-_HELD_BYTES = 32 << 20
+_HELD_BYTES = 20 << 20
 _SAMPLED_SHARE = 0.02
 _MOST_HOT_KEYS = 1_000_000
 _PARCEL_SCHEMA = "bin long, parcel binary"
@@ -52,6 +52,11 @@ def send(
     for digit in reversed(range(digits - 1)):
         parcels = parcels.hint("rebalance", "bin").sortWithinPartitions("bin")
         parcels = parcels.mapInArrow(packer(_contents, digit), _PARCEL_SCHEMA)
+    return by_bucket(parcels)
+
+
+def by_bucket(parcels: DataFrame) -> DataFrame:
+    """Bring the parcels of each bucket together, as is needed again after they were stored."""
     return parcels.repartition("bin").sortWithinPartitions("bin")
 
 

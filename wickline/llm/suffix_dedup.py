@@ -11,6 +11,7 @@ which lets a run of suffixes travel as one stretch of text instead of ``length``
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 
 from wickline.llm import arrays, parcels
 from wickline.llm.parcels import Batches
-from wickline.llm.rows import KEY, KEY_SCHEMA, LAST_ID, key_hashes, keyed, unpacked
-from wickline.session import materialize
+from wickline.llm.rows import KEY, KEY_SCHEMA, LAST_ID, key_hashes, keyed, unpacked, use_small_batches
+from wickline.session import materialize, staging
 from wickline.sources.files import spread
 
 _SEED_BYTES = 16
@@ -34,19 +35,23 @@ _SPANS_TYPE = "array<struct<start: int, stop: int>>"
 
 
 def find_repeats(
-    documents: DataFrame, length: int = 50, bucket_bytes: int = parcels.BUCKET_BYTES
+    documents: DataFrame, length: int = 50, waves: int = 2, bucket_bytes: int = parcels.BUCKET_BYTES
 ) -> DataFrame:
     """Add ``spans``: the byte ranges of ``text`` that repeat a document with a smaller ``doc_id``.
 
     A byte is in a span if it is covered by ``length`` consecutive UTF-8 bytes that such a document
     also has. Spans are ``[start, stop)``, maximal and ascending. Repeats within a document stay.
 
+    The leading digits are sorted in ``waves``, one after the other. Together these shuffle about
+    twice the text; more waves need less disk at a time, and one more reading of the input each.
+
     Null, empty and short texts have no spans. A null id counts as the largest. Rows with one id
     are not earlier than each other, and every row is returned. Other columns are kept, except one
     named ``spans``. Texts of any length are read whole.
     """
-    if length < 1:
-        raise ValueError("length must be positive")
+    if length < 1 or waves < 1:
+        raise ValueError("length and waves must be positive")
+    use_small_batches(documents.sparkSession)
     rows, texts = keyed(documents, "doc_id", F.col("text").cast("binary"))
     size = texts.agg(F.sum(F.octet_length("content"))).first()[0] or 0
 
@@ -57,13 +62,19 @@ def find_repeats(
 
     sort = _SuffixSort(
         length,
-        parcels.bucket_count(texts, size * _STRETCH_BYTES, bucket_bytes),
+        waves,
+        parcels.bucket_count(texts, size * _STRETCH_BYTES / waves, bucket_bytes),
         parcels.bucket_count(texts, size * _SPAN_BYTES, bucket_bytes),
         parcels.hot_keys(texts, leading_digits, bucket_bytes / _STRETCH_BYTES / 8),
     )
-    stretches = parcels.send(spread(texts), sort.stretches, sort.buckets, sort.settle_copies)
-    repeats = parcels.send(stretches, sort.repeats, sort.span_buckets)
-    spans = materialize(repeats.mapInArrow(sort.spans, f"{KEY_SCHEMA}, spans {_SPANS_TYPE}"))
+    with staging(documents.sparkSession) as stage:
+        sorted_waves = []
+        for wave in range(waves):
+            cut = partial(sort.stretches, wave)
+            stretches = parcels.send(spread(texts), cut, sort.buckets, sort.settle_copies)
+            sorted_waves.append(stage(parcels.send(stretches, sort.repeats, sort.span_buckets)))
+        repeats = parcels.by_bucket(reduce(DataFrame.union, sorted_waves))
+        spans = materialize(repeats.mapInArrow(sort.spans, f"{KEY_SCHEMA}, spans {_SPANS_TYPE}"))
     found = F.coalesce("spans", F.array().cast(_SPANS_TYPE))
     return unpacked(rows.join(spans, KEY, "left"), spans=found)
 
@@ -109,19 +120,21 @@ class _SuffixSort:
     """
 
     length: int
+    waves: int
     buckets: int
     span_buckets: int
     hot_digits: np.ndarray
 
-    def stretches(self, batches: Batches) -> Iterator[pa.Table]:
-        """Cut documents into runs of suffixes with one leading digit."""
+    def stretches(self, wave: int, batches: Batches) -> Iterator[pa.Table]:
+        """Cut documents into runs of suffixes with one leading digit, and keep a wave's."""
         for batch in batches:
             keys = pa.table(batch.select(KEY))
             data, offsets = arrays.flat_bytes(batch["content"])
             for owners, positions, digits in _suffixes(data, offsets, self.length):
                 self._split_hot_digits(data, positions, digits)
                 first = np.flatnonzero(arrays.run_starts(owners, digits))
-                counts = np.diff(first, append=len(digits))
+                is_due = digits[first] % self.waves == wave
+                first, counts = first[is_due], np.diff(first, append=len(digits))[is_due]
                 owners, starts = owners[first], positions[first]
                 hashes = arrays.scramble(digits[first])
                 sizes = counts + self.length - 1
