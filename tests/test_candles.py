@@ -59,7 +59,7 @@ def test_a_trade_can_be_late_for_its_second_but_not_its_minute(spark):
 
 def test_volume_bars_stay_exact_beyond_64_bits_and_take_any_finite_size(spark):
     sizes = {"A": [1e18, 0.001, 1e18], "B": [1e25, 0.001, 1e25], "C": [1e308] * 3, "D": [1.0, 2.0]}
-    rows = [(seq, symbol, 1.0, size, 0) for symbol in sizes for seq, size in enumerate(sizes[symbol])]
+    rows = [(seq, name, 1.0, size, 0) for name in sizes for seq, size in enumerate(sizes[name])]
     bars = tuples(candles.volume_bars(frame(spark, rows, schemas.TRADE)), "symbol", "bar_no")
     assert [bar_no for _, bar_no in bars] == [0, 74, 75, 0, 74, 75, 0, 50, 100, 0, 50]
 

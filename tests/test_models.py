@@ -230,15 +230,16 @@ def test_every_minute_scores_its_distance_from_a_trimmed_pooled_fit(spark, any_d
             mean[1] = sample[:, 1].mean()
             variance = own * sample.var(axis=0) + (1 - own) * market_variance
             covariance = 0.98 * own * np.cov(sample.T, ddof=0)
-            np.fill_diagonal(covariance, np.maximum(variance, np.square([*anomalies.FEATURES.values()])))
+            least = np.square([*anomalies.FEATURES.values()])
+            np.fill_diagonal(covariance, np.maximum(variance, least))
             centred = points.to_numpy() - mean
-            found[points.index] = np.sqrt((centred @ np.linalg.inv(covariance) * centred).sum(axis=1))
-        return found
+            found[points.index] = (centred @ np.linalg.inv(covariance) * centred).sum(axis=1)
+        return np.sqrt(found)
 
     assert rows.score.notna().all() and rows.is_unusual.mean() < 0.05
     assert not rows.duplicated(["symbol", "window_start"]).any()
-    rough = distances(rows.score.notna())
-    np.testing.assert_allclose(rows.score, distances(rough <= anomalies.UNUSUAL_DISTANCE), rtol=1e-6)
+    is_usual = distances(rows.score.notna()) <= anomalies.UNUSUAL_DISTANCE
+    np.testing.assert_allclose(rows.score, distances(is_usual), rtol=1e-6)
 
 
 SHAPES = {

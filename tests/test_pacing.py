@@ -61,14 +61,15 @@ def test_a_new_file_with_an_old_date_is_read(spark, tmp_path, output):
     assert tuples(drop_resent_trades(spark, path, output), "seq") == [(0,), (1,)]
 
 
-def test_a_file_from_the_past_stops_the_job_unless_allowed_and_is_then_late(spark, tmp_path, output):
+def test_a_file_from_the_past_stops_the_job_or_counts_as_late(spark, tmp_path, output):
     log = str(tmp_path / "log")
     write_rows(tmp_path / "log/new", [logged(5, "A", 0), logged(6, "A", 9000)], schemas.TRADE_LOG)
     published = tuples(stream_candles(spark, log, output, ["1s"]))
     write_rows(tmp_path / "log/old", [logged(2, "A", 10)], schemas.TRADE_LOG)
     with pytest.raises(StreamingQueryException, match="seq 2, after 6"):
         stream_candles(spark, log, output, ["1s"])
-    assert tuples(stream_candles(spark, log, output, ["1s"], pace=Pace(any_order=True))) == published
+    lenient = Pace(any_order=True)
+    assert tuples(stream_candles(spark, log, output, ["1s"], pace=lenient)) == published
     late = read_files(spark, f"{output}/late", schemas.PIECE)
     assert tuples(late, "window_start", "trade_count", "first_seq") == [(0, 1, 2)]
 
@@ -80,7 +81,7 @@ def test_an_absurd_time_stops_no_job(spark, tmp_path, output, job):
     assert (0, 1) in tuples(job(spark, path, output, ["1m"]), "window_start", "volume")
 
 
-def test_watermarked_intervals_share_one_state_that_outlasts_a_stop(spark, tmp_path, output, capsys):
+def test_watermarked_intervals_share_one_lasting_state(spark, tmp_path, output, capsys):
     inbox = Inbox(tmp_path, schemas.TRADE)
 
     def run(*times):

@@ -59,7 +59,8 @@ def test_a_lookup_opens_one_bucket_and_a_write_expires_only_its_series(
     spark, tmp_path, output, capsys
 ):
     rows = [(symbol, "1m", "open", start, 1.0) for symbol in SYMBOLS for start in (0, 9 * HOUR)]
-    serving.import_samples(spark, write_rows(tmp_path / "dump", rows, schemas.FIELD_SAMPLES), output)
+    dump = write_rows(tmp_path / "dump", rows, schemas.FIELD_SAMPLES)
+    serving.import_samples(spark, dump, output)
     chart = serving.look_up_symbol(spark, f"{output}/samples", "S7")
     chart.explain("formatted")
     assert "EqualTo(symbol,S7)" in capsys.readouterr().out
@@ -100,7 +101,8 @@ def test_one_trade_rewrites_one_period_of_one_bucket(spark, tmp_path, output, jo
 
 def test_the_board_follows_one_quote_and_notices_edits_without_any(spark, tmp_path, output):
     inbox, lists = Inbox(tmp_path, schemas.CANDLE_LOG), tmp_path / "my lists"
-    write_rows(lists / "old", [(n, 1, symbol) for n, symbol in enumerate(SYMBOLS)], schemas.WATCHLISTS)
+    entries = [(user_id, 1, symbol) for user_id, symbol in enumerate(SYMBOLS)]
+    write_rows(lists / "old", entries, schemas.WATCHLISTS)
 
     def run(*messages):
         rows = board.maintain_watchlist_board(spark, inbox.add(*messages), str(lists), output)

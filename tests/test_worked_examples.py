@@ -65,7 +65,8 @@ def test_allowance_costs(answer):
 
 
 def test_drawdowns(answer):
-    archive = series("BACK", [8, 10, 10, 5, 9, 5, 10]) + series("DOWN", [4, 1]) + series("UP", [1, 2])
+    archive = series("BACK", [8, 10, 10, 5, 9, 5, 10])
+    archive += series("DOWN", [4, 1]) + series("UP", [1, 2])
     assert answer("max_drawdown", candle_archive=archive) == [
         ("BACK", "1m", 0.5, MINUTE, 3 * MINUTE, 6 * MINUTE),
         ("DOWN", "1m", 0.75, 0, MINUTE, None),

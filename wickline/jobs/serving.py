@@ -105,8 +105,12 @@ def answer_requests(
 def _add_unseen(samples: DataFrame, output: str, key: Sequence[str]) -> DataFrame:
     store = open_store(samples.sparkSession, f"{output}/samples")
     samples = samples.withColumn("seq", F.lit(None).cast("bigint"))
+
+    def with_unseen(stored: DataFrame) -> DataFrame:
+        return stored.unionByName(samples.join(stored, list(key), "left_anti"))
+
     if store.numbers():
-        store.merge(samples, lambda stored: stored.unionByName(samples.join(stored, list(key), "anti")))
+        store.merge(samples, with_unseen)
     else:
         store.replace_splits(samples)
     return store.read().drop("seq")

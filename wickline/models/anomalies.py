@@ -96,7 +96,8 @@ def _fit(minutes: DataFrame, is_usual: Column) -> DataFrame:
 
     def pooled(name: str) -> Column:
         evidence = F.coalesce(F.col("count") * F.col(name), F.lit(0.0))
-        return (evidence + MARKET_MINUTES * market.get(name, 0.0)) / (F.col("count") + MARKET_MINUTES)
+        prior = MARKET_MINUTES * market.get(name, 0.0)
+        return (evidence + prior) / (F.col("count") + MARKET_MINUTES)
 
     deviations = {
         name: F.greatest(F.sqrt(pooled(f"{name}_{name}")), F.lit(least))

@@ -108,12 +108,13 @@ def _assign(closes: DataFrame, levels: DataFrame) -> DataFrame:
     fits = all_of(
         F.abs(F.col("levels")[index] - groups[index]["mean"]) <= allowed for index in _LEVELS
     )
+    stands_still = _moved_levels() == F.col("levels")
     return (
         summary_join(closes, levels, ["symbol"], spread_by="volume")
         .withColumn("nearest", nearest)
         .groupBy("symbol", "levels")
         .agg(F.array(*map(group, _LEVELS)).alias("groups"))
-        .withColumn("is_settled", F.coalesce(fits | (_moved_levels() == F.col("levels")), F.lit(False)))
+        .withColumn("is_settled", F.coalesce(fits | stands_still, F.lit(False)))
     )
 
 

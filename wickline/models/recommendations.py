@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.watchlists import named_entries
@@ -36,7 +36,9 @@ class Factorization:
     steps: int = 10
 
 
-def suggest(watched: DataFrame, count: int = 5, model: Factorization = Factorization()) -> DataFrame:
+def suggest(
+    watched: DataFrame, count: int = 5, model: Factorization = Factorization()
+) -> DataFrame:
     """The best ``count`` symbols that each user lacks, given one row per user and symbol."""
     if watched.isEmpty():
         return watched.select("user_id", F.lit(1).alias("suggestion_rank"), "symbol")
@@ -62,14 +64,17 @@ def fit_tastes(watched: DataFrame, model: Factorization) -> tuple[DataFrame, Dat
     return user_ids.join(fitted.userFactors, "id"), symbol_ids.join(fitted.itemFactors, "id")
 
 
-def rank_candidates(watched: DataFrame, users: DataFrame, symbols: DataFrame, count: int) -> DataFrame:
+def rank_candidates(
+    watched: DataFrame, users: DataFrame, symbols: DataFrame, count: int
+) -> DataFrame:
     """Each user's unwatched symbols with the greatest products of features; ties go by symbol."""
-    user_count, symbol_count = watched.agg(*map(F.approx_count_distinct, ("user_id", "symbol"))).first()
+    sizes = watched.agg(F.approx_count_distinct("user_id"), F.approx_count_distinct("symbol"))
+    user_count, symbol_count = sizes.first()
     blocks, crowds = 1 + symbol_count // tiles.BLOCK_SYMBOLS, 1 + user_count // _USERS_AT_ONCE
     block = tiles.block_of(blocks).alias("block")
     owned = watched.groupBy("user_id", block).agg(F.collect_list("symbol").alias("owned"))
 
-    def each_of(number: int):
+    def each_of(number: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(number - 1)))
 
     def best_in_block(crowd: pd.DataFrame, shelf: pd.DataFrame) -> pd.DataFrame:

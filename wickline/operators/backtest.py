@@ -41,7 +41,8 @@ def backtest_trend(
         series.keep("close_price")
         .where(close > 0)
         .running(number=running_count(), length=running_count(LAST_ROW))
-        .nearby(lambda over: {"previous_close": F.coalesce(F.lag(close).over(over), close)}, before=1)
+        .nearby(lambda window: {"previous_close": F.lag(close).over(window)}, before=1)
+        .with_columns(previous_close=F.coalesce(previous, close))
         .smooth(**averages)
     )
     is_training = number <= F.floor(F.col("length") * train_share)

@@ -59,8 +59,9 @@ def alerts(breakouts: DataFrame, watchers: DataFrame, pause_ms: int) -> DataFram
             places = np.searchsorted(starts, ready)
             while (due := places < len(starts)).any():
                 user_ids, places = user_ids[due], places[due]
-                columns = [user_ids, pa.repeat(symbol, len(places)), *found.values.take(places).flatten()]
-                yield pa.record_batch(columns, ["user_id", "symbol", *found.values.type.names])
+                given = found.values.take(places)
+                columns = [user_ids, pa.repeat(symbol, len(places)), *given.flatten()]
+                yield pa.record_batch(columns, ["user_id", "symbol", *given.type.names])
                 places = following[places]
 
     return (

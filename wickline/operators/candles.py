@@ -103,12 +103,13 @@ def second_maps(trades: DataFrame, intervals: Sequence[str]) -> DataFrame:
     """
     start = floor_to("event_ts", common_width([*intervals, "1m"]))
     second = ((F.col("event_ts") - start) / SECOND).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), second)
     return (
         finite_trades(trades)
         .groupBy("symbol", start.alias("piece_start"))
         .agg(
             *ohlcv.piece_from_trades(),
-            F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), second)).alias("seconds"),
+            F.bit_or(bit).alias("seconds"),
             F.max("event_ts").alias("newest_ts"),
         )
     )

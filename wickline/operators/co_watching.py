@@ -26,6 +26,9 @@ from wickline.session import materialize
 SHARD_ROWS = 4_000_000
 
 _PAIRS_AT_ONCE = 1 << 22
+_PACKED_SHARD = (
+    f"{tiles.TILE} bigint, shard int, symbols array<string>, peers array<string>, counts binary"
+)
 # With more blocks than this, it pays to work out first which rows a tile does not need.
 _FEW_BLOCKS = 3
 
@@ -92,14 +95,8 @@ def _multiply(watched: DataFrame, count: int) -> DataFrame:
     if blocks > _FEW_BLOCKS:
         own_blocks = F.collect_set(tiles.block_of(blocks)).alias(tiles.MEETS)
         rows = salted_join(rows, watched.groupBy("user_id").agg(own_blocks), ["user_id"], "symbol")
-    packed = (
-        tiles.deal(rows, blocks)
-        .groupBy(tiles.TILE, "shard")
-        .applyInPandas(
-            _count_shard,
-            f"{tiles.TILE} bigint, shard int, symbols array<string>, peers array<string>, counts binary",
-        )
-    )
+    shard_rows = tiles.deal(rows, blocks).groupBy(tiles.TILE, "shard")
+    packed = shard_rows.applyInPandas(_count_shard, _PACKED_SHARD)
     return tiles.reduce_tiles(
         packed,
         "shard",
@@ -122,8 +119,8 @@ def _count_shard(rows: pd.DataFrame) -> pd.DataFrame:
         met = np.repeat(starts[part] - (runs.cumsum() - runs), runs) + np.arange(runs.sum())
         cells = np.repeat(ours[part] * len(peers), runs) + theirs[met]
         counts += np.bincount(cells, minlength=len(counts))
-    packed = {"symbols": [list(symbols)], "peers": [list(peers)], "counts": [zlib.compress(counts, 1)]}
-    return rows[[tiles.TILE, "shard"]].head(1).assign(**packed)
+    key, packed = rows[[tiles.TILE, "shard"]].head(1), zlib.compress(counts, level=1)
+    return key.assign(symbols=[list(symbols)], peers=[list(peers)], counts=[packed])
 
 
 def _best_partners(shards: Iterator[pd.DataFrame], count: int) -> pd.DataFrame:
@@ -133,10 +130,11 @@ def _best_partners(shards: Iterator[pd.DataFrame], count: int) -> pd.DataFrame:
         return tiles.Tile(symbols, peers, counts.reshape(1, len(symbols), len(peers)))
 
     def best(tile: tiles.Tile) -> pd.DataFrame:
-        shared = np.where(tile.symbols.to_numpy()[:, None] == tile.peers.to_numpy(), 0, tile.values[0])
+        shared = tile.values[0] * (tile.symbols.to_numpy()[:, None] != tile.peers.to_numpy())
         rows, columns = tiles.best_cells(shared, count)
         found = {"symbol": tile.symbols[rows], "other_symbol": tile.peers[columns]}
-        return pd.DataFrame({**found, "shared_users": shared[rows, columns]}).query("shared_users > 0")
+        counts = shared[rows, columns]
+        return pd.DataFrame({**found, "shared_users": counts})[counts > 0]
 
     total = reduce(lambda one, other: one.merged(other, np.add), map(unpacked, shards))
     return pd.concat(map(best, total.directions()))

@@ -151,7 +151,7 @@ def _moments(left: pd.DataFrame, right: pd.DataFrame) -> tiles.Tile:
 
 
 def _centred(values: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's mean and deviations. Measured from one of its values, equal ones give exact zeros."""
+    """Each row's mean and deviations, taken so that equal values give exact zeros."""
     origin = np.take_along_axis(values, counted.argmax(axis=1)[:, None], axis=1)
     offsets = (values - origin) * counted
     shift = offsets.sum(axis=1, keepdims=True) / counted.sum(axis=1, keepdims=True)

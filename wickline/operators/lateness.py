@@ -33,7 +33,7 @@ _WINDOW = ["interval_label", "window_start"]
 def closing_trades(
     trades: DataFrame, intervals: Sequence[str] = INTERVALS, allowance_ms: int = ALLOWANCE_MS
 ) -> DataFrame:
-    """For each window with a trade, the ``closing_seq`` and ``closing_ts`` of the one that closed it.
+    """Per window with a trade, the ``closing_seq`` and ``closing_ts`` of the one that closed it.
 
     Both are null while it is open. Trades are only aggregated; what is put in order is one row per
     window, however many symbols and trades there are.

@@ -51,7 +51,8 @@ def retain(
     """
     known = of_intervals(rows, *intervals)
     expires = F.lit(True) if only is None else F.bool_or(only)
-    newest = known.groupBy(*series).agg(F.when(expires, F.max("window_start")).alias("newest_start"))
+    newest_start = F.when(expires, F.max("window_start")).alias("newest_start")
+    newest = known.groupBy(*series).agg(newest_start)
     age = F.try_subtract(F.coalesce("newest_start", "window_start"), "window_start")
     return (
         summary_join(known, newest, series, spread_by="window_start")

@@ -58,8 +58,8 @@ def summary_join(
     frame is not shuffled at all.
     """
     summaries = checkpoint(summaries)
-    texts = (name for name, kind in summaries.dtypes if kind == "string")
-    count, text_bytes = summaries.agg(F.count("*"), F.sum(F.octet_length(F.concat_ws("", *texts)))).first()
+    text = F.concat_ws("", *(name for name, kind in summaries.dtypes if kind == "string"))
+    count, text_bytes = summaries.agg(F.count("*"), F.sum(F.octet_length(text))).first()
     if count <= BROADCAST_ROWS and (text_bytes or 0) <= BROADCAST_TEXT_BYTES:
         return rows.join(F.broadcast(summaries), list(keys), how)
     return salted_join(rows, summaries.hint("merge"), keys, spread_by, how)

@@ -38,7 +38,7 @@ class Cuts(NamedTuple):
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts:
-    """There are no cuts if no key is large. Without keys, all rows are one key that is always cut."""
+    """There are no cuts if no key is large. Rows without keys are always cut."""
     spark = rows.sparkSession
     total = rows.count()
     fair_share = total / (_SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
@@ -51,7 +51,8 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     fraction = min(1.0, _SAMPLES_PER_SLICE / (parts * slice_rows))
     step = min(_SAMPLES_PER_SLICE, math.ceil(parts * slice_rows))
     sample = rows.select(*keys, *order).sample(fraction, seed=0).toArrow()
-    sample = sample.sort_by([(name, "ascending") for name in sample.column_names], null_placement="at_start")
+    ascending = [(name, "ascending") for name in sample.column_names]
+    sample = sample.sort_by(ascending, null_placement="at_start")
     sizes = [len(list(group)) for _, group in itertools.groupby(_tuples(sample.select(keys)))]
     places = []
     for first, stop in itertools.pairwise([0, *itertools.accumulate(sizes)]):
@@ -101,10 +102,11 @@ def _part(range_no: str, cuts: Cuts, keys: Sequence[str], leading: str) -> Colum
     """How far along its range a row lies, by the leading order column if that is an integer."""
 
     def bounds(low: Row, high: Row) -> list[int] | None:
-        in_one_key = low[: len(keys)] == high[: len(keys)]
-        return [low[leading], high[leading]] if in_one_key and isinstance(low[leading], int) else None
+        divisible = low[: len(keys)] == high[: len(keys)] and isinstance(low[leading], int)
+        return [low[leading], high[leading]] if divisible else None
 
     listed = json.dumps([None, *itertools.starmap(bounds, itertools.pairwise(cuts.starts))])
     own = F.get(F.from_json(F.lit(listed), "array<array<double>>"), range_no)
     share = F.try_divide(F.col(leading).try_cast("double") - own[0], own[1] - own[0])
-    return F.least(F.coalesce(F.floor(share * cuts.parts), F.lit(0)), F.lit(cuts.parts - 1)).cast("int")
+    part = F.coalesce(F.floor(share * cuts.parts), F.lit(0))
+    return F.least(part, F.lit(cuts.parts - 1)).cast("int")

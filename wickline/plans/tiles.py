@@ -75,7 +75,10 @@ def sides(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
 
 
 def reduce_tiles(
-    rows: DataFrame, part: str, reduce: Callable[[Iterator[pd.DataFrame]], pd.DataFrame], schema: str
+    rows: DataFrame,
+    part: str,
+    reduce: Callable[[Iterator[pd.DataFrame]], pd.DataFrame],
+    schema: str,
 ) -> DataFrame:
     """Call ``reduce`` for each tile with its rows, one non-null value of ``part`` at a time."""
 

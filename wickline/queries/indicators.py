@@ -268,7 +268,8 @@ numbered AS MATERIALIZED (
 steps AS (
     SELECT symbol, interval_label, fast_period, slow_period, n, is_training, close_price,
         close_price AS fast, close_price AS slow
-    FROM numbered, (VALUES (6), (12), (24)) f(fast_period), (VALUES (26), (52), (104)) s(slow_period)
+    FROM numbered, (VALUES (6), (12), (24)) f(fast_period),
+        (VALUES (26), (52), (104)) s(slow_period)
     WHERE n = 1
     UNION ALL
     SELECT c.symbol, c.interval_label, fast_period, slow_period, c.n, c.is_training, c.close_price,

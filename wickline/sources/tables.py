@@ -72,7 +72,8 @@ class _Table:
     def buckets(self) -> int:
         if not self.root.names(_BUCKETS_MARK):
             cores = self.spark.sparkContext.defaultParallelism
-            (self.root / f"{_BUCKETS_MARK}{self.spark.conf.get(BUCKETS_SETTING, str(cores))}").create()
+            wanted = self.spark.conf.get(BUCKETS_SETTING, str(cores))
+            (self.root / f"{_BUCKETS_MARK}{wanted}").create()
         return int(self.root.names(_BUCKETS_MARK)[0].removeprefix(_BUCKETS_MARK))
 
     def splits_of(self, rows: DataFrame) -> set[Split]:

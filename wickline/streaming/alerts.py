@@ -41,25 +41,26 @@ def alert_watchers(
     ranges = SnapshotTable(spark, f"{output}/ranges", RANGES)
     pauses = SplitTable(spark, f"{output}/pauses", PAUSES, bucket_by=["symbol"])
 
-    def latest(*marks: DataFrame) -> DataFrame:
-        both = DataFrame.unionByName(*marks)
-        return both.groupBy("user_id", "symbol").agg(F.max("ready_ms").alias("ready_ms"))
-
     def notify(found: DataFrame, batch_no: int) -> None:
         if not (touched := pauses.splits_of(found)):
             return
         entries = read_current(spark, watchlists, schemas.WATCHLISTS)
-        watching = breakouts.watching_since(entries.join(found.select("symbol").distinct(), "symbol"))
+        entries = entries.join(found.select("symbol").distinct(), "symbol")
         paused = pauses.read(before=batch_no, splits=touched)
-        ready = watching.join(paused.toDF("user_id", "symbol", "until"), ["user_id", "symbol"], "left")
-        ready = ready.withColumn("ready_ms", F.greatest("ready_ms", "until"))
+        ready = (
+            breakouts.watching_since(entries)
+            .join(paused.withColumnRenamed("ready_ms", "until"), ["user_id", "symbol"], "left")
+            .withColumn("ready_ms", F.greatest("ready_ms", "until"))
+        )
         alerts.append(breakouts.alerts(found, ready, pause_ms), batch_no)
         until = F.try_add("window_start", F.lit(pause_ms)).alias("ready_ms")
         begun = alerts.read([batch_no]).select("user_id", "symbol", until)
-        pauses.replace_splits(latest(paused, begun), batch_no, touched)
+        both = paused.unionByName(begun).groupBy("user_id", "symbol")
+        pauses.replace_splits(both.agg(F.max("ready_ms").alias("ready_ms")), batch_no, touched)
 
     def extend(batch: DataFrame, batch_no: int) -> None:
-        series = extending_candles(ranges.read(before=batch_no), of_intervals(batch, interval), batch_no)
+        arrived = of_intervals(batch, interval)
+        series = extending_candles(ranges.read(before=batch_no), arrived, batch_no)
         with cached(breakouts.with_breakouts(series, lookback).frame) as rows:
             notify(rows.where(F.col("batch_no") == batch_no).dropna(subset="direction"), batch_no)
             ranges.replace(top_n(rows, ["symbol"], [F.desc("window_start")], lookback), batch_no)

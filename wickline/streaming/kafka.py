@@ -19,7 +19,9 @@ from wickline.sources.files import stream_files
 from wickline.sources.tables import AppendTable, SnapshotTable
 from wickline.streaming.runner import Log, Pace, for_each_batch, for_each_trigger
 
-RECORDS = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
+RECORDS = (
+    "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
+)
 LANDED_LOG = f"{schemas.TRADE_LOG}, partition int, offset bigint"
 
 
@@ -109,7 +111,11 @@ def forward_log(
 
 
 def publish_records(
-    spark: SparkSession, log: str, output: str, prefix: str = TRADE_TOPIC_PREFIX, pace: Pace = Pace()
+    spark: SparkSession,
+    log: str,
+    output: str,
+    prefix: str = TRADE_TOPIC_PREFIX,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Write a log's new rows as broker records, with each topic's offsets in ``seq`` order.
 

@@ -48,8 +48,9 @@ class Pace:
     max_bytes: int | None = None
     any_order: bool = False
 
-    def batch_count(self, files: Sequence[Row], cores: int) -> int:
-        by_size = sum(file.length for file in files) / (self.max_bytes or cores * _BATCH_BYTES_PER_CORE)
+    def batch_count(self, spark: SparkSession, files: Sequence[Row]) -> int:
+        max_bytes = self.max_bytes or spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+        by_size = sum(file.length for file in files) / max_bytes
         return math.ceil(max(1, by_size, len(files) / (self.max_files or math.inf)))
 
 
@@ -89,9 +90,13 @@ def for_each_trigger(stream: DataFrame, handle: BatchHandler, output: str, pace:
 
 
 def for_each_delivery(
-    spark: SparkSession, path: str, handle: Callable[[list[Row], int], None], output: str, pace: Pace
+    spark: SparkSession,
+    path: str,
+    handle: Callable[[list[Row], int], None],
+    output: str,
+    pace: Pace,
 ) -> None:
-    """Call ``handle`` with the ``path`` and ``length`` of the new files, and the delivery's number."""
+    """Call ``handle`` with each delivery's files, as ``path`` and ``length``, and its number."""
 
     def take_in(listing: DataFrame, delivery: int) -> None:
         if files := listing.where(F.col("length") > 0).collect():
@@ -110,7 +115,7 @@ def for_each_batch(log: Log, handle: BatchHandler, output: str, pace: Pace) -> N
         if batch and batch.delivery == delivery:
             handle(batch.of(rows), batch.number)
             first_seq, waiting = batch.last_seq + 1, rows.where(F.col("seq") > batch.last_seq)
-        count = 1 if log.whole else pace.batch_count(files, log.spark.sparkContext.defaultParallelism)
+        count = 1 if log.whole else pace.batch_count(log.spark, files)
         least, ends = _seq_ranges(waiting, count)
         if log.ordered and not pace.any_order and batch and ends and least <= batch.last_seq:
             raise OutOfOrderError(

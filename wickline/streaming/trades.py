@@ -145,7 +145,11 @@ def drop_resent_trades(
     hold its ids, and of their files only the pages with those ids.
     """
     kept = AppendTable(
-        spark, f"{output}/trades", schemas.TRADES, bucket_by=["symbol"], sort_by=["symbol", "trade_id"]
+        spark,
+        f"{output}/trades",
+        schemas.TRADES,
+        bucket_by=["symbol"],
+        sort_by=["symbol", "trade_id"],
     )
     id_ranges = SnapshotTable(spark, f"{output}/id_ranges", ID_RANGES)
 
