@@ -128,3 +128,9 @@ def least_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
         apart = roots[left] != roots[right]
         left, right = roots[left[apart]], roots[right[apart]]
     return roots
+
+
+def release_memory() -> None:
+    """Give freed memory back. Arrow and NumPy have an allocator each, and both would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

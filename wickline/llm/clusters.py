@@ -44,7 +44,7 @@ def link_batch(summaries: list[np.ndarray]) -> pa.RecordBatch:
 
 
 def components(members: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
-    """The key, ``n_links`` and ``root_id`` of each row that has a twin or a link.
+    """The key, ``n_links`` and ``root`` node of each row that has a twin or a link.
 
     ``members`` has the key and ``twin`` of each row, ``classes`` the least ``node`` and the number
     of ``copies`` of each ``twin``, and ``links`` follows ``LINK_SCHEMA``.
@@ -58,7 +58,7 @@ def components(members: DataFrame, classes: DataFrame, links: DataFrame) -> Data
         .select(
             "twin",
             (F.coalesce("outside", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("root.id", "node.id").alias("root_id"),
+            F.coalesce("root", "node").alias("root"),
         )
         .where(F.col("n_links") > 0)
     )
@@ -69,5 +69,10 @@ def component_columns() -> dict[str, Column]:
     """``n_links`` and ``component_id`` of keyed rows that are left-joined to ``components``."""
     return {
         "n_links": F.coalesce("n_links", F.lit(0)),
-        "component_id": F.nullif(F.coalesce("root_id", "id"), F.lit(LAST_ID)),
+        "component_id": F.nullif(F.coalesce("root.id", "id"), F.lit(LAST_ID)),
     }
+
+
+def is_root() -> Column:
+    """Whether such a row is the least of its component."""
+    return F.coalesce(F.col("root") == F.struct(*KEY), F.lit(True))

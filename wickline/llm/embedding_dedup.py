@@ -100,7 +100,7 @@ def near_duplicate_vectors(
             raise RuntimeError(f"Recall is {recall:.3f}; try a larger degree or more probes")
         results = materialize(clusters.components(members, points, links))
     columns = clusters.component_columns()
-    kept = F.coalesce("root_id", "id") == F.col("id")
+    kept = F.coalesce("root.id", "id") == F.col("id")
     return NearDuplicates(unpacked(rows.join(results, KEY, "left"), **columns, kept=kept), recall)
 
 

@@ -10,7 +10,7 @@ are counted but not stored. Equal sets are represented by one of them. And a que
 against groups that have one of its rarest tokens, so boilerplate brings no groups together.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
@@ -22,14 +22,18 @@ from pyspark.sql import functions as F
 
 from wickline.llm import arrays, clusters, parcels
 from wickline.llm.parcels import Batches
-from wickline.llm.rows import KEY, KEY_SCHEMA, key_hashes, keyed, unpacked
+from wickline.llm.rows import KEY, KEY_SCHEMA, key_hashes, keyed, unpacked, use_small_batches
 from wickline.plans.joins import salted_join
 from wickline.session import materialize, staging
 from wickline.sources.files import spread
 
+THRESHOLD = 0.75
+SHINGLE_WORDS = 5
+GROUP_SIZE = 512
+
 _IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _TEXT_BYTES_AT_ONCE = 1 << 19
-_POSTING_BYTES = 36
+_POSTING_BYTES = 32
 _TEXT_BYTES_PER_WORD = 6
 _GROUP_TOKENS = 1 << 18
 _COLUMNS_AT_ONCE = 4096
@@ -39,9 +43,9 @@ _SIZE, _HOT = 0, 2**31 - 1
 
 def similar_documents(
     documents: DataFrame,
-    threshold: float = 0.75,
-    shingle_words: int = 5,
-    group_size: int = 512,
+    threshold: float = THRESHOLD,
+    shingle_words: int = SHINGLE_WORDS,
+    group_size: int = GROUP_SIZE,
     bucket_bytes: int = parcels.BUCKET_BYTES,
 ) -> DataFrame:
     """Link documents whose sets of shingles have a Jaccard similarity of ``threshold`` or more.
@@ -54,8 +58,27 @@ def similar_documents(
     and each is returned. A null id counts as the largest, and a component without ids has a null
     ``component_id``. Other columns are kept unless named like a result. Texts are read whole.
     """
+    linked = _linked_rows(documents, threshold, shingle_words, group_size, bucket_bytes)
+    return unpacked(linked, n_shingles=F.col("size"), **clusters.component_columns())
+
+
+def drop_near_duplicates(
+    documents: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
+    """Keep one row of each component of ``similar_documents``, with the columns it came with.
+
+    That is the row with the least id. A hash of the text breaks ties.
+    """
+    linked = _linked_rows(documents, threshold, shingle_words, GROUP_SIZE, parcels.BUCKET_BYTES)
+    return unpacked(linked.where(clusters.is_root()).select("row", *KEY).dropDuplicates(KEY))
+
+
+def _linked_rows(
+    documents: DataFrame, threshold: float, shingle_words: int, group_size: int, bucket_bytes: int
+) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
+    use_small_batches(documents.sparkSession)
     share = Fraction(threshold).limit_denominator(10_000)
     rows, texts = keyed(documents, "doc_id", F.col("text").cast("binary"))
     with staging(documents.sparkSession) as stage:
@@ -75,24 +98,7 @@ def similar_documents(
         )
         linked = clusters.components(linkable, classes, links)
         results = materialize(sets.select(*KEY, "size").join(linked, KEY, "left"))
-    return unpacked(
-        rows.join(results, KEY), n_shingles=F.col("size"), **clusters.component_columns()
-    )
-
-
-def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
-    """Keep the document with the least id of each component, with the columns it came with.
-
-    Of rows equal in id and text, one stays. ``options`` go to ``similar_documents``.
-    """
-    rows = documents.select(F.struct("*").alias("whole"), "doc_id", "text")
-    return (
-        similar_documents(rows, **options)
-        .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .select("whole", "doc_id", F.xxhash64("text").alias("version"))
-        .dropDuplicates(["doc_id", "version"])
-        .select("whole.*")
-    )
+    return rows.join(results, KEY)
 
 
 def _token_sets(texts: DataFrame, words: int, share: Fraction, bucket_bytes: int) -> DataFrame:
@@ -100,13 +106,13 @@ def _token_sets(texts: DataFrame, words: int, share: Fraction, bucket_bytes: int
 
     A document that shares too few to reach the threshold gets none.
     """
-    size = texts.agg(F.sum(F.octet_length("content"))).first()[0] or 0
-    buckets = parcels.bucket_count(texts, size / _TEXT_BYTES_PER_WORD * _POSTING_BYTES, bucket_bytes)
-    hot_tokens = parcels.hot_keys(
+    size, hot_tokens = parcels.survey(
         texts,
-        lambda batches: (tokens for _, tokens, _ in _shingled(batches, words)),
+        lambda batch: (tokens for _, tokens, _ in _shingled([batch], words)),
         bucket_bytes / _POSTING_BYTES / 16,
     )
+    postings = size / _TEXT_BYTES_PER_WORD
+    buckets = parcels.bucket_count(texts, postings * _POSTING_BYTES, bucket_bytes)
     census = _TokenCensus(words, share, buckets, hot_tokens)
     by_token = parcels.send(spread(texts), census.postings, buckets)
     by_document = parcels.send(by_token, census.shared_postings, buckets)
@@ -172,7 +178,9 @@ class _TokenCensus:
             )
 
 
-def _shingled(batches: Batches, words: int) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+def _shingled(
+    batches: Iterable[pa.RecordBatch], words: int
+) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
     """For a few documents at a time: their keys, their distinct tokens, and how many each has."""
     for batch in batches:
         for part in arrays.text_portions(batch["content"], _TEXT_BYTES_AT_ONCE):

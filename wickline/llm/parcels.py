@@ -7,6 +7,7 @@ The number of buckets follows the data, so a bucket always fits in a task.
 import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +15,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.arrays import run_starts
+from wickline.llm.arrays import release_memory, run_starts
 
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES = 16 << 20
 
 # A shuffle splits records 2**10 ways at most, or parcels would shrink to single records.
 _DIGIT_BITS = 10
-_HELD_BYTES = 20 << 20
+_HELD_BYTES = 16 << 20
 _SAMPLED_SHARE = 0.02
 _MOST_HOT_KEYS = 1_000_000
 _PARCEL_SCHEMA = "bin long, parcel binary"
@@ -37,20 +38,25 @@ def send(
     """Shuffle the records that ``produce`` makes of each partition, by their column ``bucket``.
 
     Beyond 1,024 buckets this takes several passes, the most significant digit of the bucket
-    first. ``combine`` pre-aggregates before every pass. Read the result with ``received``.
+    first. Read the result with ``received``.
+
+    ``combine`` pre-aggregates before every pass. If it re-addresses records, the frame must be
+    sorted within its partitions, so that a task that is run again sends the same parcels.
     """
 
     def packer(source: Callable[[Batches], Iterable[pa.Table]], digit: int):
         def pack(batches: Batches) -> Batches:
-            for records in _gathered(source(batches)):
-                yield _packed(combine(records), digit * _DIGIT_BITS)
+            combined = map(combine, _gathered(source(batches)))
+            for parcels in map(partial(_packed, shift=digit * _DIGIT_BITS), combined):
+                release_memory()
+                yield parcels
 
         return pack
 
     digits = max(1, math.ceil((buckets - 1).bit_length() / _DIGIT_BITS))
     parcels = frame.mapInArrow(packer(produce, digits - 1), _PARCEL_SCHEMA)
     for digit in reversed(range(digits - 1)):
-        parcels = parcels.hint("rebalance", "bin").sortWithinPartitions("bin")
+        parcels = parcels.hint("rebalance", "bin").sortWithinPartitions("bin", "parcel")
         parcels = parcels.mapInArrow(packer(_contents, digit), _PARCEL_SCHEMA)
     return by_bucket(parcels)
 
@@ -63,7 +69,7 @@ def by_bucket(parcels: DataFrame) -> DataFrame:
 def received(batches: Batches) -> Iterator[pa.Table]:
     """The records in a partition of what ``send`` returned, one whole bucket at a time."""
     for _, parcels in itertools.groupby(_opened(batches), key=lambda parcel: parcel[0]):
-        yield pa.concat_tables(records for _, records in parcels).combine_chunks()
+        yield _drained([records for _, records in parcels])
 
 
 def bucket_count(frame: DataFrame, record_bytes: float, bucket_bytes: int) -> int:
@@ -75,33 +81,44 @@ def bucket_count(frame: DataFrame, record_bytes: float, bucket_bytes: int) -> in
 def addressed(records: pa.Table, hashes: np.ndarray, buckets: int) -> pa.Table:
     """Set each record's ``bucket`` from a hash."""
     records = records.select([name for name in records.column_names if name != "bucket"])
-    return records.append_column("bucket", pa.array((hashes % np.uint64(buckets)).view(np.int64)))
+    return records.append_column("bucket", pa.array((hashes % np.uint64(buckets)).astype(np.int32)))
 
 
-def hot_keys(
-    frame: DataFrame, keys_of: Callable[[Batches], Iterable[np.ndarray]], least_count: float
-) -> np.ndarray:
-    """The sorted 64-bit keys that seem, from a sample, to occur ``least_count`` times or more.
+def survey(
+    texts: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]], least_count: float
+) -> tuple[int, np.ndarray]:
+    """The bytes of all ``content``, and the sorted keys that seem to occur ``least_count`` times.
 
-    The list has a fixed greatest length. It only steers records, and no result depends on it.
+    The hot keys come from a sample and are bounded in number. They only steer records, and no
+    result depends on them.
     """
 
     def count(batches: Batches) -> Batches:
-        tables = (pa.table({"key": keys.view(np.int64)}) for keys in keys_of(batches))
-        for table in _gathered(tables):
-            keys, counts = np.unique(table["key"].to_numpy(), return_counts=True)
-            yield pa.record_batch({"key": keys, "seen": counts}).filter(counts > 1)
+        sizes = []
+
+        def sampled_keys() -> Iterator[pa.Table]:
+            for batch in batches:
+                sizes.append(batch["bytes"].sum().as_py() or 0)
+                yield from (pa.table({"key": keys.view(np.int64)}) for keys in keys_of(batch))
 
-    hottest = (
-        frame.sample(_SAMPLED_SHARE, seed=0)
-        .mapInArrow(count, "key long, seen long")
+        for table in _gathered(sampled_keys()):
+            keys, counts = np.unique(table["key"].to_numpy(), return_counts=True)
+            yield pa.record_batch({"key": keys, "total": counts}).filter(counts > 1)
+        yield pa.record_batch({"key": pa.nulls(1, pa.int64()), "total": [sum(sizes)]})
+
+    sampled = F.when(F.rand(seed=0) < _SAMPLED_SHARE, F.col("content"))
+    is_size = F.col("key").isNull()
+    totals = dict(
+        texts.withColumns({"bytes": F.octet_length("content"), "content": sampled})
+        .mapInArrow(count, "key long, total long")
         .groupBy("key")
-        .agg(F.sum("seen").alias("seen"))
-        .where(F.col("seen") >= least_count * _SAMPLED_SHARE)
-        .orderBy(F.desc("seen"))
-        .limit(_MOST_HOT_KEYS)
+        .agg(F.sum("total").alias("total"))
+        .where(is_size | (F.col("total") >= least_count * _SAMPLED_SHARE))
+        .orderBy(is_size.desc(), F.desc("total"))
+        .take(_MOST_HOT_KEYS)
     )
-    return np.sort(np.array([row.key for row in hottest.collect()], np.int64).view(np.uint64))
+    size = totals.pop(None, 0)
+    return size, np.sort(np.array(list(totals), np.int64).view(np.uint64))
 
 
 def _gathered(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
@@ -110,10 +127,17 @@ def _gathered(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
         held.append(table)
         size += table.nbytes
         if size >= _HELD_BYTES:
-            records, held, size = pa.concat_tables(held).combine_chunks(), [], 0
-            yield records
+            size = 0
+            yield _drained(held)
     if held:
-        yield pa.concat_tables(held).combine_chunks()
+        yield _drained(held)
+
+
+def _drained(tables: list[pa.Table]) -> pa.Table:
+    records = pa.concat_tables(tables).combine_chunks()
+    tables.clear()
+    release_memory()
+    return records
 
 
 def _packed(records: pa.Table, shift: int) -> pa.RecordBatch:
@@ -123,7 +147,7 @@ def _packed(records: pa.Table, shift: int) -> pa.RecordBatch:
     starts = np.flatnonzero(run_starts(bins))
     stops = [*starts[1:], len(bins)]
     parcels = [_parcel(records[start:stop]) for start, stop in zip(starts, stops)]
-    return pa.record_batch({"bin": bins[starts], "parcel": pa.array(parcels, pa.binary())})
+    return pa.record_batch({"bin": bins[starts].astype(np.int64), "parcel": pa.array(parcels, pa.binary())})
 
 
 def _parcel(records: pa.Table) -> bytes:

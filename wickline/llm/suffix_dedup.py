@@ -53,25 +53,24 @@ def find_repeats(
         raise ValueError("length and waves must be positive")
     use_small_batches(documents.sparkSession)
     rows, texts = keyed(documents, "doc_id", F.col("text").cast("binary"))
-    size = texts.agg(F.sum(F.octet_length("content"))).first()[0] or 0
 
-    def leading_digits(batches: Batches) -> Iterator[np.ndarray]:
-        for batch in batches:
-            data, offsets = arrays.flat_bytes(batch["content"])
-            yield from (digits for _, _, digits in _suffixes(data, offsets, length))
+    def leading_digits(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        return (digits for _, _, digits in _suffixes(*arrays.flat_bytes(batch["content"]), length))
 
+    size, hot_digits = parcels.survey(texts, leading_digits, bucket_bytes / _STRETCH_BYTES / 8)
     sort = _SuffixSort(
         length,
         waves,
         parcels.bucket_count(texts, size * _STRETCH_BYTES / waves, bucket_bytes),
         parcels.bucket_count(texts, size * _SPAN_BYTES, bucket_bytes),
-        parcels.hot_keys(texts, leading_digits, bucket_bytes / _STRETCH_BYTES / 8),
+        hot_digits,
     )
+    texts = spread(texts).sortWithinPartitions(KEY)
     with staging(documents.sparkSession) as stage:
         sorted_waves = []
         for wave in range(waves):
             cut = partial(sort.stretches, wave)
-            stretches = parcels.send(spread(texts), cut, sort.buckets, sort.settle_copies)
+            stretches = parcels.send(texts, cut, sort.buckets, sort.settle_copies)
             sorted_waves.append(stage(parcels.send(stretches, sort.repeats, sort.span_buckets)))
         repeats = parcels.by_bucket(reduce(DataFrame.union, sorted_waves))
         spans = materialize(repeats.mapInArrow(sort.spans, f"{KEY_SCHEMA}, spans {_SPANS_TYPE}"))
@@ -160,6 +159,8 @@ class _SuffixSort:
         earliest = np.full(len(codes), LAST_ID)
         np.minimum.at(earliest, codes, ids)
         settled = (ids > earliest[codes]) & (pc.binary_length(texts).to_numpy() > 0)
+        if not settled.any():
+            return records
         repeats = records.filter(settled)
         nothing = pa.repeat(pa.scalar(b"", texts.type), len(repeats))
         repeats = repeats.set_column(records.column_names.index("text"), "text", nothing)
