@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpus import DOCUMENTS, physical_plan, prose, with_clashing_columns
 from wickline.llm.piece_model import build_tables
-from wickline.llm.piece_tokenizer import PieceTokenizer, _decode, _Encoder
+from wickline.llm.piece_tokenizer import PieceCodec, PieceTokenizer
 from wickline.llm.queries import PIECE_MODEL
 
 ODD_TEXTS = ["", " ", "  a  ", "▁", "a▁▁b", "\n", "\0", "<s>", "<0x41>", "\ufffd", "😀𐍈", "e\u0301"]
@@ -28,39 +28,39 @@ def library(model_path):
 
 
 @pytest.fixture(scope="module")
-def encoder(model_path):
-    return _Encoder(build_tables(model_path.read_bytes()))
+def codec(model_path):
+    return PieceCodec(build_tables(model_path.read_bytes()))
 
 
-def assert_like_library(encoder, library, texts):
-    ids = encoder.encode(pa.array(texts, pa.string()), add_marks=False)
+def assert_like_library(codec, library, texts):
+    ids = codec.encode(pa.array(texts, pa.string()), add_marks=False)
     assert ids.to_pylist() == library.encode(texts)
-    assert _decode(encoder.tables, ids).to_pylist() == [library.decode(one) for one in ids.to_pylist()]
+    assert codec.decode(ids).to_pylist() == [library.decode(one) for one in ids.to_pylist()]
 
 
-def test_runs_whose_merges_tie(encoder, library):
+def test_runs_whose_merges_tie(codec, library):
     runs = [unit * count for unit in (" ", "a", "-", "=", ".", "ab", " \n") for count in range(70)]
-    assert_like_library(encoder, library, [*runs, *(f"x{run}the" for run in runs)])
+    assert_like_library(codec, library, [*runs, *(f"x{run}the" for run in runs)])
 
 
-def test_every_piece_and_random_strings_of_pieces(encoder, library):
+def test_every_piece_and_random_strings_of_pieces(codec, library):
     chance = random.Random(1)
     pieces = library.id_to_piece(list(range(library.vocab_size())))
     strings = ["".join(chance.choices(pieces, k=8)) for _ in range(30_000)]
-    assert_like_library(encoder, library, [*pieces, *strings, *(s.replace("▁", "") for s in strings)])
+    assert_like_library(codec, library, [*pieces, *strings, *(s.replace("▁", "") for s in strings)])
 
 
 @settings(deadline=None)
 @given(st.lists(st.text() | st.text("ab ▁é\r"), min_size=1, max_size=30))
-def test_any_texts(encoder, library, texts):
-    assert_like_library(encoder, library, texts)
+def test_any_texts(codec, library, texts):
+    assert_like_library(codec, library, texts)
 
 
 @settings(deadline=None)
 @given(st.lists(st.just(0) | st.integers(3, 300) | st.integers(3, 31_999)))
-def test_any_ids_decode_like_the_library(encoder, library, ids):
+def test_any_ids_decode_like_the_library(codec, library, ids):
     ids = [1, *ids, 2]
-    decoded = _decode(encoder.tables, pa.array([ids], pa.list_(pa.int32())))
+    decoded = codec.decode(pa.array([ids], pa.list_(pa.int32())))
     assert decoded.to_pylist() == [library.decode(ids)]
 
 
@@ -72,7 +72,7 @@ def test_columns_of_odd_and_long_texts(spark, model_path, library):
     round_trip = encoded.select("ids", tokenizer.decode(F.col("ids")))
     expected = library.encode([text or "" for text in texts], add_bos=True, add_eos=True)
     assert list(map(tuple, round_trip.collect())) == [(ids, library.decode(ids)) for ids in expected]
-    assert physical_plan(round_trip).count("piece_ids(") == 1
+    assert physical_plan(round_trip).count("with_codec(") == 1
     assert round_trip.where("false").collect() == []
 
 

@@ -10,7 +10,8 @@ Texts are cut wherever no piece can span two bytes. The tables of all distinct p
 are filled side by side, a byte at a time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +24,7 @@ from wickline.llm import arrays
 from wickline.llm.piece_model import NO_MERGE, NO_TOKEN, SPACE_MARK, PieceTables, build_tables
 from wickline.llm.rows import use_small_batches
 
-_TEXT_BYTES_AT_ONCE = 1 << 22
+_TEXT_BYTES_AT_ONCE = 1 << 21
 _MEMO_BITS = 21
 # With fewer parts left than this, one step for all costs more than a step for each.
 _FEW_PARTS = 16
@@ -47,39 +48,63 @@ class PieceTokenizer:
 
         A null text counts as empty, and has no ids but those two.
         """
-        tables = self._tables
-
-        @F.arrow_udf("array<int>")
-        def piece_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = _Encoder(PieceTables(*tables.value))
-            for texts in batches:
-                parts = arrays.text_portions(texts, _TEXT_BYTES_AT_ONCE)
-                yield pa.concat_arrays([encoder.encode(texts[part], add_marks) for part in parts])
-
-        # The flag keeps the optimizer from encoding again for each use of the ids.
-        return piece_ids.asNondeterministic()(F.make_valid_utf8(text))
+        encode = partial(PieceCodec.encode, add_marks=add_marks)
+        return self.apply(encode, "array<int>", F.make_valid_utf8(text))
 
     def decode(self, ids: Column) -> Column:
         """The text of ids. Marks give nothing, stray bytes U+FFFD, and a null list is empty.
 
         An id outside the vocabulary fails the query.
         """
+        return self.apply(PieceCodec.decode, "string", ids)
+
+    def apply(
+        self, step: Callable[["PieceCodec", pa.Array], pa.Array], result_type: str, values: Column
+    ) -> Column:
+        """Compute a column by calling ``step`` with a task's codec and each batch of values."""
         tables = self._tables
 
-        @F.arrow_udf("string")
-        def piece_text(id_lists: pa.Array) -> pa.Array:
-            return _decode(PieceTables(*tables.value), id_lists)
+        @F.arrow_udf(result_type)
+        def with_codec(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = PieceCodec(PieceTables(*tables.value))
+            for batch in batches:
+                yield step(codec, batch)
+                arrays.release_memory()
 
-        return piece_text(ids)
+        # The flag keeps the optimizer from doing the work again for each use of the result.
+        return with_codec.asNondeterministic()(values)
 
 
-class _Encoder:
+class PieceCodec:
+    """Encodes and decodes Arrow arrays within one task."""
+
     def __init__(self, tables: PieceTables):
         self.tables = tables
+        self.surfaces = pa.array(tables.surfaces, pa.binary())
         # Recent pairs of tokens, each doubled, plus 1 if it is compatible.
         self.memo = np.full(1 << _MEMO_BITS, -1)
 
-    def encode(self, texts: pa.Array, add_marks: bool) -> pa.Array:
+    def encode(self, texts: pa.Array, add_marks: bool = True) -> pa.Array:
+        parts = arrays.text_portions(texts, _TEXT_BYTES_AT_ONCE)
+        return pa.concat_arrays([self._encode_texts(texts[part], add_marks) for part in parts])
+
+    def decode(self, id_lists: pa.Array) -> pa.Array:
+        lengths = pc.list_value_length(id_lists).fill_null(0).to_numpy()
+        parts = arrays.portions(lengths, _TEXT_BYTES_AT_ONCE // 4)
+        return pa.concat_arrays([self._decode_lists(id_lists[part]) for part in parts])
+
+    def _decode_lists(self, id_lists: pa.Array) -> pa.Array:
+        ids, offsets = arrays.flat_list(id_lists)
+        data, ends = arrays.flat_bytes(self.surfaces.take(ids))
+        starts, stops = ends[offsets[:-1]], ends[offsets[1:]]
+        if self.tables.dummy_prefix:
+            filled = np.flatnonzero(stops > starts)
+            first_ids = ids.take(np.searchsorted(ends, starts[filled], "right") - 1)
+            starts[filled] += self.tables.leading_space[first_ids.to_numpy()]
+        texts = [_repaired(data[start:stop].tobytes()) for start, stop in zip(starts, stops)]
+        return pa.array(texts, pa.string())
+
+    def _encode_texts(self, texts: pa.Array, add_marks: bool) -> pa.Array:
         data, offsets = arrays.flat_bytes(pc.replace_substring(texts, SPACE_MARK, " "))
         if self.tables.dummy_prefix:
             has_text = np.diff(offsets) > 0
@@ -183,24 +208,6 @@ class _Encoder:
         return apart
 
 
-def _decode(tables: PieceTables, id_lists: pa.Array) -> pa.Array:
-    surfaces = pa.array(tables.surfaces, pa.binary())
-    all_ids, all_offsets = arrays.flat_list(id_lists)
-    texts = []
-    for part in arrays.portions(np.diff(all_offsets), _TEXT_BYTES_AT_ONCE // 4):
-        offsets = all_offsets[part.start : part.stop + 1]
-        ids, offsets = all_ids[offsets[0] : offsets[-1]].fill_null(tables.end_id), offsets - offsets[0]
-        data, ends = arrays.flat_bytes(surfaces.take(ids))
-        starts, stops = ends[offsets[:-1]], ends[offsets[1:]]
-        if tables.dummy_prefix:
-            filled = np.flatnonzero(stops > starts)
-            first_ids = ids.to_numpy()[np.searchsorted(ends, starts[filled], "right") - 1]
-            starts[filled] += tables.leading_space[first_ids]
-        decoded = [_repaired(data[start:stop].tobytes()) for start, stop in zip(starts, stops)]
-        texts.append(pa.array(decoded, pa.string()))
-    return pa.concat_arrays(texts)
-
-
 def _repaired(data: bytes) -> str:
     try:
         return data.decode()

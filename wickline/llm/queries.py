@@ -19,7 +19,7 @@ from wickline.llm import (
 )
 from wickline.llm.arrays import flat_list
 from wickline.llm.datasets import read_corpus
-from wickline.llm.piece_tokenizer import PieceTokenizer
+from wickline.llm.piece_tokenizer import PieceCodec, PieceTokenizer
 from wickline.session import materialize, scratch_path
 from wickline.sources.files import spread
 from wickline.sources.folders import Folder
@@ -98,15 +98,13 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text that they decode to."""
-    tokenizer = default_tokenizer(spark)
     documents = spread(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
-    encoded = documents.select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_id_digests, "string")("ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    digests = default_tokenizer(spark).apply(
+        _round_trip_digests,
+        "n_tokens long, ids_sha256 string, decoded_sha256 string",
+        F.make_valid_utf8("text"),
     )
+    return documents.withColumn("digests", digests).select("doc_id", "digests.*")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,8 +120,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _id_digests(id_lists: pa.Array) -> pa.Array:
-    """The SHA-256 of each list, written as little-endian unsigned 32-bit integers."""
+def _round_trip_digests(codec: PieceCodec, texts: pa.Array) -> pa.Array:
+    """Ids are hashed as little-endian unsigned 32-bit integers, and texts in UTF-8."""
+    id_lists = codec.encode(texts)
     ids, offsets = flat_list(id_lists)
-    parts = np.split(ids.to_numpy().astype("<i4", copy=False), offsets[1:])[:-1]
-    return pa.array([hashlib.sha256(part).hexdigest() for part in parts], pa.string())
+    words = np.split(ids.to_numpy().astype("<u4"), offsets[1:-1])
+    decoded = (text.as_buffer() for text in codec.decode(id_lists))
+    digests = ([hashlib.sha256(data).hexdigest() for data in side] for side in (words, decoded))
+    names = ["n_tokens", "ids_sha256", "decoded_sha256"]
+    return pa.StructArray.from_arrays([np.diff(offsets), *digests], names)
