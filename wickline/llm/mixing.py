@@ -29,7 +29,7 @@ MOST_SOURCES = 100_000
 # NumPy draws from urns of under a billion items.
 _MOST_BLOCKS = 500_000_000
 _LEAST_SHARDS = 8
-_FILLING_ROUNDS = 2
+_FILLERS = 4
 
 Source = str | None
 Weights = Mapping[Source, float]
@@ -60,6 +60,7 @@ def mix_sources(
     documents: DataFrame,
     weights: Weights | Callable[[Sequence[Source]], Weights],
     size: Column | None = None,
+    identity: Sequence[str] = ("doc_id", "text"),
     share: float = 1.0,
     max_epochs: int = 3,
     shard_size: int = 1 << 22,
@@ -71,15 +72,15 @@ def mix_sources(
     Sizes are words of ``text`` unless ``size`` says otherwise. No document is taken more than
     ``max_epochs`` times, and what a source then cannot give is shared among the others. Documents
     are taken whole, those of a source equally often but for one, and a source ends within half
-    its largest document of its target. The same seed gives the same mix on any partitioning.
+    its largest document of its target. Chance is a hash of ``seed`` and the ``identity`` columns,
+    so a mix is the same on any partitioning.
 
     Null is a source like any other, and one without a weight gives nothing. A document of no
-    size is not taken. Repeated rows are separate documents, and ``doc_id`` may be null. An empty
+    size is not taken. Repeated rows are separate documents, and any column may be null. An empty
     table gives an empty mix. Other columns are kept unless named like a result.
     """
     spark = documents.sparkSession
     size = word_count(F.col("text")) if size is None else F.greatest(size.cast("long"), F.lit(0))
-    identity = [name for name in ("doc_id", "text") if name in documents.columns]
     rows = packed(
         documents,
         source=F.col("source").cast("string"),
@@ -90,11 +91,10 @@ def mix_sources(
     total = sum(source["target"] for source in plan)
     block_size = max(block_size, math.ceil(total / _MOST_BLOCKS))
     laid_out = materialize(_laid_out(rows, _small_table(spark, plan)))
-    for _ in range(_FILLING_ROUNDS):
-        _add_fillers(laid_out, plan)
+    _add_fillers(laid_out, plan)
     for source in plan:
-        source["blocks"] = math.ceil(source["source_size"] / block_size)
-        source["quota"] = source["epochs"] * source["blocks"] + math.ceil(source["rest"] / block_size)
+        whole, rest = (math.ceil(source[name] / block_size) for name in ("source_size", "rest"))
+        source.update(blocks=whole, quota=source["epochs"] * whole + rest)
 
     shards = max(_LEAST_SHARDS, math.ceil(total / shard_size))
     planned = laid_out.join(_small_table(spark, plan), "number")
@@ -219,28 +219,35 @@ def _in_last_epoch() -> Column:
 
 
 def _add_fillers(laid_out: DataFrame, plan: list[dict]) -> None:
-    """Add to each partial epoch the document that best fills the gap to its target, if any helps."""
-    spark = laid_out.sparkSession
-    taken = F.sum(F.when(_in_last_epoch(), F.col("size")).otherwise(0))
+    """Close the gap between each partial epoch and its target with a few well-fitting documents.
+
+    Only the last of them may overshoot.
+    """
+    spark, size, gap = laid_out.sparkSession, F.col("size"), F.col("gap")
+    taken = F.sum(F.when(_in_last_epoch(), size).otherwise(0))
     planned = laid_out.join(_small_table(spark, plan), "number")
     for number, words in planned.groupBy("number").agg(taken).collect():
         plan[number]["gap"] = plan[number]["rest"] - words
-    miss = F.abs(F.col("size") - F.col("gap"))
-    best = (
-        laid_out.join(_small_table(spark, plan), "number")
-        .where(~_in_last_epoch() & (miss < F.col("gap")))
-        .groupBy("number")
-        .agg(F.min(F.struct(miss, "offset"))["offset"])
-    )
-    for number, offset in best.collect():
-        plan[number]["fillers"].append(offset)
+    for remaining in reversed(range(_FILLERS)):
+        best = (
+            laid_out.join(_small_table(spark, plan), "number")
+            .where(~_in_last_epoch() & size.between(1, gap if remaining else 2 * gap - 1))
+            .groupBy("number")
+            .agg(F.min(F.struct(F.abs(size - gap), "offset", size)))
+        )
+        for number, (_, offset, words) in best.collect():
+            plan[number]["fillers"].append(offset)
+            plan[number]["gap"] -= words
+        if all(source["gap"] <= 0 for source in plan):
+            return
 
 
 def _uses(planned: DataFrame, block_size: int) -> DataFrame:
     """A row for each epoch that takes a document, with its ``block`` among its source's quota."""
     epochs = F.when(F.col("size") > 0, F.col("epochs") + _in_last_epoch().cast("int")).otherwise(0)
     block = F.col("epoch") * F.col("blocks") + F.expr(f"offset div {block_size}")
-    return planned.select("*", F.posexplode(F.array_repeat(F.lit(0), epochs)).alias("epoch", "_")).select(
+    each_epoch = F.explode(F.when(epochs > 0, F.sequence(F.lit(0), epochs - 1)))
+    return planned.withColumn("epoch", each_epoch).select(
         "row", "number", "offset", "epoch", F.least(block, F.col("quota") - 1).alias("block")
     )
 
@@ -257,7 +264,8 @@ def _draws(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int) -> D
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
             earlier, counts = shard_quotas(quotas, shards, shard, seed)
             numbers = np.repeat(np.arange(len(quotas), dtype=np.int32), counts)
-            blocks = (ranges(earlier, counts) * strides[numbers] + shifts[numbers]) % quotas[numbers]
+            steps = ranges(earlier, counts)
+            blocks = (steps * strides[numbers] + shifts[numbers]) % quotas[numbers]
             shard_column = np.full(len(blocks), shard, np.int32)
             yield pa.record_batch({"number": numbers, "block": blocks, "shard": shard_column})
 

@@ -78,7 +78,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spread(read_corpus(spark, data_dir, "documents"))
     sizes = documents.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
     weights = mixing.repeating_weights(*SOURCE_WEIGHTS)
-    mix = mixing.mix_sources(materialize(sizes), weights, size=F.col("size"))
+    mix = mixing.mix_sources(materialize(sizes), weights, F.col("size"), ["doc_id", "size"])
     return mix.ledger.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
