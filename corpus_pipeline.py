@@ -54,9 +54,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document comes up to three times, and not at all if it has no words. Null is the last source.
     """
-    rows = docs.select(F.struct("*").alias("whole"), "doc_id", "source")
+    rows = docs.select(F.struct("*").alias("whole"), "source")
     weights = mixing.repeating_weights(*SOURCE_WEIGHTS)
-    mix = mixing.mix_sources(rows, weights, size=mixing.word_count(F.col("whole.text")))
+    size = mixing.word_count(F.col("whole.text"))
+    mix = mixing.mix_sources(rows, weights, size, identity=["whole.doc_id", "whole.text"])
     return mix.shards.select("whole.*")
 
 
