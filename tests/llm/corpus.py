@@ -1,6 +1,7 @@
 """Small made-up corpora, and checks that every operator on documents must pass."""
 
 import random
+import re
 
 DOCUMENTS = "doc_id long, text string"
 
@@ -42,5 +43,4 @@ def physical_plan(frame) -> str:
 
 
 def assert_runs_no_python(frame):
-    plan = physical_plan(frame)
-    assert not any(name in plan for name in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop"))
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", physical_plan(frame))

@@ -1,16 +1,12 @@
 """Each stage on its own made-up input, and the whole pipeline on sample data."""
 
-import os
 from collections import Counter
-from pathlib import Path
 
 import pytest
-from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from tests.llm.corpus import CLASHING_NAMES, edited, prose, with_clashing_columns
 from wickline.llm.datasets import read_corpus
-from wickline.llm.queries import PIECE_MODEL
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 RESULT_NAMES = ("toxic", "component_id", "spans", "kept", "whole", "shard")
@@ -32,7 +28,7 @@ TEXTS = [
 
 
 @pytest.fixture
-def apply(spark, data_root):
+def apply(spark, data_root, model_path):
     def texts_after(stage, texts=TEXTS):
         rows = [(key, text, None, None, text and len(text) or None) for key, text in texts]
         docs = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS))
@@ -76,15 +72,15 @@ def test_an_empty_table_stays_empty(apply, name, stage):
     assert not apply(stage, [])
 
 
-def test_the_pipeline_turns_sample_documents_into_clean_token_ids(spark, data_root):
+def test_the_pipeline_turns_sample_documents_into_clean_token_ids(spark, data_root, library):
     data_dir = str(data_root / "sf0.01")
     rows = corpus_pipeline.run(spark, data_dir).collect()
-    toxic = {row.doc_id for row in read_corpus(spark, data_dir, "labels").where("toxic = 1").collect()}
+    labels = read_corpus(spark, data_dir, "labels")
+    toxic = {row.doc_id for row in labels.where("toxic = 1").collect()}
     uses = Counter(row.doc_id for row in rows)
     assert len(toxic & uses.keys()) <= 0.05 * len(toxic)
     assert len(uses) > 400 and 1 < max(uses.values()) <= 3
     long = {(row.doc_id, row.text) for row in rows if len(row.text) > 200}
     assert len(long) == len({text for _, text in long})
-    library = SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL)))
     texts = [row.text for row in rows]
     assert [row.ids for row in rows] == library.encode(texts, add_bos=True, add_eos=True)

@@ -44,7 +44,8 @@ def test_links_near_the_threshold_are_found_and_none_is_false(spark):
 def test_a_group_of_near_copies_larger_than_a_shard_keeps_its_links(spark):
     copies = clustered([500] + [1] * 200, noise=0.05)
     vectors = np.vstack([copies, copies[:50], np.arange(1, 150)[:, None] * np.ones(32)])
-    found, _, counts, roots = search_and_brute_force(spark, vectors, index=GraphIndex(shard_size=128))
+    index = GraphIndex(shard_size=128)
+    found, _, counts, roots = search_and_brute_force(spark, vectors, index=index)
     assert (found.n_links <= counts).all()
     assert found.n_links.sum() > 0.999 * counts.sum()
     assert (found.component_id == roots).all()
@@ -88,7 +89,8 @@ def test_an_empty_table_has_no_rows(spark):
 
 def test_pruning_drops_an_edge_that_a_nearer_neighbour_covers():
     angles = np.radians([0, 10, 20, -15])
-    sources, targets = flat_graph.pruned_edges(np.column_stack([np.cos(angles), np.sin(angles)]), 8, 1.2)
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)])
+    sources, targets = flat_graph.pruned_edges(vectors, degree=8, alpha=1.2)
     assert targets[sources == 0].tolist() == [1, 3]
 
 

@@ -38,7 +38,7 @@ def brute_force_groups(rows, percent=75, words=5):
 def groups_of(spark, rows, **options):
     found = similar_documents(spark.createDataFrame(rows, DOCUMENTS), **options).collect()
     assert len(found) == len(rows)
-    return {(row.doc_id, row.text): (row.n_shingles, row.n_links, row.component_id) for row in found}
+    return {row[:2]: (row.n_shingles, row.n_links, row.component_id) for row in found}
 
 
 def test_odd_rows_and_the_exact_threshold(spark):

@@ -29,7 +29,7 @@ def test_the_excess_of_capped_sources_is_shared_until_none_is_above():
 
 def test_the_tree_deals_exact_quotas_to_equal_shards_with_hypergeometric_spread():
     quotas, shards = np.array([30_000, 0, 9_000, 1_000]), 333
-    earlier, own = np.array([shard_quotas(quotas, shards, n, 7) for n in range(shards)]).swapaxes(0, 1)
+    earlier, own = np.stack([shard_quotas(quotas, shards, n, 7) for n in range(shards)], axis=1)
     assert own.sum(axis=0).tolist() == quotas.tolist()
     assert np.array_equal(earlier, np.cumsum(own, axis=0) - own)
     assert set(own.sum(axis=1)) == {120, 121}

@@ -1,32 +1,18 @@
-import os
 import random
-from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpus import DOCUMENTS, physical_plan, prose, with_clashing_columns
 from wickline.llm.piece_model import build_tables
 from wickline.llm.piece_tokenizer import PieceCodec, PieceTokenizer
-from wickline.llm.queries import PIECE_MODEL
 
 ODD_TEXTS = ["", " ", "  a  ", "▁", "a▁▁b", "\n", "\0", "<s>", "<0x41>", "\ufffd", "😀𐍈", "e\u0301"]
 
 
-@pytest.fixture(scope="module")
-def model_path():
-    return Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
-
-
-@pytest.fixture(scope="module")
-def library(model_path):
-    return SentencePieceProcessor(model_file=str(model_path))
-
-
 @pytest.fixture(scope="module")
 def codec(model_path):
     return PieceCodec(build_tables(model_path.read_bytes()))
@@ -47,7 +33,8 @@ def test_every_piece_and_random_strings_of_pieces(codec, library):
     chance = random.Random(1)
     pieces = library.id_to_piece(list(range(library.vocab_size())))
     strings = ["".join(chance.choices(pieces, k=8)) for _ in range(30_000)]
-    assert_like_library(codec, library, [*pieces, *strings, *(s.replace("▁", "") for s in strings)])
+    unspaced = [string.replace("▁", "") for string in strings]
+    assert_like_library(codec, library, [*pieces, *strings, *unspaced])
 
 
 @settings(deadline=None)
@@ -71,7 +58,7 @@ def test_columns_of_odd_and_long_texts(spark, model_path, library):
     encoded = documents.select(tokenizer.encode(F.col("text")).alias("ids"))
     round_trip = encoded.select("ids", tokenizer.decode(F.col("ids")))
     expected = library.encode([text or "" for text in texts], add_bos=True, add_eos=True)
-    assert list(map(tuple, round_trip.collect())) == [(ids, library.decode(ids)) for ids in expected]
+    assert round_trip.collect() == [(ids, library.decode(ids)) for ids in expected]
     assert physical_plan(round_trip).count("with_codec(") == 1
     assert round_trip.where("false").collect() == []
 

@@ -46,11 +46,12 @@ def test_held_out_texts_get_their_grades(spark, model):
 
 
 def test_held_out_sample_documents_are_told_apart(spark, data_root):
-    documents, labels = (read_corpus(spark, data_root / "sf0.1", n) for n in ("documents", "labels"))
+    data_dir = data_root / "sf0.1"
+    documents, labels = (read_corpus(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = F.col("doc_id") % 4 == 0
     model = fit_severity(documents, labels.where(~held_out))
     truth = labels.where(held_out).select("doc_id", (F.col("toxic") == 1).alias("truth"))
-    scored = score_severity(documents.join(truth, "doc_id"), model).select("toxic", "truth").toPandas()
+    scored = score_severity(documents.join(truth, "doc_id"), model).toPandas()
     # About 4% of the toxic samples are junk copies in which no offending word is left.
     assert scored.toxic[scored.truth].mean() > 0.95
     assert scored.toxic[~scored.truth].mean() < 0.005

@@ -19,7 +19,8 @@ LINK_SCHEMA = f"{KEY_SCHEMA}, root_id long, root_version long, n_links long"
 
 def twin_key(*contents: Column) -> Column:
     """A 128-bit digest that twins share."""
-    return F.struct(F.xxhash64(*contents).alias("low"), F.xxhash64(F.lit(1), *contents).alias("high"))
+    low, high = F.xxhash64(*contents), F.xxhash64(F.lit(1), *contents)
+    return F.struct(low.alias("low"), high.alias("high"))
 
 
 def summarize_links(
@@ -33,7 +34,8 @@ def summarize_links(
     order = np.lexsort((keys[:, 1], keys[:, 0]))
     ranks = np.argsort(order)
     roots = order[least_reachable(len(keys), ranks[left], ranks[right])[ranks]]
-    counts = np.bincount(left, copies[right], len(keys)) + np.bincount(right, copies[left], len(keys))
+    counts = np.bincount(left, copies[right], len(keys))
+    counts += np.bincount(right, copies[left], len(keys))
     return np.column_stack([keys, keys[roots], counts.astype(np.int64)])[counts > 0]
 
 

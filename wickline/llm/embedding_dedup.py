@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.llm import arrays, clusters, flat_graph
-from wickline.llm.rows import KEY, keyed, unpacked
+from wickline.llm.rows import KEY, keyed, unpacked, use_small_batches
 from wickline.plans.joins import salted_join
 from wickline.session import materialize, staging
 
@@ -56,6 +56,10 @@ class GraphIndex:
     probes: int = 3
     beam: int = 12
 
+    def __post_init__(self):
+        if self.shard_size < 16 or min(self.degree, self.probes, self.beam) < 2:
+            raise ValueError(f"Shards need 16 vectors, and degree, probes and beam 2: {self}")
+
 
 class NearDuplicates(NamedTuple):
     """The result, and the share of the audited vectors' true links that it has."""
@@ -82,8 +86,9 @@ def near_duplicate_vectors(
     are one vector, and each is returned. A null id counts as the largest. An empty table gives no
     rows. Other columns are kept unless named like a result.
     """
-    if not 0 < threshold < 1 or index.shard_size < 16:
-        raise ValueError("threshold must lie between 0 and 1, and a shard must hold 16 vectors")
+    if not 0 < threshold < 1:
+        raise ValueError("threshold must lie between 0 and 1")
+    use_small_batches(vectors.sparkSession)
     rows, distinct = keyed(vectors, "vec_id", _comparable())
     with staging(vectors.sparkSession) as stage:
         members = distinct.dropna().withColumn("twin", clusters.twin_key(F.col("content")))
@@ -153,7 +158,7 @@ def _visits(points: DataFrame, index: GraphIndex, threshold: float, stage: Stage
         visits = stage(
             settled.unionByName(split)
             .withColumn("rank", F.row_number().over(nearest_first))
-            .where((F.col("rank") <= max(index.probes, _OVERLAP)) | (F.col("closeness") >= threshold))
+            .where((F.col("rank") <= index.probes) | (F.col("closeness") >= threshold))
         )
 
 
@@ -169,7 +174,8 @@ def _split(
         }
     )
     luck = F.pmod(F.xxhash64("point", "cell"), F.col("members"))
-    sample = visits.where(F.col("rank") <= _OVERLAP).where(luck < F.col("children") * _SAMPLED_PER_CHILD)
+    is_sampled = luck < F.col("children") * _SAMPLED_PER_CHILD
+    sample = visits.where(is_sampled & (F.col("rank") <= _OVERLAP))
     columns = like.columns
 
     def fit(rows: pa.Table) -> pa.Table:
@@ -186,7 +192,7 @@ def _split(
         # A trace of noise deals out vectors that no centroid tells apart.
         noise = arrays.scramble(rows["point"].to_numpy().view(np.uint64)[:, None] ^ cells)
         closeness = vectors @ centres.T + noise * 1e-29
-        least = np.sort(closeness, axis=1)[:, -min(max(index.probes, _OVERLAP), len(centres)), None]
+        least = np.sort(closeness, axis=1)[:, -min(index.probes, len(centres)), None]
         owners, chosen = np.nonzero(closeness >= np.minimum(least, threshold))
         return (
             rows.drop_columns(["cell", "closeness"])
@@ -217,7 +223,8 @@ def _united_lists(members: DataFrame, index: GraphIndex) -> DataFrame:
         points, vectors = rows["point"].to_numpy(), _unit_vectors(rows["vector"]).astype(np.float32)
         sources, targets = flat_graph.pruned_edges(vectors, index.degree, index.alpha)
         offsets = np.searchsorted(sources, np.arange(len(rows) + 1)).astype(np.int32)
-        return pa.table({"point": points, "edges": pa.ListArray.from_arrays(offsets, points[targets])})
+        edges = pa.ListArray.from_arrays(offsets, points[targets])
+        return pa.table({"point": points, "edges": edges})
 
     return (
         members.select("cell", "point", "vector")
@@ -299,12 +306,14 @@ def _graph_hits(
     order = np.argsort(points)
     neighbours, offsets = arrays.flat_list(rows["neighbours"].combine_chunks()[:members])
     found, places = arrays.locate(neighbours.to_numpy(), points[order])
-    lists = flat_graph.adjacency(members, np.searchsorted(offsets, found, "right") - 1, order[places])
+    sources = np.searchsorted(offsets, found, "right") - 1
+    lists = flat_graph.adjacency(members, sources, order[places])
     medoids = flat_graph.medoids(vectors[:members])
     for low in range(first_query, len(rows), _QUERIES_AT_ONCE):
         queries = np.arange(low, min(low + _QUERIES_AT_ONCE, len(rows)))
         # A member starts from its own place in the graph as well.
-        entries = np.column_stack([np.tile(medoids, (len(queries), 1)), np.minimum(queries, members)])
+        own_places = np.minimum(queries, members)
+        entries = np.column_stack([np.tile(medoids, (len(queries), 1)), own_places])
         floor = threshold - _SEARCH_SLACK
         search = flat_graph.RangeSearch(vectors[:members], lists, vectors[queries], floor)
         yield queries, search.run(entries, index.beam, 2 * index.degree)
@@ -312,20 +321,24 @@ def _graph_hits(
 
 def _true_link_counts(points: DataFrame, threshold: float, audited: int) -> DataFrame:
     """For a fixed number of vectors, how many other rows brute force links them to."""
-    sample = points.select(*KEY, "point", "space", "vector").orderBy("point").limit(audited).toArrow()
+    sample = points.orderBy("point").limit(audited).drop("twin", "node").toArrow()
     spaces = sample["space"].to_numpy()
 
+    def linked_rows(asked: pa.Table, rows: pa.RecordBatch) -> np.ndarray:
+        linked = _unit_vectors(asked["vector"]) @ _unit_vectors(rows["vector"]).T >= threshold
+        linked &= asked["point"].to_numpy()[:, None] != rows["point"].to_numpy()
+        left, right = np.nonzero(linked)
+        return np.bincount(left, rows["copies"].to_numpy()[right], len(asked)).astype(np.int64)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(sample), np.int64)
         for batch in batches:
-            for space in np.intersect1d(batch["space"].to_numpy(), spaces):
-                asked = sample.filter(spaces == space)
-                rows = batch.filter(batch["space"].to_numpy() == space)
-                linked = _unit_vectors(asked["vector"]) @ _unit_vectors(rows["vector"]).T >= threshold
-                linked &= asked["point"].to_numpy()[:, None] != rows["point"].to_numpy()
-                left, right = np.nonzero(linked)
-                np.add.at(counts, np.flatnonzero(spaces == space)[left], rows["copies"].to_numpy()[right])
-        yield from sample.select(KEY).append_column("links", [counts]).filter(counts > 0).to_batches()
+            present = batch["space"].to_numpy()
+            for space in np.intersect1d(present, spaces):
+                asked, rows = sample.filter(spaces == space), batch.filter(present == space)
+                counts[spaces == space] += linked_rows(asked, rows)
+        counted = sample.select(KEY).append_column("links", [counts])
+        yield from counted.filter(counts > 0).to_batches()
 
     return (
         points.select("point", "space", "vector", "copies")
@@ -337,7 +350,8 @@ def _true_link_counts(points: DataFrame, threshold: float, audited: int) -> Data
 
 def _recall(truth: DataFrame, links: DataFrame) -> float:
     """The lesser of the share of all true links found and the mean share per audited vector."""
-    found = links.join(F.broadcast(truth), KEY, "left_semi").groupBy(KEY).agg(F.sum("n_links").alias("found"))
+    audited = links.join(F.broadcast(truth), KEY, "left_semi")
+    found = audited.groupBy(KEY).agg(F.sum("n_links").alias("found"))
     audit = truth.join(found, KEY, "left").fillna(0, ["found"])
     shares = F.try_divide(F.sum("found"), F.sum("links")), F.avg(F.col("found") / F.col("links"))
     return audit.agg(F.coalesce(F.least(*shares), F.lit(1.0))).first()[0]

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from wickline.llm import arrays
 from wickline.llm.html_tree import Node, parse, without_digits
-from wickline.llm.rows import packed, unpacked
-from wickline.plans.joins import salted_join
+from wickline.llm.rows import packed, unpacked, use_small_batches
+from wickline.plans.joins import balanced_join
 from wickline.session import materialize, staging
 from wickline.sources.files import spread
 
@@ -50,24 +50,20 @@ def extract_text(
     a page count once, and every row is returned. Pages of any size and depth are read whole.
     Other columns are kept, except one named ``text``.
     """
-    rows = packed(
-        spread(pages),
-        host=F.lower(F.regexp_extract(_valid(F.col("url")), "://([^/?#]*)", 1)),
-        html=_valid(F.col("html")),
-    ).withColumn("page", F.xxhash64("host", "html"))
+    use_small_batches(pages.sparkSession)
+    host = F.lower(F.regexp_extract(_valid(F.col("row.url")), "://([^/?#]*)", 1))
+    html = _valid(F.col("row.html"))
+    rows = packed(spread(pages)).withColumn("page", F.xxhash64(host, html))
     sight = F.arrow_udf(_sightings, "array<struct<node: long, is_text: boolean, value: long>>")
     with staging(pages.sparkSession) as stage:
-        seen = stage(rows.select("page", sight("host", "html").alias("sightings")))
+        seen = stage(rows.select("page", sight(host, html).alias("sightings")))
         sightings = seen.dropDuplicates(["page"]).select("page", F.inline("sightings"))
         tree = stage(_style_tree(sightings, min_pages))
         if tree.count() <= BROADCAST_NODES:
             shared, rows = tree, rows.withColumn("own_nodes", F.lit(None).cast(_nodes_type(tree)))
         else:
-            own_nodes = materialize(_nodes_by_page(sightings, tree))
-            shared = tree.limit(0)
-            rows = rows.drop("html").withColumn("turn", F.xxhash64("row.url"))
-            rows = salted_join(rows, own_nodes, ["page"], spread_by="turn", how="left")
-            rows = rows.withColumn("html", _valid(F.col("row.html")))
+            own_nodes, shared = materialize(_nodes_by_page(sightings, tree)), tree.limit(0)
+            rows = balanced_join(rows, own_nodes, ["page"], spread_by="row.page_id", how="left")
         shared_nodes = pages.sparkSession.sparkContext.broadcast(_as_arrays(shared.toArrow()))
 
     @F.arrow_udf("string")
@@ -81,7 +77,7 @@ def extract_text(
             texts.append("\n".join(_kept_blocks(nodes, keys, of_node, threshold, use_markup)))
         return pa.array(texts, pa.string())
 
-    return unpacked(rows, text=prune("host", "html", "own_nodes"))
+    return unpacked(rows, text=prune(host, html, "own_nodes"))
 
 
 def _valid(text: Column) -> Column:
@@ -111,7 +107,8 @@ def _sightings(hosts: pa.Array, documents: pa.Array) -> pa.Array:
     pages = []
     for nodes, keys in _parsed(hosts, documents):
         styles = {keys[node]: node.style for node in reversed(nodes)}
-        sightings = {(keys[node], True, _hash(without_digits(node.text))) for node in nodes if node.text}
+        texts = (node for node in nodes if node.text)
+        sightings = {(keys[node], True, _hash(without_digits(node.text))) for node in texts}
         sightings.update((key, False, _hash(">".join(style))) for key, style in styles.items())
         pages.append(pa.array([list(sightings)], _SIGHTINGS))
     return pa.concat_arrays(pages)
@@ -153,7 +150,7 @@ def _nodes_type(tree: DataFrame) -> str:
 
 
 def _nodes_by_page(sightings: DataFrame, tree: DataFrame) -> DataFrame:
-    nodes = salted_join(sightings.where(~F.col("is_text")), tree, ["node"], spread_by="page")
+    nodes = balanced_join(sightings.where(~F.col("is_text")), tree, ["node"], spread_by="page")
     return nodes.groupBy("page").agg(F.collect_list(F.struct(tree.columns)).alias("own_nodes"))
 
 

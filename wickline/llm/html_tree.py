@@ -133,7 +133,7 @@ class _TreeBuilder:
     def add_text(self, text: str) -> None:
         if not self.muted_tag:
             if "&" in text:
-                text = html.unescape(_ENDLESS_REFERENCE.sub("�", text))
+                text = html.unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
             self.pieces.append(text)
             self.linked_chars += len(text) * self.in_link
 

@@ -146,9 +146,9 @@ class _TokenCensus:
             frequencies = np.concatenate([np.full(len(keys), _SIZE, np.int32), frequencies])
             tokens = np.concatenate([sizes.view(np.uint64), tokens])
             columns = {name: keys[name].take(owners) for name in KEY}
-            records = pa.table({**columns, "token": tokens.view(np.int64), "frequency": frequencies})
+            columns |= {"token": tokens.view(np.int64), "frequency": frequencies}
             hashes = np.where(frequencies == 1, tokens, key_hashes(keys)[owners])
-            yield parcels.addressed(records, hashes, self.buckets)
+            yield parcels.addressed(pa.table(columns), hashes, self.buckets)
 
     def shared_postings(self, batches: Batches) -> Iterator[pa.Table]:
         """Count each token, and send those of several documents back to them."""

@@ -147,7 +147,7 @@ def _packed(records: pa.Table, shift: int) -> pa.RecordBatch:
     starts = np.flatnonzero(run_starts(bins))
     stops = [*starts[1:], len(bins)]
     parcels = [_parcel(records[start:stop]) for start, stop in zip(starts, stops)]
-    return pa.record_batch({"bin": bins[starts].astype(np.int64), "parcel": pa.array(parcels, pa.binary())})
+    return pa.record_batch({"bin": bins[starts].astype(np.int64), "parcel": parcels})
 
 
 def _parcel(records: pa.Table) -> bytes:

@@ -15,7 +15,8 @@ NO_MERGE = 2**31 - 1
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
 _TEXT, _SCORE, _KIND = 1, 2, 3
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
-_MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _BEGIN_ID, _END_ID, _UNKNOWN_TEXT = 3, 24, 35, 41, 42, 44
+_MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK = 3, 24, 35
+_BEGIN_ID, _END_ID, _UNKNOWN_TEXT = 41, 42, 44
 _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 _BPE = 2
 
@@ -64,7 +65,8 @@ def build_tables(model: bytes) -> PieceTables:
         return b"" if kind == _CONTROL else text.replace(SPACE_MARK.encode(), b" ")
 
     surfaces = [surface(entry[_TEXT], kind) for entry, kind in zip(entries, kinds)]
-    tokens = {surfaces[token].decode(): token for token in np.flatnonzero(kinds == _NORMAL).tolist()}
+    normal = np.flatnonzero(kinds == _NORMAL).tolist()
+    tokens = {surfaces[token].decode(): token for token in normal}
     scores = np.array([struct.unpack("<f", entry.get(_SCORE, bytes(4)))[0] for entry in entries])
     ranks = np.unique(-scores, return_inverse=True)[1].tolist()
     histories = {piece: _merge_history(piece, tokens, ranks) for piece in tokens}

@@ -1,4 +1,4 @@
-"""SentencePiece BPE encoding and decoding by a table of prefixes, in linear time and without a heap.
+"""SentencePiece BPE encoding and decoding by a table of prefixes, in linear time.
 
 A sequence of tokens is the BPE encoding of its text exactly if every two neighbours are the
 encoding of theirs (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). Each prefix
@@ -28,7 +28,7 @@ _TEXT_BYTES_AT_ONCE = 1 << 21
 _MEMO_BITS = 21
 # With fewer parts left than this, one step for all costs more than a step for each.
 _FEW_PARTS = 16
-_REPLACE_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+_REPLACE_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
 
 class PieceTokenizer:

@@ -128,9 +128,11 @@ def score_severity(documents: DataFrame, model: SeverityModel, cutoff: float = 0
         return pa.StructArray.from_arrays([severity, median], ["severity", "grade"])
 
     use_small_batches(documents.sparkSession)
-    rows = packed(spread(documents), predicted=predict(F.make_valid_utf8("text")))
-    severity = F.col("predicted.severity")
-    return unpacked(rows, severity=severity, grade=F.col("predicted.grade"), toxic=severity >= cutoff)
+    # The flag keeps a filter on the result from scoring every text a second time.
+    predicted = predict.asNondeterministic()(F.make_valid_utf8("text"))
+    rows = packed(spread(documents), predicted=predicted)
+    severity, grade = F.col("predicted.severity"), F.col("predicted.grade")
+    return unpacked(rows, severity=severity, grade=grade, toxic=severity >= cutoff)
 
 
 def drop_toxic(documents: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> DataFrame:

@@ -111,15 +111,15 @@ def _candidates(urls: DataFrame, host_labels: list[int], path_lengths: list[int]
 def _possible_hits(candidates: DataFrame, listed: DataFrame, blocks: int) -> DataFrame:
     """The candidates that pass a Bloom filter of the listed rules."""
     block = F.pmod(F.xxhash64("rule"), F.lit(blocks)).alias("block")
-    bits = F.xxhash64(F.lit("bits"), "rule")
-    masks = {
-        f"word_{word}": F.call_function(
-            "shiftleft", F.lit(1).cast("long"), F.shiftright(bits, 6 * word).bitwiseAND(63).cast("int")
-        )
-        for word in range(_BLOCK_WORDS)
-    }
+    masks = {f"word_{word}": _bit_in(word) for word in range(_BLOCK_WORDS)}
     bloom = listed.groupBy(block).agg(*(F.bit_or(mask).alias(word) for word, mask in masks.items()))
     probed = candidates.select("*", block).join(F.broadcast(bloom), "block")
     for word, mask in masks.items():
         probed = probed.where(F.col(word).bitwiseAND(mask) != 0)
     return probed.select(candidates.columns)
+
+
+def _bit_in(word: int) -> Column:
+    """The bit that a ``rule`` sets in one word of its block, chosen by six bits of a hash."""
+    place = F.shiftright(F.xxhash64(F.lit("bits"), "rule"), 6 * word).bitwiseAND(63)
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
