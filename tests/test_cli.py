@@ -14,6 +14,13 @@ def test_every_job_has_a_command_with_help(job, capsys):
     assert "--output" in capsys.readouterr().out
 
 
+def test_a_look_up_prints_its_rows_in_full(spark, tmp_path, capsys):
+    for version in range(3):
+        (tmp_path / f"version={version}").mkdir()
+    cli.main(["list-superseded", "--table", str(tmp_path)], spark)
+    assert f"|{tmp_path}/version=0|" in capsys.readouterr().out
+
+
 def test_queries_are_listed_without_a_session(capsys):
     cli.main(["queries"])
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(catalog())

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import Inbox, trade_json, tuples, write_rows
 from wickline import schemas
+from wickline.jobs.upkeep import list_consumed
 from wickline.sources.files import read_files, stream_files
 from wickline.streaming import kafka, watermarked
 from wickline.streaming.candles import stream_candles, stream_cascaded_candles
@@ -53,6 +54,16 @@ def test_a_stop_keeps_the_batches_done_even_if_the_pace_changes(spark, tmp_path,
     assert seen == [(1, [None, 0, 1, 2]), (2, [3, 4, 5]), (2, [3, 4, 5]), (3, [6, 7, 8])]
 
 
+def test_batches_that_every_consumer_has_passed_are_listed_for_expiry(spark, tmp_path):
+    log, quick, slow, new = (str(tmp_path / name) for name in ("log", "quick", "slow", "new"))
+    for number, readers in enumerate([[], [quick, slow], [quick]]):
+        write_rows(tmp_path / f"log/batch={number}/rows.parquet", [(number,)], "seq bigint")
+        for output in readers:
+            for_each_batch(Log(spark, log, "seq bigint"), lambda *_: None, output, Pace())
+    assert tuples(list_consumed(spark, log, [quick, slow])) == [(f"{log}/batch=0", 0)]
+    assert tuples(list_consumed(spark, log, [quick, new])) == []
+
+
 def test_a_new_file_with_an_old_date_is_read(spark, tmp_path, output):
     inbox = Inbox(tmp_path, schemas.TRADES)
     drop_resent_trades(spark, inbox.add(("ABC", 1.0, 1.0, 0, 1)), output)

@@ -3,7 +3,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from wickline.session import SHARED_FOLDER_SETTING, scratch_path, setting, shared_folder
+from wickline.session import SHARED_FOLDER_SETTING, scratch_path, setting, shared_folder, staging
 
 
 def unconfigured_session(master: str) -> Mock:
@@ -37,3 +37,11 @@ def test_a_changed_setting_is_restored_after_a_failure(spark):
     with pytest.raises(KeyError), setting(spark, key, "77"):
         raise KeyError(spark.conf.get(key))
     assert spark.conf.get(key) == before
+
+
+def test_staged_copies_last_as_long_as_their_block(spark):
+    with staging(spark) as stage:
+        stored = stage(spark.range(3))
+        files = [Path(name.removeprefix("file://")) for name in stored.inputFiles()]
+        assert stored.count() == 3 and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)

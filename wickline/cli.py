@@ -65,7 +65,7 @@ JOBS = (
     serving.answer_requests,
 )
 # Commands that only read.
-LOOK_UPS = (serving.look_up_symbol, upkeep.list_superseded)
+LOOK_UPS = (serving.look_up_symbol, upkeep.list_superseded, upkeep.list_consumed)
 
 _CONVERTERS = {
     str: str,
@@ -101,7 +101,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     job = options["job"]
     result = job(spark, **_values(job, options))
     if result is not None and options["show"]:
-        result.show(options["show"])
+        result.show(options["show"], truncate=job not in LOOK_UPS)
 
 
 def _run_query(spark: SparkSession, name: str, data: str, output: str | None) -> DataFrame:

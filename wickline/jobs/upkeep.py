@@ -1,13 +1,35 @@
-"""Looking after output tables."""
+"""Finding what can be deleted from output tables and logs.
+
+A job removes only what it wrote itself in the same run. Hand these lists to your storage's expiry.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wickline.sources.tables import superseded_folders
+from wickline.sources.tables import AppendTable, superseded_folders
+from wickline.streaming.runner import consumed_through
 
 
 def list_superseded(spark: SparkSession, table: str) -> DataFrame:
-    """List the folders that earlier runs left in a table and that are safe to delete.
+    """List the folders that earlier runs left in a table and that nothing needs any more."""
+    return spark.createDataFrame(zip(superseded_folders(spark, table)), "folder string")
 
-    A job removes only what it wrote itself, so hand these to your storage's expiry.
+
+def list_consumed(spark: SparkSession, log: str, consumers: Sequence[str]) -> DataFrame:
+    """List the batches of a log that the jobs with the given outputs have all finished with.
+
+    The batch with the last row that they took in stays, since its writer continues from it.
     """
-    return spark.createDataFrame(zip(superseded_folders(spark, table)), "folder string")
+    marks = [consumed_through(spark, output) for output in consumers]
+    finished = min(marks) if marks and None not in marks else None
+    batch = F.regexp_extract(F.input_file_name(), r".*(/batch=\d+)/", 1)
+    return (
+        AppendTable(spark, log, "seq bigint")
+        .read()
+        .withColumn("folder", F.concat(F.lit(log.rstrip("/")), batch))
+        .groupBy("folder")
+        .agg(F.max("seq").alias("last_seq"))
+        .where(F.col("last_seq") < finished)
+    )

@@ -152,6 +152,14 @@ def for_each_decoded_batch(
     for_each_batch(log, decode, output, pace)
 
 
+def consumed_through(spark: SparkSession, output: str) -> int | None:
+    """The last ``seq`` that a job has finished with, or None while it is inside a delivery."""
+    batch = _Progress(Folder(spark, f"{output}/_progress")).last()
+    if batch and Folder(spark, f"{output}/_checkpoint/commits/{batch.delivery - 1}").exists():
+        return batch.last_seq
+    return None
+
+
 def _seq_ranges(rows: DataFrame, count: int) -> tuple[int | None, list[int]]:
     """The least ``seq``, and the last of each of up to ``count`` ranges with about equal rows."""
     shares = [part / count for part in range(1, count)]
