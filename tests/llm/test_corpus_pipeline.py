@@ -84,3 +84,4 @@ def test_the_pipeline_turns_sample_documents_into_clean_token_ids(spark, data_ro
     assert len(long) == len({text for _, text in long})
     texts = [row.text for row in rows]
     assert [row.ids for row in rows] == library.encode(texts, add_bos=True, add_eos=True)
+    assert all(row.is_lossless and row.n_tokens == len(row.ids) for row in rows)

@@ -36,7 +36,7 @@ _TEXT_BYTES_AT_ONCE = 1 << 19
 _POSTING_BYTES = 32
 _TEXT_BYTES_PER_WORD = 6
 _GROUP_TOKENS = 1 << 18
-_COLUMNS_AT_ONCE = 4096
+_CELLS_AT_ONCE = 1 << 21
 # Frequencies with a meaning of their own: a record that holds a set's size, and a hot token.
 _SIZE, _HOT = 0, 2**31 - 1
 
@@ -332,8 +332,9 @@ def _linked_pairs(
     query_columns = query_columns[qualifies[owners]]
     member_columns = np.searchsorted(union, members.tokens)
     overlaps = np.zeros((len(opened), len(members.keys)), np.int64)
-    for low in range(0, len(union), _COLUMNS_AT_ONCE):
-        columns = range(low, min(low + _COLUMNS_AT_ONCE, len(union)))
+    width = _CELLS_AT_ONCE // max(overlaps.shape) + 1
+    for low in range(0, len(union), width):
+        columns = range(low, min(low + width, len(union)))
         asked = _incidence(len(opened), query_rows, query_columns, columns)
         held = _incidence(len(members.keys), members.owners, member_columns, columns)
         overlaps += (asked @ held.T).astype(np.int64)

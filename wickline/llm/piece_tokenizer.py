@@ -58,6 +58,17 @@ class PieceTokenizer:
         """
         return self.apply(PieceCodec.decode, "string", ids)
 
+    def encode_checked(self, text: Column) -> Column:
+        """A struct of what ``encode`` gives, ``ids``, and whether decoding them ``is_lossless``."""
+
+        def round_trip(codec: PieceCodec, texts: pa.Array) -> pa.Array:
+            ids = codec.encode(texts)
+            same = pc.equal(codec.decode(ids), texts.fill_null(""))
+            return pa.StructArray.from_arrays([ids, same], ["ids", "is_lossless"])
+
+        result_type = "ids array<int>, is_lossless boolean"
+        return self.apply(round_trip, result_type, F.make_valid_utf8(text))
+
     def apply(
         self, step: Callable[["PieceCodec", pa.Array], pa.Array], result_type: str, values: Column
     ) -> Column:

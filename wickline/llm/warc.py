@@ -75,8 +75,9 @@ def write_archives(
     use_small_batches(pages.sparkSession)
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
+    page_id = F.col("page_id").cast("long")
     captures = spread(pages).select(
-        F.struct(F.col("page_id").cast("long").alias("id"), "url").alias("page"),
+        F.struct(page_id.alias("id"), F.make_valid_utf8("url").alias("url")).alias("page"),
         payload.alias("payload"),
         F.unhex(F.sha1(payload)).alias("digest"),
         F.length(payload).alias("size"),
