@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wickline.llm import jaccard_join, mixing, suffix_dedup, toxicity
 from wickline.llm.datasets import read_corpus
 from wickline.llm.queries import SOURCE_WEIGHTS, default_tokenizer, labelled_severity_model
+from wickline.llm.rows import packed, unpacked
 from wickline.session import materialize, staging
 from wickline.sources.files import spread
 
@@ -62,9 +63,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``ids`` and ``n_tokens``, in place of any such columns. A null text counts as empty."""
-    ids = default_tokenizer(spark).encode(F.col("text"))
-    return spread(docs).withColumn("ids", ids).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Add ``ids``, ``n_tokens`` and whether decoding ``is_lossless``, replacing such columns.
+
+    A null text counts as empty.
+    """
+    rows = packed(spread(docs), encoded=default_tokenizer(spark).encode_checked(F.col("text")))
+    ids, is_lossless = F.col("encoded.ids"), F.col("encoded.is_lossless")
+    return unpacked(rows, ids=ids, n_tokens=F.size(ids).cast("long"), is_lossless=is_lossless)
 
 
 STAGES = [
