@@ -10,21 +10,17 @@ from wickline.llm.winnowing import as_text, fingerprints, likeness, trace_passag
 
 def winnow_by_rolling(words, k, window):
     """Roll one hash along the words, and scan each window for its rightmost minimum."""
-
-    def rotated(value, bits):
-        return (value << bits | value >> 64 - bits) % 2**64
-
     hashes = [xxhash.xxh64_intdigest(word.encode(), seed=42) for word in words]
+    hashes += [0] * (k - len(words)) if words else []
     rolling, grams = 0, []
     for place, entering in enumerate(hashes):
-        rolling = rotated(rolling, 1) ^ entering
-        if place >= k:
-            rolling ^= rotated(hashes[place - k], k)
-        if place >= min(k, len(hashes)) - 1:
+        leaving = hashes[place - k] if place >= k else 0
+        rolling = (rolling << 1 ^ entering ^ leaving << k) % 2**64
+        if place >= k - 1:
             grams.append((rolling + 2**63) % 2**64 - 2**63)
     starts = range(max(len(grams) - window + 1, bool(grams)))
     windows = (range(start, min(start + window, len(grams))) for start in starts)
-    chosen = {min(reversed(places), key=grams.__getitem__) for places in windows}
+    chosen = {min(reversed(places), key=lambda place: grams[place] >> 32) for places in windows}
     return [(place, grams[place]) for place in sorted(chosen)]
 
 
@@ -54,7 +50,7 @@ def test_case_spacing_and_scripts_without_spaces(spark):
 
 def test_a_shared_run_of_twelve_words_is_always_found_at_its_place(spark):
     rows = [(0, prose(0, 12)), (None, prose(0, 12)), (-1, None)]
-    rows += [(key, f"{prose(key, key)} {prose(0, 12)} {prose(99 + key, 9)}") for key in range(1, 60)]
+    rows += [(n, f"{prose(n, n)} {prose(0, 12)} {prose(99 + n, 9)}") for n in range(1, 60)]
     found = trace_passages(with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS))).collect()
     assert {row.doc_id for row in found} == set(range(1, 60))
     from_first = [row for row in found if row.first_doc_id == 0]

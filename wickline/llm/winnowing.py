@@ -11,11 +11,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.plans.joins import salted_join
+from wickline.plans.joins import balanced_join
 from wickline.session import materialize
 
 # Each character of the East Asian scripts, which may come without spaces, is a word of its own.
-_WORD_PATTERN = r"[^\s⺀-힯]+|\S"
+_WORD_PATTERN = r"[^\s\x{2E80}-\x{D7AF}]+|\S"
+_LOW_HALF = 2**32 - 1
 
 
 def fingerprints(text: Column, k: int = 5, window: int = 8) -> Column:
@@ -27,8 +28,11 @@ def fingerprints(text: Column, k: int = 5, window: int = 8) -> Column:
     if k < 1 or window < 1:
         raise ValueError("k and window must be positive")
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD_PATTERN), 0)
-    grams = _bind(F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: _roll(hashes, k))
-    return _bind(F.reverse(grams), lambda backwards: _winnow(backwards, window))
+    # Blank words fill up the one k-gram of a short text.
+    blanks = F.array_repeat(F.lit(0).cast("long"), k - 1)
+    word_hashes = F.concat(F.transform(words, lambda word: F.xxhash64(word)), blanks)
+    grams = _bind(word_hashes, lambda hashes: _roll(hashes, k))
+    return _bind(grams, lambda hashes: _winnow(hashes, window))
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -51,9 +55,9 @@ def trace_passages(documents: DataFrame, k: int = 5, window: int = 8) -> DataFra
     fingerprint, never per pair of documents. Rows without an id or a text take no part, a repeated
     row is reported as often as it comes, and other columns are ignored.
     """
+    identified = documents.where(F.col("doc_id").isNotNull())
     prints = materialize(
-        documents.where(F.col("doc_id").isNotNull())
-        .select("doc_id", F.inline(fingerprints(F.col("text"), k, window)))
+        identified.select("doc_id", F.inline(fingerprints(F.col("text"), k, window)))
     )
     firsts = (
         prints.groupBy("hash")
@@ -61,7 +65,7 @@ def trace_passages(documents: DataFrame, k: int = 5, window: int = 8) -> DataFra
         .where(F.col("first.doc_id") < F.col("last_id"))
     )
     return (
-        salted_join(prints, firsts, ["hash"], spread_by="doc_id")
+        balanced_join(prints, firsts, ["hash"], spread_by="doc_id")
         .where(F.col("first.doc_id") < F.col("doc_id"))
         .select(
             "doc_id",
@@ -77,35 +81,43 @@ def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _runs(items: Column, length: int) -> Column:
+    """How many runs of a length there are in so many items. Too few still make one."""
+    return F.greatest(items - length + 1, F.least(items, F.lit(1)))
+
+
 def _roll(hashes: Column, k: int) -> Column:
-    """The cyclic-polynomial rolling hash of every k-gram: rotate by a bit, then add a word.
+    """The Karp-Rabin rolling hash over GF(2) of every k-gram: shift by a bit, then add a word.
 
     All positions take their steps side by side, which gives the values of rolling along the text.
     """
-
-    def step(gram: Column, word: Column) -> Column:
-        rotated = F.shiftleft(gram, 1).bitwiseOR(F.shiftrightunsigned(gram, 63))
-        return F.coalesce(rotated.bitwiseXOR(word), gram)
-
-    count = F.greatest(F.size(hashes) - k + 1, F.lit(1))
+    count = _runs(F.size(hashes) - (k - 1), k)
     grams = F.slice(hashes, 1, count)
     for start in range(2, k + 1):
-        grams = F.zip_with(grams, F.slice(hashes, start, count), step)
+        words = F.slice(hashes, start, count)
+        grams = F.zip_with(grams, words, lambda gram, word: F.shiftleft(gram, 1).bitwiseXOR(word))
     return grams
 
 
-def _winnow(backwards: Column, window: int) -> Column:
-    """Choose from hashes given last to first, where a window's first minimum is its rightmost."""
+def _winnow(grams: Column, window: int) -> Column:
+    """Choose each window's least hash, comparing their upper halves.
 
-    def chosen(_: Column, start: Column) -> Column:
-        return start + _bind(
-            F.slice(backwards, start + 1, window),
-            lambda hashes: F.array_position(hashes, F.array_min(hashes)).cast("int"),
-        )
-
-    def entry(place: Column) -> Column:
-        position = F.size(backwards) - place
-        return F.struct(position.alias("position"), F.element_at(backwards, place).alias("hash"))
+    The lower half of a key counts down with the position, so the least key is the rightmost of
+    equal hashes. The minima of all windows come from doubling the span covered in each pass.
+    """
 
-    windows = F.slice(backwards, 1, F.greatest(F.size(backwards) - window + 1, F.lit(1)))
-    return F.transform(F.reverse(F.array_distinct(F.transform(windows, chosen))), entry)
+    def widened(keys: Column, step: int) -> Column:
+        later = F.slice(keys, step + 1, F.size(keys))
+        return F.zip_with(keys, later, lambda one, other: F.least(one, other))
+
+    def entry(key: Column) -> Column:
+        position = (_LOW_HALF - key.bitwiseAND(_LOW_HALF)).cast("int")
+        return F.struct(position.alias("position"), grams[position].alias("hash"))
+
+    minima = F.transform(grams, lambda gram, position: gram.bitwiseOR(_LOW_HALF) - position)
+    covered = 1
+    while covered < window:
+        step = min(covered, window - covered)
+        minima = _bind(minima, lambda keys: widened(keys, step))
+        covered += step
+    return F.transform(F.array_distinct(F.slice(minima, 1, _runs(F.size(grams), window))), entry)
