@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 
 from wickline.llm import arrays, parcels
 from wickline.llm.parcels import Batches
-from wickline.llm.rows import KEY, KEY_SCHEMA, LAST_ID, key_hashes, keyed, unpacked, use_small_batches
+from wickline.llm.rows import (
+    KEY,
+    KEY_SCHEMA,
+    LAST_ID,
+    key_hashes,
+    keyed,
+    unpacked,
+    use_small_batches,
+)
 from wickline.session import materialize, staging
 from wickline.sources.files import spread
 
@@ -169,14 +177,13 @@ class _SuffixSort:
 
     def repeats(self, batches: Batches) -> Iterator[pa.Table]:
         """Sort each bucket, and address the runs of repeated suffixes to their documents."""
-        for records in parcels.received(batches):
+        for records in map(self.settle_copies, parcels.received(batches)):
             settled = pc.binary_length(records["text"]).to_numpy() == 0
             found = [records.select(_SPAN_COLUMNS).filter(settled)]
             digits = records["digit"].to_numpy()
             order = np.flatnonzero(~settled)
             order = order[np.argsort(digits[order])]
-            first = arrays.run_starts(digits[order])
-            order = order[~(first & arrays.run_ends(first))]
+            order = order[_in_several_documents(digits[order], records["id"].to_numpy()[order])]
             bounds = np.append(np.flatnonzero(arrays.run_starts(digits[order])), len(order))
             weights = np.diff(arrays.offsets_of(records["suffixes"].to_numpy()[order])[bounds])
             for part in arrays.portions(weights, _SUFFIXES_AT_ONCE):
@@ -232,7 +239,7 @@ def _suffixes(
     """The text, position and minimizer of every suffix with a whole window, a few at a time."""
     for low in range(0, offsets[-1] - length + 1, _SUFFIXES_AT_ONCE):
         high = min(low + _SUFFIXES_AT_ONCE, offsets[-1] - length + 1)
-        texts = np.arange(np.searchsorted(offsets, low, "right") - 1, np.searchsorted(offsets, high))
+        texts = np.arange(offsets.searchsorted(low, "right") - 1, offsets.searchsorted(high))
         starts = np.maximum(offsets[texts], low)
         counts = np.maximum(np.minimum(offsets[texts + 1] - length + 1, high) - starts, 0)
         positions = arrays.ranges(starts, counts)
@@ -255,6 +262,13 @@ def _minimizers(data: np.ndarray, length: int) -> np.ndarray:
     return seeds
 
 
+def _in_several_documents(digits: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Mark the sorted digits that come with more than one id."""
+    first = arrays.run_starts(digits)
+    groups = np.cumsum(first) - 1
+    return np.bincount(groups, ids != ids[first][groups])[groups] > 0
+
+
 def _equal_windows(
     data: np.ndarray, positions: np.ndarray, groups: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray]:
