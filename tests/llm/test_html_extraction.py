@@ -16,14 +16,15 @@ def texts_of(spark, rows, **options):
     return {row.page_id: row.text for row in found}
 
 
-def unmarked_page(seed, notice="Printed on recycled electrons"):
+def unmarked_page(seed):
     """A made-up page in which only comparison with its siblings tells template from article."""
     blocks = [prose(seed, 5), *(prose(1000 * part + seed, 30) for part in range(1, 2 + seed % 3))]
     paragraphs = "".join(f"<p>{block}</p>" for block in blocks[1:])
+    advert = prose(-1 - seed % 5, 8)
     html = (
         f"<div>Home | News | Contact</div><div><h1>{blocks[0]}</h1>{paragraphs}"
-        f"<div class=box>Tell a friend about it</div></div>"
-        f"<div><div>{notice}</div><div>Visitor {seed}</div><div>{prose(seed + 77, 1)}</div></div>"
+        f"<div class=box>Tell a friend about it</div></div><div>{advert}</div>"
+        f"<div><div>Imprint</div><div>Visitor {seed}</div><div>{prose(seed + 77, 1)}</div></div>"
     )
     return html, "\n".join(blocks)
 

@@ -35,7 +35,7 @@ _VISITORS_PER_MEMBER = 2
 _QUERIES_AT_ONCE = 512
 # Searching is in single precision, so it looks a little below the threshold.
 _SEARCH_SLACK = 1e-4
-_SEARCH_ROUNDS = 4
+_SEARCH_ATTEMPTS = 4
 
 logger = logging.getLogger(__name__)
 
@@ -94,7 +94,7 @@ def near_duplicate_vectors(
         members = distinct.dropna().withColumn("twin", clusters.twin_key(F.col("content")))
         points = stage(_points(members))
         truth = stage(_true_link_counts(points, threshold, audited))
-        for _ in range(_SEARCH_ROUNDS):
+        for _ in range(_SEARCH_ATTEMPTS):
             links = stage(_search(_visits(points, index, threshold, stage), index, threshold))
             recall = _recall(truth, links)
             logger.info("Audited recall with %s: %.4f", index, recall)

@@ -28,6 +28,8 @@ BROADCAST_NODES = 1_000_000
 
 # How much of a node's importance comes from what is inside it, for each style that it has.
 _ATTENUATION = 0.9
+# A text on this many of a site's pages is as surely its template as one on all of them.
+_TEMPLATE_PAGES = 5
 _MEASURES = ["styles", "presentation", "content"]
 _UNKNOWN_NODE = (1, 0.0, 1.0)
 _NODE, _VALUE = pa.field("node", pa.int64()), pa.field("value", pa.int64())
@@ -42,13 +44,13 @@ def extract_text(
     A branch goes if its importance, from 0 to 1, is below ``threshold``, unless it holds the
     page's weightiest text. The tree judges only nodes seen on ``min_pages`` different pages.
 
-    Entropy cannot tell an article from rotating adverts or reader comments. With ``use_markup``,
+    Entropy cannot tell an article from comments, or from adverts on few pages. With ``use_markup``,
     what the markup calls furniture has no importance, nor has what lies outside a page's
     ``<article>`` or ``<main>``, and bare prose inside them is always kept.
 
     Null or empty HTML gives an empty text, and pages without a host count as one site. Copies of
     a page count once, and every row is returned. Pages of any size and depth are read whole.
-    Other columns are kept, except one named ``text``.
+    An empty table gives no rows. Other columns are kept, except one named ``text``.
     """
     use_small_batches(pages.sparkSession)
     host = F.lower(F.regexp_extract(_valid(F.col("row.url")), "://([^/?#]*)", 1))
@@ -115,15 +117,19 @@ def _sightings(hosts: pa.Array, documents: pa.Array) -> pa.Array:
 
 
 def _style_tree(sightings: DataFrame, min_pages: int) -> DataFrame:
-    """Each node's number of ``styles`` and its two importances, as entropies to the base of pages.
+    """Each node's number of ``styles`` and its two importances, both between 0 and 1.
 
     ``presentation`` is the entropy of its styles. ``content`` is one less the mean entropy with
-    which its texts are spread over the pages.
+    which its texts are spread over the pages. That entropy saturates early, so that a slot which
+    rotates through a stock of texts counts as template too.
     """
     count, is_text, pages = F.col("count"), F.col("is_text"), F.col("pages")
 
-    def mean_log_count(wanted: Column) -> Column:
-        return F.sum(F.when(wanted, count * F.log(count))) / F.sum(F.when(wanted, count))
+    def mean_log(value: Column, wanted: Column) -> Column:
+        return F.sum(F.when(wanted, count * F.log(value))) / F.sum(F.when(wanted, count))
+
+    def saturated(value: Column) -> Column:
+        return F.least(value, F.lit(_TEMPLATE_PAGES))
 
     return (
         sightings.groupBy("node", "is_text", "value")
@@ -132,15 +138,15 @@ def _style_tree(sightings: DataFrame, min_pages: int) -> DataFrame:
         .agg(
             F.sum(F.when(~is_text, count)).alias("pages"),
             F.count_if(~is_text).cast("double").alias("styles"),
-            mean_log_count(~is_text).alias("style_sharing"),
-            F.coalesce(mean_log_count(is_text), F.lit(0.0)).alias("text_sharing"),
+            mean_log(count, ~is_text).alias("style_sharing"),
+            F.coalesce(mean_log(saturated(count), is_text), F.lit(0.0)).alias("text_sharing"),
         )
         .where(pages >= max(min_pages, 2))
         .select(
             "node",
             "styles",
             (1 - F.col("style_sharing") / F.log(pages)).alias("presentation"),
-            (1 - F.col("text_sharing") / F.log(pages)).alias("content"),
+            (1 - F.col("text_sharing") / F.log(saturated(pages))).alias("content"),
         )
     )
 

@@ -35,7 +35,8 @@ class PieceTokenizer:
     """Column functions that give what the sentencepiece library gives for a model file.
 
     The file is read on the submitting machine. Its tables, whose size the vocabulary fixes, are
-    broadcast. Each row is handled on its own, so nothing is shuffled and no other column matters.
+    broadcast. Each row is handled on its own, so nothing is shuffled, repeated rows get equal
+    results, an empty table gives none, and no other column matters.
     """
 
     def __init__(self, spark: SparkSession, model_path: str):
@@ -46,7 +47,7 @@ class PieceTokenizer:
     def encode(self, text: Column, add_marks: bool = True) -> Column:
         """The ids of a whole text, between the begin and end ids unless ``add_marks`` is off.
 
-        A null text counts as empty, and has no ids but those two.
+        A null text counts as empty, and has no ids but those two. Tied merges go left to right.
         """
         encode = partial(PieceCodec.encode, add_marks=add_marks)
         return self.apply(encode, "array<int>", F.make_valid_utf8(text))
@@ -56,7 +57,14 @@ class PieceTokenizer:
 
         An id outside the vocabulary fails the query.
         """
-        return self.apply(PieceCodec.decode, "string", ids)
+        tables = self._tables
+
+        # Were this of the same kind as the encoder, Spark would chain the two and encode again.
+        @F.arrow_udf("string")
+        def piece_text(id_lists: pa.Array) -> pa.Array:
+            return PieceCodec(PieceTables(*tables.value)).decode(id_lists)
+
+        return piece_text(ids)
 
     def encode_checked(self, text: Column) -> Column:
         """A struct of what ``encode`` gives, ``ids``, and whether decoding them ``is_lossless``."""

@@ -117,7 +117,8 @@ def score_severity(documents: DataFrame, model: SeverityModel, cutoff: float = 0
     """Add the expected ``severity``, the median ``grade``, and ``toxic``: severity from ``cutoff``.
 
     Every row is scored on its whole ``text``, and on nothing else. A null text counts as empty and
-    gets the lowest score there is. Other columns are kept unless named like a result.
+    gets the lowest score there is. Repeated rows all come back, and an empty table gives none.
+    Other columns are kept unless named like a result.
     """
 
     @F.arrow_udf("severity double, grade int")

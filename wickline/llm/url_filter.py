@@ -37,7 +37,8 @@ def judge_urls(
 
     A URL that is null or has no ``://`` has an empty host and path. A rule with a null path covers
     its whole host, and one without a host or a known verdict is ignored. Every row of ``pages``
-    is returned, whatever its ``page_id``. Other columns are kept unless named like a result.
+    is returned, even with a null or repeated ``page_id``, and URLs of any length are read whole.
+    Either table may be empty. Other columns are kept unless named like a result.
     """
     listed = materialize(_canonical(rules))
     shape = listed.agg(

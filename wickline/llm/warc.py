@@ -70,7 +70,8 @@ def write_archives(
 
     Null HTML is an empty payload, and a null id or URL leaves its header out. A null id counts as
     the smallest. Ties go to the greatest URL, and a repeated row gives the same record again.
-    Spaces and control characters in a URL are percent-encoded. Other columns are ignored.
+    Spaces and control characters in a URL are percent-encoded. Other columns are ignored, and an
+    empty table gives archives without records.
     """
     use_small_batches(pages.sparkSession)
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")

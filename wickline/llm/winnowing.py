@@ -23,7 +23,8 @@ def fingerprints(text: Column, k: int = 5, window: int = 8) -> Column:
     """A text's fingerprints in order: structs of ``position``, in words from 0, and ``hash``.
 
     Case and the kind of white space do not matter. A null or blank text has none, and any other
-    has at least one, however short it is. The work is linear in the length of the text.
+    has at least one, however short it is. The work is linear in the length of the text. Nothing
+    else in a row or table matters, so equal texts have equal fingerprints.
     """
     if k < 1 or window < 1:
         raise ValueError("k and window must be positive")
