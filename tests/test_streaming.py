@@ -24,7 +24,7 @@ from wickline.queries import catalog, sql_of
 from wickline.queries.logs import TAIL_START
 from wickline.sources.files import dataset_path, read_files, stream_files
 from wickline.sources.tables import SplitTable, read_current
-from wickline.streaming import alerts, board, kafka, live, store, trades, watermarked
+from wickline.streaming import alerts, board, kafka, live, store, trades
 from wickline.streaming.candles import stream_candles, stream_cascaded_candles
 from wickline.streaming.catch_up import catch_up
 from wickline.streaming.indicators import stream_indicators

@@ -23,7 +23,7 @@ from wickline.operators.candles import finite_trades
 from wickline.plans.joins import summary_join
 from wickline.plans.ordered import PREVIOUS_ROW, Ordered, running_max, running_min
 from wickline.schemas import CANDLE_KEY
-from wickline.session import materialize
+from wickline.session import checkpoint, materialize
 
 ALLOWANCE_CHOICES_MS = (0, 100, 500, 2_000, 60_000)
 
@@ -46,7 +46,7 @@ def closing_trades(
         F.struct(F.col("reached").alias("time"), F.col("seq")),
         F.struct(F.col("own").alias("time"), F.lit(None).cast("bigint").alias("seq")),
     )
-    windows = materialize(
+    windows = checkpoint(
         finite_trades(trades)
         .groupBy(reached.alias("reached"), floor_to("event_ts", width).alias("own"))
         .agg(*first_trade)

@@ -71,6 +71,7 @@ def add_samples(
     both = stored.withColumn("is_new", F.lit(False)).unionByName(
         arrived.withColumn("is_new", F.lit(True))
     )
+    # Expiry comes before the shuffle, because most of a backlog is past retention on arrival.
     return (
         retain(both, FIELD_SERIES, retention, intervals, only=F.col("is_new"))
         .groupBy(*FIELD_SERIES, "window_start")

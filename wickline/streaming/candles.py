@@ -72,15 +72,19 @@ def stream_candles(
             .agg(*ohlcv.piece_from_pieces(), F.max("newest_ts").alias("newest_ts"))
         )
         with cached(merged) as windows:
-            counted = windows.where(~F.col("is_late"))
-            clock, first_end = counted.agg(F.max("newest_ts"), F.min("window_end")).first()
-            closed = is_closed(F.lit(clock), allowance_ms)
+            counts = ~F.col("is_late")
+            clock, first_end, any_late = windows.agg(
+                F.max("newest_ts"), F.min(F.when(counts, F.col("window_end"))), F.bool_or(~counts)
+            ).first()
+            counted, closed = windows.where(counts), is_closed(F.lit(clock), allowance_ms)
             if first_end is not None and clock >= first_end + allowance_ms:
                 _publish(counted.where(closed), candle_log, batch_no)
-            late.append(windows.where("is_late").hint("rebalance"), batch_no)
+            if any_late:
+                late.append(windows.where(~counts).hint("rebalance"), batch_no)
             open_windows.replace(counted.where(~closed).hint("rebalance"), batch_no)
 
     candle_log.create()
+    late.create()
     source = Log(spark, log, schemas.TRADE_LOG, ordered=not backlog, whole=backlog)
     for_each_decoded_batch(source, messages.parse_trades, advance, output, pace, strict)
     return messages.decode_candles(spread(candle_log.read())).drop("seq")

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from wickline import schemas
 from wickline.functions.intervals import CHART_CANDLES, INTERVALS
-from wickline.operators.candles import first_versions
 from wickline.operators.messages import parse_candles
-from wickline.operators.store import add_samples, retain, to_samples
+from wickline.operators.store import add_samples, to_samples
 from wickline.plans.ranking import top_n
 from wickline.schemas import CANDLE_KEY, SERIES
-from wickline.session import cached
 from wickline.sources.store import open_store
 from wickline.sources.tables import SplitTable
 from wickline.streaming.runner import Log, Pace, for_each_decoded_batch
@@ -42,11 +40,9 @@ def write_store(
     store = open_store(spark, f"{output}/samples")
 
     def add(candles: DataFrame, _: int) -> None:
-        # Expiry comes first, because most of a backlog is past retention on arrival.
-        recent = first_versions(retain(candles, SERIES, retention, intervals))
         # Adding the same samples again changes nothing, so a revision need not name its batch.
-        with cached(to_samples(recent, "seq")) as arrived:
-            store.merge(arrived, lambda stored: add_samples(stored, arrived, retention, intervals))
+        arrived = to_samples(candles, "seq")
+        store.merge(candles, lambda stored: add_samples(stored, arrived, retention, intervals))
 
     source = Log(spark, log, schemas.CANDLE_LOG)
     for_each_decoded_batch(source, lambda rows: parse_candles(rows, intervals), add, output, pace)
