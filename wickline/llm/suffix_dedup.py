@@ -107,7 +107,8 @@ def kept_text(text: Column, spans: Column) -> Column:
         ]
         return pc.if_else(texts.is_valid(), pa.array(kept, pa.string()), None)
 
-    return cut(text.cast("binary"), spans)
+    # The flag keeps a filter on the result from cutting every text a second time.
+    return cut.asNondeterministic()(text.cast("binary"), spans)
 
 
 def _kept_pieces(texts: pa.Array, span_lists: pa.Array) -> Iterator[list[bytes]]:
