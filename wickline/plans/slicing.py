@@ -54,16 +54,32 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     ascending = [(name, "ascending") for name in sample.column_names]
     sample = sample.sort_by(ascending, null_placement="at_start")
     sizes = [len(list(group)) for _, group in itertools.groupby(_tuples(sample.select(keys)))]
-    places = []
+    starts = []
     for first, stop in itertools.pairwise([0, *itertools.accumulate(sizes)]):
         if stop - first > _SLICES_PER_CORE * step / parts:
-            places += range(first + step, stop, step)
+            places = [first, *range(first + step, stop, step), stop - 1]
+            low, *inner, high = _tuples(sample.take(places))
             # Only a range with both ends in one key can be divided.
-            places += [first, stop - 1] if parts > 1 else []
-    starts = _tuples(sample.take(pa.array(sorted(places), pa.int64())))
+            if parts > 1 and sample.schema.field(order[0]).type == pa.int64():
+                low, high = _widened(low, high, len(keys), step / (stop - first))
+                inner = [low, *inner, high]
+            starts += inner
     return Cuts([Row(*sample.column_names)(*start) for start in dict.fromkeys(starts)], parts)
 
 
+def _widened(low: tuple, high: tuple, leading: int, share: float) -> tuple[tuple, tuple]:
+    """A key's least and greatest sampled rows, moved apart to take in the rows beyond them."""
+    if low[leading] is None:
+        return low, high
+    margin = int((high[leading] - low[leading]) * share)
+
+    def moved(row: tuple, distance: int) -> tuple:
+        value = min(max(row[leading] + distance, -(2**63)), 2**63 - 1)
+        return *row[:leading], value, *row[leading + 1 :]
+
+    return moved(low, -margin), moved(high, margin)
+
+
 def _tuples(table: pa.Table) -> Iterator[tuple]:
     columns = [column.to_pylist() for column in table.columns]
     return zip(*columns) if columns else itertools.repeat((), len(table))
