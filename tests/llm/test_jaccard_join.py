@@ -82,6 +82,21 @@ def test_split_groups_hot_tokens_and_chains_lose_no_link(spark, monkeypatch):
     assert groups_of(spark, rows, group_size=8, bucket_bytes=30_000) == brute_force_groups(rows)
 
 
+def test_form_letters_link_only_where_their_common_part_is_large_enough(spark):
+    short, long = prose(1, 9), prose(2, 10)
+    texts = [short, *(f"{form} no{number}" for form in (short, long) for number in range(4))]
+    rows = list(enumerate(texts))
+    found = groups_of(spark, rows)
+    assert [found[row][1] for row in rows] == [4, 1, 1, 1, 1, 3, 3, 3, 3]
+    assert found == brute_force_groups(rows)
+
+
+def test_a_huge_family_of_form_letters_is_not_compared_in_pairs(spark):
+    letters = spark.range(200_000).selectExpr("id AS doc_id", f"'{prose(1, 20)} ' || id AS text")
+    groups = similar_documents(letters).groupBy("n_links", "component_id").count().collect()
+    assert groups == [(199_999, 0, 200_000)]
+
+
 def test_other_thresholds_and_shingle_lengths(spark):
     rows = [(key, edited(prose(key % 5, 30), key, key % 7)) for key in range(80)]
     found = groups_of(spark, rows, threshold=0.6, shingle_words=2)

@@ -1,7 +1,7 @@
 """From links between representatives to a link count and a component for every row.
 
-Rows with equal contents are twins, and only the least of them is compared with anything. A
-``node`` is the key of a row as a struct, so nodes order by id.
+Rows that link with each other and with the same other rows, as equal ones do, are twins. Only the
+least of them is compared with anything. A ``node`` is a row's key as a struct, ordered by id.
 """
 
 import numpy as np

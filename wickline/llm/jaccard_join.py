@@ -6,14 +6,15 @@ shares more tokens with a query than the union does, so a group is opened only f
 whose overlap with the union reaches the threshold. A token is the 64-bit hash of a shingle.
 
 Three things keep the matrix small and sparse without losing a link. Tokens of a single document
-are counted but not stored. Equal sets are represented by one of them. And a query is held only
-against groups that have one of its rarest tokens, so boilerplate brings no groups together.
+are counted but not stored. Copies that differ in nothing but such tokens, like those of a form
+letter, are represented by one of them. And a query is held only against groups that have one of
+its rarest tokens, so boilerplate brings no groups together.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,8 @@ _CELLS_AT_ONCE = 1 << 21
 # Frequencies with a meaning of their own: a record that holds a set's size, and a hot token.
 _SIZE, _HOT = 0, 2**31 - 1
 
+_Counts = TypeVar("_Counts", np.ndarray, Column)
+
 
 def similar_documents(
     documents: DataFrame,
@@ -56,7 +59,8 @@ def similar_documents(
 
     A null or blank text has no shingles and no links. Rows equal in id and text are one document,
     and each is returned. A null id counts as the largest, and a component without ids has a null
-    ``component_id``. Other columns are kept unless named like a result. Texts are read whole.
+    ``component_id``. Texts are read whole, and an empty table gives no rows. Other columns are kept
+    unless named like a result.
     """
     linked = _linked_rows(documents, threshold, shingle_words, group_size, bucket_bytes)
     return unpacked(linked, n_shingles=F.col("size"), **clusters.component_columns())
@@ -106,23 +110,26 @@ def _token_sets(texts: DataFrame, words: int, share: Fraction, bucket_bytes: int
 
     A document that shares too few to reach the threshold gets none.
     """
-    size, hot_tokens = parcels.survey(
+    text_bytes, hot_tokens = parcels.measure(
         texts,
         lambda batch: (tokens for _, tokens, _ in _shingled([batch], words)),
         bucket_bytes / _POSTING_BYTES / 16,
     )
-    postings = size / _TEXT_BYTES_PER_WORD
+    postings = text_bytes / _TEXT_BYTES_PER_WORD
     buckets = parcels.bucket_count(texts, postings * _POSTING_BYTES, bucket_bytes)
     census = _TokenCensus(words, share, buckets, hot_tokens)
     by_token = parcels.send(spread(texts), census.postings, buckets)
     by_document = parcels.send(by_token, census.shared_postings, buckets)
     sets = by_document.mapInArrow(census.sets, f"{KEY_SCHEMA}, size long, tokens array<long>")
-    has_own_tokens = F.size("tokens") < F.col("size")
+    # Sets of one size with the same shared tokens look alike to all others. They are twins if
+    # those tokens also suffice to link them with each other.
+    shared, size = F.size("tokens").cast("long"), F.col("size")
+    own_key = F.when(~_reaches(shared, 2 * size - shared, share), F.struct(*KEY))
     return sets.withColumns(
         {
-            "n_tokens": F.size("tokens"),
+            "n_tokens": shared,
             "anchor": F.array_min("tokens"),
-            "twin": clusters.twin_key(F.col("tokens"), F.when(has_own_tokens, F.struct(*KEY))),
+            "twin": clusters.twin_key(F.col("tokens"), size, own_key),
         }
     )
 
@@ -350,5 +357,5 @@ def _incidence(height: int, rows: np.ndarray, columns: np.ndarray, wanted: range
     return matrix
 
 
-def _reaches(part: np.ndarray, whole: np.ndarray, share: Fraction) -> np.ndarray:
+def _reaches(part: _Counts, whole: _Counts, share: Fraction) -> _Counts:
     return part * share.denominator >= whole * share.numerator

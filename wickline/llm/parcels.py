@@ -84,7 +84,7 @@ def addressed(records: pa.Table, hashes: np.ndarray, buckets: int) -> pa.Table:
     return records.append_column("bucket", pa.array((hashes % np.uint64(buckets)).astype(np.int32)))
 
 
-def survey(
+def measure(
     texts: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]], least_count: float
 ) -> tuple[int, np.ndarray]:
     """The bytes of all ``content``, and the sorted keys that seem to occur ``least_count`` times.

@@ -55,7 +55,7 @@ def find_repeats(
 
     Null, empty and short texts have no spans. A null id counts as the largest. Rows with one id
     are not earlier than each other, and every row is returned. Other columns are kept, except one
-    named ``spans``. Texts of any length are read whole.
+    named ``spans``. Texts of any length are read whole, and an empty table gives no rows.
     """
     if length < 1 or waves < 1:
         raise ValueError("length and waves must be positive")
@@ -65,7 +65,7 @@ def find_repeats(
     def leading_digits(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         return (digits for _, _, digits in _suffixes(*arrays.flat_bytes(batch["content"]), length))
 
-    size, hot_digits = parcels.survey(texts, leading_digits, bucket_bytes / _STRETCH_BYTES / 8)
+    size, hot_digits = parcels.measure(texts, leading_digits, bucket_bytes / _STRETCH_BYTES / 8)
     sort = _SuffixSort(
         length,
         waves,
