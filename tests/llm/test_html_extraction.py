@@ -63,6 +63,12 @@ def test_near_copies_keep_their_article(spark):
     assert set(texts_of(spark, rows).values()) == {f"Title\n{prose(1, 50)}"}
 
 
+def test_a_common_headline_stays_beside_its_article(spark):
+    rows = [(n, "x://a", f"<div>Home</div><div><h1>Daily</h1><p>{prose(n, 9)}") for n in range(9)]
+    found = texts_of(spark, rows, use_markup=False)
+    assert found == {key: f"Daily\n{prose(key, 9)}" for key in range(9)}
+
+
 def test_odd_pages(spark):
     long = prose(1, 200_000)
     pages = {

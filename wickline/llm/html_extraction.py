@@ -9,7 +9,7 @@ The tree is a table with a row per node, made by aggregation, so no task ever ho
 
 import hashlib
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +42,8 @@ def extract_text(
     """Add ``text``: the blocks of each page's ``html`` that are left after pruning, one per line.
 
     A branch goes if its importance, from 0 to 1, is below ``threshold``, unless it holds the
-    page's weightiest text. The tree judges only nodes seen on ``min_pages`` different pages.
+    page's weightiest text or the prose beside it. The tree judges only nodes seen on ``min_pages``
+    different pages.
 
     Entropy cannot tell an article from comments, or from adverts on few pages. With ``use_markup``,
     what the markup calls furniture has no importance, nor has what lies outside a page's
@@ -186,7 +187,7 @@ def _kept_blocks(
         weights[keys[node]] += len(node.text) * inner
 
     weightiest = [key for key, weight in weights.most_common(1) if weight >= 1]
-    essential = {node for node in nodes if keys[node] in weightiest or node in protected}
+    essential = protected | _prose_around(nodes, lambda node: keys[node] in weightiest)
     for node in reversed(nodes):
         if node in essential:
             essential.add(node.parent)
@@ -197,6 +198,15 @@ def _kept_blocks(
     return [node.text for node in nodes if node.text and node not in pruned]
 
 
+def _prose_around(nodes: list[Node], is_chosen: Callable[[Node], bool]) -> set[Node]:
+    """The chosen texts and all bare prose in the same containers, such as their headline."""
+    containers = {}
+    for node in nodes:
+        containers[node] = containers.get(node.parent, node.parent) if node.is_prose else node
+    chosen = {containers[node] for node in filter(is_chosen, nodes)}
+    return {node for node in nodes if containers[node] in chosen}
+
+
 def _read_markup(nodes: list[Node]) -> tuple[set[Node], set[Node]]:
     """The nodes that the markup rules out, and the bare prose of the content that it declares."""
     wrappers = _around_headline(nodes)
