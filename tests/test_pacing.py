@@ -2,6 +2,7 @@
 
 import os
 import time
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -21,6 +22,10 @@ def logged(seq, symbol, time_ms):
     return seq, f"trades.{symbol}", symbol, None, trade_json(symbol, seq, time=time_ms)
 
 
+def typed(seq, symbol, time_ms):
+    return seq, symbol, float(seq), 1.0, time_ms
+
+
 def test_a_log_split_by_topic_gives_the_same_candles_at_any_pace(spark, tmp_path):
     for turn, symbol in enumerate("ABC"):
         rows = [logged(seq, symbol, 200 * seq) for seq in range(turn, 60, 3)]
@@ -38,6 +43,43 @@ def test_a_log_split_by_topic_gives_the_same_candles_at_any_pace(spark, tmp_path
     assert [row[-1] for row in paced_log] == [row[-1] for row in whole_log]
 
 
+@pytest.mark.parametrize(
+    ("job", "schema", "row_of", "stopped_write"),
+    [
+        (partial(stream_candles, backlog=True), schemas.TRADE_LOG, logged, 4),
+        (partial(stream_candles, backlog=True), schemas.TRADE_LOG, logged, 7),
+        (stream_cascaded_candles, schemas.TRADE, typed, 2),
+    ],
+    ids=["while holding", "while closing", "cascade"],
+)
+def test_a_backlog_is_taken_in_batches_that_survive_a_stop_and_make_no_trade_late(
+    spark, tmp_path, output, stop_before_write, job, schema, row_of, stopped_write
+):
+    def deliver(seq, *times):
+        rows = [row_of(seq + step, "A", time_ms) for step, time_ms in enumerate(times)]
+        write_rows(tmp_path / f"log/{seq}.parquet", rows, schema)
+
+    def run():
+        candles = job(spark, str(tmp_path / "log"), output, ["1m"], pace=Pace(max_files=1))
+        return tuples(candles, "window_start", "open_price", "close_price", "volume")
+
+    deliver(1, 10, 130_000)
+    deliver(3, 20, 60_000)
+    deliver(5, 60_001, 30)
+    stop_before_write(stopped_write)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        run()
+    assert os.path.isdir(f"{output}/held/batch=1")
+    assert run() == [(0, 1, 6, 3), (60_000, 4, 5, 2)]
+
+    deliver(7, 40, 200_000)
+    deliver(9, 50, 130_001)
+    assert run() == [(0, 1, 6, 3), (60_000, 4, 5, 2), (120_000, 2, 10, 2)]
+    late = read_files(spark, f"{output}/late", "window_start bigint, volume double")
+    assert tuples(late) == [(0, 2)]
+    assert not os.path.exists(f"{output}/held/batch=4")
+
+
 def test_a_stop_keeps_the_batches_done_even_if_the_pace_changes(spark, tmp_path, output):
     path = write_rows(tmp_path / "log", [(None,), *zip(range(9))], "seq bigint")
     seen = []

@@ -8,7 +8,8 @@ table must have one writer at a time.
 
 import logging
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -197,6 +198,19 @@ class SnapshotTable(_Table):
         return self._read([self._folder(number) for number in self.numbers(before)[-1:]])
 
 
+class HoldingTable(AppendTable):
+    """Partial results that wait until a later batch merges them into a snapshot."""
+
+    @contextmanager
+    def released(self, into: SnapshotTable, batch_no: int) -> Iterator[DataFrame]:
+        """Yield the rows held since the snapshot's last version. The block writes the next one."""
+        merged_through = max(into.numbers(before=batch_no), default=-1)
+        waiting = [number for number in self.numbers(before=batch_no) if number > merged_through]
+        yield self.read(waiting)
+        for number in self._own_numbers.intersection(waiting):
+            self._remove_own(number)
+
+
 class SplitTable(_Table):
     """A large table of which each write replaces only the splits it covers, such as some dates.
 

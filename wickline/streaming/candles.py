@@ -18,7 +18,7 @@ from wickline.operators.candles import cascade, merge_second_maps, second_maps
 from wickline.operators.lateness import with_lateness
 from wickline.session import cached
 from wickline.sources.files import spread
-from wickline.sources.tables import AppendTable, SnapshotTable
+from wickline.sources.tables import AppendTable, HoldingTable, SnapshotTable
 from wickline.streaming.runner import Log, Pace, for_each_batch, for_each_decoded_batch
 
 OPEN_WINDOWS = f"{schemas.PIECE}, newest_ts bigint"
@@ -45,33 +45,38 @@ def stream_candles(
 
     Keeps ``candle_log``, ``open_windows``, ``late`` and ``rejects`` below ``output``. A trade is
     left out of any window that closed before it arrived, and ``late`` sums up what each window
-    missed. With ``backlog``, all new files are one batch and windows close only at its end, so
-    none of its trades makes another late. With ``strict``, an undecodable trade stops the job.
+    missed. With ``strict``, an undecodable trade stops the job.
+
+    With ``backlog``, windows close only when all new files are read, so none of their trades makes
+    another late. Until then each batch leaves its pieces of candles in ``held``.
     """
     candle_log = AppendTable(
         spark, f"{output}/candle_log", schemas.CANDLE_LOG, split_by=["topic"], few_splits=True
     )
     open_windows = SnapshotTable(spark, f"{output}/open_windows", OPEN_WINDOWS)
     late = AppendTable(spark, f"{output}/late", schemas.PIECE)
+    held = HoldingTable(spark, f"{output}/held", OPEN_WINDOWS)
 
-    def advance(decoded: DataFrame, batch_no: int) -> None:
-        carried = open_windows.read(before=batch_no).withColumn("is_late", F.lit(False))
+    def pieces_of(decoded: DataFrame) -> DataFrame:
         trades = decoded.select(schemas.column_names(schemas.TRADE))
-        is_late = is_closed(_clock(carried), allowance_ms)
         if backlog:
-            windowed = with_windows(trades, "event_ts", intervals)
+            windowed = _on_time(with_windows(trades, "event_ts", intervals))
         else:
             windowed = with_lateness(trades, intervals, allowance_ms)
-            is_late |= F.col("is_late")
-        pieces = windowed.withColumns(
-            {**ohlcv.trade_as_piece(), "newest_ts": F.col("event_ts"), "is_late": is_late}
-        )
-        merged = (
-            carried.union(pieces.select(carried.columns))
-            .groupBy(*_WINDOW, "is_late")
-            .agg(*ohlcv.piece_from_pieces(), F.max("newest_ts").alias("newest_ts"))
-        )
-        with cached(merged) as windows:
+        return windowed.withColumns({**ohlcv.trade_as_piece(), "newest_ts": F.col("event_ts")})
+
+    def hold(decoded: DataFrame, batch_no: int) -> None:
+        held.append(_merged(pieces_of(decoded)), batch_no)
+
+    def advance(decoded: DataFrame, batch_no: int) -> None:
+        with held.released(open_windows, batch_no) as waiting:
+            earlier = _on_time(waiting)
+            close_windows(earlier.union(pieces_of(decoded).select(earlier.columns)), batch_no)
+
+    def close_windows(arrived: DataFrame, batch_no: int) -> None:
+        carried = _on_time(open_windows.read(before=batch_no))
+        is_late = F.col("is_late") | is_closed(_clock(carried), allowance_ms)
+        with cached(_merged(carried.union(arrived.withColumn("is_late", is_late)))) as windows:
             counts = ~F.col("is_late")
             clock, first_end, any_late = windows.agg(
                 F.max("newest_ts"), F.min(F.when(counts, F.col("window_end"))), F.bool_or(~counts)
@@ -85,8 +90,10 @@ def stream_candles(
 
     candle_log.create()
     late.create()
-    source = Log(spark, log, schemas.TRADE_LOG, ordered=not backlog, whole=backlog)
-    for_each_decoded_batch(source, messages.parse_trades, advance, output, pace, strict)
+    source = Log(spark, log, schemas.TRADE_LOG, ordered=not backlog)
+    for_each_decoded_batch(
+        source, messages.parse_trades, advance, output, pace, strict, hold=hold if backlog else None
+    )
     return messages.decode_candles(spread(candle_log.read())).drop("seq")
 
 
@@ -100,17 +107,25 @@ def stream_cascaded_candles(
 ) -> DataFrame:
     """Turn typed trades into closed candles that also count their seconds with a trade.
 
-    Keeps ``candles``, ``open_pieces`` and ``late`` below ``output``. All new files are one batch,
-    so a trade can be late only for a window that an earlier run or trigger has published.
+    Keeps ``candles``, ``open_pieces`` and ``late`` below ``output``. Pieces wait in ``held`` until
+    all new files are read, so a trade can be late only for a window that an earlier run or trigger
+    has published.
     """
     candles = AppendTable(spark, f"{output}/candles", CASCADED)
     open_pieces = SnapshotTable(spark, f"{output}/open_pieces", OPEN_PIECES)
     late = AppendTable(spark, f"{output}/late", CASCADED)
+    held = HoldingTable(spark, f"{output}/held", OPEN_PIECES)
+
+    def hold(batch: DataFrame, batch_no: int) -> None:
+        held.append(second_maps(batch, intervals), batch_no)
 
     def advance(batch: DataFrame, batch_no: int) -> None:
         carried = open_pieces.read(before=batch_no)
         published = is_closed(_clock(carried), allowance_ms)
-        with cached(second_maps(batch, intervals)) as arrived:
+        with (
+            held.released(open_pieces, batch_no) as earlier,
+            cached(merge_second_maps(earlier.union(second_maps(batch, intervals)))) as arrived,
+        ):
             known = carried.unionByName(arrived)
             closed, pieces = is_closed(_clock(known), allowance_ms), merge_second_maps(known)
             candles.append(cascade(pieces, intervals).where(closed & ~published), batch_no)
@@ -118,10 +133,21 @@ def stream_cascaded_candles(
             needed = with_windows(pieces, "piece_start", intervals).where(~closed)
             open_pieces.replace(needed.dropDuplicates(["symbol", "piece_start"]), batch_no)
 
-    for_each_batch(Log(spark, trades, schemas.TRADE, whole=True), advance, output, pace)
+    for_each_batch(Log(spark, trades, schemas.TRADE), advance, output, pace, hold)
     return candles.read()
 
 
+def _on_time(pieces: DataFrame) -> DataFrame:
+    return pieces.withColumn("is_late", F.lit(False))
+
+
+def _merged(pieces: DataFrame) -> DataFrame:
+    """One piece for what each window counts, and one for what it missed."""
+    return pieces.groupBy(*_WINDOW, "is_late").agg(
+        *ohlcv.piece_from_pieces(), F.max("newest_ts").alias("newest_ts")
+    )
+
+
 def _clock(windows: DataFrame) -> Column:
     """The greatest event time so far. The window of that trade is always among the open ones."""
     return F.lit(windows.agg(F.max("newest_ts")).first()[0]).cast("bigint")

@@ -58,15 +58,13 @@ class Pace:
 class Log:
     """The Parquet files at a path, whose rows have a ``seq``.
 
-    ``ordered`` says that the job's results depend on deliveries coming in ``seq`` order, and
-    ``whole`` that each delivery must be a single batch.
+    ``ordered`` says that the job's results depend on deliveries coming in ``seq`` order.
     """
 
     spark: SparkSession
     path: str
     schema: str
     ordered: bool = False
-    whole: bool = False
 
 
 def start(writer: DataStreamWriter, output: str, pace: Pace) -> StreamingQuery:
@@ -105,18 +103,29 @@ def for_each_delivery(
     for_each_trigger(stream_listing(spark, path), take_in, output, pace)
 
 
-def for_each_batch(log: Log, handle: BatchHandler, output: str, pace: Pace) -> None:
-    """Call ``handle`` with the rows and the number of each batch, from the earliest on."""
+def for_each_batch(
+    log: Log, handle: BatchHandler, output: str, pace: Pace, hold: BatchHandler | None = None
+) -> None:
+    """Call ``handle`` with the rows and the number of each batch, from the earliest on.
+
+    A job that acts on whole deliveries gives ``hold``, which then gets all but the last batch of
+    each.
+    """
     progress = _Progress(Folder(log.spark, f"{output}/_progress"))
 
+    def work_off(rows: DataFrame, batch: _Batch, is_last: bool) -> None:
+        handler = handle if is_last or not hold else hold
+        handler(batch.of(rows), batch.number)
+
     def take_in(files: list[Row], delivery: int) -> None:
         rows = log.spark.read.schema(log.schema).parquet(*(literal_path(f.path) for f in files))
         batch, first_seq, waiting = progress.last(), _BEFORE_ALL, rows
-        if batch and batch.delivery == delivery:
-            handle(batch.of(rows), batch.number)
+        is_resumed = batch and batch.delivery == delivery
+        if is_resumed:
             first_seq, waiting = batch.last_seq + 1, rows.where(F.col("seq") > batch.last_seq)
-        count = 1 if log.whole else pace.batch_count(log.spark, files)
-        least, ends = _seq_ranges(waiting, count)
+        least, ends = _seq_ranges(waiting, pace.batch_count(log.spark, files))
+        if is_resumed:
+            work_off(rows, batch, is_last=not ends)
         if log.ordered and not pace.any_order and batch and ends and least <= batch.last_seq:
             raise OutOfOrderError(
                 f"{log.path} has a new row with seq {least}, after {batch.last_seq} was taken in. "
@@ -125,7 +134,7 @@ def for_each_batch(log: Log, handle: BatchHandler, output: str, pace: Pace) -> N
         for last_seq in ends:
             batch = _Batch(batch.number + 1 if batch else delivery, delivery, first_seq, last_seq)
             progress.begin(batch)
-            handle(batch.of(rows), batch.number)
+            work_off(rows, batch, is_last=last_seq == ends[-1])
             first_seq = last_seq + 1
 
     for_each_delivery(log.spark, log.path, take_in, output, pace)
@@ -139,17 +148,18 @@ def for_each_decoded_batch(
     pace: Pace,
     strict: bool = False,
     keep_payload: bool = False,
+    hold: BatchHandler | None = None,
 ) -> None:
     """Call ``handle`` with the sound messages of each batch, and add the rest to ``rejects``."""
     rejects = AppendTable(log.spark, f"{output}/{REJECTS}", schemas.REJECT)
 
-    def decode(rows: DataFrame, batch_no: int) -> None:
+    def decode(handler: BatchHandler, rows: DataFrame, batch_no: int) -> None:
         report = partial(rejects.append, batch_no=batch_no)
         with sifted(parse(spread(rows)), report, strict, keep_payload) as sound:
-            handle(sound, batch_no)
+            handler(sound, batch_no)
 
     rejects.create()
-    for_each_batch(log, decode, output, pace)
+    for_each_batch(log, partial(decode, handle), output, pace, hold and partial(decode, hold))
 
 
 def consumed_through(spark: SparkSession, output: str) -> int | None:
