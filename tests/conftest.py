@@ -61,6 +61,7 @@ def large_scale_plans(configure, monkeypatch):
     monkeypatch.setattr(tiles, "BLOCK_SYMBOLS", 8)
     monkeypatch.setattr(co_watching, "SHARD_ROWS", 50)
     monkeypatch.setattr(joins, "_ROWS_PER_COPY", 2)
+    monkeypatch.setattr(joins, "_FIXED_SALT_CORES", 0)
 
 
 @pytest.fixture(scope="session")

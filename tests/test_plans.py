@@ -10,9 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import frame, tuples
-from wickline.plans import slicing
+from wickline.plans import joins, slicing
 from wickline.plans.components import component_roots
-from wickline.plans.joins import asof_join
+from wickline.plans.joins import asof_join, salted_join
 from wickline.plans.ordered import (
     LAST_ROW,
     PREVIOUS_ROW,
@@ -131,6 +131,30 @@ def test_top_n_below_and_above_the_group_limit(spark, count):
     assert tuples(top_n(rows, ["key"], [F.desc("id")], count), "key", "rank", "id") == expected
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("fixed_salt_cores", [0, 1000])
+def test_salts_change_no_row_of_a_join(
+    spark, large_scale_plans, monkeypatch, fixed_salt_cores, how
+):
+    monkeypatch.setattr(joins, "_FIXED_SALT_CORES", fixed_salt_cores)
+    keys = [7] * 30 + [None] * 9 + [1, 2, 3, 3, 3]
+    rows = spark.createDataFrame(list(enumerate(keys)), "id int, key int")
+    known = [(7, "hot"), (7, "twice"), (1, "rare"), (None, "null"), (2**40, "unused")]
+    lookup = spark.createDataFrame(known, "key bigint, value string")
+    assert tuples(salted_join(rows, lookup, ["key"], "id", how)) == tuples(
+        rows.join(lookup, "key", how)
+    )
+
+
+def test_on_a_large_cluster_a_hot_key_is_joined_by_most_tasks(spark, large_scale_plans, configure):
+    configure("spark.sql.shuffle.partitions", "40")
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(3000).selectExpr("id", "least(id, 1) AS key")
+    joined = salted_join(rows, spark.range(2).toDF("key"), ["key"], "id")
+    loads = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 3000 and len(loads) > 30 and max(loads) < 300
+
+
 def test_asof_join_takes_the_latest_fact_at_or_before(spark):
     facts = frame(spark, [("a", 10, 1), ("a", 20, 2), ("b", 0, 3)], SCHEMA)
     asked = [(1, "a", 9), (2, "a", 10), (3, "a", 19), (4, "a", 99), (5, "a", None), (6, None, 50)]

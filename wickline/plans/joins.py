@@ -12,40 +12,84 @@ BROADCAST_ROWS = 250_000
 BROADCAST_TEXT_BYTES = 32 << 20
 
 _SALTS = 8
+# With up to this many cores, fixed salts cut a key of a third of all rows to one core's share.
+_FIXED_SALT_CORES = 3 * _SALTS
 _ROWS_PER_COPY = 10_000
+_MOST_HOT_KEYS = 100_000
+_MOST_COPIES_PER_PARTITION = 4
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    strategy: str | None = None,
 ) -> DataFrame:
     """Join many rows to a table with few rows per key, such as one summary per symbol.
 
-    Spark broadcasts the table if it measures small enough. If not, the rows of a key are dealt out
-    by ``spread_by``. The salt also gives the table a shuffle of its own, without which adaptive
-    execution could not split a partition that is still too large.
+    Spark broadcasts the table if it measures small enough and no ``strategy`` hint says otherwise.
+    If not, the rows of a key are dealt out by ``spread_by``. The salt also gives the table a
+    shuffle of its own, without which adaptive execution could not split a partition that is still
+    too large.
+
+    A few salts for every key keep a small cluster busy. A larger one uses ``balanced_join``.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    if rows.sparkSession.sparkContext.defaultParallelism > _FIXED_SALT_CORES:
+        return balanced_join(rows, lookup, keys, spread_by, how, strategy)
+    rows, lookup = (side.withColumn("_copies", F.lit(_SALTS)) for side in (rows, lookup))
+    return _join_copies(rows, lookup, keys, spread_by, how, strategy)
 
 
 def balanced_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    strategy: str | None = None,
 ) -> DataFrame:
     """Like ``salted_join``, for a table too large or too wide to copy whole.
 
     The rows of each key are counted first. A key's row in the table is then copied once for every
-    ten thousand of them, so most are not copied at all and a hot one as often as it takes.
+    ten thousand of them, so most are not copied at all and a hot one can reach every task. The
+    counts of the 100,000 largest keys are broadcast. Any other key is small, and is joined whole.
     """
-    copies = F.ceil(F.count("*") / _ROWS_PER_COPY).alias("_copies")
-    hot = materialize(rows.groupBy(*keys).agg(copies).where(F.col("_copies") > 1))
-    count = F.coalesce("_copies", F.lit(1))
+    key_types = dict(rows.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(key_types[key]) for key in keys))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = F.ceil(F.col("count") / _ROWS_PER_COPY)
+    copies = F.least(wanted, F.lit(_MOST_COPIES_PER_PARTITION * partitions))
+    hot = materialize(
+        rows.groupBy(key_hash.alias("_key"))
+        .count()
+        .where(wanted > 1)
+        .orderBy(F.desc("count"))
+        .limit(_MOST_HOT_KEYS)
+        .select("_key", copies.alias("_copies"))
+    )
 
-    def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        return frame.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_copies")
+    def with_copies(side: DataFrame) -> DataFrame:
+        counted = side.withColumn("_key", key_hash).join(F.broadcast(hot), "_key", "left")
+        return counted.withColumn("_copies", F.coalesce("_copies", F.lit(1))).drop("_key")
 
-    dealt = salted(rows, F.pmod(F.hash(spread_by), count))
-    copied = salted(lookup, F.explode(F.sequence(F.lit(0), count - 1)))
+    return _join_copies(with_copies(rows), with_copies(lookup), keys, spread_by, how, strategy)
+
+
+def _join_copies(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str,
+    strategy: str | None,
+) -> DataFrame:
+    """Join sides that agree on the number of ``_copies`` of each key."""
+    copies = F.col("_copies")
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), copies)).drop("_copies")
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1))).drop("_copies")
+    copied = copied.hint(strategy) if strategy else copied
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -62,7 +106,7 @@ def summary_join(
     count, text_bytes = summaries.agg(F.count("*"), F.sum(F.octet_length(text))).first()
     if count <= BROADCAST_ROWS and (text_bytes or 0) <= BROADCAST_TEXT_BYTES:
         return rows.join(F.broadcast(summaries), list(keys), how)
-    return salted_join(rows, summaries.hint("merge"), keys, spread_by, how)
+    return salted_join(rows, summaries, keys, spread_by, how, strategy="merge")
 
 
 def asof_join(
