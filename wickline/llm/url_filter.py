@@ -63,7 +63,7 @@ def judge_urls(
     if (shape.bytes or 0) <= _BROADCAST_BYTES:
         hits = possible.join(F.broadcast(listed), "rule")
     else:
-        hits = salted_join(possible, listed.hint("shuffle_hash"), ["rule"], spread_by="page")
+        hits = salted_join(possible, listed, ["rule"], spread_by="page", strategy="shuffle_hash")
     rank = F.shiftleft(F.length("rule").cast("long"), 32) - F.col("path_length")
     best = hits.groupBy(key).agg(F.max_by(F.struct("rule", "verdict"), rank).alias("best"))
     return unpacked(
