@@ -69,6 +69,30 @@ def test_a_common_headline_stays_beside_its_article(spark):
     assert found == {key: f"Daily\n{prose(key, 9)}" for key in range(9)}
 
 
+@pytest.mark.parametrize("broadcast_nodes", [0, 1000])
+def test_slots_that_differ_on_every_page_go_if_other_sites_show_the_same(
+    spark, monkeypatch, broadcast_nodes
+):
+    monkeypatch.setattr(html_extraction, "BROADCAST_NODES", broadcast_nodes)
+    rows = []
+    for key in range(36):
+        site, turn = divmod(key, 6)
+        host = f"{'abcdef'[site]}.example"
+        advert, motto = prose(100 + turn, 9), prose(200 + turn, 7)
+        html = f"<div>{advert}</div><div><p>{prose(key, 6)}</div><div>{host}: {motto}</div>"
+        rows.append((key, f"http://{host}/{turn}", html))
+    assert texts_of(spark, rows, use_markup=False) == {key: prose(key, 6) for key in range(36)}
+
+
+def test_mirrors_keep_the_articles_that_they_all_show(spark):
+    def page(turn):
+        title, body = prose(turn, 4), prose(50 + turn, 40)
+        return f"<div>Home</div><h1 class=a>{title}</h1><div><p>{body}", f"{title}\n{body}"
+
+    rows = [(key, f"x://{'abcdef'[key // 6]}.example", page(key % 6)[0]) for key in range(36)]
+    assert texts_of(spark, rows) == {key: page(key % 6)[1] for key in range(36)}
+
+
 def test_odd_pages(spark):
     long = prose(1, 200_000)
     pages = {

@@ -4,10 +4,14 @@ The method is from Yi, Liu and Li, "Eliminating Noisy Information in Web Pages f
 (2003). The pages of a host are merged into one tree. A node whose layout and text vary from page
 to page has a high entropy and matters; one that is the same everywhere is the site's template.
 
+Adverts and the stock lines of a theme can differ on every page of one site and still recur on many
+sites. The spread of each text over the sites is therefore a second entropy that lowers importance.
+
 The tree is a table with a row per node, made by aggregation, so no task ever holds a whole host.
 """
 
 import hashlib
+import math
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 
@@ -19,19 +23,21 @@ from pyspark.sql import functions as F
 from wickline.llm import arrays
 from wickline.llm.html_tree import Node, parse, without_digits
 from wickline.llm.rows import packed, unpacked, use_small_batches
-from wickline.plans.joins import balanced_join
+from wickline.plans.joins import balanced_join, salted_join
 from wickline.session import materialize, staging
 from wickline.sources.files import spread
 
-# A tree of up to this many nodes, 32 bytes each, is sent to every task. A larger one is joined.
+# A tree of up to this many nodes, 40 bytes each, is sent to every task. A larger one is joined.
 BROADCAST_NODES = 1_000_000
 
 # How much of a node's importance comes from what is inside it, for each style that it has.
 _ATTENUATION = 0.9
 # A text on this many of a site's pages is as surely its template as one on all of them.
 _TEMPLATE_PAGES = 5
-_MEASURES = ["styles", "presentation", "content"]
-_UNKNOWN_NODE = (1, 0.0, 1.0)
+# What is left of the originality of a node whose every text is on many sites.
+_LEAST_ORIGINALITY = 0.05
+_MEASURES = ["styles", "presentation", "content", "originality"]
+_UNKNOWN_NODE = (1, 0.0, 1.0, 1.0)
 _NODE, _VALUE = pa.field("node", pa.int64()), pa.field("value", pa.int64())
 _SIGHTINGS = pa.list_(pa.struct([_NODE, pa.field("is_text", pa.bool_()), _VALUE]))
 
@@ -43,7 +49,8 @@ def extract_text(
 
     A branch goes if its importance, from 0 to 1, is below ``threshold``, unless it holds the
     page's weightiest text or the prose beside it. The tree judges only nodes seen on ``min_pages``
-    different pages.
+    different pages. Text that other sites show too loses importance, unless the page's weightiest
+    text is as widespread, as on a mirror.
 
     Entropy cannot tell an article from comments, or from adverts on few pages. With ``use_markup``,
     what the markup calls furniture has no importance, nor has what lies outside a page's
@@ -61,7 +68,8 @@ def extract_text(
     with staging(pages.sparkSession) as stage:
         seen = stage(rows.select("page", sight(host, html).alias("sightings")))
         sightings = seen.dropDuplicates(["page"]).select("page", F.inline("sightings"))
-        tree = stage(_style_tree(sightings, min_pages))
+        counts = stage(sightings.groupBy("node", "is_text", "value").count())
+        tree = stage(_style_tree(counts, min_pages))
         if tree.count() <= BROADCAST_NODES:
             shared, rows = tree, rows.withColumn("own_nodes", F.lit(None).cast(_nodes_type(tree)))
         else:
@@ -105,24 +113,30 @@ def _parsed(hosts: pa.Array, documents: pa.Array) -> Iterator[tuple[list[Node],
         yield nodes, keys
 
 
+def _text_hash(node: Node, host: str) -> int:
+    """What a text has in common with its like in such an element, on any page of any site."""
+    return _hash(f"{node.parent.label}>{without_digits(node.text.replace(host, ''))}")
+
+
 def _sightings(hosts: pa.Array, documents: pa.Array) -> pa.Array:
     """For each page, one style of each of its nodes and the distinct texts of each."""
     pages = []
-    for nodes, keys in _parsed(hosts, documents):
+    for host, (nodes, keys) in zip(hosts.to_pylist(), _parsed(hosts, documents)):
         styles = {keys[node]: node.style for node in reversed(nodes)}
         texts = (node for node in nodes if node.text)
-        sightings = {(keys[node], True, _hash(without_digits(node.text))) for node in texts}
+        sightings = {(keys[node], True, _text_hash(node, host)) for node in texts}
         sightings.update((key, False, _hash(">".join(style))) for key, style in styles.items())
         pages.append(pa.array([list(sightings)], _SIGHTINGS))
     return pa.concat_arrays(pages)
 
 
-def _style_tree(sightings: DataFrame, min_pages: int) -> DataFrame:
-    """Each node's number of ``styles`` and its two importances, both between 0 and 1.
+def _style_tree(counts: DataFrame, min_pages: int) -> DataFrame:
+    """Each node's number of ``styles`` and its three importances, all between 0 and 1.
 
     ``presentation`` is the entropy of its styles. ``content`` is one less the mean entropy with
     which its texts are spread over the pages. That entropy saturates early, so that a slot which
-    rotates through a stock of texts counts as template too.
+    rotates through a stock of texts counts as template too. ``originality`` is the same for the
+    spread of its texts over the nodes of all sites.
     """
     count, is_text, pages = F.col("count"), F.col("is_text"), F.col("pages")
 
@@ -132,15 +146,21 @@ def _style_tree(sightings: DataFrame, min_pages: int) -> DataFrame:
     def saturated(value: Column) -> Column:
         return F.least(value, F.lit(_TEMPLATE_PAGES))
 
+    def sharing(holders: Column) -> Column:
+        return F.coalesce(mean_log(saturated(holders), is_text), F.lit(0.0))
+
+    sites = F.col("sites")
+    widespread = counts.where(is_text).groupBy("value").agg(F.count("*").alias("sites"))
+    syndication = F.col("site_sharing") / math.log(_TEMPLATE_PAGES)
     return (
-        sightings.groupBy("node", "is_text", "value")
-        .count()
+        salted_join(counts, widespread.where(sites > 1), ["value"], spread_by="node", how="left")
         .groupBy("node")
         .agg(
             F.sum(F.when(~is_text, count)).alias("pages"),
             F.count_if(~is_text).cast("double").alias("styles"),
             mean_log(count, ~is_text).alias("style_sharing"),
-            F.coalesce(mean_log(saturated(count), is_text), F.lit(0.0)).alias("text_sharing"),
+            sharing(count).alias("text_sharing"),
+            sharing(F.coalesce(sites, F.lit(1))).alias("site_sharing"),
         )
         .where(pages >= max(min_pages, 2))
         .select(
@@ -148,6 +168,7 @@ def _style_tree(sightings: DataFrame, min_pages: int) -> DataFrame:
             "styles",
             (1 - F.col("style_sharing") / F.log(pages)).alias("presentation"),
             (1 - F.col("text_sharing") / F.log(saturated(pages))).alias("content"),
+            (1 - (1 - _LEAST_ORIGINALITY) * syndication).alias("originality"),
         )
     )
 
@@ -175,18 +196,26 @@ def _kept_blocks(
 ) -> list[str]:
     unwanted, protected = _read_markup(nodes) if use_markup else (set(), set())
     nodes = [node for node in nodes[1:] if node not in unwanted]
-    importance, chars, worth, weights = {}, Counter(), Counter(), Counter()
+    weights, originalities = Counter(), {}
+    for node in nodes:
+        if node.text:
+            *_, content, originality = measures.get(node, _UNKNOWN_NODE)
+            weights[keys[node]] += len(node.text) * (1 - node.linked_share) * content * originality
+            originalities[keys[node]] = originality
+    weightiest = [key for key, weight in weights.most_common(1) if weight >= originalities[key]]
+    usual = originalities[weightiest[0]] if weightiest else 1
+
+    importance, chars, worth = {}, Counter(), Counter()
     for node in reversed(nodes):
-        styles, presentation, content = measures.get(node, _UNKNOWN_NODE)
+        styles, presentation, content, originality = measures.get(node, _UNKNOWN_NODE)
+        content *= min(originality / usual, 1)
         size = len(node.text) or chars[node]
         inner = content * (1 - node.linked_share) if node.text else worth[node] / max(size, 1)
         share = _ATTENUATION**styles
         importance[node] = max(inner, (1 - share) * presentation + share * inner)
         chars[node.parent] += size
         worth[node.parent] += size * importance[node]
-        weights[keys[node]] += len(node.text) * inner
 
-    weightiest = [key for key, weight in weights.most_common(1) if weight >= 1]
     essential = protected | _prose_around(nodes, lambda node: keys[node] in weightiest)
     for node in reversed(nodes):
         if node in essential:
