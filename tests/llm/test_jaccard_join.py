@@ -8,7 +8,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
-from wickline.llm import parcels
+from wickline.llm import jaccard_join, parcels
 from wickline.llm.jaccard_join import drop_near_duplicates, similar_documents
 
 
@@ -114,5 +114,40 @@ def test_one_document_of_each_group_stays_with_its_own_columns(spark):
     assert_clashing_columns_kept(kept)
 
 
+def variations(template, count):
+    """Near copies in which every change is shared with another, so that none is a form letter."""
+    return [f"{edited(template, n // 2, 1)} end{(n + 1) // 2}" for n in range(count)]
+
+
+def kept_ids(spark, rows, **options):
+    kept = drop_near_duplicates(spark.createDataFrame(rows, DOCUMENTS), **options)
+    return sorted(row.doc_id for row in kept.collect())
+
+
+def test_connecting_families_first_changes_no_component(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_CROWD_GROUPS", 1)
+    texts = [text for seed in (1, 2) for text in variations(prose(seed, 60), 120)]
+    # These hang on a single member of a family, or just fail to.
+    texts += [edited(text, seed, 1 + seed % 3) for seed, text in enumerate(texts[::3])]
+    rows = [(key * 7919 % 1009, text) for key, text in enumerate(texts)]
+    roots = {root for _, _, root in brute_force_groups(rows).values()}
+    assert 10 < len(roots) < 100
+    assert kept_ids(spark, rows, group_size=4) == sorted(roots)
+
+
+def test_dropping_a_family_of_near_copies_takes_visits_in_proportion_to_it(spark, monkeypatch):
+    visits, links = [], jaccard_join._GroupSearch._links
+
+    def counted(search, matrix, meetings):
+        visits.append(meetings.count())
+        return links(search, matrix, meetings)
+
+    monkeypatch.setattr(jaccard_join._GroupSearch, "_links", counted)
+    groups, group_size = 500, 8
+    rows = list(enumerate(variations(prose(1, 120), groups * group_size)))
+    assert kept_ids(spark, rows, group_size=group_size) == [0]
+    assert sum(visits) < 5 * groups
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert groups_of(spark, []) == {}

@@ -45,14 +45,19 @@ def link_batch(summaries: list[np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch(list(columns), [*KEY, "root_id", "root_version", "n_links"])
 
 
+def as_edges(links: DataFrame) -> DataFrame:
+    """Rows of ``LINK_SCHEMA`` as a ``node``, the ``other`` one and ``n_links``."""
+    root = F.struct(F.col("root_id").alias("id"), F.col("root_version").alias("version"))
+    return links.select(F.struct(*KEY).alias("node"), root.alias("other"), "n_links")
+
+
 def components(members: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
     """The key, ``n_links`` and ``root`` node of each row that has a twin or a link.
 
     ``members`` has the key and ``twin`` of each row, ``classes`` the least ``node`` and the number
     of ``copies`` of each ``twin``, and ``links`` follows ``LINK_SCHEMA``.
     """
-    root = F.struct(F.col("root_id").alias("id"), F.col("root_version").alias("version"))
-    links = links.select(F.struct(*KEY).alias("node"), root.alias("other"), "n_links")
+    links = as_edges(links)
     counts = links.groupBy("node").agg(F.sum("n_links").alias("outside"))
     linked = (
         classes.join(counts, "node", "left")

@@ -9,11 +9,15 @@ Three things keep the matrix small and sparse without losing a link. Tokens of a
 are counted but not stored. Copies that differ in nothing but such tokens, like those of a form
 letter, are represented by one of them. And a query is held only against groups that have one of
 its rarest tokens, so boilerplate brings no groups together.
+
+Counting links takes a visit between every two groups of a family of near copies. De-duplication
+needs only the components, so it connects a large family first and never holds it against itself.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from typing import NamedTuple, TypeVar
 
 import numpy as np
@@ -24,6 +28,7 @@ from pyspark.sql import functions as F
 from wickline.llm import arrays, clusters, parcels
 from wickline.llm.parcels import Batches
 from wickline.llm.rows import KEY, KEY_SCHEMA, key_hashes, keyed, unpacked, use_small_batches
+from wickline.plans.components import component_roots
 from wickline.plans.joins import salted_join
 from wickline.session import materialize, staging
 from wickline.sources.files import spread
@@ -38,6 +43,8 @@ _POSTING_BYTES = 32
 _TEXT_BYTES_PER_WORD = 6
 _GROUP_TOKENS = 1 << 18
 _CELLS_AT_ONCE = 1 << 21
+# Sets with one anchor are a crowd if they fill more groups than this.
+_CROWD_GROUPS = 8
 # Frequencies with a meaning of their own: a record that holds a set's size, and a hot token.
 _SIZE, _HOT = 0, 2**31 - 1
 
@@ -62,23 +69,36 @@ def similar_documents(
     ``component_id``. Texts are read whole, and an empty table gives no rows. Other columns are kept
     unless named like a result.
     """
-    linked = _linked_rows(documents, threshold, shingle_words, group_size, bucket_bytes)
+    linked = _linked_rows(
+        documents, threshold, shingle_words, group_size, bucket_bytes, _GroupSearch.all_links
+    )
     return unpacked(linked, n_shingles=F.col("size"), **clusters.component_columns())
 
 
 def drop_near_duplicates(
-    documents: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
+    documents: DataFrame,
+    threshold: float = THRESHOLD,
+    shingle_words: int = SHINGLE_WORDS,
+    group_size: int = GROUP_SIZE,
+    bucket_bytes: int = parcels.BUCKET_BYTES,
 ) -> DataFrame:
     """Keep one row of each component of ``similar_documents``, with the columns it came with.
 
     That is the row with the least id. A hash of the text breaks ties.
     """
-    linked = _linked_rows(documents, threshold, shingle_words, GROUP_SIZE, parcels.BUCKET_BYTES)
+    linked = _linked_rows(
+        documents, threshold, shingle_words, group_size, bucket_bytes, _GroupSearch.connecting_links
+    )
     return unpacked(linked.where(clusters.is_root()).select("row", *KEY).dropDuplicates(KEY))
 
 
 def _linked_rows(
-    documents: DataFrame, threshold: float, shingle_words: int, group_size: int, bucket_bytes: int
+    documents: DataFrame,
+    threshold: float,
+    shingle_words: int,
+    group_size: int,
+    bucket_bytes: int,
+    find_links: Callable[["_GroupSearch", DataFrame], DataFrame],
 ) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -93,13 +113,8 @@ def _linked_rows(
                 F.min(F.struct(*KEY)).alias("node"), F.count("*").alias("copies")
             )
         )
-        matrix = stage(_token_group_matrix(linkable, classes, share, group_size))
-        links = stage(
-            _query_blocks(matrix).mapInArrow(
-                lambda batches: (_open_groups(batch, share) for batch in batches),
-                clusters.LINK_SCHEMA,
-            )
-        )
+        search = _GroupSearch(linkable, share, group_size, stage)
+        links = find_links(search, classes.withColumn("family", F.lit(None).cast("long")))
         linked = clusters.components(linkable, classes, links)
         results = materialize(sets.select(*KEY, "size").join(linked, KEY, "left"))
     return rows.join(results, KEY)
@@ -125,10 +140,12 @@ def _token_sets(texts: DataFrame, words: int, share: Fraction, bucket_bytes: int
     # those tokens also suffice to link them with each other.
     shared, size = F.size("tokens").cast("long"), F.col("size")
     own_key = F.when(~_reaches(shared, 2 * size - shared, share), F.struct(*KEY))
+    # An anchor among a copy's own rare changes would leave it alone, to visit its whole family.
+    needed = F.greatest(_needed(size, share), F.lit(1))
     return sets.withColumns(
         {
             "n_tokens": shared,
-            "anchor": F.array_min("tokens"),
+            "anchor": F.array_max(F.slice("tokens", -needed, needed)),
             "twin": clusters.twin_key(F.col("tokens"), size, own_key),
         }
     )
@@ -212,74 +229,128 @@ def _shingled(
             yield pa.table(batch.select(KEY)[part]), tokens[distinct], sizes
 
 
-def _token_group_matrix(
-    sets: DataFrame, classes: DataFrame, share: Fraction, group_size: int
-) -> DataFrame:
-    """One row per group: its ``members``, their token ``union``, and their rarest tokens.
+@dataclass(frozen=True)
+class _GroupSearch:
+    """Finds links among some classes of the ``sets``. Those of one ``family`` are connected."""
 
-    Sets with the same least token are a group, which two sets are as often as they are similar.
-    A crowded group is split, so that no row holds more than a bounded number of sets and tokens.
-    """
-    load = F.greatest(F.count("*") / group_size, F.sum("n_tokens") / _GROUP_TOKENS)
-    crowded = classes.groupBy("anchor").agg(F.ceil(load).alias("parts")).where(F.col("parts") > 1)
-    part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
-    grouped = salted_join(classes, crowded, ["anchor"], spread_by="node", how="left").select(
-        "node.*", "copies", F.xxhash64("anchor", part).alias("group")
-    )
+    sets: DataFrame
+    share: Fraction
+    group_size: int
+    stage: Callable[[DataFrame], DataFrame]
+
+    def all_links(self, classes: DataFrame) -> DataFrame:
+        """Every link, but for those between two groups of one family."""
+        matrix = self.stage(self._matrix(classes))
+        return self._links(matrix, _meetings(matrix))
+
+    def connecting_links(self, classes: DataFrame) -> DataFrame:
+        """Links that make the same components as all of them do.
+
+        The groups of a crowd first visit each other along a binary tree, and the trees meet at
+        their tops. What that connects is regrouped as a family, and the rest is held against it.
+        """
+        crowds = self.stage(self._split_anchors(classes).where(F.col("parts") > _CROWD_GROUPS))
+        if crowds.isEmpty():
+            return self.all_links(classes)
+        in_crowd = salted_join(classes, crowds.select("anchor"), ["anchor"], spread_by="node")
+        matrix, part = self.stage(self._matrix(in_crowd)), F.col("part")
+        branches = matrix.where(part > 0).select("group", _group_of(F.shiftright(part, 1)))
+        first_links = self._links(matrix, _meetings(matrix.where(part == 0)).union(branches))
+
+        roots = component_roots(clusters.as_edges(first_links))
+        large = roots.groupBy("root").count().where(F.col("count") > self.group_size)
+        members = salted_join(roots, large.select("root"), ["root"], spread_by="node")
+        family = F.when(F.col("root").isNotNull(), F.xxhash64("root"))
+        regrouped = classes.join(members, "node", "left").withColumns(
+            {"family": family, "anchor": F.coalesce(family, "anchor")}
+        )
+        return first_links.union(self.all_links(self.stage(regrouped)))
+
+    def _split_anchors(self, classes: DataFrame) -> DataFrame:
+        load = F.greatest(F.count("*") / self.group_size, F.sum("n_tokens") / _GROUP_TOKENS)
+        return classes.groupBy("anchor").agg(F.ceil(load).alias("parts")).where(F.col("parts") > 1)
+
+    def _matrix(self, classes: DataFrame) -> DataFrame:
+        """One row per group: its ``members``, their token ``union``, and their rarest tokens.
+
+        A group is the sets with one ``anchor``, the greatest of a set's commoner tokens, on which
+        similar sets mostly agree. A large group is split, so that no row holds more than a bounded
+        number of sets and tokens.
+        """
+        part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
+        grouped = salted_join(
+            classes, self._split_anchors(classes), ["anchor"], spread_by="node", how="left"
+        ).select("node.*", "copies", "anchor", "family", part.alias("part"))
+        return (
+            self.sets.select(*KEY, "size", "n_tokens", "tokens")
+            .join(grouped, KEY)
+            .groupBy("anchor", "part", "family")
+            .agg(
+                F.collect_list(F.struct(*KEY, "size", "copies", "tokens")).alias("members"),
+                F.sum("n_tokens").alias("weight"),
+            )
+            .withColumns(
+                {
+                    "group": _group_of(F.col("part")),
+                    "union": F.sort_array(_union_of(F.col("members.tokens"))),
+                    "as_larger": _rarest(self.share),
+                    "as_smaller": _rarest(2 * self.share / (1 + self.share)),
+                }
+            )
+        )
 
-    def union_of(tokens: Column) -> Column:
-        return F.array_distinct(F.flatten(tokens))
+    def _links(self, matrix: DataFrame, meetings: DataFrame) -> DataFrame:
+        """Hold each group against its own members, and against the ``queries`` of its guests."""
+        guests = matrix.select(F.col("group").alias("guest"), F.col("members").alias("queries"))
+        visits = meetings.join(guests, "guest").join(matrix, "group")
+        blocks = visits.select("members", "union", "queries").unionByName(
+            matrix.select("members", "union"), allowMissingColumns=True
+        )
+        open_all = partial(map, partial(_open_groups, share=self.share))
+        return self.stage(blocks.mapInArrow(open_all, clusters.LINK_SCHEMA))
 
-    def rarest(least_share: Fraction) -> Column:
-        """Tokens of which a set that overlaps a member by the given share must have one."""
 
-        def prefix(member: Column) -> Column:
-            needed = F.ceil(member["size"] * least_share.numerator / least_share.denominator)
-            count = F.greatest(F.size(member["tokens"]) - needed + 1, F.lit(0))
-            return F.slice(member["tokens"], 1, count.cast("int"))
+def _group_of(part: Column) -> Column:
+    return F.xxhash64("anchor", part)
 
-        return union_of(F.transform("members", prefix))
 
-    return (
-        sets.join(grouped, KEY)
-        .groupBy("group")
-        .agg(
-            F.collect_list(F.struct(*KEY, "size", "copies", "tokens")).alias("members"),
-            F.sum("n_tokens").alias("weight"),
-        )
-        .withColumns(
-            {
-                "union": F.sort_array(union_of(F.col("members.tokens"))),
-                "as_larger": rarest(share),
-                "as_smaller": rarest(2 * share / (1 + share)),
-            }
-        )
-    )
+def _union_of(tokens: Column) -> Column:
+    return F.array_distinct(F.flatten(tokens))
 
 
-def _query_blocks(matrix: DataFrame) -> DataFrame:
-    """Each group beside the ``queries`` to hold against it: null for its own members.
+def _needed(size: Column, share: Fraction) -> Column:
+    return F.ceil(size * share.numerator / share.denominator).cast("int")
 
-    Of two groups that share a rare token, the lighter one travels to the heavier.
-    """
 
-    def postings(tokens: str) -> DataFrame:
+def _rarest(least_share: Fraction) -> Column:
+    """Tokens of which a set that overlaps a member by the given share must have one."""
+
+    def prefix(member: Column) -> Column:
+        count = F.size(member["tokens"]) - _needed(member["size"], least_share) + 1
+        return F.slice(member["tokens"], 1, F.greatest(count, F.lit(0)))
+
+    return _union_of(F.transform("members", prefix))
+
+
+def _meetings(matrix: DataFrame) -> DataFrame:
+    """The groups that share a rare token but no family: the lighter as ``guest`` of the heavier."""
+
+    def postings(tokens: str, family: str) -> DataFrame:
         group = F.struct("weight", "group").alias(tokens)
-        return matrix.select(F.explode(tokens).alias("token"), group)
+        return matrix.select(F.explode(tokens).alias("token"), group, F.col("family").alias(family))
 
-    sides = ("as_larger", "as_smaller")
-    meetings = (
-        postings("as_larger")
-        .join(postings("as_smaller"), "token")
+    larger, smaller = postings("as_larger", "family"), postings("as_smaller", "other")
+    other, sides = F.col("other"), ("as_larger", "as_smaller")
+    # A family is met as a whole before its groups are, so its own pairs are never formed.
+    families = smaller.where(other.isNotNull()).select("token", other).distinct()
+    strangers = larger.join(families, "token").where(~other.eqNullSafe(F.col("family")))
+    return (
+        larger.join(smaller.where(other.isNull()), "token")
+        .unionByName(strangers.join(smaller, ["token", "other"]))
         .where(F.col("as_larger") != F.col("as_smaller"))
         .select(F.least(*sides)["group"].alias("guest"), F.greatest(*sides)["group"].alias("group"))
         .distinct()
     )
-    guests = matrix.select(F.col("group").alias("guest"), F.col("members").alias("queries"))
-    visits = meetings.join(guests, "guest").join(matrix, "group")
-    return visits.select("members", "union", "queries").unionByName(
-        matrix.select("members", "union"), allowMissingColumns=True
-    )
 
 
 class _Sets(NamedTuple):
