@@ -1,10 +1,15 @@
 import math
 import random
+import tracemalloc
+import uuid
 
+import pandas as pd
 import pytest
 
-from tests.support import assert_same_rows, run_sql, write_rows
+from tests.support import assert_same_rows, run_sql, tuples, write_rows
 from wickline.functions.intervals import HOUR
+from wickline.operators import correlation
+from wickline.plans import tiles
 from wickline.queries import market, sql_of
 from wickline.schemas import CANDLE_ARCHIVE
 
@@ -43,3 +48,78 @@ def test_clusters_follow_chains_across_tiles(spark, linked_dir):
     clusters = query(spark, linked_dir).toArrow()
     assert_same_rows(clusters, run_sql(linked_dir, sql_of(query)))
     assert set(clusters["cluster_size"].to_pylist()) == {1, 9, 12}
+
+
+def write_random_returns(folder, starts) -> str:
+    """A made-up hourly candle at each of the window starts given per symbol."""
+    source = random.Random(7)
+    windows = ((symbol, start) for symbol, own in starts.items() for start in own)
+    rows = [
+        (seq, symbol, "1h", start, start + HOUR, 1.0, 2.0, 0.5, source.uniform(0.9, 1.1), 1.0)
+        for seq, (symbol, start) in enumerate(windows)
+    ]
+    write_rows(folder / "candle_archive.parquet", rows, CANDLE_ARCHIVE)
+    return str(folder)
+
+
+@pytest.fixture
+def tile_peak_mb(tmp_path, monkeypatch):
+    """Put all symbols in one tile, and tell the most memory that its task allocated at once."""
+    reduce_tiles = tiles.reduce_tiles
+
+    def traced_tiles(rows, part, reduce, schema):
+        def traced(parts):
+            tracemalloc.start()
+            try:
+                result = reduce(parts)
+                _, peak = tracemalloc.get_traced_memory()
+            finally:
+                tracemalloc.stop()
+            (tmp_path / f"{uuid.uuid4()}.peak").write_text(str(peak))
+            return result
+
+        return reduce_tiles(rows, part, traced, schema)
+
+    monkeypatch.setattr(tiles, "reduce_tiles", traced_tiles)
+    monkeypatch.setattr(tiles, "block_count", lambda spark, symbols: 1)
+    return lambda: max(int(path.read_text()) for path in tmp_path.glob("*.peak")) / 2**20
+
+
+@pytest.mark.parametrize("query", [market.correlated_peers, market.correlation_clusters])
+def test_a_full_tile_takes_less_than_twice_its_moments(spark, tmp_path, tile_peak_mb, query):
+    # Each group of 16 symbols shares 12 hours in each of two spans.
+    starts = {
+        f"S{n}": [(first + n // 16 * 12 + hour) * HOUR for first in (0, 1024) for hour in range(12)]
+        for n in range(1024)
+    }
+    folder = write_random_returns(tmp_path, starts)
+    assert_same_rows(query(spark, folder), run_sql(folder, sql_of(query)))
+    moments_mb = 6 * 8 * len(starts) ** 2 / 2**20
+    assert tile_peak_mb() < 2 * moments_mb
+
+
+def test_windows_off_the_hour_do_not_widen_a_tile(spark, tmp_path, tile_peak_mb):
+    starts = {
+        f"S{n}": [hour * HOUR + (n + 1 if hour % 10 else 0) for hour in range(300)]
+        for n in range(150)
+    }
+    folder, query = write_random_returns(tmp_path, starts), market.correlated_peers
+    assert_same_rows(query(spark, folder), run_sql(folder, sql_of(query)))
+    assert tile_peak_mb() < 50
+
+
+@pytest.mark.parametrize("query", [market.correlated_peers, market.correlation_clusters])
+def test_narrow_strips_give_the_same_rows(spark, linked_dir, monkeypatch, query):
+    monkeypatch.setattr(correlation, "_STRIP_SYMBOLS", 3)
+    assert_same_rows(query(spark, linked_dir), run_sql(linked_dir, sql_of(query)))
+
+
+def test_a_tile_gets_its_parts_whole_and_in_order(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    rows = spark.range(600).selectExpr(f"id % 5 AS {tiles.TILE}", "id % 3 AS part")
+
+    def describe(parts):
+        return pd.DataFrame({"seen": [" ".join(f"{p['part'].max()}:{len(p)}" for p in parts)]})
+
+    seen = tiles.reduce_tiles(rows, "part", describe, "seen string")
+    assert tuples(seen) == [("0:40 1:40 2:40",)] * 5

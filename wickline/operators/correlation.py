@@ -3,10 +3,13 @@
 Two symbols have a Pearson correlation over the hours they share, if there are enough of these and
 neither stands still in them. The matrix is computed in tiles and never stored: a tile returns only
 each symbol's best peers, or one link per symbol to a representative of its cluster.
+
+Within a tile, each block is cut into strips of symbols, and two strips are multiplied at a time,
+giving a patch. A task thus keeps one set of running moments, and its working arrays stay small.
 """
 
 from collections.abc import Callable, Iterator
-from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -26,11 +29,22 @@ MIN_SHARED_HOURS = 24
 
 # Returns travel, and are multiplied, in spans of this length.
 _SPAN_MS = 1_024 * HOUR
+_STRIP_SYMBOLS = 256
+# Windows that start off the hour can give a span any number of different starts.
+_HOURS_AT_ONCE = 2_048
 # Correlations are compared at this many decimals, so that rounding noise decides no rank or link.
 _DECIMALS = 9
 # A variance below this share of the sum of squares has lost too many digits to cancellation.
 _SHAKY_VARIANCE = 1e-4
-_SHAKY_PAIRS_AT_ONCE = 1_024
+_SHAKY_RETURNS_AT_ONCE = 1 << 17
+
+
+class _Strip(NamedTuple):
+    """Sorted symbols and two symbol-by-hour matrices: the returns, and ones where there is one."""
+
+    symbols: pd.Index
+    returns: np.ndarray
+    present: np.ndarray
 
 
 def correlated_peers(
@@ -110,29 +124,63 @@ def _map_tiles(
     """Call ``summarize`` with each tile of correlations (NaN if none) and shared hours."""
 
     def correlate(parts: Iterator[pd.DataFrame]) -> pd.DataFrame:
-        both = (sides for sides in map(tiles.sides, parts) if all(map(len, sides)))
-        moments = (_moments(*sides) for sides in both)
-        if (first := next(moments, None)) is None:
-            return pd.DataFrame()
-        symbols, peers, values = reduce(lambda one, other: one.merged(other, _pool), moments, first)
-        shared, _, _, spread_x, spread_y, together = values
-        is_pair = symbols.to_numpy()[:, None] != peers.to_numpy()
-        is_pair &= (shared >= min_hours) & (spread_x > 0) & (spread_y > 0)
-        correlation = together / np.sqrt(np.where(is_pair, spread_x * spread_y, np.nan))
-        return summarize(tiles.Tile(symbols, peers, np.stack([correlation.clip(-1, 1), shared])))
+        tile = _correlations(_pooled_patches(parts), min_hours)
+        return summarize(tile) if tile.values.size else pd.DataFrame()
 
     (symbol_count,) = spans.agg(F.approx_count_distinct("symbol")).first()
-    dealt = tiles.deal(spans, tiles.block_count(spans.sparkSession, symbol_count))
+    blocks = tiles.block_count(spans.sparkSession, symbol_count)
+    # Not the hash that chooses the block, or a block's symbols could all fall in one strip.
+    strip = F.pmod(F.hash("symbol"), F.lit(1 + symbol_count // (blocks * _STRIP_SYMBOLS)))
+    dealt = tiles.deal(spans.withColumn("strip", strip), blocks)
     return tiles.reduce_tiles(dealt, "span", correlate, schema)
 
 
-def _moments(left: pd.DataFrame, right: pd.DataFrame) -> tiles.Tile:
-    """For each pair, over the hours that it shares in one span: their number, the two means, the
+def _correlations(patches: list[tiles.Tile], min_hours: int) -> tiles.Tile:
+    """A tile's correlations (NaN if none) and shared hours, from the moments of its patches."""
+    symbols = pd.Index(sorted({symbol for patch in patches for symbol in patch.symbols}))
+    peers = pd.Index(sorted({peer for patch in patches for peer in patch.peers}))
+    values = np.zeros((2, len(symbols), len(peers)))
+    values[0] = np.nan
+    for patch in patches:
+        rows, columns = symbols.get_indexer(patch.symbols), peers.get_indexer(patch.peers)
+        shared, _, _, spread_x, spread_y, together = patch.values
+        is_pair = patch.symbols.to_numpy()[:, None] != patch.peers.to_numpy()
+        is_pair &= (shared >= min_hours) & (spread_x > 0) & (spread_y > 0)
+        correlation = together / np.sqrt(np.where(is_pair, spread_x * spread_y, np.nan))
+        values[:, rows[:, None], columns] = correlation.clip(-1, 1), shared
+    return tiles.Tile(symbols, peers, values)
+
+
+def _pooled_patches(parts: Iterator[pd.DataFrame]) -> list[tiles.Tile]:
+    """The moments of each pair of a tile's strips, over all its spans."""
+    pooled = {}
+    for part in parts:
+        for place, patch in _patches(*tiles.sides(part)):
+            pooled[place] = pooled[place].merged(patch, _pool) if place in pooled else patch
+    return list(pooled.values())
+
+
+def _patches(
+    left: pd.DataFrame, right: pd.DataFrame
+) -> Iterator[tuple[tuple[int, int], tiles.Tile]]:
+    """Each pair of strips with its moments, once for each run of the hours on both sides."""
+    if left.empty or right.empty:
+        return
+    starts = (pd.unique(np.concatenate([*side["window_start"]])) for side in (left, right))
+    common = np.intersect1d(*starts)
+    for hours in map(pd.Index, np.array_split(common, 1 + len(common) // _HOURS_AT_ONCE)):
+        others = {strip: _by_hour(spans, hours) for strip, spans in right.groupby("strip")}
+        for strip, spans in left.groupby("strip"):
+            ours = _by_hour(spans, hours)
+            for other, theirs in others.items():
+                yield (strip, other), _moments(ours, theirs)
+
+
+def _moments(left: _Strip, right: _Strip) -> tiles.Tile:
+    """For each pair, over the hours that it shares in two strips: their number, the two means, the
     two sums of squared deviations, and the sum of the deviations' products.
     """
-    symbols, peers = (pd.Index(sorted(side["symbol"])) for side in (left, right))
-    hours = np.unique(np.concatenate([*left["window_start"], *right["window_start"]]))
-    (x, has_x), (y, has_y) = _by_hour(left, symbols, hours), _by_hour(right, peers, hours)
+    (symbols, x, has_x), (peers, y, has_y) = left, right
     factors = (has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)
     shared, sum_x, sum_y, sum_xx, sum_yy, sum_xy = (a @ b.T for a, b in factors)
     mean_x, mean_y = sum_x / np.maximum(shared, 1), sum_y / np.maximum(shared, 1)
@@ -141,8 +189,9 @@ def _moments(left: pd.DataFrame, right: pd.DataFrame) -> tiles.Tile:
 
     is_shaky = (spread_x < _SHAKY_VARIANCE * sum_xx) | (spread_y < _SHAKY_VARIANCE * sum_yy)
     shaky = np.argwhere(is_shaky & (shared > 1))
-    for low in range(0, len(shaky), _SHAKY_PAIRS_AT_ONCE):
-        row, column = shaky[low : low + _SHAKY_PAIRS_AT_ONCE].T
+    at_once = _SHAKY_RETURNS_AT_ONCE // max(x.shape[1], 1)
+    for low in range(0, len(shaky), at_once):
+        row, column = shaky[low : low + at_once].T
         has_both = has_x[row] * has_y[column]
         (mean_x, dx), (mean_y, dy) = _centred(x[row], has_both), _centred(y[column], has_both)
         products = ((a * b).sum(axis=1) for a, b in ((dx, dx), (dy, dy), (dx, dy)))
@@ -167,14 +216,16 @@ def _pool(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.concatenate([[count], one[1:3] + share * gaps, one[3:] + other[3:] + between])
 
 
-def _by_hour(spans: pd.DataFrame, symbols: pd.Index, hours: np.ndarray) -> np.ndarray:
-    """Two symbol-by-hour matrices: the returns, and ones where there is a return."""
+def _by_hour(spans: pd.DataFrame, hours: pd.Index) -> _Strip:
+    """The returns of a strip's symbols at the given hours."""
+    symbols = pd.Index(sorted(spans["symbol"]))
     rows = np.repeat(symbols.get_indexer(spans["symbol"]), spans["value"].map(len))
-    columns = np.searchsorted(hours, np.concatenate([*spans["window_start"]]))
-    matrices = np.zeros((2, len(symbols), len(hours)))
-    matrices[0, rows, columns] = np.concatenate([*spans["value"]])
-    matrices[1, rows, columns] = 1
-    return matrices
+    columns = hours.get_indexer(np.concatenate([*spans["window_start"]]))
+    wanted = columns >= 0
+    cells = rows[wanted], columns[wanted]
+    returns, present = np.zeros((2, len(symbols), len(hours)))
+    returns[cells], present[cells] = np.concatenate([*spans["value"]])[wanted], 1
+    return _Strip(symbols, returns, present)
 
 
 def _least_reachable(size: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:

@@ -80,17 +80,21 @@ def reduce_tiles(
     reduce: Callable[[Iterator[pd.DataFrame]], pd.DataFrame],
     schema: str,
 ) -> DataFrame:
-    """Call ``reduce`` for each tile with its rows, one non-null value of ``part`` at a time."""
+    """Call ``reduce`` for each tile with its rows, one non-null value of ``part`` at a time.
 
+    A batch ends with its tile, so a task never holds the rows of the tiles that it has yet to do.
+    """
+
+    # The type hints make Spark hand over a tile batch by batch, instead of whole.
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = (piece for batch in batches for piece in batch.groupby([TILE, part], sort=False))
-        for _, of_tile in itertools.groupby(pieces, key=lambda piece: piece[0][0]):
-            parts = itertools.groupby(of_tile, key=lambda piece: piece[0])
-            result = reduce(pd.concat(frame for _, frame in same) for _, same in parts)
-            if len(result):
-                yield result
-
-    return rows.repartition(TILE).sortWithinPartitions(TILE, part).mapInPandas(run, schema)
+        pieces = (piece for batch in batches for piece in batch.groupby(part, sort=False))
+        parts = itertools.groupby(pieces, key=lambda piece: piece[0])
+        result = reduce(pd.concat(frame for _, frame in same) for _, same in parts)
+        if len(result):
+            yield result
+
+    ordered = rows.repartition(TILE).sortWithinPartitions(TILE, part)
+    return ordered.groupBy(TILE).applyInPandas(run, schema)
 
 
 def best_cells(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
