stream_sliding_ticker: copy steps into windows after the shuffle

Symptom: The ticker shuffled five times the size of its input, and went twice through a cache that held every minute's sums five times.
Evidence: On 0.045 GB of trades the merge alone shuffled 2,103,497 rows, 127 of 223 MB. The copies were made first, in tasks that held few neighbouring minutes, so they hardly combined.
Fix: Cache and shuffle the per-step sums, bring a symbol's six-hour period into one task with its stored windows, and make and merge the copies there. sliding_pieces now gives a row per step, and copy_into_windows expands it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 441 -> 390 s, shuffle 2.11 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 1.44 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 1896 -> 1391 s, shuffle 12.90 -> 5.32 GB, spill 2.08 -> 0.00 GB, read 18.79 -> 9.00 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 805 -> 470 MB; with hot keys, at 1 GB of input CPU 480 -> 370 s, shuffle 2.02 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 1.40 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -57,19 +57,27 @@ def taker_flow(trades: DataFrame) -> DataFrame:
 
 
 def sliding_pieces(trades: DataFrame, length_ms: int, step_ms: int) -> DataFrame:
-    """Mergeable pieces, with turnover, for each sliding window that holds a trade.
+    """Mergeable pieces, with turnover, for the sliding windows that hold a trade.
 
-    Trades are summed per step first, so only those sums are copied into the overlapping windows.
+    Trades are summed per step. A piece counts in the window at its ``window_start`` and in those
+    that start up to ``reach_ms`` earlier. ``copy_into_windows`` gives a row for each of them.
     """
     if length_ms % step_ms:
         raise ValueError("The window length must be a multiple of the step")
     return (
         positive_trades(trades)
-        .groupBy("symbol", floor_to("event_ts", step_ms).alias("step_start"))
+        .groupBy("symbol", floor_to("event_ts", step_ms).alias("window_start"))
         .agg(*ohlcv.piece_from_trades(), turnover())
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(length_ms - 1), F.lit(step_ms))))
-        .withColumn("window_start", F.try_subtract("step_start", "offset"))
-        .drop("step_start", "offset")
+        .withColumn("reach_ms", F.lit(length_ms - step_ms))
+    )
+
+
+def copy_into_windows(pieces: DataFrame, step_ms: int) -> DataFrame:
+    """Repeat each sliding piece under the ``window_start`` of every window that it counts in."""
+    return (
+        pieces.withColumn("offset", F.explode(F.sequence(F.lit(0), "reach_ms", F.lit(step_ms))))
+        .withColumn("window_start", F.try_subtract("window_start", "offset"))
+        .drop("reach_ms", "offset")
     )
 
 

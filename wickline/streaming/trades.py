@@ -16,7 +16,7 @@ from wickline.functions.intervals import HOUR, INTERVALS, width_ms
 from wickline.functions.numbers import any_of, bit_length
 from wickline.operators import bursts
 from wickline.operators.candles import first_arrivals, forming_candles
-from wickline.operators.trade_flow import sliding_pieces
+from wickline.operators.trade_flow import copy_into_windows, sliding_pieces
 from wickline.schemas import MEASURES
 from wickline.session import cached
 from wickline.sources.tables import AppendTable, SnapshotTable, Split, SplitTable
@@ -76,13 +76,11 @@ def track_sliding_ticker(
     length_ms, step_ms = width_ms(length), width_ms(step)
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
-        def merged(stored: DataFrame) -> DataFrame:
-            windows = stored.unionByName(arrived).groupBy("symbol", "window_start", "period")
-            return windows.agg(*ohlcv.piece_from_pieces(), F.sum("turnover").alias("turnover"))
-
         pieces = sliding_pieces(batch, length_ms, step_ms)
-        with cached(pieces.withColumn("period", _period(F.col("window_start")))) as arrived:
-            ticker.merge(arrived, merged, batch_no)
+        first, last = F.try_subtract("window_start", "reach_ms"), F.col("window_start")
+        periods = F.sequence(_period(first), _period(last))
+        with cached(pieces.withColumn("period", F.explode(periods))) as arrived:
+            ticker.merge(arrived, lambda stored: _add_to_ticker(stored, arrived, step_ms), batch_no)
 
     for_each_batch(Log(spark, trades, schemas.TRADE), upsert, output, pace)
     vwap = (F.col("turnover") / F.col("volume")).alias("vwap")
@@ -172,6 +170,23 @@ def _period(time: Column) -> Column:
     return F.coalesce(whole_periods(time, _PERIOD_MS), F.lit(-(2**63) // _PERIOD_MS))
 
 
+def _add_to_ticker(stored: DataFrame, arrived: DataFrame, step_ms: int) -> DataFrame:
+    """Merge sliding pieces, given once for each ``period`` that they reach, into stored windows.
+
+    A symbol's period is brought into one task before the pieces are copied into their windows, so
+    no copy is shuffled. It has a piece and a window per step at most, however busy the symbol is.
+    """
+    pieces = stored.withColumn("reach_ms", F.lit(0)).unionByName(arrived)
+    # A task holds its windows in both the partial and the final aggregate, so it gets half a share.
+    tasks = 2 * max(pieces.rdd.getNumPartitions(), 1)
+    return (
+        copy_into_windows(pieces.repartition(tasks, "symbol", "period"), step_ms)
+        .where(_period(F.col("window_start")) == F.col("period"))
+        .groupBy("symbol", "window_start", "period")
+        .agg(*ohlcv.piece_from_pieces(), F.sum("turnover").alias("turnover"))
+    )
+
+
 def _possible_originals(kept: AppendTable, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """The kept trades in the ranges of ids that a symbol has both in earlier batches and now."""
     now = arrived.select("symbol", "least_id", "greatest_id").toDF("symbol", "low", "high")
