@@ -4,9 +4,10 @@ Many requests ask the same thing, so each distinct symbol and count is answered
 answers are then handed out to the requests.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.intervals import CHART_CANDLES, INTERVALS
@@ -18,6 +19,8 @@ from wickline.plans.ordered import Ordered, running_sum
 from wickline.schemas import FIELDS, MEASURES, SERIES
 
 _QUESTION = ("symbol", "candle_count")
+# A candle is about 110 bytes of JSON, so a task handles some 55 MB of responses.
+_CANDLES_PER_TASK = 500_000
 
 
 def requested_symbols(requests: DataFrame) -> DataFrame:
@@ -61,13 +64,17 @@ def answer_questions(
 
 def candle_lists(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """One row per request, symbol and interval, with its list of ``candles``."""
-    return _hand_out(requests, answers).select(
+    return _hand_out(requested_symbols(requests), answers).select(
         "request_id", "symbol", F.explode("charts").alias("interval_label", "candles")
     )
 
 
 def json_responses(requests: DataFrame, answers: DataFrame) -> DataFrame:
-    """One JSON ``response`` per request, nested as symbol, interval and list of candles."""
+    """One JSON ``response`` per request, nested as symbol, interval and list of candles.
+
+    Responses are far larger than the requests and answers that they are made from, so their own
+    size decides how many tasks build them.
+    """
     entry = ", ".join(["window_start: bigint", *(f"{field}: double" for field in FIELDS)])
     charts = F.col("charts").cast(f"map<string, array<struct<{entry}>>>")
     document = F.to_json(F.create_map("symbol", charts), {"ignoreNullFields": "false"})
@@ -75,16 +82,39 @@ def json_responses(requests: DataFrame, answers: DataFrame) -> DataFrame:
     rendered = answers.select(*_QUESTION, document.alias("document")).select(
         *_QUESTION, F.substring("document", 2, F.length("document") - 2).alias("member")
     )
-    members = F.array_join(F.sort_array(F.collect_list("member")), ",")
-    return (
-        _hand_out(requests, rendered)
+    asked = requested_symbols(requests)
+    tasks = _response_tasks(asked, answers)
+    is_alone = F.count("*").over(Window.partitionBy("request_id")) == 1
+    members = _hand_out(asked.withColumn("is_alone", is_alone), rendered, tasks)
+    response = F.concat(F.lit("{"), "members", F.lit("}"))
+    return _gather(members, tasks).select("request_id", response.alias("response"))
+
+
+def _hand_out(asked: DataFrame, answers: DataFrame, tasks: int | None = None) -> DataFrame:
+    return balanced_join(asked, answers, _QUESTION, spread_by="request_id", tasks=tasks)
+
+
+def _response_tasks(asked: DataFrame, answers: DataFrame) -> int:
+    """Enough tasks for the candles of all responses. The text around an answer counts as one."""
+    size = F.size(F.flatten(F.map_values("charts"))) + 1
+    sizes = answers.select(*_QUESTION, size.alias("size"))
+    demand = asked.groupBy(*_QUESTION).count().join(sizes, list(_QUESTION))
+    (candles,) = demand.agg(F.sum(F.col("count") * F.col("size"))).first()
+    cores = asked.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil((candles or 0) / _CANDLES_PER_TASK))
+
+
+def _gather(members: DataFrame, tasks: int) -> DataFrame:
+    """Each request's ``members`` as one text. A member that is alone needs no shuffle."""
+    alone = members.where(F.col("is_alone")).select("request_id", F.col("member").alias("members"))
+    # Collecting before the shuffle would sort all the text and make it no smaller.
+    several = (
+        members.where(~F.col("is_alone"))
+        .repartition(tasks, "request_id")
         .groupBy("request_id")
-        .agg(F.concat(F.lit("{"), members, F.lit("}")).alias("response"))
+        .agg(F.array_join(F.sort_array(F.collect_list("member")), ",").alias("members"))
     )
-
-
-def _hand_out(requests: DataFrame, answers: DataFrame) -> DataFrame:
-    return balanced_join(requested_symbols(requests), answers, _QUESTION, spread_by="request_id")
+    return alone.unionByName(several)
 
 
 def _recent_candles(samples: DataFrame, questions: DataFrame) -> DataFrame:

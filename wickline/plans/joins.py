@@ -49,18 +49,25 @@ def balanced_join(
     spread_by: str,
     how: str = "inner",
     strategy: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Like ``salted_join``, for a table too large or too wide to copy whole.
 
     The rows of each key are counted first. A key's row in the table is then copied once for every
     ten thousand of them, so most are not copied at all and a hot one can reach every task. The
     counts of the 100,000 largest keys are broadcast. Any other key is small, and is joined whole.
+
+    Spark sizes a join's tasks by what they read. If they put out far more than that, give the
+    number of ``tasks``. Hot keys are then divided finely enough to share the rows among them all.
     """
     key_types = dict(rows.dtypes)
     key_hash = F.xxhash64(*(F.col(key).try_cast(key_types[key]) for key in keys))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = F.ceil(F.col("count") / _ROWS_PER_COPY)
-    copies = F.least(wanted, F.lit(_MOST_COPIES_PER_PARTITION * partitions))
+    partitions = tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_copies, rows_per_copy = _MOST_COPIES_PER_PARTITION * partitions, _ROWS_PER_COPY
+    if tasks:
+        rows_per_copy = min(rows_per_copy, rows.count() // most_copies + 1)
+    wanted = F.ceil(F.col("count") / rows_per_copy)
+    copies = F.least(wanted, F.lit(most_copies))
     hot = materialize(
         rows.groupBy(key_hash.alias("_key"))
         .count()
@@ -74,7 +81,8 @@ def balanced_join(
         counted = side.withColumn("_key", key_hash).join(F.broadcast(hot), "_key", "left")
         return counted.withColumn("_copies", F.coalesce("_copies", F.lit(1))).drop("_key")
 
-    return _join_copies(with_copies(rows), with_copies(lookup), keys, spread_by, how, strategy)
+    rows, lookup = with_copies(rows), with_copies(lookup)
+    return _join_copies(rows, lookup, keys, spread_by, how, strategy, tasks)
 
 
 def _join_copies(
@@ -84,11 +92,14 @@ def _join_copies(
     spread_by: str,
     how: str,
     strategy: str | None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join sides that agree on the number of ``_copies`` of each key."""
     copies = F.col("_copies")
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), copies)).drop("_copies")
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1))).drop("_copies")
+    if tasks:
+        dealt, copied = (side.repartition(tasks, *keys, "_salt") for side in (dealt, copied))
     copied = copied.hint(strategy) if strategy else copied
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
