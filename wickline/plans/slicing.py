@@ -67,6 +67,18 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     return Cuts([Row(*sample.column_names)(*start) for start in dict.fromkeys(starts)], parts)
 
 
+def rows_to_sample(rows: DataFrame, total: int, largest: int) -> DataFrame:
+    """What ``find_cuts`` has to read of ``total`` rows, of which no key has more than ``largest``.
+
+    That is none of them if even the largest key would be left whole.
+    """
+    spark = rows.sparkSession
+    fair_share = total / (_SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
+    preferred = min(max(fair_share, _MIN_SLICE_ROWS), _MAX_SLICE_ROWS)
+    slice_rows = float(spark.conf.get(SLICE_ROWS_SETTING, None) or preferred)
+    return rows if largest > _SLICES_PER_CORE * slice_rows else rows.limit(0)
+
+
 def _widened(low: tuple, high: tuple, leading: int, share: float) -> tuple[tuple, tuple]:
     """A key's least and greatest sampled rows, moved apart to take in the rows beyond them."""
     if low[leading] is None:

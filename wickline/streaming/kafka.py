@@ -14,6 +14,7 @@ from wickline import schemas
 from wickline.functions.names import TRADE_TOPIC_PREFIX
 from wickline.plans.joins import summary_join
 from wickline.plans.ordered import Ordered, running_count, running_max
+from wickline.plans.slicing import rows_to_sample
 from wickline.session import cached
 from wickline.sources.files import stream_files
 from wickline.sources.tables import AppendTable, SnapshotTable
@@ -66,7 +67,9 @@ def land_records(records: DataFrame, output: str, pace: Pace = Pace()) -> DataFr
     def land(batch: DataFrame, batch_no: int) -> None:
         (landed,) = counter.read(before=batch_no).first() or (0,)
         with cached(batch.withColumn("time", F.unix_millis("timestamp"))) as timed:
-            steady = Ordered.by(timed, origin, ["offset"]).running(time=running_max("time"))
+            total, largest = _sizes(timed.groupBy(*origin).count())
+            by_origin = Ordered.by(timed, origin, ["offset"], rows_to_sample(timed, total, largest))
+            steady = by_origin.running(time=running_max("time"))
             merged = Ordered.by(
                 steady.select(*timed.columns), [], ["time", *origin, "offset"], timed
             )
@@ -79,7 +82,8 @@ def land_records(records: DataFrame, output: str, pace: Pace = Pace()) -> DataFr
                 F.col("value").cast("string").alias("payload"),
             )
             log.append(messages, batch_no)
-            counter.replace(timed.agg((F.count("*") + landed).alias("landed")), batch_no)
+        so_far = F.lit(landed + total).cast("bigint").alias("landed")
+        counter.replace(spark.range(1, numPartitions=1).select(so_far), batch_no)
 
     log.create()
     for_each_trigger(records, land, output, pace)
@@ -127,17 +131,19 @@ def publish_records(
 
     def send(batch: DataFrame, batch_no: int) -> None:
         rows, sent = batch.where(F.col("topic").startswith(prefix)), offsets.read(before=batch_no)
-        numbered = Ordered.by(rows, ["topic"], ["seq"]).running(place=running_count()).frame
-        continued = summary_join(numbered, sent, ["topic"], spread_by="seq", how="left").select(
-            "topic",
-            F.lit(0).alias("partition"),
-            (F.coalesce("sent", F.lit(0)) + F.col("place") - 1).alias("offset"),
-            F.timestamp_millis(F.unix_millis("logged_at")).alias("timestamp"),
-            *_key_and_value(),
-        )
-        records.append(continued, batch_no)
-        totals = sent.union(rows.select("topic", F.lit(1))).groupBy("topic")
-        offsets.replace(totals.agg(F.sum("sent").alias("sent")), batch_no)
+        with cached(rows.groupBy("topic").count()) as counts:
+            by_topic = Ordered.by(rows, ["topic"], ["seq"], rows_to_sample(rows, *_sizes(counts)))
+            numbered = by_topic.running(place=running_count()).frame
+            continued = summary_join(numbered, sent, ["topic"], spread_by="seq", how="left").select(
+                "topic",
+                F.lit(0).alias("partition"),
+                (F.coalesce("sent", F.lit(0)) + F.col("place") - 1).alias("offset"),
+                F.timestamp_millis(F.unix_millis("logged_at")).alias("timestamp"),
+                *_key_and_value(),
+            )
+            records.append(continued, batch_no)
+            totals = sent.union(counts).groupBy("topic")
+            offsets.replace(totals.agg(F.sum("sent").alias("sent")), batch_no)
 
     records.create()
     for_each_batch(Log(spark, log, schemas.TRADE_LOG, ordered=True), send, output, pace)
@@ -153,6 +159,12 @@ def relay_log(spark: SparkSession, log: str, output: str) -> DataFrame:
     return land_records(stream_files(spark, f"{output}/sent/records", RECORDS), f"{output}/landed")
 
 
+def _sizes(counts: DataFrame) -> tuple[int, int]:
+    """The rows of all keys and those of the largest, from the ``count`` of each."""
+    total, largest = counts.agg(F.sum("count"), F.max("count")).first()
+    return total or 0, largest or 0
+
+
 def _key_and_value() -> list[Column]:
     sources = {"key": "msg_key", "value": "payload"}
     return [F.col(source).cast("binary").alias(name) for name, source in sources.items()]
